@@ -1 +1,23 @@
 """Jobs over the information schemas of databases."""
+
+from starloom.catalog.comparison import (
+    catalog_layout_variants,
+    catalog_schema_drift,
+    load_preflight,
+)
+from starloom.catalog.inventory import (
+    catalog_base_tables,
+    catalog_inventory,
+    catalog_table_columns,
+    schema_listing_export,
+)
+
+__all__ = [
+    "catalog_base_tables",
+    "catalog_inventory",
+    "catalog_layout_variants",
+    "catalog_schema_drift",
+    "catalog_table_columns",
+    "load_preflight",
+    "schema_listing_export",
+]

@@ -1 +1,16 @@
 """Recognising one company or vehicle behind several spellings and numbers."""
+
+from starloom.identity.companies import (
+    company_identity_clusters,
+    company_master_names,
+    similar_company_names,
+)
+from starloom.identity.vehicles import vehicle_best_record, vehicle_identity_clusters
+
+__all__ = [
+    "company_identity_clusters",
+    "company_master_names",
+    "similar_company_names",
+    "vehicle_best_record",
+    "vehicle_identity_clusters",
+]

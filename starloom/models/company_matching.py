@@ -72,6 +72,7 @@ def candidate_pairs(raw: DataFrame, members: DataFrame) -> DataFrame:
                 _tied_to_busiest(members, "key"),
                 _tied_to_busiest(holdings, "placa"),
                 by_near_name,
+                _arbitrary_pairs(members),
             ]
         )
         .groupBy("a", "b")
@@ -89,6 +90,13 @@ def _tied_to_busiest(rows: DataFrame, shared: str) -> DataFrame:
     return look_up(holders, busiest, [shared]).where(F.col("a") < F.col("b"))
 
 
+def _arbitrary_pairs(members: DataFrame) -> DataFrame:
+    """One chance partner per member, from which the model learns what unrelated firms look like."""
+    member = F.col("member")
+    partner = F.pmod(F.xxhash64(member), member - 1) + 1
+    return members.where(member > 1).select(partner.alias("a"), member.alias("b"))
+
+
 def graded(pairs: DataFrame) -> DataFrame:
     """Name both members of each pair and grade the `EVIDENCE`; null means there is none."""
     a, b = F.col("firm_a"), F.col("firm_b")

@@ -27,11 +27,12 @@ def segment_points(rows: DataFrame, key: str, axes: Sequence[str], n_segments: i
         name: F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in axes
     }
     rows, measured = materialize_measured(rows, _n_rows=F.count("*"), **moments)
+    n_rows = measured.pop("_n_rows")
+    if not any(varies for _, _, varies in measured.values()):
+        return rows.select(key, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     points = rows.select(key, *[_standardised(name, *measured[name]) for name in axes])
-    if measured["_n_rows"] == 0:
-        return points.select(key, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     points = points.withColumn("features", feature_vector(axes))
-    model = _best_clustering(in_fixed_order(points, [key], measured["_n_rows"]), n_segments)
+    model = _best_clustering(in_fixed_order(points, [key], n_rows), n_segments)
     assigned = model.transform(points).withColumn("segment", F.col("prediction") + 1)
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in axes])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in axes))

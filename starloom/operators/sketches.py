@@ -30,29 +30,20 @@ def frequent_values(
     expression, and an estimate is off by less than 3.5 / `tracked` of the number of rows.
     """
     slots = {name: f"_value{number}" for number, name in enumerate(values)}
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({slot}, {tracked})").alias(name)
+        for name, slot in slots.items()
+    ]
     most = min(tracked, math.ceil(2 / min_share))
-    summaries = (
-        rows.select(
-            merge_group().alias("_group"),
-            *[values[name].alias(slot) for name, slot in slots.items()],
-        )
-        .groupBy("_group")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[F.expr(f"approx_top_k_accumulate({s}, {tracked}) AS {s}") for s in slots.values()],
-        )
-    )
-    merged = summaries.agg(
-        F.sum("n_rows").alias("n_rows"),
-        *[F.expr(f"approx_top_k_combine({s}, {tracked}) AS {s}") for s in slots.values()],
-    )
-    leaders = merged.where(F.col("n_rows") > 0).select(
-        "n_rows",
-        *[F.expr(f"approx_top_k_estimate({s}, {most})").alias(name) for name, s in slots.items()],
-    )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
     return (
-        leaders.unpivot("n_rows", list(slots), "name", "leaders")
-        .select("n_rows", "name", F.inline("leaders").alias("value", "est_rows"))
-        .where(F.col("est_rows") >= min_share * F.col("n_rows"))
-        .drop("n_rows")
+        rows.select(merge_group().alias("_group"), *[values[n].alias(s) for n, s in slots.items()])
+        .groupBy("_group")
+        .agg(F.count("*").alias("_n_rows"), *sketches)
+        .unpivot("_n_rows", list(slots), "name", "sketch")
+        .groupBy("name")
+        .agg(F.sum("_n_rows").alias("_n_rows"), leaders.alias("leaders"))
+        .select("name", "_n_rows", F.inline("leaders").alias("value", "est_rows"))
+        .where(F.col("est_rows") >= min_share * F.col("_n_rows"))
+        .drop("_n_rows")
     )

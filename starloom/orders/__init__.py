@@ -1 +1,5 @@
 """A second star, built from a table of orders."""
+
+from starloom.orders.star import orders_to_star
+
+__all__ = ["orders_to_star"]

@@ -1 +1,23 @@
 """Checks on the registry before it is loaded."""
+
+from starloom.quality.profiling import (
+    date_parse_audit,
+    key_dependency_check,
+    registry_profile,
+    repeated_rows,
+)
+from starloom.quality.screening import (
+    quarantine_implausible_rows,
+    specification_outliers,
+    vehicle_attribute_conflicts,
+)
+
+__all__ = [
+    "date_parse_audit",
+    "key_dependency_check",
+    "quarantine_implausible_rows",
+    "registry_profile",
+    "repeated_rows",
+    "specification_outliers",
+    "vehicle_attribute_conflicts",
+]

@@ -1 +1,68 @@
 """The vehicle registry: reading its workbooks, cleaning its rows and building its star."""
+
+from starloom.registry.cleaning import clean_registry
+from starloom.registry.star import (
+    company_dimension,
+    fact_null_audit,
+    fuel_dimension,
+    permit_fact,
+    registry_to_star,
+    specifications_dimension,
+    time_dimension,
+    vehicle_dimension,
+)
+from starloom.registry.steps import (
+    cleaned_null_counts,
+    company_first_appearances,
+    cutoff_months,
+    expiry_cells,
+    formatted_dates,
+    loadable_cells,
+    numbered_rows,
+    parsed_dates,
+    renamed_registry,
+    rows_beside_stored_vehicles,
+    rows_with_fuel,
+    stored_specification_ids,
+    stored_vehicle_ids,
+    table_row_counts,
+    vehicle_cells,
+    vehicle_first_rows,
+    whole_counts,
+)
+from starloom.registry.workbook_load import star_per_workbook, workbooks_to_warehouse
+from starloom.registry.workbooks import read_workbooks, validate_workbooks, workbook_column_types
+
+__all__ = [
+    "clean_registry",
+    "cleaned_null_counts",
+    "company_dimension",
+    "company_first_appearances",
+    "cutoff_months",
+    "expiry_cells",
+    "fact_null_audit",
+    "formatted_dates",
+    "fuel_dimension",
+    "loadable_cells",
+    "numbered_rows",
+    "parsed_dates",
+    "permit_fact",
+    "read_workbooks",
+    "registry_to_star",
+    "renamed_registry",
+    "rows_beside_stored_vehicles",
+    "rows_with_fuel",
+    "specifications_dimension",
+    "star_per_workbook",
+    "stored_specification_ids",
+    "stored_vehicle_ids",
+    "table_row_counts",
+    "time_dimension",
+    "validate_workbooks",
+    "vehicle_cells",
+    "vehicle_dimension",
+    "vehicle_first_rows",
+    "whole_counts",
+    "workbook_column_types",
+    "workbooks_to_warehouse",
+]

@@ -96,7 +96,7 @@ STAR = Star(
 
 def column_type(name: str) -> str:
     """The SQL type of a cleaned or warehouse column."""
-    if name in (*STAR.id_columns, *INTEGER_COLUMNS, *TIME.derived, ROW_ID):
+    if name in (*STAR.id_columns, *INTEGER_COLUMNS, *TIME.derived, ROW_ID, "sheet_row"):
         return "bigint"
     if name in MEASURES:
         return "double"

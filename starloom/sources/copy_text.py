@@ -58,6 +58,7 @@ def read_copy_text(spark: SparkSession, path: str, schema: StructType) -> DataFr
         lineSep="\n",
         quote='"',
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         unescapedQuoteHandling="RAISE_ERROR",
         mode="FAILFAST",

@@ -35,6 +35,11 @@ def write_tables(
     return dict(zip(tables, stored))
 
 
+def run_to_end(rows: DataFrame) -> None:
+    """Compute every row, for the sake of a side effect, and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.values import any_of
 from starloom.operators.joins import null_safe_join
@@ -29,7 +30,7 @@ from starloom.registry.layout import (
     VEHICLE,
     schema_of,
 )
-from starloom.registry.workbooks import Intake, read_files
+from starloom.registry.workbooks import VERDICT, Intake, read_files
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, output_folder
 from starloom.sources.files import LandingFolder
@@ -45,19 +46,17 @@ class WorkbookIngest(StreamJob):
     def __init__(self, spark: SparkSession, path: str, landing: LandingFolder):
         super().__init__(spark, path)
         self.landing = landing
-        self._rows = FolderTable(spark, f"{path}/rows")
-        self._refused = FolderTable(spark, f"{path}/refused")
+        row_schema = schema_of(["file_path", "sheet_row", *CLEAN_COLUMNS])
+        self._rows = FolderTable(spark, f"{path}/rows").create(row_schema)
+        self._refused = FolderTable(spark, f"{path}/refused").create(StructType.fromDDL(VERDICT))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         # A file stream never shows files of zero bytes, so those are picked up from the listing.
-        empty = self.landing.empty_files()
-        if self._refused.exists():
-            empty = empty.join(self.refused(), "file_path", "left_anti")
+        empty = self.landing.empty_files().join(self.refused(), "file_path", "left_anti")
         intake = Intake.of(batch.unionByName(empty))
-        refused = intake.verdicts.where(F.col("status") != "ok")
-        rows = intake.rows_of(intake.accepted_files().select("file_path"))
-        self._refused.create(refused.schema).append(refused, batch_load_id(batch_no))
-        self._rows.create(rows.schema).append(rows, batch_load_id(batch_no))
+        load_id = batch_load_id(batch_no)
+        self._refused.append(intake.verdicts.where(F.col("status") != "ok"), load_id)
+        self._rows.append(intake.rows_of(intake.accepted_files().select("file_path")), load_id)
 
     def read(self) -> DataFrame:
         return self._rows.read()

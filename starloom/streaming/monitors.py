@@ -2,6 +2,7 @@
 
 All four are streaming aggregates. Each task reduces its rows before the shuffle, so a hot key
 does not pile up in one state partition, and each batch writes only the groups that it changed.
+A batch that comes again after it was stored is still computed, because that advances the state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from starloom.registry.cleaning import clean
 from starloom.registry.layout import ROW_ID
 from starloom.runtime.scratch import output_folder
 from starloom.sources.folder_tables import FolderTable, VersionedTable
+from starloom.sources.tables import run_to_end
 from starloom.streaming.backfill import backfill_registry
 from starloom.streaming.job import StreamJob, batch_load_id
 
@@ -34,7 +36,11 @@ class DistinctPermits(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._table().create(batch.schema).append(batch, batch_load_id(batch_no))
+        table = self._table().create(batch.schema)
+        if table.has_load(batch_load_id(batch_no)):
+            run_to_end(batch)
+        else:
+            table.append(batch, batch_load_id(batch_no))
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -49,7 +55,11 @@ class UpsertJob(StreamJob):
     keys: tuple[str, ...]
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._table().upsert(batch, batch_no)
+        table = self._table()
+        if batch_no <= table.version():
+            run_to_end(batch)
+        else:
+            table.upsert(batch, batch_no)
 
     def read(self) -> DataFrame:
         return self._table().read()

@@ -1,21 +1,17 @@
-"""Handing tables to a database: as bulk-load text, or over JDBC."""
+"""Handing tables to a database as bulk-load text."""
 
 import logging
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import union_all
 from starloom.plans.build import Tables
-from starloom.registry.cleaning import clean_registry, read_registry
-from starloom.registry.layout import warehouse_schemas
+from starloom.registry.cleaning import clean_registry
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import output_folder
 from starloom.runtime.sizing import spread_if_small
 from starloom.sources.copy_text import copy_record, read_copy_text, write_copy_text
-from starloom.sources.database import Database, embedded_database
-from starloom.warehouse.loads import append_registry
 from starloom.warehouse.upkeep import read_warehouse
 
 log = logging.getLogger(__name__)
@@ -52,17 +48,3 @@ def copy_text_reload(
     path = f"{output_folder(spark, output_dir, 'bulk-load')}/registry"
     write_copy_text(spread_if_small(rows, "row_id"), path)
     return read_copy_text(spark, path, rows.schema)
-
-
-def registry_to_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
-) -> DataFrame:
-    """Append the registry's star to the six tables of a database, and report on each.
-
-    Without a `database`, the load is tried out on an embedded one.
-    """
-    with nullcontext(database) if database else embedded_database(spark) as target:
-        if database is None:
-            for name, schema in warehouse_schemas().items():
-                target.create(name, schema)
-        return append_registry(read_registry(spark, data_dir), target)

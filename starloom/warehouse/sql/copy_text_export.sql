@@ -4,7 +4,8 @@ WITH stored AS (
   UNION ALL
   SELECT 'dim_caracteristicas_tecnicas',
          [id_caracteristicas_tecnicas, n_asientos, n_llantas]::VARCHAR[]
-           || [carga_util, p_seco, p_bruto, largo, ancho, alto]::VARCHAR[]
+           || [replace(x::VARCHAR, 'inf', 'Infinity')
+               FOR x IN [carga_util, p_seco, p_bruto, largo, ancho, alto]]
   FROM ${stored_specifications}
   UNION ALL
   SELECT 'hecho_vehiculo_carga',

@@ -1,12 +1,15 @@
-"""Comparing DataFrames with expected rows and with SQL."""
+"""Comparing DataFrames with expected rows and with SQL, and stopping jobs midway."""
 
 import math
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.runtime.storage import Storage
+
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
@@ -52,3 +55,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names, f"{frame.columns} != {expected.column_names}"
     assert_rows(frame, rows_of(expected))
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def stopped_before_commit(part_of_path: str):
+    """Within a `with` block, stop whoever has written a load for such a path, before it commits."""
+    rename = Storage.rename
+
+    def rename_or_stop(storage: Storage, source: str, target: str) -> None:
+        if part_of_path in target and "/load=" in target:
+            raise Stopped
+        rename(storage, source, target)
+
+    return patch.object(Storage, "rename", rename_or_stop)
