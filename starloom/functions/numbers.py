@@ -1,4 +1,8 @@
-"""Reading numbers strictly: Spark's own casts trim, truncate and accept words such as "NaN"."""
+"""Reading numbers strictly: Spark's own casts trim, truncate and accept words such as "NaN".
+
+The expressions for numeric columns are kept short on purpose. The JVM does not compile methods
+of over 8,000 bytes, and a whole row's cleaning is generated as one method.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,13 +10,13 @@ from pyspark.sql import functions as F
 # ASCII decimals with optional sign, point and exponent; no padding and no thousands separators.
 DECIMAL_TEXT = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 BIGINT_LIMIT = 2.0**63
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+FLOATING_TYPES = ("float", "double")
 
 
-def to_number(cell: Column) -> Column:
-    """A numeric or text cell as a double. NaN and text that is no number give null."""
-    number = cell.try_cast("double")
-    from_text = F.when(cell.cast("string").rlike(DECIMAL_TEXT), number)
-    return F.when(F.typeof(cell) == "string", from_text).when(~F.isnan(number), number)
+def without_nan(number: Column) -> Column:
+    """The number, or null if it is NaN."""
+    return F.when(~F.isnan(number), number)
 
 
 def finite(number: Column) -> Column:
@@ -25,44 +29,47 @@ def positive(number: Column) -> Column:
     return F.when((number > 0) & (number < float("inf")), number)
 
 
-def try_whole_number(cell: Column) -> Column:
-    """The cell as a bigint if it is a whole 64-bit number (2.0 is whole), else null."""
-    number = to_number(cell)
-    in_range = (number >= -BIGINT_LIMIT) & (number < BIGINT_LIMIT)
-    from_double = F.when(in_range, number.cast("bigint"))
-    # Text and integers go through a decimal, which keeps the digits that a double would lose.
-    exact = cell.try_cast("decimal(38,19)")
-    from_digits = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-    is_double = F.typeof(cell).isin("double", "float") | (number == 0)
-    looks_whole = (number == F.rint(number)) & (F.abs(number) <= BIGINT_LIMIT)
-    return F.when(looks_whole, F.when(is_double, from_double).otherwise(from_digits))
-
-
-def has_value(cell: Column) -> Column:
-    """False for null and for a numeric NaN, the two ways in which a number can be missing."""
-    return cell.isNotNull() & ((F.typeof(cell) == "string") | ~F.isnan(cell.try_cast("double")))
+def parse_number(text: Column) -> Column:
+    """The double that a text spells, or null if it is no plain decimal."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
-def is_not_whole(cell: Column) -> Column:
-    """True for a cell that holds something other than a whole 64-bit number; never null."""
-    return has_value(cell) & try_whole_number(cell).isNull()
+def parse_whole_number(text: Column) -> Column:
+    """The bigint that a text spells ("2.0" and "2e3" do), or null."""
+    # The decimal keeps digits that a double would lose; the double guards it from wild exponents.
+    rough, exact = text.try_cast("double"), text.try_cast("decimal(38,19)")
+    in_range = F.abs(rough).between(1, BIGINT_LIMIT)
+    whole = F.when(rough == 0, 0).when(in_range & (exact % 1 == 0), exact.try_cast("bigint"))
+    return F.when(text.rlike(DECIMAL_TEXT), whole)
 
 
-def is_not_finite(cell: Column) -> Column:
-    """True for a cell that holds something other than a finite number; never null."""
-    return has_value(cell) & finite(to_number(cell)).isNull()
+def is_not_whole(cell: Column, kind: str) -> Column:
+    """Whether a cell of SQL type `kind` holds anything but a whole 64-bit number, null or NaN."""
+    if kind in INTEGER_TYPES:
+        return F.lit(False)
+    if kind in FLOATING_TYPES:
+        out_of_range = (cell < -BIGINT_LIMIT) | (cell >= BIGINT_LIMIT)
+        return ~F.isnan(cell) & (out_of_range | (cell != F.rint(cell)))
+    return cell.isNotNull() & parse_whole_number(cell.cast("string")).isNull()
 
 
-def to_nullable_int(cell: Column, label: str) -> Column:
-    """The cell as a bigint. Null and NaN give null; a fraction fails the job, naming `label`."""
-    return _or_fail(try_whole_number(cell), cell, f"{label} is not a whole number: ")
+def to_nullable_int(cell: Column, kind: str, label: str) -> Column:
+    """A cell of SQL type `kind` as a bigint. NaN is null; a fraction fails, naming `label`."""
+    if kind in (*INTEGER_TYPES, *FLOATING_TYPES):
+        whole = without_nan(cell).cast("bigint")
+    else:
+        whole = parse_whole_number(cell.cast("string"))
+    failure = _failure(f"{label} is not a whole number: ", cell)
+    return F.when(is_not_whole(cell, kind), failure).otherwise(whole)
 
 
-def to_nullable_double(cell: Column, label: str) -> Column:
-    """The cell as a double. Null and NaN give null; a word fails the job, naming `label`."""
-    return _or_fail(to_number(cell), cell, f"{label} is not a number: ")
+def to_nullable_double(cell: Column, kind: str, label: str) -> Column:
+    """A cell of SQL type `kind` as a double. NaN is null; a word fails, naming `label`."""
+    if kind != "string":
+        return without_nan(cell.cast("double"))
+    failure = _failure(f"{label} is not a number: ", cell)
+    return F.when(cell.isNotNull(), F.coalesce(parse_number(cell), failure))
 
 
-def _or_fail(converted: Column, cell: Column, complaint: str) -> Column:
-    failure = F.raise_error(F.concat(F.lit(complaint), cell.cast("string")))
-    return F.when(has_value(cell), F.coalesce(converted, failure))
+def _failure(complaint: str, cell: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(complaint), cell.cast("string")))

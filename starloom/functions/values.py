@@ -8,13 +8,13 @@ from operator import add, and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import to_number
+from starloom.functions.numbers import parse_number
 
 
 def null_sentinel(cell: Column, sentinel: float | str | date) -> Column:
     """Null in place of `sentinel`. A numeric sentinel is also found in text such as "99.0"."""
     if isinstance(sentinel, int | float):
-        return F.when(~to_number(cell.cast("string")).eqNullSafe(sentinel), cell)
+        return F.when(~parse_number(cell.cast("string")).eqNullSafe(sentinel), cell)
     return F.nullif(cell, F.lit(sentinel))
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import try_whole_number
+from starloom.functions.numbers import is_not_whole
 from starloom.models.features import feature_vector, flag, in_fixed_order
 from starloom.operators.joins import look_up
 from starloom.operators.snapshots import snapshot_calendar
@@ -82,6 +82,7 @@ def exit_risks(rows: DataFrame) -> DataFrame:
 
 def predict_vehicle_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each listed vehicle is gone from the registry at the next cut-off."""
-    raw = read_registry(spark, data_dir)
-    raw = raw.withColumn("anio_fab", try_whole_number(F.col("anio_fab")))
+    year = F.col("anio_fab")
+    usable_year = F.when(~is_not_whole(year, "double"), year)
+    raw = read_registry(spark, data_dir).withColumn("anio_fab", usable_year)
     return exit_risks(clean(raw, ROW_ID, *LISTING, "anio_fab", "vigencia_hasta"))

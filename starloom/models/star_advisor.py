@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from starloom.operators.columns import column, nan_to_null
+from starloom.functions.dates import parse_date
+from starloom.operators.columns import column, nan_to_null, rename_columns
 from starloom.plans.layout import Dimension, Star
-from starloom.registry.cleaning import read_clean
-from starloom.registry.layout import CLEAN_COLUMNS, ROW_ID
+from starloom.registry.cleaning import read_registry
+from starloom.registry.layout import CLEAN_COLUMNS, DATE_COLUMNS, ROW_ID, WAREHOUSE_NAMES
 from starloom.runtime.sizing import spread_if_small
 from starloom.sources.tables import small_frame
 
@@ -116,5 +117,6 @@ def describe_proposal(rows: DataFrame, min_strength: float = MIN_STRENGTH) -> Da
 
 def suggest_star_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimensions, keys and attributes that the registry's own rows suggest splitting it into."""
-    rows = spread_if_small(read_clean(spark, data_dir, ROW_ID, *CLEAN_COLUMNS), ROW_ID)
-    return describe_proposal(rows.drop(ROW_ID))
+    raw = spread_if_small(read_registry(spark, data_dir), ROW_ID)
+    rows = rename_columns(raw, WAREHOUSE_NAMES).select(*CLEAN_COLUMNS)
+    return describe_proposal(rows.withColumns({n: parse_date(F.col(n)) for n in DATE_COLUMNS}))

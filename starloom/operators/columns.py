@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of, year_of
+from starloom.functions.numbers import FLOATING_TYPES, without_nan
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +69,8 @@ def drop_null_rows(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that the two compare equal."""
-    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({n: F.when(~F.isnan(column(n)), column(n)) for n in floats})
+    floats = [name for name, kind in rows.dtypes if kind in FLOATING_TYPES]
+    return rows.withColumns({name: without_nan(column(name)) for name in floats})
 
 
 def add_date_parts(rows: DataFrame, day: str, year: str, month: str) -> DataFrame:

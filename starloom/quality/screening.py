@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date
-from starloom.functions.numbers import is_not_whole, to_number
+from starloom.functions.numbers import is_not_whole, without_nan
 from starloom.functions.values import any_of, is_identifier, names_where, null_sentinel
 from starloom.operators.joins import join_with_suffix, look_up
 from starloom.operators.quantiles import grouped_median
@@ -33,14 +33,14 @@ OUTLIER_SCORE = 3.5
 def plausibility_rules() -> dict[str, Column]:
     """For each reason to set a raw row aside, the condition. Nulls break only the first two."""
     days = {name: parse_date(F.col(name)) for name in RAW_DATE_COLUMNS}
-    measures = {name: to_number(F.col(name)) for name in MEASURES}
+    measures = {name: without_nan(F.col(name)) for name in MEASURES}
     last_day = null_sentinel(days["vigencia_hasta"], OPEN_END)
     return {
         "no_company": ~is_identifier("ruc"),
         "no_plate": ~is_identifier("placa"),
         "bad_date": any_of([F.isnotnull(name) & day.isNull() for name, day in days.items()]),
         "ends_before_start": last_day < days["fecha_resolucion"],
-        "not_whole": any_of([is_not_whole(F.col(name)) for name in INTEGER_COLUMNS]),
+        "not_whole": any_of([is_not_whole(F.col(name), "double") for name in INTEGER_COLUMNS]),
         "not_positive": any_of([measure <= 0 for measure in measures.values()]),
         "lighter_than_empty": measures["p_bruto"] < measures["p_seco"],
     }

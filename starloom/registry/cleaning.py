@@ -42,16 +42,16 @@ def clean(raw: DataFrame, *names: str) -> DataFrame:
     rows = rename_columns(raw, WAREHOUSE_NAMES)
     if names:
         rows = select_columns(rows, names)
-    typed = [name for name in rows.columns if name in (*DATE_COLUMNS, *INTEGER_COLUMNS, *MEASURES)]
-    return rows.withColumns({name: _typed(name) for name in typed})
+    typed = (*DATE_COLUMNS, *INTEGER_COLUMNS, *MEASURES)
+    return rows.withColumns({n: _typed(n, kind) for n, kind in rows.dtypes if n in typed})
 
 
-def _typed(name: str) -> Column:
+def _typed(name: str, kind: str) -> Column:
     cell = F.col(name)
     if name in INTEGER_COLUMNS:
-        return to_nullable_int(cell, name)
+        return to_nullable_int(cell, kind, name)
     if name in MEASURES:
-        return to_nullable_double(cell, name)
+        return to_nullable_double(cell, kind, name)
     day = parse_date(cell)
     return null_sentinel(day, OPEN_END) if name == "vigencia_hasta" else day
 
@@ -62,7 +62,8 @@ def require_whole_numbers(raw: DataFrame) -> None:
     `clean` alone fails only on the columns that a job goes on to use, and only when it gets there.
     """
     present = [name for name in INTEGER_COLUMNS if name in raw.columns]
-    faults = raw.agg(*[F.count_if(is_not_whole(F.col(name))) for name in present]).first()
+    kinds = dict(raw.dtypes)
+    faults = raw.agg(*[F.count_if(is_not_whole(F.col(n), kinds[n])) for n in present]).first()
     at_fault = [f"{name} ({n_rows} rows)" for name, n_rows in zip(present, faults) if n_rows]
     if at_fault:
         raise NotWholeNumberError("not a whole number: " + ", ".join(at_fault))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import format_date, monday_of, parse_date
 from starloom.functions.numbers import (
+    parse_number,
+    parse_whole_number,
     to_nullable_double,
     to_nullable_int,
-    to_number,
-    try_whole_number,
 )
 from starloom.functions.text import name_key
 from starloom.functions.values import is_identifier, key_hash, null_sentinel
@@ -97,7 +97,7 @@ def test_only_plain_decimals_are_numbers(apply):
     numbers = {"1": 1.0, "-1.": -1.0, "+.5": 0.5, "2E3": 2000.0, "007": 7.0, "1e999": INF}
     others = ["", " 1", "1 ", "1\n", "1,5", "NaN", "Infinity", "0x10", "1d", ".", "1e", "٣"]
     expected = [*numbers.values(), *[None] * len(others)]
-    assert apply(to_number, "string", [*numbers, *others]) == expected
+    assert apply(parse_number, "string", [*numbers, *others]) == expected
 
 
 def test_whole_numbers_in_text_keep_all_64_bits(apply):
@@ -115,13 +115,13 @@ def test_whole_numbers_in_text_keep_all_64_bits(apply):
         "1e-30": None,
         "1e999": None,
     }
-    assert apply(try_whole_number, "string", expected) == list(expected.values())
+    assert apply(parse_whole_number, "string", expected) == list(expected.values())
 
 
 def test_whole_doubles_become_integers_and_nan_null(apply):
     cells = [2.0, -0.0, NAN, None, -(2.0**63), 2.0**62]
     expected = [2, 0, None, None, -(2**63), 2**62]
-    assert apply(lambda cell: to_nullable_int(cell, "n_ejes"), "double", cells) == expected
+    assert apply(lambda cell: to_nullable_int(cell, "double", "n_ejes"), "double", cells) == expected
 
 
 @pytest.mark.parametrize(
@@ -129,12 +129,12 @@ def test_whole_doubles_become_integers_and_nan_null(apply):
 )
 def test_anything_else_fails_and_names_the_column(apply, kind, cell):
     with pytest.raises(PySparkException, match="n_ejes is not a whole number"):
-        apply(lambda value: to_nullable_int(value, "n_ejes"), kind, [cell])
+        apply(lambda value: to_nullable_int(value, kind, "n_ejes"), kind, [cell])
 
 
 def test_a_word_in_a_measure_fails(apply):
     with pytest.raises(PySparkException, match="alto is not a number: tall"):
-        apply(lambda value: to_nullable_double(value, "alto"), "string", ["3.5", "tall"])
+        apply(lambda value: to_nullable_double(value, "string", "alto"), "string", ["3.5", "tall"])
 
 
 def test_placeholders_are_no_identifiers(apply):
