@@ -79,6 +79,7 @@ def check_readiness(
     """
     table = [*CAPTURE, "table_name"]
     is_wanted = F.col("table_name").isin(*needed)
+    refuses_null = F.col("is_nullable") == "NO"
     demands = [
         F.struct(F.lit(name).alias("table_name"), F.lit(list(columns)).alias("needed"))
         for name, columns in needed.items()
@@ -89,7 +90,7 @@ def check_readiness(
         .groupBy(*table)
         .agg(
             F.collect_set("column_name").alias("present"),
-            F.collect_set(F.when(F.col("is_nullable") == "NO", F.col("column_name"))).alias("strict"),
+            F.collect_set(F.when(refuses_null, F.col("column_name"))).alias("strict"),
         )
     )
 

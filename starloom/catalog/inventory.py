@@ -89,7 +89,8 @@ def listing_lines(inventory: DataFrame) -> DataFrame:
         add_running_total(paragraphs, "last_line_no", n_lines, ["table_catalog"], ["table_key"])
         .withColumn("first_line_no", F.col("last_line_no") - n_lines + 1)
         .select("table_catalog", "first_line_no", F.posexplode("lines").alias("offset", "line"))
-        .select("table_catalog", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
+        .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
+        .select("table_catalog", "line_no", "line")
     )
 
 

@@ -100,8 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     create = command("create-warehouse", _create_warehouse, "create the six tables, if absent")
     create.add_argument("--target", help=LOCATION_HELP)
 
-    load = command("load-workbooks", _load_workbooks, "append a folder of XLSX files to a warehouse")
-    load.add_argument("--input", help="the folder of workbooks")
+    load = command("load-workbooks", _load_workbooks, "append XLSX files to a warehouse")
+    load.add_argument("--input", help="a folder of workbooks, or a single one")
     load.add_argument("--target", help=LOCATION_HELP)
     load.add_argument("--report", help="a folder for the report on refused files")
 

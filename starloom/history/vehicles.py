@@ -16,6 +16,7 @@ from starloom.operators.snapshots import (
 from starloom.registry.cleaning import read_clean
 from starloom.registry.layout import ROW_ID
 from starloom.registry.views import LISTING, listings
+from starloom.runtime.scratch import materialize
 
 VERSIONED_COLUMNS = ("ruc", "n_motor", "servicio", "clase", "combustible")
 WATCHED_COLUMNS = ("ruc", "n_chasis", "n_motor", "clase", "combustible", "vigencia_hasta")
@@ -62,7 +63,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_holders(rows: DataFrame) -> DataFrame:
     """Each distinct permit with the last listing of its plate from before the permit's date."""
-    permits = rows.select("placa", "ruc", "fecha_resolucion").dropna().distinct()
+    permits = materialize(rows.select("placa", "ruc", "fecha_resolucion").dropna().distinct())
     holders = listings(rows.dropna(subset="ruc"), ["ruc"]).select(
         "placa", F.col("fecha_corte").alias("prior_corte"), F.col("ruc").alias("prior_ruc")
     )

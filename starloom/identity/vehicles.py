@@ -28,7 +28,8 @@ def best_records(rows: DataFrame) -> DataFrame:
         rows.dropna(subset="placa")
         .groupBy("placa")
         .agg(*last_known, F.max_by(n_unknown, recency).alias("n_unknown_at_last"))
-        .select("placa", *RECORD_COLUMNS, (F.col("n_unknown_at_last") - n_unknown).alias("n_filled"))
+        .withColumn("n_filled", F.col("n_unknown_at_last") - n_unknown)
+        .drop("n_unknown_at_last")
     )
 
 

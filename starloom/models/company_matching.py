@@ -139,7 +139,7 @@ def match_probabilities(patterns: list[tuple], counts: list[int]) -> list[float]
 
 
 def propose_merges(raw: DataFrame, stored: DataFrame, min_confidence: float = 0.5) -> DataFrame:
-    """The members to merge, each with the busier one it goes into, the evidence and a confidence."""
+    """Each member to merge, the busier one it goes into, the evidence and a confidence."""
     pairs = materialize(graded(candidate_pairs(raw, company_members(raw, stored))))
     # Three kinds of evidence with three grades or none: at most 64 combinations.
     tallies = sorted(pairs.groupBy(*EVIDENCE).count().collect(), key=str)

@@ -1,7 +1,6 @@
 """Predicting which vehicles will leave the registry."""
 
 from itertools import pairwise
-from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +17,9 @@ from starloom.runtime.scratch import materialize, materialize_measured
 
 # The bands of days that a permit has left. Vehicles mostly leave around the time it runs out.
 DAYS_LEFT_EDGES = (-365, -183, -92, 0, 46, 92, 183, 365)
-FEATURES = ("age", "days_left_band", "is_newcomer")
+FEATURES = ("age", "days_left_band", "is_newcomer", "is_mistyped")
+# A plate spelled in any other way is mostly a slip, which the next snapshot does not repeat.
+REGULAR_PLATE = r"\A[A-Z0-9]+-[A-Z0-9]+\z"
 
 
 def labelled_listings(rows: DataFrame) -> DataFrame:
@@ -35,14 +36,17 @@ def labelled_listings(rows: DataFrame) -> DataFrame:
         F.when((days_left >= low) & (days_left < high), low)
         for low, high in pairwise(DAYS_LEFT_EDGES)
     ]
+    is_newcomer = F.lag("fecha_corte").over(in_time).isNull() & (F.col("snapshot_no") > 0)
+    listed = listings(rows, ["anio_fab", "vigencia_hasta"])
     calendar = snapshot_calendar(rows.dropna(subset="placa"), "fecha_corte")
-    return look_up(listings(rows, ["anio_fab", "vigencia_hasta"]), calendar, ["fecha_corte"]).select(
+    return look_up(listed, calendar, ["fecha_corte"]).select(
         *LISTING,
         subset.otherwise("train").alias("subset"),
         F.when(later_snapshots > 0, is_gone).alias("exited"),
         vehicle_age().alias("age"),
         F.coalesce(*bands).alias("days_left_band"),
-        (F.lag("fecha_corte").over(in_time).isNull() & (F.col("snapshot_no") > 0)).alias("is_newcomer"),
+        is_newcomer.alias("is_newcomer"),
+        (~F.col("placa").rlike(REGULAR_PLATE)).alias("is_mistyped"),
     )
 
 
@@ -51,6 +55,7 @@ def _terms() -> list[Column]:
         F.zeroifnull("age").cast("double"),
         flag(F.isnull("age")),
         flag(F.col("is_newcomer")),
+        flag(F.col("is_mistyped")),
         *[flag(F.col("days_left_band") == low) for low in DAYS_LEFT_EDGES[:-1]],
     ]
 
@@ -76,7 +81,8 @@ def exit_risks(rows: DataFrame) -> DataFrame:
         {"features": feature_vector(_terms()), "label": flag(F.col("exited"))}
     )
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50).fit(examples)
-    log_odds = sum(map(mul, _terms(), model.coefficients.toArray().tolist()), F.lit(model.intercept))
+    slopes = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(slope * term for slope, term in zip(slopes, _terms()))
     return listed.select(*result, F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk"))
 
 

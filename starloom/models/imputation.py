@@ -49,8 +49,9 @@ def classify_vehicles(raw: DataFrame, training_end: date = TRAINING_END) -> Data
     """placa, subset, clase and predicted, from a decision tree over axles and specifications."""
     described = vehicles(raw, ["received_at", "clase", *CLASS_FEATURES])
     fleet, n_train = _store_fleet(described, "clase", training_end)
+    result = ["placa", "subset", "clase"]
     if n_train == 0:
-        return fleet.select("placa", "subset", "clase", F.lit(None).cast("string").alias("predicted"))
+        return fleet.select(*result, F.lit(None).cast("string").alias("predicted"))
     # A missing value lies below all real ones, where the tree can give it a branch of its own.
     features = [F.coalesce(plausible(name), F.lit(-1.0)) for name in CLASS_FEATURES]
     fleet = fleet.withColumn("features", feature_vector(features))
@@ -58,9 +59,9 @@ def classify_vehicles(raw: DataFrame, training_end: date = TRAINING_END) -> Data
     classes = F.lit(commonest(train, "clase", MAX_PREDICTED_CLASSES))
     examples = train.withColumn("label", F.array_position(classes, F.col("clase")) - 1)
     examples = in_fixed_order(examples.where(F.col("label") >= 0), ["placa"], n_train)
-    model = DecisionTreeClassifier(maxDepth=10, maxBins=64, minInstancesPerNode=2, seed=0).fit(examples)
+    tree = DecisionTreeClassifier(maxDepth=10, maxBins=64, minInstancesPerNode=2, seed=0)
     predicted = F.get(classes, F.col("prediction").cast("int"))
-    return model.transform(fleet).select("placa", "subset", "clase", predicted.alias("predicted"))
+    return tree.fit(examples).transform(fleet).select(*result, predicted.alias("predicted"))
 
 
 def predict_vehicle_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def estimate_payloads(raw: DataFrame, training_end: date = TRAINING_END) -> Data
 
     The gross weight is not used: it is the payload plus the empty weight, and missing with it.
     """
-    described = vehicles(raw, ["received_at", "clase", "carga_util", *PAYLOAD_FEATURES]).withColumns(
+    described = vehicles(raw, ["received_at", "clase", "carga_util", *PAYLOAD_FEATURES])
+    described = described.withColumns(
         {
             "carga_util": positive(F.col("carga_util")),
             "clase": F.upper(F.trim("clase")),

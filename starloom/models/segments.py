@@ -66,4 +66,5 @@ def specification_segments(spark: SparkSession, data_dir: str, n_segments: int =
     """
     fleet = vehicles(read_registry(spark, data_dir), MEASURES)
     logarithms = [F.log(positive(F.col(name))).alias(name) for name in MEASURES]
-    return segment_points(fleet.select("placa", *logarithms).dropna(), "placa", MEASURES, n_segments)
+    points = fleet.select("placa", *logarithms).dropna()
+    return segment_points(points, "placa", MEASURES, n_segments)

@@ -39,9 +39,8 @@ def measure_dependencies(rows: DataFrame) -> dict[str, ColumnFacts]:
     """
     names = rows.columns
     slots = [f"hash_{number}" for number in range(len(names))]
-    hashes = nan_to_null(rows).select(
-        *[F.when(column(n).isNotNull(), F.xxhash64(column(n))).alias(s) for n, s in zip(names, slots)]
-    )
+    hashed = [F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in names]
+    hashes = nan_to_null(rows).select(*hashed).toDF(*slots)
     per_value = (
         hashes.select(F.posexplode(F.array(*slots)).alias("column_no", "value"), *slots)
         .dropna(subset="value")
@@ -116,7 +115,7 @@ def describe_proposal(rows: DataFrame, min_strength: float = MIN_STRENGTH) -> Da
 
 
 def suggest_star_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimensions, keys and attributes that the registry's own rows suggest splitting it into."""
+    """The dimensions, keys and attributes that the registry's own rows suggest."""
     raw = spread_if_small(read_registry(spark, data_dir), ROW_ID)
     rows = rename_columns(raw, WAREHOUSE_NAMES).select(*CLEAN_COLUMNS)
     return describe_proposal(rows.withColumns({n: parse_date(F.col(n)) for n in DATE_COLUMNS}))

@@ -90,6 +90,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             (F.col("weight") / F.col("weight_out")).alias("share"),
         )
         .repartition("node", "slice")
+        .sortWithinPartitions("node", "slice")
         .persist()
     )
     try:

@@ -72,6 +72,7 @@ def count_per_day(
     after its end, so the work does not grow with its length.
     """
     keys = groups.columns
+    so_far = Window.partitionBy(*keys).orderBy(day)
     steps = F.array(
         F.struct(F.col("first_day").alias(day), F.lit(1).alias("_step")),
         F.struct(F.date_add("last_day", 1).alias(day), F.lit(-1).alias("_step")),
@@ -86,7 +87,7 @@ def count_per_day(
         .where(F.col(day) <= F.lit(last))
         .groupBy(*keys, day)
         .agg(F.sum("_step").alias("_step"))
-        .select(day, *keys, F.sum("_step").over(Window.partitionBy(*keys).orderBy(day)).alias(count))
+        .select(day, *keys, F.sum("_step").over(so_far).alias(count))
     )
 
 

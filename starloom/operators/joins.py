@@ -30,17 +30,27 @@ def null_safe_join(
 ) -> DataFrame:
     """An inner or left (outer, semi, anti) join on same-named columns where null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_key = all_of([F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if len(keys) > 1 and all(left.schema[k].dataType == right.schema[k].dataType for k in keys):
+        # Redundant, but a sort-merge join then orders by one well-spread number first.
+        same_key.insert(0, F.xxhash64(*keys) == F.xxhash64(*aliases.values()))
+    joined = left.join(right.withColumnsRenamed(aliases), all_of(same_key), how)
+    return joined.drop(*aliases.values())
 
 
 def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Add each lookup's other columns to `rows`, or nulls where a row's key has no member.
 
-    Nothing is forced into a broadcast. Where both sides are too large for Spark to choose one,
-    a single extra pass over `rows` finds the hot keys of all lookups, and only those are salted.
+    Nothing is forced into a broadcast; Spark chooses one for a side that is small. Few rows first
+    thin out a large lookup, which is then scanned but not shuffled. Where both sides are large,
+    one extra pass over `rows` finds the hot keys of all lookups, and only those are salted.
     """
-    for lookup, hot in zip(lookups, hot_key_hashes(rows, lookups)):
+    if is_small(rows):
+        lookups = [_thinned_out(lookup, rows) for lookup in lookups]
+        hot_keys = [[] for _ in lookups]
+    else:
+        hot_keys = hot_key_hashes(rows, lookups)
+    for lookup, hot in zip(lookups, hot_keys):
         if hot:
             rows = _salted_join(rows, lookup, hot)
         else:
@@ -48,11 +58,16 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
+def _thinned_out(lookup: Lookup, rows: DataFrame) -> Lookup:
+    members, keys = lookup
+    if is_small(members):
+        return lookup
+    return Lookup(null_safe_join(members, rows.select(*keys), keys, "left_semi"), keys)
+
+
 def hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     """For each lookup, the hashes of the keys that would make its shuffle lopsided."""
     hot = [[] for _ in lookups]
-    if is_small(rows):
-        return hot
     shuffled = {
         str(number): key_hash(lookup.keys)
         for number, lookup in enumerate(lookups)

@@ -45,9 +45,10 @@ def changes_between_snapshots(
     """
     in_time = Window.partitionBy(*within, *keys).orderBy("snapshot_no")
     number, state = F.col("snapshot_no"), F.struct(*values)
+    was_there = F.lag(number).over(in_time) == number - 1
     neighbours = look_up(rows, calendar, [*within, time]).withColumns(
         {
-            "_before": F.when(F.lag(number).over(in_time) == number - 1, F.lag(state).over(in_time)),
+            "_before": F.when(was_there, F.lag(state).over(in_time)),
             "_stays": F.lead(number).over(in_time).eqNullSafe(number + 1),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import count_true
-from starloom.operators.joins import null_safe_join, unmatched_rows
+from starloom.operators.joins import look_up, unmatched_rows
 from starloom.operators.numbering import add_surrogate_key
 from starloom.plans.build import as_members, attach_ids, first_rows
 from starloom.plans.layout import Dimension, Star
@@ -39,8 +39,13 @@ def merge_into_star(
 
     def extend(dimension: Dimension) -> tuple[DataFrame, int]:
         table = warehouse.table(dimension.name)
-        last_id = largest_id(dimension.id_column, table.read(), fact_table.read())
-        return insert_new_members(rows, dimension, order, table, last_id, load_id), last_id
+        stored = table.read()
+        last_id = largest_id(dimension.id_column, stored, fact_table.read())
+        used = assign_ids(rows, dimension, order, known_ids(stored, dimension), last_id)
+        new = as_members(used.where(F.col(dimension.id_column) > last_id), dimension)
+        n_members = table.append(new, load_id)
+        log.info("%s: %d new members", dimension.name, n_members)
+        return used, last_id
 
     ids, last_ids = zip(*in_parallel(rows.sparkSession, extend, star.dimensions))
     is_new = [F.col(name) > last_id for name, last_id in zip(star.id_columns, last_ids)]
@@ -55,26 +60,20 @@ def merge_into_star(
     return fact
 
 
-def insert_new_members(
-    rows: DataFrame,
-    dimension: Dimension,
-    order: str,
-    table: FolderTable,
-    last_id: int,
-    load_id: str,
+def assign_ids(
+    rows: DataFrame, dimension: Dimension, order: str, known: DataFrame, last_id: int
 ) -> DataFrame:
-    """Append the members that `table` lacks, numbered after `last_id` by first appearance.
+    """The first row of each natural key in `rows`, with an id.
 
-    Returns the id and natural key of every member that `rows` uses, old or new.
+    A key in `known` gets its id and other columns from there. The rest are numbered after
+    `last_id` by first appearance.
     """
-    id_column, keys = dimension.id_column, dimension.keys
-    known = known_ids(table.read(), dimension)
-    used = materialize(null_safe_join(first_rows(rows, dimension, order), known, keys, "left"))
-    unknown = used.where(F.col(id_column).isNull()).drop(id_column)
+    id_column = dimension.id_column
+    offered = materialize(first_rows(rows, dimension, order))
+    used = materialize(look_up(offered, known, dimension.keys))
+    unknown = used.where(F.isnull(id_column)).drop(id_column)
     numbered = add_surrogate_key(unknown, id_column, order, after=last_id)
-    n_members = table.append(as_members(numbered, dimension), load_id)
-    log.info("%s: %d new members", dimension.name, n_members)
-    return used.where(F.col(id_column).isNotNull()).unionByName(numbered).select(id_column, *keys)
+    return used.where(F.isnotnull(id_column)).unionByName(numbered)
 
 
 def _not_yet_loaded(rows: DataFrame, ledger: FolderTable, fact_table: FolderTable) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from starloom.functions.dates import parse_date
 from starloom.operators.columns import column, nan_to_null, union_all
@@ -35,20 +35,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     One scan counts every value of every column; the rest is computed from those counts.
     """
-    cells = []
-    for field in rows.schema:
-        value, nothing = column(field.name), F.lit(None)
-        text, number = (nothing, value) if isinstance(field.dataType, NumericType) else (value, nothing)
-        cells.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                text.cast("string").alias("text"),
-                number.cast("double").alias("number"),
-            )
-        )
     counts = (
         nan_to_null(rows)
-        .select(F.inline(F.array(*cells)))
+        .select(F.inline(F.array(*map(_as_cell, rows.schema))))
         .groupBy("column_name", "text", "number")
         .agg(F.count("*").alias("n"))
     )
@@ -73,6 +62,17 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_cell(field: StructField) -> Column:
+    """A column's value in a shape that all columns share: as either text or a number."""
+    value, nothing = column(field.name), F.lit(None)
+    text, number = (nothing, value) if isinstance(field.dataType, NumericType) else (value, nothing)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        text.cast("string").alias("text"),
+        number.cast("double").alias("number"),
+    )
+
+
 def registry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the 23 sheet columns as they were delivered. NaN is null; empty text is not."""
     raw = spread_if_small(read_registry(spark, data_dir), ROW_ID)

@@ -59,7 +59,7 @@ def split_by_plausibility(raw: DataFrame) -> dict[str, DataFrame]:
 def quarantine_implausible_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the rows fit to load apart from the others, and return why each of those was refused."""
+    """Write the rows fit to load apart from the others, and return why those were refused."""
     parts = split_by_plausibility(spread_if_small(read_registry(spark, data_dir), ROW_ID))
     stored = write_tables(spark, parts, output_folder(spark, output_dir, "screened"))
     return stored["quarantined"].select(ROW_ID, "src_file", "reasons")
@@ -102,6 +102,6 @@ def find_outliers(fleet: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFra
 
 
 def specification_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights and sizes far from those of the vehicle's class, such as kilograms given as tonnes."""
+    """Weights and sizes far from those of the vehicle's class, such as kilograms for tonnes."""
     rows = read_clean(spark, data_dir, ROW_ID, "placa", "clase", *MEASURES)
     return find_outliers(vehicles(rows, ["clase", *MEASURES]))

@@ -6,8 +6,8 @@ WITH observations AS (
                  'razon_social', 'ruc', 'placa']) AS attribute,
          unnest([placa, placa, placa, placa, placa, placa, placa,
                  ruc, razon_social, n_chasis]) AS key,
-         unnest([(if(isnan(anio_fab), NULL, anio_fab) + 0)::VARCHAR, n_chasis, n_motor, marca, tipo_servicio,
-                 clase, ruc, razon_social, ruc, placa]) AS seen
+         unnest([(if(isnan(anio_fab), NULL, anio_fab) + 0)::VARCHAR, n_chasis, n_motor, marca,
+                 tipo_servicio, clase, ruc, razon_social, ruc, placa]) AS seen
   FROM registry
 ), judged AS (
   SELECT *, count(DISTINCT [seen]) OVER (PARTITION BY key_column, attribute, key) AS n_values,

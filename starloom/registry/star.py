@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def checked_rows(raw: DataFrame) -> DataFrame:
-    """Cleaned rows that are known to fill the star: no column is absent and all counts are whole."""
+    """The cleaned rows, once it is sure that no column is absent and all counts are whole."""
     rows = clean(raw)
     STAR.require_input(rows)
     require_whole_numbers(raw)

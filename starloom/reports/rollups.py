@@ -65,7 +65,9 @@ def cube_of_capacity(facts: DataFrame) -> DataFrame:
             F.sum("payload").alias("total_carga_util"),
             F.try_divide(F.sum("gross"), F.sum("n_weighed")).alias("mean_p_bruto"),
         )
-        .select("fecha_corte", "rolled_up", *CUBE_AXES, "n_rows", "total_carga_util", "mean_p_bruto")
+        .select(
+            "fecha_corte", "rolled_up", *CUBE_AXES, "n_rows", "total_carga_util", "mean_p_bruto"
+        )
     )
 
 

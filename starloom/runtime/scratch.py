@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,8 @@ from starloom.runtime.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -31,15 +36,29 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a `with` block materializes when it ends, so that a stream piles up nothing."""
+    parent = shared_folder(spark)
+    with Storage(spark, parent).staging_folder(parent) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the stored result.
 
     Parquet is used rather than `checkpoint()` because later steps can then prune columns and
-    are planned with the result's real size. The table lasts until the application ends.
+    are planned with the result's real size. The table lasts until the end of the surrounding
+    `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     parent = shared_folder(spark)
-    path = f"{Storage(spark, parent).transient_folder(parent)}/rows"
+    folder = _scope_folder.get() or Storage(spark, parent).transient_folder(parent)
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,5 +1,7 @@
 """Size estimates, used to skip precautions that only large inputs need."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -10,8 +12,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` is within the size up to which Spark broadcasts a side by itself."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    return estimated_bytes(rows) <= int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:

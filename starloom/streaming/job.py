@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.runtime.scratch import scratch_scope
 from starloom.runtime.session import temporary_defaults
 
 # No job here may drop a late row, so none has a watermark and state grows with the distinct keys.
@@ -46,12 +47,16 @@ class StreamJob(ABC):
             self.transform(arriving)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_in_scope)
             .trigger(**trigger)
         )
         with temporary_defaults(self.spark, STATE_DEFAULTS):
             return writer.start()
 
+    def _write_in_scope(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_no)
+
 
 def batch_load_id(batch_no: int) -> str:
     """The id under which a batch is appended to a folder table, which takes each id once."""

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.values import any_of
-from starloom.operators.joins import null_safe_join
-from starloom.operators.numbering import add_surrogate_key
+from starloom.operators.dedup import first_per_key
 from starloom.plans.build import (
     Tables,
     as_members,
     attach_ids,
     build_fact,
-    first_rows,
     flatten_star,
     has_member,
 )
 from starloom.plans.layout import Dimension
+from starloom.plans.merge import assign_ids
 from starloom.plans.stored import known_ids, largest_id
 from starloom.registry.cleaning import clean
 from starloom.registry.layout import (
@@ -33,8 +32,8 @@ from starloom.registry.layout import (
 from starloom.registry.workbooks import VERDICT, Intake, read_files
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, output_folder
-from starloom.sources.files import LandingFolder
-from starloom.sources.folder_tables import FolderTable, VersionedTable
+from starloom.sources.files import LandingFolder, in_task_sized_packs
+from starloom.sources.folder_tables import FolderTable
 from starloom.sources.tables import read_tables
 from starloom.streaming.backfill import backfill_registry, land_in_instalments
 from starloom.streaming.job import StreamJob, batch_load_id
@@ -53,7 +52,7 @@ class WorkbookIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         # A file stream never shows files of zero bytes, so those are picked up from the listing.
         empty = self.landing.empty_files().join(self.refused(), "file_path", "left_anti")
-        intake = Intake.of(batch.unionByName(empty))
+        intake = Intake.of(in_task_sized_packs(batch).unionByName(empty))
         load_id = batch_load_id(batch_no)
         self._refused.append(intake.verdicts.where(F.col("status") != "ok"), load_id)
         self._rows.append(intake.rows_of(intake.accepted_files().select("file_path")), load_id)
@@ -69,45 +68,48 @@ class WorkbookIngest(StreamJob):
 class StarLoad(StreamJob):
     """Keeps five dimensions and the fact up to date. Ids are gapless and never change.
 
-    Each member remembers the smallest row_id that it was seen with. If a smaller one arrives
-    late, the member keeps its id and takes that row's attributes.
+    A member is appended once, with the row_id that introduced it. If a smaller row_id arrives
+    late, its attributes are appended as a correction, and readers take the smallest. So a batch
+    writes only its own members, and it scans the stored ones without rewriting them.
     """
 
     star = STAR.keeping(ROW_ID)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         rows = materialize(clean(batch, ROW_ID, *CLEAN_COLUMNS))
-        dimensions = self.star.dimensions
-        used = in_parallel(self.spark, lambda d: self._admit(rows, d, batch_no), dimensions)
-        fact = build_fact(rows, self.star, dict(zip(self.star.table_names, used)))
-        self._fact().append(fact, batch_load_id(batch_no))
+        load_id = batch_load_id(batch_no)
+        used = in_parallel(self.spark, lambda d: self._admit(rows, d, load_id), STAR.dimensions)
+        self._fact().append(build_fact(rows, self.star, dict(zip(STAR.table_names, used))), load_id)
 
     def tables(self) -> Tables:
         """The six tables. The fact is pinned first, so all of its members are there."""
         fact = self._fact().read()
-        members = {d.name: self._members(d).read().drop(ROW_ID) for d in self.star.dimensions}
-        return {**members, FACT: fact}
+        return {**{d.name: self._corrected(d) for d in STAR.dimensions}, FACT: fact}
 
     def read(self) -> DataFrame:
         return flatten_star(self.star, self.tables())
 
-    def _admit(self, rows: DataFrame, dimension: Dimension, batch_no: int) -> DataFrame:
-        """Store the batch's new and corrected members; return all the members that it uses."""
+    def _admit(self, rows: DataFrame, dimension: Dimension, load_id: str) -> DataFrame:
+        """Store the batch's new members and corrections; return all the members that it uses."""
         table, id_column = self._members(dimension), dimension.id_column
-        stored = table.read().select(id_column, *dimension.keys, F.col(ROW_ID).alias("known_from"))
-        offered = first_rows(rows, dimension, ROW_ID)
-        used = materialize(null_safe_join(offered, stored, dimension.keys, "left"))
-        known = used.where(F.isnotnull(id_column))
-        unknown = used.where(F.isnull(id_column)).drop(id_column)
-        new = add_surrogate_key(unknown, id_column, ROW_ID, after=largest_id(id_column, stored))
-        corrected = known.where(F.col(ROW_ID) < F.col("known_from"))
-        changes = new.unionByName(corrected) if dimension.attributes else new
-        table.upsert(as_members(changes, dimension, ROW_ID), batch_no)
-        return known.unionByName(new)
-
-    def _members(self, dimension: Dimension) -> VersionedTable:
-        table = VersionedTable(self.spark, f"{self.path}/{dimension.name}", [dimension.id_column])
-        return table.create(schema_of([ROW_ID, *dimension.columns]))
+        stored = table.read().where(~F.col("is_correction"))
+        known = stored.select(id_column, *dimension.keys, F.col(ROW_ID).alias("introduced_by"))
+        used = assign_ids(rows, dimension, ROW_ID, known, largest_id(id_column, stored))
+        is_known = F.isnotnull("introduced_by")
+        corrects = F.lit(bool(dimension.attributes)) & (F.col(ROW_ID) < F.col("introduced_by"))
+        changes = used.where(~is_known | corrects).withColumn("is_correction", is_known)
+        table.append(as_members(changes, dimension, ROW_ID, "is_correction"), load_id)
+        return used
+
+    def _corrected(self, dimension: Dimension) -> DataFrame:
+        members = self._members(dimension).read()
+        if dimension.attributes:
+            members = first_per_key(members, [dimension.id_column], dimension.value_columns, ROW_ID)
+        return members.select(*dimension.columns)
+
+    def _members(self, dimension: Dimension) -> FolderTable:
+        schema = schema_of([ROW_ID, *dimension.columns]).add("is_correction", "boolean")
+        return FolderTable(self.spark, f"{self.path}/{dimension.name}").create(schema)
 
     def _fact(self) -> FolderTable:
         table = FolderTable(self.spark, f"{self.path}/{FACT}")
@@ -124,14 +126,15 @@ class WarehouseLookup(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, stored: Tables):
         super().__init__(spark, path)
-        ids = in_parallel(spark, lambda d: materialize(known_ids(stored[d.name], d)), self.dimensions)
-        self._ids = {dimension.name: known for dimension, known in zip(self.dimensions, ids)}
+        ids = {d.name: known_ids(stored[d.name], d) for d in self.dimensions}
+        self._ids = dict(zip(ids, in_parallel(spark, materialize, ids.values())))
         self._table = FolderTable(spark, f"{path}/table")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         unknown = [has_member(d) & F.isnull(d.id_column) for d in self.dimensions]
         rows = attach_ids(batch, self.dimensions, self._ids).withColumn("pending", any_of(unknown))
-        self._table.create(rows.schema).append(rows, batch_load_id(batch_no), partition_by=["pending"])
+        self._table.create(rows.schema)
+        self._table.append(rows, batch_load_id(batch_no), partition_by=["pending"])
 
     def read(self) -> DataFrame:
         """The arrived rows with their ids, and pending."""

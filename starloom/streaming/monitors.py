@@ -75,7 +75,8 @@ class CurrentVehicles(UpsertJob):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         details = ["ruc", "combustible", "vigencia_hasta"]
-        current = F.max_by(F.struct(ROW_ID, "fecha_corte", *details), F.struct("fecha_corte", ROW_ID))
+        recency = F.struct("fecha_corte", ROW_ID)
+        current = F.max_by(F.struct(ROW_ID, "fecha_corte", *details), recency)
         return (
             clean(arriving, ROW_ID, "placa", "fecha_corte", *details)
             .dropna(subset=["placa", "fecha_corte"])
@@ -90,7 +91,7 @@ class CurrentVehicles(UpsertJob):
 
 
 class ArrivalAudit(UpsertJob):
-    """Per week of arrival: the rows, their missing keys, and how long after the cut-off they came."""
+    """Per week of arrival: the rows, their missing keys, and their delay since the cut-off."""
 
     keys = ("week_start",)
     late_after_days = 60

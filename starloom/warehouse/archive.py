@@ -35,7 +35,8 @@ class RegistryArchive:
         loads = self._rows.loads()
         resent = self._files(loads).where(F.col("n_deliveries") > 1).select("src_file", "stored_at")
         is_latest = F.col("stored_at").isNull() | (F.col("received_at") == F.col("stored_at"))
-        return look_up(self._rows.read(loads), resent, ["src_file"]).where(is_latest).drop("stored_at")
+        rows = look_up(self._rows.read(loads), resent, ["src_file"])
+        return rows.where(is_latest).drop("stored_at")
 
     def compact_into(self, path: str) -> "RegistryArchive":
         """A new archive with the same contents that no longer stores the superseded rows."""

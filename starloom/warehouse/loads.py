@@ -16,12 +16,7 @@ from starloom.registry.star import checked_rows, registry_star
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import output_folder
 from starloom.sources.folder_tables import FolderWarehouse
-from starloom.sources.tables import read_table, small_frame
-
-APPEND_REPORT_SCHEMA = (
-    "load_order int, table_name string, status string,"
-    " rows_offered bigint, rows_loaded bigint, rows_after bigint, error string"
-)
+from starloom.sources.tables import read_table
 
 
 def copy_warehouse(spark: SparkSession, data_dir: str, path: str) -> FolderWarehouse:
@@ -41,11 +36,12 @@ def append_registry(raw: DataFrame, target: Warehouse) -> DataFrame:
 
     A table that fails keeps none of its new rows, and the later ones are loaded all the same.
     """
-    report = load_tables(registry_star(raw), target)
+    report = load_tables(registry_star(raw), target).to_frame(raw.sparkSession)
     existing = {name: target.read(name) for name in STAR.table_names if target.has_table(name)}
-    rows_after = dict(row_counts(existing).collect()) if existing else {}
-    rows = [(*o[:-1], rows_after.get(o.table_name), o.error) for o in report.outcomes]
-    return small_frame(raw.sparkSession, rows, APPEND_REPORT_SCHEMA)
+    counted = row_counts(existing).collect() if existing else []
+    sizes = F.create_map(*[F.lit(value) for name_and_count in counted for value in name_and_count])
+    rows_after = F.try_element_at(sizes, "table_name").cast("bigint").alias("rows_after")
+    return report.select(*report.drop("error").columns, rows_after, "error")
 
 
 def warehouse_append_report(

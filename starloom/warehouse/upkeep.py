@@ -124,8 +124,8 @@ def compact_star(star: Star, stored: Tables, output_dir: str) -> DataFrame:
     """
     fact = stored[star.fact_name]
     spark = fact.sparkSession
-    found = in_parallel(spark, lambda d: materialize(merged_ids(stored[d.name], d)), star.dimensions)
-    moves = dict(zip(star.id_columns, found))
+    merged = [merged_ids(stored[d.name], d) for d in star.dimensions]
+    moves = dict(zip(star.id_columns, in_parallel(spark, materialize, merged)))
     lookups = [Lookup(moved.toDF(name, f"new_{name}"), [name]) for name, moved in moves.items()]
     repointed = materialize(
         attach(fact, lookups)

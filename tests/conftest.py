@@ -3,7 +3,8 @@ import os
 import pytest
 
 from starloom.runtime.session import build_session, temporary_defaults
-from tests.tables import odd_tables, save_tables
+from tests.odd_rows import odd_tables
+from tests.tables import save_tables
 
 
 @pytest.fixture(scope="session")

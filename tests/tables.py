@@ -1,25 +1,22 @@
 """Input tables for the tests. All companies, tax ids and plates in them are made up."""
 
-import random
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starloom.registry.layout import (
-    INTEGER_COLUMNS,
-    MEASURES,
-    SHEET_COLUMNS,
-    SPECIFICATIONS,
-    STAR,
-    column_type,
-)
+from starloom.registry.layout import INTEGER_COLUMNS, MEASURES, SHEET_COLUMNS, STAR, column_type
 
 NAN, INF = float("nan"), float("inf")
 TEXT, MOMENT = pa.string(), pa.timestamp("us")
 ARROW_TYPES = {"string": TEXT, "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
-CATALOG_TABLE = {"table_catalog": TEXT, "captured_at": MOMENT, "table_schema": TEXT, "table_name": TEXT}
+CATALOG_TABLE = {
+    "table_catalog": TEXT,
+    "captured_at": MOMENT,
+    "table_schema": TEXT,
+    "table_name": TEXT,
+}
 
 SCHEMAS = {
     "registry": {
@@ -66,121 +63,3 @@ def registry_rows(*rows: dict) -> list[dict]:
     """Registry rows, by default numbered in the order given and from a single delivery."""
     delivery = {"src_file": "a.xlsx", "received_at": datetime(2023, 6, 1)}
     return [{"row_id": 10 * number, **delivery, **row} for number, row in enumerate(rows, 1)]
-
-
-def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """Small tables full of nulls, repeats, extreme values and keys that hold a third of the rows."""
-    pick = random.Random(seed).choice
-    shuffled = random.Random(seed).sample
-    awkward = [None, "", " ", "\\N", 'a"b', "a\tb", "a\r\nb", "back\\", "Ñ", "Ñ", "～", "🚚"]
-    rucs = [None, "", "0", *["2001"] * 8, *[f"20{n}" for n in range(10, 22)]]
-    names = [*awkward, "Andes S.A.", "ANDES SA", "ÁNDES SA", *[f"FIRM {n}" for n in range(90)]]
-    plates = [None, "", "S/N", "a1", "A1 ", *["A1"] * 22, *[f"P-{n}" for n in range(1, 40)]]
-    serials = [*[None, "S/N", "0"] * 2000, *[f"X{n}" for n in range(1, 100)] * 3]
-    classes = [None, "CAMION", "CAMION", "camion", "REMOLQUE"]
-    fuels = [None, "", "DIESEL", "DIESEL", " diesel ", "DıESEL", "GNV\t", "Glp", "GASOLINA"]
-    junk = [None, "", "45000", "20230230", " 20230115", "20230115\n", "2023-01-15 24:00:00", "00000101"]
-    extremes = ["00010101", "1582-10-10", "2011-12-30", "88881231", "88881231.0", "99991231"]
-    cutoffs = ["20230331", "2023-03-31 10:00:00", "20230630.0", "2023-12-31", "20240630", "20241231"]
-    counts = [None, NAN, 0.0, -0.0, 2.0, 2.0, 3.0, -1.0, 2.0**40]
-    measures = [None, NAN, INF, -INF, 0.0, -0.0, -3.5, 27000.0, *[n / 4 for n in range(4, 80)]]
-    specifications = [
-        {name: pick(measures if name in MEASURES else counts) for name in SPECIFICATIONS}
-        for _ in range(40)
-    ] + [dict.fromkeys(SPECIFICATIONS)]
-
-    def day_text() -> str | None:
-        day = date(2022, 10, 1) + timedelta(pick(range(900)))
-        return pick([f"{day:%Y%m%d}"] * 6 + [day.isoformat(), pick(junk), pick(extremes)])
-
-    def vehicle() -> dict:
-        return {
-            "placa": pick(plates),
-            "n_chasis": pick(serials),
-            "n_motor": pick(serials),
-            "marca": pick(awkward),
-            "clase": pick(classes),
-        }
-
-    def whole(specification: dict) -> dict:
-        seats_and_tyres = {name: specification[name] for name in ("n_asientos", "n_llantas")}
-        integers = {n: int(v) if v == v and v is not None else None for n, v in seats_and_tyres.items()}
-        return {**specification, **integers}
-
-    def stored(id_column: str, member) -> list[dict]:
-        rows = [{id_column: pick([*range(1, 60), 2**40]), **member()} for _ in range(40)]
-        return rows + rows[:10]
-
-    registry = [
-        {
-            "row_id": row_id * 10**15,
-            "src_file": pick(["a.xlsx", "a.xlsx", "A.xlsx", "b/ñ 1.xlsx"]),
-            "received_at": pick([datetime(2023, 4, 2, 23, 59), datetime(2023, 4, 3), datetime(2024, 2, 1)]),
-            "ruc": pick(rucs),
-            "razon_social": pick([pick(names), *[None] * 9]),
-            **vehicle(),
-            "anio_fab": pick([None, NAN, 0.0, 1923.0, 2010.0, 2018.0, 2024.0, 9999.0]),
-            "tipo_servicio": pick([None, "CARGA", "CARGA", "PROPIO"]),
-            "combustible": pick(fuels),
-            "fecha_resolucion": day_text(),
-            "vigencia_hasta": day_text(),
-            "fecha_de_corte": pick([*cutoffs * 3, pick(junk)]),
-            "motivo_habilitac": pick(awkward),
-            "n_ejes": pick(counts),
-            **pick(specifications),
-        }
-        for row_id in shuffled(range(-300, 300), 400)
-    ]
-    registry += [{**row, "row_id": row["row_id"] + 1} for row in registry[:30]]
-    registry += [{**row, "row_id": row["row_id"] + 2, "src_file": "c.xlsx"} for row in registry[:9]]
-
-    days = [None, date(2023, 3, 31), date(2023, 6, 30)]
-    captures = [
-        {"table_catalog": db, "captured_at": datetime(2024, month, 1), "table_schema": schema, "table_name": table}
-        for db in ("big", "Big", "a/b=c", "año")
-        for month in shuffled(range(1, 6), pick([1, 3, 4]))
-        for schema in ("public", "Public")
-        for table in shuffled(["dim_vehiculo", "DIM_VEHICULO", "dim_combustible", "a.b", "a\nb", "～", "🚚"], 5)
-    ]
-    info_tables = [{**c, "table_type": pick(["BASE TABLE"] * 4 + ["VIEW"])} for c in captures[3:]]
-    info_columns = [
-        {
-            **capture,
-            "column_name": name,
-            "ordinal_position": pick([1, 2, 9, 10]),
-            "data_type": pick(["text", "text", "bigint"]),
-            "is_nullable": pick(["YES", "YES", "NO"]),
-        }
-        for capture in captures
-        for name in shuffled(["id_combustible", "combustible", "PLACA", "100%s"], pick(range(5)))
-    ]
-    fact = [
-        {
-            **{name: pick([*range(1, 70), *[5] * 35, 2**41]) for name in STAR.id_columns},
-            "id_combustible": pick([None, pick(range(1, 70))]),
-            "permiso_oper": pick(awkward),
-        }
-        for _ in range(200)
-    ]
-    return {
-        "registry": registry,
-        "dim_empresa": stored("id_empresa", lambda: {"ruc": pick(rucs), "razon_social": pick([None, pick(names)])}),
-        "dim_vehiculo": stored("id_vehiculo", vehicle),
-        "dim_caracteristicas_tecnicas": stored("id_caracteristicas_tecnicas", lambda: whole(pick(specifications))),
-        "dim_combustible": stored("id_combustible", lambda: {"combustible": pick(fuels)}),
-        "dim_tiempo": stored("id_tiempo", lambda: {"fecha_corte": pick(days), "anio": pick([None, 2023]), "mes": pick([None, 3])}),
-        "hecho_vehiculo_carga": fact + fact[:1] * 100,
-        "info_tables": info_tables + info_tables[::3],
-        "info_columns": info_columns + info_columns[::3],
-        "orders": [
-            {
-                "o_orderkey": key,
-                "o_custkey": pick([None, 1, 1, 2, 3]),
-                "o_orderstatus": pick([None, "F", "f"]),
-                "o_totalprice": pick(measures),
-                "o_orderdate": pick([None, datetime(1995, 1, 1), datetime(1995, 1, 1, 23), datetime(1996, 2, 29)]),
-                "o_orderpriority": pick([None, "", "1-URGENT"]),
-            }
-            for key in shuffled(range(-50, 50), 60)
-        ],
-    }

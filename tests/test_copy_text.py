@@ -39,7 +39,7 @@ def assert_survive(spark, rows, path):
 
 
 def test_the_written_bytes(spark, tmp_path):
-    rows = [(1, ' Ñ\\ ', 27.0, date(2023, 1, 5), ""), (None, 'a"b', NAN, None, "c\td\r\n")]
+    rows = [(1, " Ñ\\ ", 27.0, date(2023, 1, 5), ""), (None, 'a"b', NAN, None, "c\td\r\n")]
     write_copy_text(small_frame(spark, rows, SCHEMA).coalesce(1), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("part-*")
     expected = '1\t Ñ\\ \t27.0\t2023-01-05\t\n\\N\t"a""b"\t\\N\t\\N\t"c\td\r\n"\n'
@@ -47,7 +47,7 @@ def test_the_written_bytes(spark, tmp_path):
 
 
 def test_every_mix_of_special_characters_survives(spark, tmp_path):
-    specials = ['"', "\t", "\n", "\r", "\\", " ", "#", "\0", "﻿", "a"]
+    specials = ['"', "\t", "\n", "\r", "\\", " ", "#", "\0", "\ufeff", "a"]
     texts = ["".join(mix) for size in range(5) for mix in product(specials, repeat=size)]
     assert_survive(spark, [(1, text, None, None, text) for text in texts], tmp_path / "out")
 

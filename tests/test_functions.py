@@ -121,7 +121,8 @@ def test_whole_numbers_in_text_keep_all_64_bits(apply):
 def test_whole_doubles_become_integers_and_nan_null(apply):
     cells = [2.0, -0.0, NAN, None, -(2.0**63), 2.0**62]
     expected = [2, 0, None, None, -(2**63), 2**62]
-    assert apply(lambda cell: to_nullable_int(cell, "double", "n_ejes"), "double", cells) == expected
+    found = apply(lambda cell: to_nullable_int(cell, "double", "n_ejes"), "double", cells)
+    assert found == expected
 
 
 @pytest.mark.parametrize(

@@ -107,7 +107,7 @@ def reshuffled_dir(spark, medium_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", models.__all__)
-def test_storage_and_planning_do_not_change_a_model(spark, medium_dir, reshuffled_dir, request, name):
+def test_storage_and_planning_change_no_model(spark, medium_dir, reshuffled_dir, request, name):
     expected = rows_of(getattr(models, name)(spark, medium_dir))
     request.getfixturevalue("as_if_large")
     assert_rows(getattr(models, name)(spark, reshuffled_dir), expected)
@@ -115,15 +115,16 @@ def test_storage_and_planning_do_not_change_a_model(spark, medium_dir, reshuffle
 
 @pytest.fixture
 def single_dir(tmp_path):
-    row = {"placa": "A1", "clase": "", "fecha_de_corte": "20230331", **dict.fromkeys(MEASURES, 1e300)}
-    return save_tables(tmp_path, registry=registry_rows({**row, "anio_fab": 0.5, "n_ejes": 0.5}))
+    row = {"placa": "A1", "clase": "", "fecha_de_corte": "20230331", "anio_fab": 0.5, "n_ejes": 0.5}
+    return save_tables(tmp_path, registry=registry_rows(row | dict.fromkeys(MEASURES, 1e300)))
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "single_dir"])
 def test_every_vehicle_gets_a_usable_prediction(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     n_vehicles = run_sql(FIRST_ROWS, data_dir).num_rows
-    assert models.predict_vehicle_class(spark, data_dir).dropna(subset="predicted").count() == n_vehicles
+    classes = models.predict_vehicle_class(spark, data_dir)
+    assert classes.dropna(subset="predicted").count() == n_vehicles
     payloads = models.predict_payload(spark, data_dir)
     assert payloads.where("predicted > 0 AND predicted < 1000").count() == n_vehicles
     assert models.predict_vehicle_exit(spark, data_dir).toPandas().risk.between(0, 1).all()
@@ -134,31 +135,37 @@ def test_every_vehicle_gets_a_usable_prediction(spark, request, folder):
 
 def test_without_training_vehicles_nothing_is_predicted(spark, tmp_path):
     row = {"placa": "A1", "clase": "X", "carga_util": 1.0, "received_at": datetime(2024, 1, 1)}
-    data_dir = save_tables(tmp_path, registry=registry_rows(row, {"placa": "B1", "carga_util": 0.0}))
-    classes, payloads = models.predict_vehicle_class, models.predict_payload
-    assert_rows(classes(spark, data_dir), [("A1", "test", "X", None), ("B1", "unknown", None, None)])
-    assert_rows(payloads(spark, data_dir), [("A1", "test", 1.0, None), ("B1", "unknown", None, None)])
+    rows = registry_rows(row, {"placa": "B1", "carga_util": 0.0})
+    data_dir = save_tables(tmp_path, registry=rows)
+    unknown = ("B1", "unknown", None, None)
+    assert_rows(models.predict_vehicle_class(spark, data_dir), [("A1", "test", "X", None), unknown])
+    assert_rows(models.predict_payload(spark, data_dir), [("A1", "test", 1.0, None), unknown])
 
 
 def test_members_of_one_firm_are_merged_and_trading_partners_are_not(spark, tmp_path):
     # The firms, their slips and their sales of vehicles are made up for the test.
     draw, rows, firm_of = random.Random(2), [], {}
     for firm in range(150):
-        ruc, name = str(draw.randrange(10**10, 10**11)), "".join(draw.choices(ascii_uppercase, k=12))
+        ruc = str(draw.randrange(10**10, 10**11))
+        name = "".join(draw.choices(ascii_uppercase, k=12))
         variants = [(ruc, name.lower()), (ruc, name[1:]), (ruc, name[::-1]), (f"0{ruc} ", name)]
         variant = variants[firm % len(variants)]
         plates = [f"P1-{firm}-{n}" for n in range(5)] + [f"P1-{(firm + 1) % 150}-0"]
         rows += [{"ruc": ruc, "razon_social": name, "placa": plate} for plate in plates]
         rows += [{"ruc": variant[0], "razon_social": variant[1], "placa": plates[2]}]
         firm_of |= {(ruc, name): firm, variant: firm}
-    stored = [{"id_empresa": 7, "ruc": rows[0]["ruc"], "razon_social": rows[0]["razon_social"] + "."}]
-    firm_of[stored[0]["ruc"], stored[0]["razon_social"]] = 0
+    ruc, name = rows[0]["ruc"], rows[0]["razon_social"] + "."
+    stored = [{"id_empresa": 7, "ruc": ruc, "razon_social": name}]
+    firm_of[ruc, name] = 0
 
     data_dir = save_tables(tmp_path, registry=registry_rows(*rows), dim_empresa=stored)
     merges = models.company_match_model(spark, data_dir).collect()
-    firms = [(firm_of[m.ruc, m.razon_social], firm_of[m.into_ruc, m.into_razon_social]) for m in merges]
-    assert set(firms) == {(firm, firm) for firm in range(150)}
-    assert [merge.into_ruc for merge in merges if merge.id_empresa == 7] == [rows[0]["ruc"]]
+    firms = {
+        (firm_of[merge.ruc, merge.razon_social], firm_of[merge.into_ruc, merge.into_razon_social])
+        for merge in merges
+    }
+    assert firms == {(firm, firm) for firm in range(150)}
+    assert [merge.into_ruc for merge in merges if merge.id_empresa == 7] == [ruc]
 
 
 def test_a_planted_layout_is_found_despite_noise_and_can_be_built(spark):
@@ -168,8 +175,11 @@ def test_a_planted_layout_is_found_despite_noise_and_can_be_built(spark):
         town = draw.choice([None] * 20 + ["slip"] + [f"town {shop % 7}"] * 2000)
         payment = draw.choice(["cash", "card"])
         sales.append((f"r{receipt}", shop, town, item, item % 50 / 2, payment, draw.random()))
-    schema = "receipt string, shop int, town string, item int, price double, payment string, tip double"
-    rows = small_frame(spark, sales, schema)
+    rows = small_frame(
+        spark,
+        sales,
+        "receipt string, shop int, town string, item int, price double, payment string, tip double",
+    )
 
     star = propose_star(measure_dependencies(rows))
     layout = {d.keys: d.attributes for d in star.dimensions}

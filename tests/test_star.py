@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from starloom.operators.columns import MissingColumnsError
 from starloom.plans.layout import Dimension, Star
@@ -37,7 +36,12 @@ SHEET = """\
 209,SUR,Z9,2015,CH1,,VOLVO,CARGA,TRACTO,DIESEL,20230115,20280115,20241231,ALTA,3,2,10,18,8,26,7,2,3
 """
 EXPECTED = {
-    "dim_empresa": [(1, "209", "SUR"), (2, "201", "ANDES"), (3, "201", "ANDES SAC"), (4, "205", None)],
+    "dim_empresa": [
+        (1, "209", "SUR"),
+        (2, "201", "ANDES"),
+        (3, "201", "ANDES SAC"),
+        (4, "205", None),
+    ],
     "dim_vehiculo": [
         (1, "Z9", 2015, "CH1", None, "VOLVO", "CARGA", "TRACTO"),
         (2, "A1", 2018, "CH2", None, "RANDON", "CARGA", "SEMI"),

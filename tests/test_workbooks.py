@@ -209,7 +209,8 @@ def test_each_workbook_gets_a_star_of_its_own(spark, stored, tmp_path):
         table = read_table(spark, str(tmp_path), name)
         return table.where(F.col("file_path") == path).drop("file_path")
 
-    assert_rows(written("dim_vehiculo", "a").select("placa", "marca"), [("Z", "first"), ("A", None)])
+    vehicles = written("dim_vehiculo", "a").select("placa", "marca")
+    assert_rows(vehicles, [("Z", "first"), ("A", None)])
     assert_rows(written("dim_combustible", "b"), [(1, "GLP")])
     assert rows_of(written("dim_tiempo", "a"))[0] == (1, None, None, date(2025, 3, 31), 2025, 3)
     assert written(FILE_REPORT, "c").first().status == "bad_number"
@@ -231,10 +232,10 @@ def test_workbooks_load_like_a_registry_of_their_rows(spark, medium_dir, loadabl
     assert_matches_sql(loaded, expected_sql("registry_to_star"), as_registry)
 
 
-def test_each_workbook_numbers_like_a_registry_of_its_own(spark, medium_dir, loadable_rows, tmp_path):
-    expected = []
+def test_each_workbook_numbers_like_a_registry(spark, medium_dir, loadable_rows, tmp_path):
+    numbered, expected = [row | {"row_id": row["sheet_row"]} for row in loadable_rows], []
     for path in {row["file_path"] for row in loadable_rows}:
-        own = [row | {"row_id": row["sheet_row"]} for row in loadable_rows if row["file_path"] == path]
+        own = [row for row in numbered if row["file_path"] == path]
         fact = run_sql(expected_sql("permit_fact"), save_tables(tmp_path, registry=own))
         expected += [(path, *row) for row in rows_of(fact)]
     facts = star_per_workbook(spark, medium_dir)
