@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_of
+from starloom.functions.numbers import finite
 from starloom.functions.values import key_hash, rollup_depth
-from starloom.operators.sketches import distinct_sketch, frequent_values, merge_group
+from starloom.operators.sketches import (
+    distinct_sketch,
+    frequent_values,
+    merge_group,
+    quantile_sketch,
+)
 from starloom.plans.build import has_member
 from starloom.plans.layout import Dimension
 from starloom.registry.cleaning import read_clean, read_registry
 from starloom.registry.layout import MEASURES, STAR
-from starloom.registry.views import measurements
 from starloom.runtime.scratch import output_folder
 from starloom.sources.tables import write_table
 
 IDENTIFIER_COLUMNS = ("ruc", "razon_social", "placa", "n_chasis", "n_motor")
 PERCENTILES = (5, 25, 50, 75, 95, 99)
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 1000
 
 
 def _merged_estimate(sketch: str) -> Column:
@@ -29,13 +32,11 @@ def _merged_estimate(sketch: str) -> Column:
 def estimate_members(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """table_name and est_members: about how many natural keys each dimension would get."""
     names = [dimension.name for dimension in dimensions]
-    sketches = [
-        distinct_sketch(F.when(has_member(d), key_hash(d.keys))).alias(d.name) for d in dimensions
-    ]
+    hashes = [F.when(has_member(d), key_hash(d.keys)).alias(d.name) for d in dimensions]
     return (
-        rows.withColumn("_group", merge_group())
+        rows.select(merge_group().alias("_group"), *hashes)
         .groupBy("_group")
-        .agg(*sketches)
+        .agg(*[distinct_sketch(F.col(name)).alias(name) for name in names])
         .agg(*[_merged_estimate(name).alias(name) for name in names])
         .unpivot([], names, "table_name", "est_members")
     )
@@ -95,19 +96,42 @@ def approx_fleet_rollup(
     return roll_up_summaries(write_table(summarise_fleet(rows), output_dir, "fleet_summaries"))
 
 
+def estimate_quantiles(
+    rows: DataFrame, group: str, measures: Sequence[str], percentiles: Sequence[int]
+) -> DataFrame:
+    """One row per group, measure and percentile of the finite values, with their exact number."""
+    partial, merged = [], []
+    for name in measures:
+        value, summary = finite(F.col(name)), F.col(name)
+        partial.append(_summary(F.count(value), quantile_sketch(value)).alias(name))
+        total, sketch = F.sum(summary["n_values"]), F.kll_merge_agg_double(summary["sketch"])
+        merged.append(_summary(total, sketch).alias(name))
+    ranks = F.lit([percent / 100 for percent in percentiles])
+    estimates = F.kll_sketch_get_quantile_double("summary.sketch", ranks)
+    answers = F.inline(F.arrays_zip(F.lit(list(percentiles)), estimates)).alias("pct", "estimate")
+    return (
+        rows.withColumn("_group", merge_group())
+        .groupBy(group, "_group")
+        .agg(*partial)
+        .groupBy(group)
+        .agg(*merged)
+        .unpivot(group, list(measures), "measure", "summary")
+        .where(F.col("summary.n_values") > 0)
+        .select(group, "measure", "summary.n_values", answers)
+        .select(group, "measure", "pct", "n_values", "estimate")
+    )
+
+
+def _summary(n_values: Column, sketch: Column) -> Column:
+    return F.struct(n_values.alias("n_values"), sketch.alias("sketch"))
+
+
 def approx_weight_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles of every weight and size per vehicle class. Each is a value that occurs."""
-    values = measurements(read_clean(spark, data_dir, "clase", *MEASURES), ["clase"])
-    fractions = [percent / 100 for percent in percentiles]
-    estimates = F.percentile_approx("measured", fractions, QUANTILE_ACCURACY).alias("estimate")
-    return (
-        values.groupBy("clase", "measure")
-        .agg(F.count("*").alias("n_values"), F.lit(list(percentiles)).alias("pct"), estimates)
-        .select("clase", "measure", "n_values", F.inline(F.arrays_zip("pct", "estimate")))
-        .select("clase", "measure", "pct", "n_values", "estimate")
-    )
+    rows = read_clean(spark, data_dir, "clase", *MEASURES)
+    return estimate_quantiles(rows, "clase", MEASURES, percentiles)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
@@ -118,4 +142,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002)
     """
     values = {name: F.col(name) for name in IDENTIFIER_COLUMNS}
     heavy = frequent_values(read_registry(spark, data_dir), values, 0.75 * share, int(16 / share))
-    return heavy.toDF("column_name", "key_value", "est_rows")
+    return heavy.drop("share").toDF("column_name", "key_value", "est_rows")

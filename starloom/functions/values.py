@@ -24,9 +24,9 @@ def is_identifier(name: str) -> Column:
     return text.isNotNull() & text.rlike("[1-9]")
 
 
-def key_hash(names: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     """A 64-bit hash of several columns in which it matters which of them are null."""
-    return F.xxhash64(*names, *[F.isnull(name) for name in names])
+    return F.xxhash64(*keys, *[F.isnull(key) for key in keys])
 
 
 def all_of(conditions: Sequence[Column]) -> Column:

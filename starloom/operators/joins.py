@@ -1,9 +1,10 @@
 """Left joins in which null matches null and no key can overload a task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import all_of, key_hash
@@ -15,7 +16,8 @@ from starloom.runtime.sizing import is_small
 # A key is hot if it would fill half of an average shuffle partition. This floor on its share of
 # the rows keeps the list of hot keys to about two thousand hashes per join.
 MIN_HOT_SHARE = 0.0005
-SALTS_PER_PARTITION = 4
+# All hot members of a join together are copied about this often per shuffle partition.
+SALTS_PER_PARTITION = 16
 
 
 class Lookup(NamedTuple):
@@ -47,9 +49,9 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """
     if is_small(rows):
         lookups = [_thinned_out(lookup, rows) for lookup in lookups]
-        hot_keys = [[] for _ in lookups]
+        hot_keys = [{} for _ in lookups]
     else:
-        hot_keys = hot_key_hashes(rows, lookups)
+        hot_keys = find_hot_keys(rows, lookups)
     for lookup, hot in zip(lookups, hot_keys):
         if hot:
             rows = _salted_join(rows, lookup, hot)
@@ -65,9 +67,9 @@ def _thinned_out(lookup: Lookup, rows: DataFrame) -> Lookup:
     return Lookup(null_safe_join(members, rows.select(*keys), keys, "left_semi"), keys)
 
 
-def hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """For each lookup, the hashes of the keys that would make its shuffle lopsided."""
-    hot = [[] for _ in lookups]
+def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, float]]:
+    """For each lookup, the hash and share of rows of each key that would unbalance its shuffle."""
+    hot = [{} for _ in lookups]
     shuffled = {
         str(number): key_hash(lookup.keys)
         for number, lookup in enumerate(lookups)
@@ -76,31 +78,29 @@ def hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]
     if shuffled:
         share = max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
         for found in frequent_values(rows, shuffled, share, tracked=int(8 / share)).collect():
-            hot[int(found.name)].append(found.value)
+            hot[int(found.name)][found.value] = found.share
     return hot
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int]) -> DataFrame:
-    """Give each input partition's share of a hot key its own copy of the member.
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: Mapping[int, float]) -> DataFrame:
+    """Copy each hot member in proportion to its share, and deal its rows out over the copies.
 
-    The partition number is the salt because it also separates identical rows, and because,
-    unlike a random number, it is the same when a lost task runs again.
+    The input partition's number is the salt because it also separates identical rows, and
+    because, unlike a random number, it is the same when a lost task runs again.
     """
-    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = key_hash(lookup.keys).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    members, keys = lookup
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = [math.ceil(share * all_salts) for share in hot.values()]
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(salts))
+
+    def n_salts(hashed: Column) -> Column:
+        return F.when(hashed.isin(*hot), salts_by_hash[hashed]).otherwise(1)
+
     # Equal values of different types hash differently, so members are hashed as the rows' types.
-    as_in_rows = {
-        f"_typed_{key}": F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys
-    }
-    last_salt = F.when(key_hash(list(as_in_rows)).isin(hot), n_salts - 1).otherwise(0)
-    copies = (
-        lookup.members.withColumns(as_in_rows)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        .drop(*as_in_rows)
-    )
-    salted = rows.withColumn("_salt", salt)
-    return null_safe_join(salted, copies, [*lookup.keys, "_salt"], "left").drop("_salt")
+    member_hash = key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts(member_hash) - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts(key_hash(keys)))
+    return null_safe_join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def look_up(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:

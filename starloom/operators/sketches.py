@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
+# A quantile's rank is off by about 0.07 percent at most, in a sketch of about 100 KB.
+QUANTILE_SKETCH_SIZE = 4096
 MERGE_GROUPS = 512
 
 
@@ -21,13 +23,18 @@ def distinct_sketch(hashed: Column) -> Column:
     return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
 
 
+def quantile_sketch(number: Column) -> Column:
+    """Aggregate doubles into a mergeable KLL sketch; nulls are not counted."""
+    return F.kll_sketch_agg_double(number, QUANTILE_SKETCH_SIZE)
+
+
 def frequent_values(
     rows: DataFrame, values: Mapping[str, Column], min_share: float, tracked: int
 ) -> DataFrame:
     """Estimate, for several expressions of one type, the values that hold `min_share` of the rows.
 
-    Returns name, value and est_rows; null is a value. Each task keeps `tracked` counters per
-    expression, and an estimate is off by less than 3.5 / `tracked` of the number of rows.
+    Returns name, value, est_rows and share; null is a value. Each task keeps `tracked` counters
+    per expression, and a share is off by less than 3.5 / `tracked`.
     """
     slots = {name: f"_value{number}" for number, name in enumerate(values)}
     sketches = [
@@ -44,6 +51,7 @@ def frequent_values(
         .groupBy("name")
         .agg(F.sum("_n_rows").alias("_n_rows"), leaders.alias("leaders"))
         .select("name", "_n_rows", F.inline("leaders").alias("value", "est_rows"))
-        .where(F.col("est_rows") >= min_share * F.col("_n_rows"))
+        .withColumn("share", F.col("est_rows") / F.col("_n_rows"))
+        .where(F.col("share") >= min_share)
         .drop("_n_rows")
     )

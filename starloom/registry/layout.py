@@ -107,6 +107,13 @@ def schema_of(names: Sequence[str]) -> StructType:
     return StructType.fromDDL(", ".join(f"{name} {column_type(name)}" for name in names))
 
 
+def raw_schema() -> StructType:
+    """The schema of uncleaned registry rows: dates are text and all numbers are doubles."""
+    numeric = (*INTEGER_COLUMNS, *MEASURES)
+    cells = ", ".join(f"{n} {'double' if n in numeric else 'string'}" for n in SHEET_COLUMNS)
+    return StructType.fromDDL(f"row_id bigint, src_file string, received_at timestamp_ntz, {cells}")
+
+
 def warehouse_schemas() -> dict[str, StructType]:
     """The schemas of the six warehouse tables, in load order."""
     return {name: schema_of(STAR.columns_of(name)) for name in STAR.table_names}

@@ -22,6 +22,9 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Adaptive execution merges shuffle partitions that turn out small, but does not split them.
+MIN_CLUSTER_PARTITIONS = 2000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,7 +34,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_unchosen(spark, SQL_DEFAULTS)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(MIN_CLUSTER_PARTITIONS, 4 * cores)
+    _set_unchosen(spark, {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)})
     return spark
 
 

@@ -18,7 +18,7 @@ from starloom.operators.columns import column
 from starloom.operators.dedup import last_per_key
 from starloom.runtime.storage import Storage
 from starloom.sources.errors import AppendRefusedError
-from starloom.sources.tables import small_frame
+from starloom.sources.tables import small_frame, table_path
 
 LOAD_PREFIX = "load="
 SCHEMA_FILE = "_schema.json"
@@ -184,7 +184,7 @@ class FolderWarehouse:
         self.path = path
 
     def table(self, name: str) -> FolderTable:
-        return FolderTable(self.spark, f"{self.path}/{name}.parquet")
+        return FolderTable(self.spark, table_path(self.path, name))
 
     def create(self, schemas: Mapping[str, StructType]) -> "FolderWarehouse":
         """Declare those of the tables that do not exist yet."""

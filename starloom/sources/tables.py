@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 from starloom.runtime.parallel import in_parallel
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored in `data_dir` as `name`.parquet, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -22,7 +26,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dic
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a new table where `read_table` finds it, and return it as stored."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

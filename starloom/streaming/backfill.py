@@ -1,26 +1,26 @@
 """Feeding a stored table through a streaming job, to start the job off with all history."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.registry.cleaning import read_registry
-from starloom.registry.layout import ROW_ID
+from starloom.registry.layout import ROW_ID, WAREHOUSE_NAMES, raw_schema
 from starloom.runtime.storage import Storage
 from starloom.sources.files import arrival_options
+from starloom.sources.tables import table_path
 from starloom.streaming.job import StreamJob
 
 INSTALMENTS = 3
 
 
-def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
+def registry_stream(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under `folder`."""
-    options = {"recursiveFileLookup": "true", **arrival_options(max_files_per_batch)}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """The raw registry rows of the Parquet files that arrive in `folder`, which may be a glob."""
+    options = arrival_options(max_files_per_batch)
+    return spark.readStream.schema(raw_schema()).options(**options).parquet(folder)
 
 
 def land_in_instalments(
@@ -43,17 +43,20 @@ def land_in_instalments(
             yield landed
 
 
-def backfill(job: StreamJob, rows: DataFrame, identity: str) -> DataFrame:
-    """Run `job` over all rows, starting and stopping it for each instalment; return its result.
+def backfill_registry(job: StreamJob, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Run `job` over the whole stored registry in several batches, and return its result.
 
-    The rows go through the folder "landing" of the job, where live files can follow them.
+    A registry of several files is streamed where it lies. A stream cannot split a file, so any
+    other is first cut into instalments of the `columns` that the job reads, by cleaned name.
     """
-    landing = f"{job.path}/landing"
-    for _ in land_in_instalments(rows, identity, landing):
-        job.start(parquet_stream(job.spark, landing, rows.schema)).awaitTermination()
+    spark = job.spark
+    raw = read_registry(spark, data_dir)
+    if files_per_batch := len(raw.inputFiles()) // INSTALMENTS:
+        arriving = registry_stream(spark, table_path(data_dir, "registry"), files_per_batch)
+        job.start(arriving).awaitTermination()
+    else:
+        needed = [n for n in raw.columns if WAREHOUSE_NAMES.get(n, n) in (ROW_ID, *columns)]
+        landing = f"{job.path}/landing"
+        for _ in land_in_instalments(raw.select(*needed), ROW_ID, landing):
+            job.start(registry_stream(spark, f"{landing}/instalment-*")).awaitTermination()
     return job.read()
-
-
-def backfill_registry(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
-    """`backfill` with row_id and the named raw columns of the stored registry."""
-    return backfill(job, read_registry(job.spark, data_dir).select(ROW_ID, *names), ROW_ID)

@@ -21,10 +21,10 @@ from starloom.registry.cleaning import clean
 from starloom.registry.layout import (
     CLEAN_COLUMNS,
     COMPANY,
+    DELIVERY,
     FACT,
     FUEL,
     ROW_ID,
-    SHEET_COLUMNS,
     STAR,
     VEHICLE,
     schema_of,
@@ -119,7 +119,8 @@ class StarLoad(StreamJob):
 class WarehouseLookup(StreamJob):
     """Gives rows their stored company, vehicle and fuel ids, and sets aside those without.
 
-    Resolved and pending rows are committed together, in the folders pending=false and =true.
+    The rows are stored whole, so that pending ones can be offered again. Both kinds are committed
+    together, in the folders pending=false and pending=true.
     """
 
     dimensions = (COMPANY, VEHICLE, FUEL)
@@ -160,7 +161,7 @@ def stream_star_load(
 ) -> DataFrame:
     """Stream the registry into a new warehouse; return the fact with its members' values."""
     job = StarLoad(spark, output_folder(spark, output_dir, "star-load"))
-    return backfill_registry(job, data_dir, *SHEET_COLUMNS)
+    return backfill_registry(job, data_dir, CLEAN_COLUMNS)
 
 
 def stream_warehouse_lookup(
@@ -170,5 +171,5 @@ def stream_warehouse_lookup(
     dimensions = WarehouseLookup.dimensions
     stored = read_tables(spark, data_dir, [dimension.name for dimension in dimensions])
     job = WarehouseLookup(spark, output_folder(spark, output_dir, "warehouse-lookup"), stored)
-    rows = backfill_registry(job, data_dir, *[key for d in dimensions for key in d.keys])
+    rows = backfill_registry(job, data_dir, (*DELIVERY, *CLEAN_COLUMNS))
     return rows.select(ROW_ID, *[dimension.id_column for dimension in dimensions], "pending")

@@ -22,14 +22,15 @@ from starloom.streaming.job import StreamJob, batch_load_id
 class DistinctPermits(StreamJob):
     """Appends each permit once, when it is first seen, however much later it is repeated."""
 
+    columns = ("ruc", "placa", "fecha_resolucion", "vigencia_hasta", "permiso_oper")
+
     def transform(self, arriving: DataFrame) -> DataFrame:
-        permit = ["ruc", "placa", "fecha_resolucion", "vigencia_hasta", "permiso_oper"]
         # dropDuplicates would shuffle every copy of a permit to one task. In a stream,
         # current_timestamp() is the batch's logged time, and so the same when a batch is redone.
         return (
-            clean(arriving, *permit)
+            clean(arriving, *self.columns)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*permit)
+            .groupBy(*self.columns)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
             .drop("is_new")
@@ -72,13 +73,13 @@ class CurrentVehicles(UpsertJob):
     """Each plate's row with the latest cut-off. An older one that comes late overwrites nothing."""
 
     keys = ("placa",)
+    details = (ROW_ID, "fecha_corte", "ruc", "combustible", "vigencia_hasta")
+    columns = (*keys, *details)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        details = ["ruc", "combustible", "vigencia_hasta"]
-        recency = F.struct("fecha_corte", ROW_ID)
-        current = F.max_by(F.struct(ROW_ID, "fecha_corte", *details), recency)
+        current = F.max_by(F.struct(*self.details), F.struct("fecha_corte", ROW_ID))
         return (
-            clean(arriving, ROW_ID, "placa", "fecha_corte", *details)
+            clean(arriving, *self.columns)
             .dropna(subset=["placa", "fecha_corte"])
             .groupBy("placa")
             .agg(
@@ -94,13 +95,14 @@ class ArrivalAudit(UpsertJob):
     """Per week of arrival: the rows, their missing keys, and their delay since the cut-off."""
 
     keys = ("week_start",)
+    columns = ("received_at", "placa", "combustible", "permiso_oper", "fecha_corte")
     late_after_days = 60
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         day = F.col("received_at").cast("date")
         delay = F.datediff(day, "fecha_corte")
         return (
-            clean(arriving, "received_at", "placa", "combustible", "permiso_oper", "fecha_corte")
+            clean(arriving, *self.columns)
             .groupBy(monday_of(day).alias("week_start"))
             .agg(
                 F.count("*").alias("n_rows"),
@@ -118,13 +120,14 @@ class DoubleListings(UpsertJob):
     """An alert per plate and cut-off that two companies list, with when the second one did."""
 
     keys = ("placa", "fecha_corte")
+    columns = (*keys, "ruc", "received_at")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         # One claim per company and delivery: the alert itself has to name all the companies.
         claims = F.col("claims")
         rivals = F.filter(claims, lambda claim: claim["ruc"] != claims[0]["ruc"])
         return (
-            clean(arriving, *self.keys, "ruc", "received_at")
+            clean(arriving, *self.columns)
             .where(is_identifier("placa"))
             .dropna(subset=["ruc", "fecha_corte"])
             .groupBy(*self.keys)
@@ -143,9 +146,7 @@ def stream_distinct_permits(
 ) -> DataFrame:
     """Stream the registry and emit each permit once, though every snapshot repeats it."""
     job = DistinctPermits(spark, output_folder(spark, output_dir, "distinct-permits"))
-    return backfill_registry(
-        job, data_dir, "ruc", "placa", "fecha_resolucion", "vigencia_hasta", "motivo_habilitac"
-    )
+    return backfill_registry(job, data_dir, job.columns)
 
 
 def stream_current_vehicles(
@@ -153,9 +154,7 @@ def stream_current_vehicles(
 ) -> DataFrame:
     """Stream the registry into a table of each vehicle's current holder and permit."""
     job = CurrentVehicles(spark, output_folder(spark, output_dir, "current-vehicles"))
-    return backfill_registry(
-        job, data_dir, "placa", "fecha_de_corte", "ruc", "combustible", "vigencia_hasta"
-    )
+    return backfill_registry(job, data_dir, job.columns)
 
 
 def stream_arrival_audit(
@@ -163,9 +162,7 @@ def stream_arrival_audit(
 ) -> DataFrame:
     """Stream the registry into weekly counts of arriving rows, missing keys and lateness."""
     job = ArrivalAudit(spark, output_folder(spark, output_dir, "arrival-audit"))
-    return backfill_registry(
-        job, data_dir, "received_at", "placa", "combustible", "motivo_habilitac", "fecha_de_corte"
-    )
+    return backfill_registry(job, data_dir, job.columns)
 
 
 def stream_double_listings(
@@ -173,4 +170,4 @@ def stream_double_listings(
 ) -> DataFrame:
     """Stream the registry and raise an alert when two companies list one vehicle for a cut-off."""
     job = DoubleListings(spark, output_folder(spark, output_dir, "double-listings"))
-    return backfill_registry(job, data_dir, "placa", "fecha_de_corte", "ruc", "received_at")
+    return backfill_registry(job, data_dir, job.columns)

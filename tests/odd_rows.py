@@ -10,7 +10,7 @@ from random import Random
 from starloom.registry.layout import MEASURES, STAR
 from tests.tables import INF, NAN
 
-TEXTS = [None, "", " ", "\\N", 'a"b', "a\tb", "a\r\nb", "back\\", "Ñ", "Ñ", "～", "🚚"]
+TEXTS = [None, "", " ", "\\N", 'a"b', "a\tb", "a\r\nb", "back\\", "Ñ", "N\u0303", "～", "🚚"]
 TAX_IDS = [None, "", "0", *["2001"] * 8, *[f"20{n}" for n in range(10, 22)]]
 NAMES = [*TEXTS, *["Andes S.A.", "ANDES SA", "ÁNDES SA"] * 3, *[f"FIRM {n}" for n in range(90)]]
 PLATES = [None, "", "S/N", "a1", "A1 ", *["A1"] * 22, *[f"P-{n}" for n in range(1, 40)]]

@@ -17,7 +17,7 @@ from starloom.operators.counts import null_counts
 from starloom.operators.dedup import first_per_key, last_per_key, unambiguous_rows
 from starloom.operators.joins import (
     Lookup,
-    hot_key_hashes,
+    find_hot_keys,
     join_with_suffix,
     look_up,
     lookup_composite_key,
@@ -124,7 +124,7 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, h
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).cast("int")
     rows = spark.range(30_000, numPartitions=32).select(key.alias("key"))
     members = spark.range(-1, 30_000).select(F.nullif("id", F.lit(-1)).alias("key"), "id")
-    assert len(hot_key_hashes(rows, [Lookup(members, ["key"])])[0]) == 1
+    assert len(find_hot_keys(rows, [Lookup(members, ["key"])])[0]) == 1
 
     joined = look_up(rows, members, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert len(joined) == 30_000

@@ -88,6 +88,13 @@ def test_a_split_scan_reads_every_row_once(database, rows):
     assert_rows(database.read("members", split_by="id"), ROWS)
 
 
+def test_text_is_parsed_for_a_numeric_column(spark, database):
+    assert database.append("members", small_frame(spark, [("20100",)], "id string")) == 1
+    with pytest.raises(LOAD_ERRORS):
+        database.append("members", small_frame(spark, [("1",), ("S/N",)], "id string"))
+    assert_rows(database.read("members"), [(20100, None)])
+
+
 def test_a_task_that_commits_twice_repeats_no_row(database, rows, monkeypatch):
     write, retried = Database._write, []
 

@@ -12,9 +12,14 @@ from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import FACT, STAR
 from starloom.registry.workbooks import Intake, read_files
 from starloom.sources.files import LandingFolder
-from starloom.sql_checks import with_includes
-from starloom.streaming import stream_star_load, stream_warehouse_lookup, stream_workbook_ingest
-from starloom.streaming.backfill import parquet_stream
+from starloom.sql_checks import expected_sql, with_includes
+from starloom.streaming import (
+    stream_current_vehicles,
+    stream_star_load,
+    stream_warehouse_lookup,
+    stream_workbook_ingest,
+)
+from starloom.streaming.backfill import registry_stream
 from starloom.streaming.loaders import StarLoad, WorkbookIngest
 from starloom.streaming.monitors import (
     ArrivalAudit,
@@ -44,7 +49,7 @@ class Feed:
         arriving = read_registry(self.spark, data_dir)
         if rows:
             arriving.write.mode("append").parquet(landing)
-        self.job().start(parquet_stream(self.spark, landing, arriving.schema)).awaitTermination()
+        self.job().start(registry_stream(self.spark, landing)).awaitTermination()
         return self.job().read()
 
 
@@ -136,6 +141,15 @@ def test_the_streamed_star_has_the_batch_values_and_gapless_ids(spark, odd_dir,
         assert len({row[1:] for row in members}) == len(members)
 
 
+def test_a_registry_of_several_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    raw = read_registry(spark, odd_dir)
+    raw.write.partitionBy("src_file").parquet(f"{tmp_path}/registry.parquet")
+    found = stream_current_vehicles(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_matches_sql(found, expected_sql("stream_current_vehicles"), odd_dir)
+    assert len(list(tmp_path.glob("job/table/load=*"))) >= 3
+    assert not (tmp_path / "job" / "landing").exists()
+
+
 def test_resolved_and_pending_rows_lie_apart_and_a_rerun_adds_none(spark, small_dir, tmp_path):
     first = rows_of(stream_warehouse_lookup(spark, small_dir, str(tmp_path)))
     folders = {path.name for path in tmp_path.glob("table/load=*/pending=*")}
