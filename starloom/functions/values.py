@@ -44,7 +44,8 @@ def count_true(conditions: Sequence[Column]) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition holds for a row, in the order given."""
-    return F.array_compact(F.array(*[F.when(test, name) for name, test in conditions.items()]))
+    names = [F.when(test, name).otherwise("") for name, test in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def differing_fields(left: Column, right: Column, fields: Sequence[str]) -> Column:

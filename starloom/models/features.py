@@ -1,4 +1,4 @@
-"""What the models share: unit repair, the split into subsets, and repeatable training input."""
+"""What the models share: the split into subsets, features, and repeatable training input."""
 
 import math
 from collections.abc import Sequence
@@ -10,34 +10,10 @@ from pyspark.sql import functions as F
 
 TRAINING_END = date(2024, 1, 1)
 
-# Per measure: the plausible range, and by how much a value in the wrong unit (kilograms for
-# tonnes, centimetres for metres) is too large.
-WEIGHT_SCALE = (0.01, 200.0, 1000.0)
-SIZE_SCALE = (0.5, 50.0, 100.0)
-SCALES = {
-    "carga_util": WEIGHT_SCALE,
-    "p_seco": WEIGHT_SCALE,
-    "p_bruto": WEIGHT_SCALE,
-    "largo": SIZE_SCALE,
-    "ancho": SIZE_SCALE,
-    "alto": SIZE_SCALE,
-}
-MAX_COUNT = 100
-
 MIN_PARTITIONS = 4
 ROWS_PER_PARTITION = 500_000
 
 
-def plausible(name: str) -> Column:
-    """A raw weight, size or count in its proper unit, or null if it cannot be right."""
-    value = F.col(name).cast("double")
-    if name not in SCALES:
-        return F.when(value.between(0, MAX_COUNT), value)
-    lowest, highest, factor = SCALES[name]
-    repaired = F.when(value > highest, value / factor).otherwise(value)
-    return F.when(repaired.between(lowest, highest), repaired)
-
-
 def subset_by_arrival(label: str, training_end: date) -> Column:
     """The subset "unknown" without a label, else "train" or "test" by when the row arrived."""
     arrived_in_time = F.col("received_at").cast("date") < F.lit(training_end)

@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import positive
 from starloom.models.features import (
     TRAINING_END,
-    WEIGHT_SCALE,
     commonest,
     feature_vector,
     flag,
     in_fixed_order,
-    plausible,
     subset_by_arrival,
 )
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import SPECIFICATIONS
+from starloom.registry.units import TONNES, plausible
 from starloom.registry.views import vehicles
 from starloom.runtime.scratch import materialize_measured
 
@@ -112,8 +111,8 @@ def _payload_features(classes: list[str]) -> Column:
 
 
 def _within_range(log_weight: Column) -> Column:
-    lowest, highest, _ = WEIGHT_SCALE
-    return F.least(F.greatest(log_weight, F.lit(math.log(lowest))), F.lit(math.log(highest)))
+    lowest, highest = math.log(TONNES.lowest), math.log(TONNES.highest)
+    return F.least(F.greatest(log_weight, F.lit(lowest)), F.lit(highest))
 
 
 def predict_payload(spark: SparkSession, data_dir: str) -> DataFrame:

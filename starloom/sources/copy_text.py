@@ -40,7 +40,7 @@ def _field_text(field: StructField) -> Column:
 def write_copy_text(rows: DataFrame, path: str) -> int:
     """Write the rows to a new folder of part files and return how many there were."""
     written = Observation()
-    records = rows.select(copy_record(rows.schema)).observe(written, F.count("*").alias("n_rows"))
+    records = rows.observe(written, F.count("*").alias("n_rows")).select(copy_record(rows.schema))
     records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, lineSep="\n")
     return written.get["n_rows"]
 
@@ -68,9 +68,10 @@ def read_copy_text(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def _field_value(field: StructField) -> Column:
     # The CSV reader reports an empty field as null and knows nothing of the null mark.
-    text = F.coalesce(column(field.name), F.lit(""))
-    value = text
-    if not isinstance(field.dataType, StringType):
-        complaint = F.concat(F.lit(f"malformed record: {field.name} cannot be "), text)
-        value = F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint))
-    return F.when(text != NULL_MARK, value)
+    text = column(field.name)
+    if isinstance(field.dataType, StringType):
+        otherwise = F.lit("")
+    else:
+        kind = field.dataType.simpleString()
+        otherwise = F.raise_error(f"malformed record: {field.name} is not of type {kind}")
+    return F.when(~text.eqNullSafe(NULL_MARK), F.coalesce(text.try_cast(field.dataType), otherwise))

@@ -1,10 +1,11 @@
 """Reading, judging and loading workbooks. All files are made up, and some damaged on purpose."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.quality import duplicate_workbooks, workbook_bad_cells
 from starloom.registry import (
     read_workbooks,
     star_per_workbook,
@@ -150,6 +151,31 @@ def test_cells_are_counted_by_kind_under_every_header(spark, stored):
     )
 
 
+def test_bad_cells_are_located(spark, stored):
+    content = registry_workbook({"N_EJES": 2.5, "ALTO": 2.5}, {"ANIO_FAB": "old", "ALTO": "N/A"})
+    assert_rows(
+        workbook_bad_cells(spark, stored({"a": content, "b": b"junk"})),
+        [("a", 2, "n_ejes", "2.5", "not_whole"), ("a", 3, "anio_fab", "old", "not_a_number")],
+    )
+
+
+def test_bad_cells_explain_every_refusal_for_a_number(spark, medium_dir):
+    located = {row.file_path for row in workbook_bad_cells(spark, medium_dir).collect()}
+    verdicts = validate_workbooks(spark, medium_dir).where("status <> 'missing_columns'").collect()
+    assert located
+    assert all((row.file_path in located) == (row.status == "bad_number") for row in verdicts)
+
+
+def test_copies_point_to_the_earliest_arrival(spark, tmp_path):
+    arrivals = [("a", 2, b"x"), ("b", 1, b"x"), ("c", 1, b"x"), ("d", 1, b"y")]
+    files = [
+        {"file_path": path, "modified_at": datetime(2025, 1, day), "file_bytes": content}
+        for path, day, content in arrivals
+    ]
+    copies = duplicate_workbooks(spark, save_tables(tmp_path, workbooks=files))
+    assert_rows(copies.select("file_path", "copy_of"), [("a", "b"), ("c", "b")])
+
+
 def test_any_file_path_survives_a_landing_folder(spark, tmp_path):
     paths = ["a/padrón (1).xlsx", "../up", "/root", "_x/.y", "a//b/", "c:d*[e]", "1+1 100%25"]
     files = [(path, content) for p in paths for path, content in [(p, b"x"), (f"{p}0", b"")]]
