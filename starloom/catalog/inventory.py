@@ -10,6 +10,9 @@ from starloom.runtime.scratch import materialize, output_folder
 from starloom.sources.database import Database
 
 COLUMN_FACTS = ("column_name", "data_type", "is_nullable")
+# The lines of a listing: one for a table, and one with the `COLUMN_FACTS` of each column.
+HEADING_LINE = "Tabla: %s"
+COLUMN_LINE = "  - %s (%s) nullable=%s"
 
 
 def base_tables(tables: DataFrame, schema: str = DEFAULT_SCHEMA) -> DataFrame:
@@ -79,9 +82,9 @@ def listing_lines(inventory: DataFrame) -> DataFrame:
     """The inventory as numbered lines: per table a heading, its columns and an empty line."""
 
     def column_line(column: Column) -> Column:
-        return F.format_string("  - %s (%s) nullable=%s", *[column[name] for name in COLUMN_FACTS])
+        return F.format_string(COLUMN_LINE, *[column[name] for name in COLUMN_FACTS])
 
-    heading = F.concat(F.lit("Tabla: "), "table_key")
+    heading = F.format_string(HEADING_LINE, "table_key")
     lines = F.concat(F.array(heading), F.transform("column_list", column_line), F.array(F.lit("")))
     paragraphs = inventory.select("table_catalog", "table_key", lines.alias("lines"))
     n_lines = F.size("lines")

@@ -10,22 +10,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The distinct keys, each with the `order` value of its first appearance."""
-    return rows.groupBy(*keys).agg(F.min(order).alias(order))
+def distinct_rows(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
+    """The distinct keys, each with the `order` value of its first appearance.
+
+    `totals` are further aggregates over all of a key's rows.
+    """
+    return rows.groupBy(*keys).agg(F.min(order).alias(order), *totals)
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], order: str
+    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], order: str, *totals: Column
 ) -> DataFrame:
-    """The keys, `order` and attributes of each key's first row, nulls included.
+    """Like `distinct_rows`, with the attributes of each key's first row, nulls included.
 
     `order` must be unique within a key.
     """
     if not attributes:
-        return distinct_rows(rows, keys, order)
-    first = F.min_by(F.struct(order, *attributes), order)
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+        return distinct_rows(rows, keys, order, *totals)
+    first = F.min_by(F.struct(*attributes), order).alias("_first")
+    return distinct_rows(rows, keys, order, first, *totals).select("*", "_first.*").drop("_first")
 
 
 def last_per_key(

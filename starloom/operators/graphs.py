@@ -1,10 +1,13 @@
 """Connected components and PageRank over tables of edges."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, attach, look_up
 from starloom.runtime.scratch import checkpoint, materialize, materialize_counted
+from starloom.runtime.session import shuffle_partitions
 
 # A node with more outgoing edges than this has them dealt out over several join keys.
 EDGES_PER_SLICE = 100_000
@@ -77,10 +80,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Returns node, score, weight_in and weight_out. A node without outgoing edges spreads its score
     over all nodes. The edges are shuffled once; each iteration moves only the scores.
     """
-    edges = materialize(edges)
+    edges, n_edges = materialize_counted(edges)
     nodes, n_nodes = materialize_counted(_degrees(edges))
     if n_nodes == 0:
         return nodes.select("node", F.lit(0.0).alias("score"), "weight_in", "weight_out")
+    partitions = min(shuffle_partitions(edges.sparkSession), math.ceil(n_edges / EDGES_PER_SLICE))
     links = (
         look_up(edges.withColumnRenamed("source", "node"), nodes, ["node"])
         .select(
@@ -89,7 +93,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             "target",
             (F.col("weight") / F.col("weight_out")).alias("share"),
         )
-        .repartition("node", "slice")
+        .repartition(partitions, "node", "slice")
         .sortWithinPartitions("node", "slice")
         .persist()
     )

@@ -21,10 +21,15 @@ SALTS_PER_PARTITION = 16
 
 
 class Lookup(NamedTuple):
-    """A table to join by `keys`. A key that it holds several times repeats the joined row."""
+    """A table to join by `keys`. A key that it holds several times repeats the joined row.
+
+    `frequency` may name a column of `members` that says how many rows have each key. The hot keys
+    are then read off that column, which is not joined, and the rows need no extra pass.
+    """
 
     members: DataFrame
     keys: Sequence[str]
+    frequency: str | None = None
 
 
 def null_safe_join(
@@ -53,42 +58,52 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     else:
         hot_keys = find_hot_keys(rows, lookups)
     for lookup, hot in zip(lookups, hot_keys):
+        members = lookup.members.drop(lookup.frequency) if lookup.frequency else lookup.members
         if hot:
-            rows = _salted_join(rows, lookup, hot)
+            rows = _salted_join(rows, members, lookup.keys, hot)
         else:
-            rows = null_safe_join(rows, lookup.members, lookup.keys, "left")
+            rows = null_safe_join(rows, members, lookup.keys, "left")
     return rows
 
 
 def _thinned_out(lookup: Lookup, rows: DataFrame) -> Lookup:
-    members, keys = lookup
-    if is_small(members):
+    if is_small(lookup.members):
         return lookup
-    return Lookup(null_safe_join(members, rows.select(*keys), keys, "left_semi"), keys)
+    used = null_safe_join(lookup.members, rows.select(*lookup.keys), lookup.keys, "left_semi")
+    return lookup._replace(members=used)
 
 
 def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, float]]:
     """For each lookup, the hash and share of rows of each key that would unbalance its shuffle."""
-    hot = [{} for _ in lookups]
-    shuffled = {
-        str(number): key_hash(lookup.keys)
-        for number, lookup in enumerate(lookups)
-        if not is_small(lookup.members)
-    }
-    if shuffled:
-        share = max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
-        for found in frequent_values(rows, shuffled, share, tracked=int(8 / share)).collect():
+    share = max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
+    hot, uncounted = [{} for _ in lookups], {}
+    for number, lookup in enumerate(lookups):
+        if is_small(lookup.members):
+            continue
+        if lookup.frequency:
+            hot[number] = _counted_hot_keys(lookup, share)
+        else:
+            uncounted[str(number)] = key_hash(lookup.keys)
+    if uncounted:
+        for found in frequent_values(rows, uncounted, share, tracked=int(8 / share)).collect():
             hot[int(found.name)][found.value] = found.share
     return hot
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: Mapping[int, float]) -> DataFrame:
+def _counted_hot_keys(lookup: Lookup, min_share: float) -> dict[int, float]:
+    members, keys, frequency = lookup
+    share = F.col(frequency) / members.agg(F.sum(frequency)).scalar()
+    return dict(members.where(share >= min_share).select(key_hash(keys), share).collect())
+
+
+def _salted_join(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], hot: Mapping[int, float]
+) -> DataFrame:
     """Copy each hot member in proportion to its share, and deal its rows out over the copies.
 
     The input partition's number is the salt because it also separates identical rows, and
     because, unlike a random number, it is the same when a lost task runs again.
     """
-    members, keys = lookup
     all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = [math.ceil(share * all_salts) for share in hot.values()]
     salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(salts))

@@ -13,9 +13,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.values import all_of
 from starloom.operators.columns import union_all
-from starloom.operators.joins import matching_rows, unmatched_rows
-from starloom.runtime.scratch import materialize, materialize_counted
+from starloom.operators.joins import look_up
+from starloom.runtime.scratch import materialize, materialize_measured
 from starloom.runtime.sizing import spread_if_small
 
 MAX_EDITS = 2
@@ -41,15 +42,18 @@ def near_pairs(rows: DataFrame, text: str, block_size: int = 32) -> DataFrame:
         .withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
         .withColumns({"block": F.lit(0), "rest": F.col("text"), "anchor": F.col("surplus") == 0})
     )
-    settled = []
-    while True:
+    settled, any_crowded = [], True
+    while any_crowded:
         entries = _blank_two_segments(entries)
-        crowded, n_crowded = materialize_counted(_crowded_blocks(entries, block_size))
-        if n_crowded == 0:
-            return _compare(union_all([*settled, entries]))
-        settled.append(unmatched_rows(entries, crowded, ["block"]))
-        unsettled = materialize(matching_rows(entries, crowded, ["block"]).distinct())
-        entries = spread_if_small(unsettled, "text")
+        blocks, measured = materialize_measured(
+            _promising_blocks(entries, block_size), any_crowded=F.bool_or("crowded")
+        )
+        any_crowded = measured["any_crowded"]
+        filed = look_up(entries.drop("blank_1", "blank_2"), blocks, ["block"])
+        filed = materialize(filed.dropna(subset="crowded").distinct())
+        settled.append(filed.where(~F.col("crowded")))
+        entries = spread_if_small(filed.where("crowded"), "text")
+    return _compare(union_all(settled))
 
 
 def _blank_two_segments(entries: DataFrame) -> DataFrame:
@@ -67,40 +71,59 @@ def _blank_two_segments(entries: DataFrame) -> DataFrame:
     start_1, end_1 = cut(first), cut(first + 1) + shift
     start_2, end_2 = cut(second) + shift, cut(second + 1) + surplus
     kept = [piece(F.lit(0), start_1), piece(end_1, start_2), piece(end_2, length + surplus)]
-    one_edit_each = F.abs(surplus - shift) <= 1
+    blank_1, blank_2 = piece(start_1, end_1), piece(start_2, end_2)
+    both = F.concat(blank_1, blank_2)
+    adjacent, one_edit_each = second == first + 1, F.abs(surplus - shift) <= 1
     return (
         entries.withColumn("length", F.length(rest) - surplus)
         .where(length >= 0)
         .select("*", F.inline(F.expr(f"array({ways})")).alias("first", "second", "shift"))
-        .where(((second == first + 1) | one_edit_each) & (start_1 <= end_1) & (start_2 <= end_2))
+        .where((adjacent | one_edit_each) & (start_1 <= end_1) & (start_2 <= end_2))
         .select(
             "text",
             "surplus",
             F.xxhash64("block", length, first, second, *kept).alias("block"),
-            F.concat(piece(start_1, end_1), piece(start_2, end_2)).alias("rest"),
+            both.alias("rest"),
+            F.xxhash64(F.when(first == SEGMENTS - 2, both).otherwise(blank_1)).alias("blank_1"),
+            F.xxhash64(F.when(adjacent, both).otherwise(blank_2)).alias("blank_2"),
             (F.col("anchor") & (shift == 0)).alias("anchor"),
         )
     )
 
 
-def _crowded_blocks(entries: DataFrame, block_size: int) -> DataFrame:
-    divisible = entries.where(F.col("anchor") & (F.length("rest") > MAX_EDITS))
-    sizes = divisible.groupBy("block").agg(F.count("*").alias("n_anchors"))
-    return sizes.where(F.col("n_anchors") > block_size)
+def _promising_blocks(entries: DataFrame, block_size: int) -> DataFrame:
+    """The blocks that may hold a pair no other block finds, and whether each is crowded.
+
+    A pair that differs in one segment only is left to the blanking of that segment and the next
+    (or of the last two). So a block whose texts all agree in `blank_1` or `blank_2` is of no use.
+    This removes blocks of one text, and keeps a long common stem from being cut up many ways.
+    """
+    varied = [F.min(blank) != F.max(blank) for blank in ("blank_1", "blank_2")]
+    divisible = F.col("anchor") & (F.length("rest") > MAX_EDITS)
+    return (
+        entries.groupBy("block")
+        .agg(
+            all_of([F.bool_or("anchor"), *varied]).alias("promising"),
+            (F.count_if(divisible) > block_size).alias("crowded"),
+        )
+        .where("promising")
+        .drop("promising")
+    )
 
 
 def _compare(entries: DataFrame) -> DataFrame:
-    anchors = entries.where("anchor").select("block", F.col("text").alias("shorter"))
+    """Pair each entry with its block's anchors; measure what was blanked, then the whole texts."""
+    anchors = entries.where("anchor").select(
+        "block", F.col("text").alias("shorter"), F.col("rest").alias("shorter_rest")
+    )
     # Texts of one length find each other from both sides; one side is enough.
     once = (F.col("surplus") > 0) | (F.col("shorter") < F.col("text"))
     return (
         anchors.join(entries, "block")
-        .where(once)
-        .select(
-            F.least("shorter", "text").alias("text_a"),
-            F.greatest("shorter", "text").alias("text_b"),
-            F.levenshtein("shorter", "text", MAX_EDITS).alias("distance"),
-        )
-        .where(F.col("distance") > 0)
+        .where(once & (F.levenshtein("shorter_rest", "rest", MAX_EDITS) >= 0))
+        .select(F.least("shorter", "text"), F.greatest("shorter", "text"))
+        .toDF("text_a", "text_b")
         .distinct()
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("distance") > 0)
     )

@@ -13,6 +13,8 @@ from starloom.plans.layout import Dimension, Star
 from starloom.runtime.parallel import in_parallel
 
 Tables = Mapping[str, DataFrame]
+# A working column: how many rows have a member's key. It tells the fact's joins what to salt.
+USES = "_uses"
 
 
 def has_member(dimension: Dimension) -> Column:
@@ -22,9 +24,9 @@ def has_member(dimension: Dimension) -> Column:
 
 
 def first_rows(rows: DataFrame, dimension: Dimension, order: str) -> DataFrame:
-    """The keys, attributes and `order` of the first row of each member-to-be."""
-    rows = rows.where(has_member(dimension))
-    return first_per_key(rows, dimension.keys, dimension.attributes, order)
+    """The keys, attributes and `order` of the first row of each member-to-be, and its `USES`."""
+    rows, uses = rows.where(has_member(dimension)), F.count("*").alias(USES)
+    return first_per_key(rows, dimension.keys, dimension.attributes, order, uses)
 
 
 def as_members(numbered: DataFrame, dimension: Dimension, *keep: str) -> DataFrame:
@@ -35,27 +37,25 @@ def as_members(numbered: DataFrame, dimension: Dimension, *keep: str) -> DataFra
     )
 
 
-def build_dimension(rows: DataFrame, dimension: Dimension, order: str) -> DataFrame:
-    """The dimension's members, numbered 1 to N by first appearance in the unique `order`."""
-    numbered = add_surrogate_key(first_rows(rows, dimension, order), dimension.id_column, order)
-    return as_members(numbered, dimension)
+def number_members(rows: DataFrame, dimension: Dimension, order: str) -> DataFrame:
+    """`first_rows`, with ids from 1 to N by first appearance in the unique `order`."""
+    return add_surrogate_key(first_rows(rows, dimension, order), dimension.id_column, order)
 
 
-def build_dimensions(
-    rows: DataFrame, dimensions: Sequence[Dimension], order: str
-) -> dict[str, DataFrame]:
-    """Build several dimensions side by side. Each scans only its own columns of `rows`."""
-    built = in_parallel(rows.sparkSession, lambda d: build_dimension(rows, d, order), dimensions)
-    return {dimension.name: members for dimension, members in zip(dimensions, built)}
+def build_dimension(rows: DataFrame, dimension: Dimension, order: str) -> DataFrame:
+    """The table of one dimension."""
+    return as_members(number_members(rows, dimension, order), dimension)
 
 
 def attach_ids(rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables) -> DataFrame:
     """Add each dimension's id to the rows. `tables` must hold each natural key at most once."""
+    lookups = []
     # A join lets go of its key columns, so the widest keys go first and later shuffles shrink.
-    widest_first = sorted(dimensions, key=lambda dimension: -len(dimension.keys))
-    return attach(
-        rows, [Lookup(tables[d.name].select(d.id_column, *d.keys), d.keys) for d in widest_first]
-    )
+    for dimension in sorted(dimensions, key=lambda d: -len(d.keys)):
+        members, keys = tables[dimension.name], dimension.keys
+        uses = [USES] if USES in members.columns else []
+        lookups.append(Lookup(members.select(dimension.id_column, *keys, *uses), keys, *uses))
+    return attach(rows, lookups)
 
 
 def build_fact(rows: DataFrame, star: Star, tables: Tables) -> DataFrame:
@@ -64,10 +64,16 @@ def build_fact(rows: DataFrame, star: Star, tables: Tables) -> DataFrame:
 
 
 def build_star(rows: DataFrame, star: Star, order: str) -> dict[str, DataFrame]:
-    """All tables of the star by name, in load order: the dimensions, then the fact."""
+    """All tables of the star by name, in load order: the dimensions, then the fact.
+
+    The dimensions are built side by side, each scanning only its own columns of `rows`.
+    """
     star = star.fitted_to(rows)
-    dimensions = build_dimensions(rows, star.dimensions, order)
-    return {**dimensions, star.fact_name: build_fact(rows, star, dimensions)}
+    dimensions = star.dimensions
+    built = in_parallel(rows.sparkSession, lambda d: number_members(rows, d, order), dimensions)
+    numbered = dict(zip(star.table_names, built))
+    tables = {d.name: as_members(numbered[d.name], d) for d in dimensions}
+    return {**tables, star.fact_name: build_fact(rows, star, numbered)}
 
 
 def attach_members(fact: DataFrame, dimensions: Sequence[Dimension], tables: Tables) -> DataFrame:

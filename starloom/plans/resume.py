@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starloom.plans.build import build_dimensions, build_fact
+from starloom.plans.build import build_dimension, build_fact
 from starloom.plans.layout import Star
+from starloom.runtime.parallel import in_parallel
 from starloom.runtime.storage import Storage
 from starloom.sources.folder_tables import FolderWarehouse
 
@@ -28,8 +29,9 @@ def resume_load(
     if pending:
         note = {"attempt": _begin_attempt(warehouse, load_id)}
         unbuilt = [dimension for dimension in star.dimensions if dimension.name in pending]
-        for name, members in build_dimensions(rows, unbuilt, order).items():
-            tables[name].append(members, load_id, note)
+        built = in_parallel(rows.sparkSession, lambda d: build_dimension(rows, d, order), unbuilt)
+        for dimension, members in zip(unbuilt, built):
+            tables[dimension.name].append(members, load_id, note)
         stored = {d.name: tables[d.name].read([load_id]) for d in star.dimensions}
         tables[star.fact_name].append(build_fact(rows, star, stored), load_id, note)
     return {name: table.note(load_id)["attempt"] for name, table in tables.items()}

@@ -71,4 +71,6 @@ def require_whole_numbers(raw: DataFrame) -> None:
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry row with warehouse names, real dates, and integer years and counts."""
-    return read_clean(spark, data_dir, ROW_ID, *CLEAN_COLUMNS)
+    raw = read_registry(spark, data_dir)
+    require_whole_numbers(raw)
+    return clean(raw, ROW_ID, *CLEAN_COLUMNS)

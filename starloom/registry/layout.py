@@ -45,7 +45,8 @@ CLEAN_COLUMNS = tuple(WAREHOUSE_NAMES.get(name, name) for name in SHEET_COLUMNS)
 
 # A permit's first day, its last day, and the cut-off (snapshot) that lists it.
 DATE_COLUMNS = ("fecha_resolucion", "vigencia_hasta", "fecha_corte")
-# The last day (88881231) that offices enter for a permit without an end.
+# What offices enter as the last day of a permit without an end, and the day that this spells.
+OPEN_END_SENTINEL = 88881231
 OPEN_END = date(8888, 12, 31)
 # Year built, axles, seats and tyres.
 INTEGER_COLUMNS = ("anio_fab", "n_ejes", "n_asientos", "n_llantas")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.counts import null_counts
 from starloom.plans.build import build_dimension, build_star, flatten_star
 from starloom.plans.layout import Dimension
-from starloom.registry.cleaning import clean, read_clean, read_registry, require_whole_numbers
+from starloom.registry.cleaning import clean, read_registry, require_whole_numbers
 from starloom.registry.layout import COMPANY, FACT, FUEL, ROW_ID, SPECIFICATION, STAR, TIME, VEHICLE
 from starloom.runtime.scratch import output_folder
 from starloom.sources.tables import write_tables
@@ -73,7 +73,8 @@ def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permit_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry row as its row_id, five dimension ids and the reason for the permit."""
-    return build_star(read_clean(spark, data_dir), STAR.keeping(ROW_ID), ROW_ID)[FACT]
+    rows = checked_rows(read_registry(spark, data_dir))
+    return build_star(rows, STAR.keeping(ROW_ID), ROW_ID)[FACT]
 
 
 def fact_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from starloom.registry.layout import (
     FUEL,
     INTEGER_COLUMNS,
     MANDATORY_COLUMNS,
-    OPEN_END,
+    OPEN_END_SENTINEL,
     ROW_ID,
     SPECIFICATION,
     SPECIFICATIONS,
@@ -59,7 +59,7 @@ def rows_with_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiry_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's unparsed expiry cell, or null where it holds the open end as a number."""
-    cell = null_sentinel(F.col("vigencia_hasta"), int(f"{OPEN_END:%Y%m%d}"))
+    cell = null_sentinel(F.col("vigencia_hasta"), OPEN_END_SENTINEL)
     return read_registry(spark, data_dir).select(ROW_ID, cell.alias("vigencia_hasta"))
 
 

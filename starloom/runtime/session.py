@@ -34,10 +34,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_unchosen(spark, {**SQL_DEFAULTS, **partition_defaults(spark)})
+    return spark
+
+
+def partition_defaults(spark: SparkSession) -> dict[str, str]:
+    """A number of shuffle partitions that fits the session, in place of Spark's fixed 200."""
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(MIN_CLUSTER_PARTITIONS, 4 * cores)
-    _set_unchosen(spark, {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)})
-    return spark
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def _set_unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.runtime.scratch import scratch_scope
-from starloom.runtime.session import temporary_defaults
+from starloom.runtime.session import partition_defaults, temporary_defaults
 
 # No job here may drop a late row, so none has a watermark and state grows with the distinct keys.
 # RocksDB keeps that state on disk instead of in the executors' heaps.
@@ -50,7 +50,7 @@ class StreamJob(ABC):
             .foreachBatch(self._write_in_scope)
             .trigger(**trigger)
         )
-        with temporary_defaults(self.spark, STATE_DEFAULTS):
+        with temporary_defaults(self.spark, {**STATE_DEFAULTS, **partition_defaults(self.spark)}):
             return writer.start()
 
     def _write_in_scope(self, batch: DataFrame, batch_no: int) -> None:

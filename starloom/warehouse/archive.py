@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.columns import add_date_parts
 from starloom.operators.joins import look_up, matching_rows
-from starloom.registry.cleaning import clean
-from starloom.registry.layout import CLEAN_COLUMNS, DELIVERY, ROW_ID
+from starloom.registry.layout import DELIVERY
 from starloom.runtime.scratch import materialize_counted
 from starloom.sources.folder_tables import FolderTable, new_load_id
 
@@ -25,26 +24,12 @@ class RegistryArchive:
         self._rows = FolderTable(spark, f"{path}/rows")
         self._ledger = FolderTable(spark, f"{path}/deliveries")
 
-    def load(self, raw: DataFrame) -> int:
-        """Take each file's newest delivery, unless one as new is stored. Returns the rows added."""
-        rows = add_date_parts(clean(raw, ROW_ID, *DELIVERY, *CLEAN_COLUMNS), "fecha_corte", *MONTH)
-        return self._store(rows)
+    def load(self, rows: DataFrame) -> int:
+        """Take each file's newest delivery, unless one as new is stored. Returns the rows added.
 
-    def read(self) -> DataFrame:
-        """The rows of each file's latest delivery. Filters on anio and mes skip whole folders."""
-        loads = self._rows.loads()
-        resent = self._files(loads).where(F.col("n_deliveries") > 1).select("src_file", "stored_at")
-        is_latest = F.col("stored_at").isNull() | (F.col("received_at") == F.col("stored_at"))
-        rows = look_up(self._rows.read(loads), resent, ["src_file"])
-        return rows.where(is_latest).drop("stored_at")
-
-    def compact_into(self, path: str) -> "RegistryArchive":
-        """A new archive with the same contents that no longer stores the superseded rows."""
-        compacted = RegistryArchive(self._rows.spark, path)
-        compacted._store(self.read())
-        return compacted
-
-    def _store(self, rows: DataFrame) -> int:
+        `rows` are cleaned rows with their delivery, fecha_corte and any other columns to keep.
+        """
+        rows = add_date_parts(rows, "fecha_corte", *MONTH)
         self._rows.create(rows.schema)
         self._ledger.create(rows.select(*DELIVERY).schema)
         newer, n_newer = materialize_counted(
@@ -62,6 +47,20 @@ class RegistryArchive:
         taken = matching_rows(rows, newer, DELIVERY).hint("rebalance", *MONTH)
         return self._rows.append(taken, load_id, partition_by=MONTH)
 
+    def read(self) -> DataFrame:
+        """The rows of each file's latest delivery. Filters on anio and mes skip whole folders."""
+        loads = self._rows.loads()
+        resent = self._files(loads).where(F.col("n_deliveries") > 1).select("src_file", "stored_at")
+        is_latest = F.col("stored_at").isNull() | (F.col("received_at") == F.col("stored_at"))
+        rows = look_up(self._rows.read(loads), resent, ["src_file"])
+        return rows.where(is_latest).drop("stored_at")
+
+    def compact_into(self, path: str) -> "RegistryArchive":
+        """A new archive with the same contents that no longer stores the superseded rows."""
+        compacted = RegistryArchive(self._rows.spark, path)
+        compacted.load(self.read())
+        return compacted
+
     def _files(self, loads: list[str]) -> DataFrame:
         return (
             self._ledger.read(loads)

@@ -134,8 +134,8 @@ def compact_star(star: Star, stored: Tables, output_dir: str) -> DataFrame:
         .select(*star.fact_columns, "n_repointed")
     )
     tables = {
-        d.name: unmatched_rows(nan_to_null(stored[d.name]).distinct(), *lookup)
-        for d, lookup in zip(star.dimensions, lookups)
+        name: unmatched_rows(nan_to_null(stored[name]).distinct(), moved.members, moved.keys)
+        for name, moved in zip(star.table_names, lookups)
     }
     tables[star.fact_name] = repointed.drop("n_repointed")
     tables["id_map"] = union_all(

@@ -52,9 +52,20 @@ def test_slips_anywhere_in_texts_of_any_length(spark, block_size):
     assert_finds_all_pairs(spark, texts, block_size)
 
 
-def test_names_that_differ_in_a_small_part_only(spark, as_if_large):
-    draw = random.Random(13)
-    texts = [f"EMPRESA DE TRANSPORTES {draw.randrange(30_000)} S.A.C." for _ in range(400)]
+def test_lone_pairs_with_edits_at_any_two_places(spark):
+    draw, expected = random.Random(17), []
+    for _ in range(3000):
+        runs = [chr(draw.randrange(0x100, 0x3000)) * draw.randint(1, 4) for _ in range(8)]
+        text = "".join(runs)
+        expected += all_near_pairs([text, misspelled(text, draw)])
+    rows = small_frame(spark, [(text,) for pair in expected for text in pair[:2]], "name string")
+    assert_rows(near_pairs(rows, "name", block_size=0), expected)
+
+
+@pytest.mark.parametrize("repeats", [1, 80])
+def test_names_that_differ_in_a_small_part_only(spark, as_if_large, repeats):
+    draw, stem = random.Random(13), "EMPRESA DE TRANSPORTES " * repeats
+    texts = [f"{stem}{draw.randrange(30_000)} S.A.C." for _ in range(400)]
     assert_finds_all_pairs(spark, texts, block_size=8)
 
 

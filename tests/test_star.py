@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from starloom.operators.columns import MissingColumnsError
 from starloom.plans.layout import Dimension, Star
 from starloom.registry import clean_registry, registry_to_star, vehicle_dimension
-from starloom.registry.cleaning import NotWholeNumberError, read_registry
+from starloom.registry.cleaning import NotWholeNumberError, read_clean, read_registry
 from starloom.registry.layout import (
     FACT,
     INTEGER_COLUMNS,
@@ -118,9 +118,11 @@ def test_a_fraction_stops_the_job_before_anything_is_written(spark, tmp_path):
     with pytest.raises(NotWholeNumberError, match="anio_fab.*n_ejes"):
         registry_to_star(spark, data_dir, str(tmp_path / "star"))
     assert not (tmp_path / "star").exists()
+    with pytest.raises(NotWholeNumberError, match="anio_fab.*n_ejes"):
+        clean_registry(spark, data_dir)
 
 
-@pytest.mark.parametrize("job", [clean_registry, vehicle_dimension])
+@pytest.mark.parametrize("job", [read_clean, vehicle_dimension])
 def test_a_fraction_in_any_row_fails_rather_than_being_rounded(spark, tmp_path, job):
     rows = registry_rows({"placa": "A1", "anio_fab": 2020.0}, {"placa": "A1", "anio_fab": 2020.5})
     with pytest.raises(PySparkException, match="anio_fab is not a whole number"):

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.plans.stored import sound_members
 from starloom.quality import quarantine_implausible_rows
-from starloom.registry.cleaning import read_registry
+from starloom.registry.cleaning import read_clean, read_registry
 from starloom.registry.layout import FACT, STAR, TIME, warehouse_schemas
 from starloom.registry.star import registry_star
 from starloom.sources.database import embedded_database
@@ -145,8 +145,8 @@ def test_a_resent_file_replaces_its_rows_in_every_month(spark, tmp_path):
         {"fecha_de_corte": "20230331", **resent},
         {"fecha_de_corte": "junk", **resent},
     )
-    raw = read_registry(spark, save_tables(tmp_path / "input", registry=rows))
-    early, late = raw.where("row_id <= 30"), raw.where("row_id > 30")
+    sent = read_clean(spark, save_tables(tmp_path / "input", registry=rows))
+    early, late = sent.where("row_id <= 30"), sent.where("row_id > 30")
     archive = RegistryArchive(spark, str(tmp_path / "archive"))
     assert archive.load(early) == 3
     with stopped_before_commit("archive/rows"), pytest.raises(Stopped):
