@@ -3,7 +3,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.quality import duplicate_workbooks, workbook_bad_cells
 from starloom.registry import (
@@ -26,6 +28,7 @@ from starloom.runtime.settings import MissingSettingsError
 from starloom.sources.files import LandingFolder
 from starloom.sources.folder_tables import FolderWarehouse
 from starloom.sources.tables import read_table, small_frame
+from starloom.sources.workbooks import read_sheets
 from starloom.sql_checks import expected_sql
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import registry_rows, save_tables
@@ -185,6 +188,20 @@ def test_any_file_path_survives_a_landing_folder(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
 
 
+def test_any_workbook_is_read_by_a_declared_schema(spark, tmp_path):
+    schema = StructType.fromDDL("`No.` int, Day date, Price double, Paid boolean, Absent string")
+    cells = [["Paid", "Price", "Day", "No."], [Stored('t="b"><v>1</v>'), "1.5", 20230115, 2.0]]
+    (tmp_path / "sales.xlsx").write_bytes(workbook(cells))
+    expected = [("sales.xlsx", 2, 2, date(2023, 1, 15), 1.5, True, None)]
+    assert_rows(read_sheets(spark, str(tmp_path / "sales.xlsx"), schema), expected)
+
+    (tmp_path / "void.xlsx").touch()
+    with pytest.raises(PySparkException, match="cannot read void.xlsx"):
+        read_sheets(spark, str(tmp_path), schema).count()
+    with pytest.raises(PySparkException, match="nowhere.xlsx"):
+        read_sheets(spark, str(tmp_path / "nowhere.xlsx"), schema)
+
+
 def test_the_load_names_every_missing_setting(spark):
     with pytest.raises(MissingSettingsError, match="input_folder, target"):
         load_workbooks(spark, "", None)
