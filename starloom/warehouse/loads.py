@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import union_all
+from starloom.operators.columns import present_columns, union_all
 from starloom.operators.counts import row_counts
 from starloom.plans.load import Warehouse, load_tables
 from starloom.plans.merge import merge_into_star
 from starloom.plans.resume import resume_load
 from starloom.registry.cleaning import read_registry
-from starloom.registry.layout import DELIVERY, ROW_ID, STAR, VEHICLE
+from starloom.registry.layout import DELIVERY, ROW_ID, SPECIFICATIONS, STAR, VEHICLE, column_type
 from starloom.registry.star import checked_rows, registry_star
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import output_folder
@@ -82,8 +82,13 @@ def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> Dat
 
 
 def merge_registry(raw: DataFrame, warehouse: FolderWarehouse) -> DataFrame:
-    """Merge the deliveries that the warehouse has not seen into it; return the appended fact."""
-    return merge_into_star(checked_rows(raw), STAR, ROW_ID, DELIVERY, warehouse)
+    """Merge the deliveries that the warehouse has not seen into it; return the appended fact.
+
+    Specifications that `raw` lacks count as null, as they are stored by a load without them.
+    """
+    present = present_columns(raw, SPECIFICATIONS)
+    absent = {n: F.lit(None).cast(column_type(n)) for n in SPECIFICATIONS if n not in present}
+    return merge_into_star(checked_rows(raw).withColumns(absent), STAR, ROW_ID, DELIVERY, warehouse)
 
 
 def incremental_star_load(

@@ -109,7 +109,7 @@ def test_only_the_new_delivery_of_a_grown_registry_is_merged(spark, tmp_path):
     raw = read_registry(spark, save_tables(tmp_path / "input", registry=rows))
     warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse")).create(warehouse_schemas())
     merge_registry(raw.where("src_file = 'a.xlsx'"), warehouse)
-    appended = merge_registry(raw, warehouse)
+    appended = merge_registry(raw.drop("alto"), warehouse)
     assert_rows(appended.select("row_id", "id_vehiculo", "n_new_members"), [(20, 2, 1), (30, 1, 0)])
     members = warehouse.read("dim_vehiculo").select("id_vehiculo", "marca")
     assert_rows(members, [(1, "first"), (2, "new")])
