@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from starloom.functions.dates import parse_date
+from starloom.functions.values import key_hash
 from starloom.operators.columns import column, nan_to_null, union_all
+from starloom.operators.joins import matching_rows
 from starloom.registry.cleaning import read_clean, read_registry
 from starloom.registry.layout import CLEAN_COLUMNS, DELIVERY, OPEN_END, ROW_ID, SHEET_COLUMNS
+from starloom.runtime.scratch import materialize
 from starloom.runtime.sizing import spread_if_small
 from starloom.sources.tables import small_frame
 
@@ -113,9 +116,15 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeats(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """One row per group of two or more rows that are equal in all `compared` columns."""
+    """One row per group of two or more rows that are equal in all `compared` columns.
+
+    Most rows are unique. Counting hashes first rules those out, so only the rest are compared.
+    """
+    hashed = rows.withColumn("_hash", key_hash(compared))
+    suspects = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
     return (
-        rows.groupBy(*compared)
+        matching_rows(hashed, suspects, ["_hash"])
+        .groupBy(*compared)
         .agg(
             F.min(ROW_ID).alias("first_row_id"),
             F.max(ROW_ID).alias("last_row_id"),

@@ -39,10 +39,13 @@ def build_session(
 
 
 def partition_defaults(spark: SparkSession) -> dict[str, str]:
-    """A number of shuffle partitions that fits the session, in place of Spark's fixed 200."""
+    """Task counts that fit the session. Spark would shuffle in 200 and list files in 10,000."""
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(MIN_CLUSTER_PARTITIONS, 4 * cores)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partitions),
+    }
 
 
 def _set_unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
