@@ -11,6 +11,7 @@ from starloom.catalog.inventory import (
     catalog_table_columns,
     schema_listing_export,
 )
+from starloom.catalog.migrations import preflight_migrations
 
 __all__ = [
     "catalog_base_tables",
@@ -19,5 +20,6 @@ __all__ = [
     "catalog_schema_drift",
     "catalog_table_columns",
     "load_preflight",
+    "preflight_migrations",
     "schema_listing_export",
 ]

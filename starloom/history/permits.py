@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.values import is_identifier
 from starloom.operators.intervals import (
     clip_periods,
     count_per_day,
@@ -17,6 +18,7 @@ from starloom.operators.intervals import (
     shared_periods,
 )
 from starloom.registry.cleaning import read_clean
+from starloom.registry.layout import ROW_ID
 from starloom.registry.views import permit_periods
 
 PERMIT_COLUMNS = ("placa", "fecha_resolucion", "vigencia_hasta")
@@ -87,3 +89,33 @@ def permit_expiry_by_carrier(spark: SparkSession, data_dir: str, due_days: int =
     """How many of each company's permits have expired, or will within `due_days`."""
     rows = read_clean(spark, data_dir, "ruc", "placa", "fecha_corte", "vigencia_hasta")
     return expiry_outlook(rows, due_days)
+
+
+def lifecycles(rows: DataFrame) -> DataFrame:
+    """One row per company, real plate and permit date, summing up all its listings.
+
+    The reason is the one first given and the expiry the one last given.
+    """
+    permit = ["ruc", "placa", "fecha_resolucion"]
+    recency, end = F.struct("fecha_corte", ROW_ID), F.struct("vigencia_hasta")
+    first_report = F.min("received_at").cast("date")
+    return (
+        rows.where(is_identifier("placa"))
+        .dropna(subset=[*permit, "fecha_corte"])
+        .groupBy(*permit)
+        .agg(
+            F.min_by("permiso_oper", recency).alias("permiso_oper"),
+            F.max_by("vigencia_hasta", recency).alias("vigencia_hasta"),
+            (F.min(end) != F.max(end)).alias("expiry_revised"),
+            F.min("fecha_corte").alias("first_listed"),
+            F.max("fecha_corte").alias("last_listed"),
+            F.count_distinct("fecha_corte").alias("n_snapshots"),
+            F.datediff(first_report, "fecha_resolucion").alias("days_to_first_report"),
+        )
+    )
+
+
+def permit_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fact with one row per permit rather than per listing (an accumulating snapshot)."""
+    listing = [ROW_ID, "received_at", "fecha_corte", "ruc", "permiso_oper"]
+    return lifecycles(read_clean(spark, data_dir, *listing, *PERMIT_COLUMNS))

@@ -3,6 +3,7 @@
 from starloom.warehouse.exports import copy_text_export, copy_text_reload
 from starloom.warehouse.loads import incremental_star_load, warehouse_append_report
 from starloom.warehouse.upkeep import (
+    adopt_orphan_ids,
     warehouse_broken_references,
     warehouse_compaction,
     warehouse_dimension_audit,
@@ -11,6 +12,7 @@ from starloom.warehouse.upkeep import (
 from starloom.warehouse.vehicles import reconcile_vehicles, upsert_vehicle_dimension
 
 __all__ = [
+    "adopt_orphan_ids",
     "copy_text_export",
     "copy_text_reload",
     "incremental_star_load",

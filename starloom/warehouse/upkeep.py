@@ -11,11 +11,13 @@ from starloom.operators.columns import nan_to_null, union_all
 from starloom.operators.joins import Lookup, attach, look_up, unmatched_rows
 from starloom.plans.build import Tables
 from starloom.plans.layout import Dimension, Star
+from starloom.plans.load import Warehouse
 from starloom.plans.stored import attach_sound_members, ids_by_key, sound_members
 from starloom.registry.layout import FACT, STAR
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, output_folder
 from starloom.sources.tables import read_tables, write_table, write_tables
+from starloom.warehouse.loads import copy_warehouse
 
 AUDIT_COUNTS = (
     "n_rows",
@@ -105,6 +107,24 @@ def warehouse_broken_references(spark: SparkSession, data_dir: str) -> DataFrame
     return unsound_ids(STAR, read_warehouse(spark, data_dir))
 
 
+def add_placeholder_members(star: Star, warehouse: Warehouse) -> DataFrame:
+    """Give each orphaned id of the fact a member that is null but for the id; return those ids."""
+    stored = {name: warehouse.read(name) for name in star.table_names}
+    orphans = materialize(unsound_ids(star, stored).where(F.col("problem") == "orphan"))
+    for dimension in star.dimensions:
+        own = orphans.where(F.col("id_column") == dimension.id_column)
+        warehouse.append(dimension.name, own.select(F.col("id_value").alias(dimension.id_column)))
+    return orphans.select("id_column", "id_value", "n_facts")
+
+
+def adopt_orphan_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add placeholder members to a copy of the warehouse, so that inner joins lose no fact row."""
+    warehouse = copy_warehouse(spark, data_dir, output_folder(spark, output_dir, "warehouse"))
+    return add_placeholder_members(STAR, warehouse)
+
+
 def merged_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """old_id and surviving_id for each sound id whose natural key also has a smaller sound id."""
     sound = sound_members(stored, dimension).select(dimension.id_column, *dimension.keys)

@@ -1,13 +1,21 @@
 from collections import defaultdict
 from urllib.parse import unquote
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from starloom.catalog import catalog_inventory, load_preflight, schema_listing_export
+from starloom.catalog import (
+    catalog_inventory,
+    load_preflight,
+    preflight_migrations,
+    schema_listing_export,
+)
 from starloom.registry.layout import STAR, warehouse_schemas
 from starloom.runtime.settings import MissingSettingsError
 from starloom.sources.database import embedded_database
 from tests.support import assert_rows
+from tests.tables import save_tables
 
 # Derby has no information schema, so the test lays the standard views over its own catalog.
 INFORMATION_SCHEMA = [
@@ -60,6 +68,24 @@ def test_a_live_database_is_checked_before_a_load(spark, live):
     assert_rows(load_preflight(spark, live).select("table_name", "status", "missing"), expected)
 
 
+def test_running_the_migrations_makes_a_database_ready(spark, tmp_path):
+    with duckdb.connect() as database:
+
+        def captured(name: str) -> str:
+            query = "SELECT *, TIMESTAMP '2024-01-01' AS captured_at FROM information_schema."
+            views = {f"info_{v}": pa.table(database.sql(query + v)) for v in ("tables", "columns")}
+            return save_tables(tmp_path / name, **{n: v.to_pylist() for n, v in views.items()})
+
+        database.execute("CREATE SCHEMA public; USE public")
+        database.execute("CREATE TABLE dim_combustible (id_combustible INT, combustible TEXT)")
+        database.execute('CREATE TABLE dim_empresa (ruc TEXT, "Odd ""one" INT NOT NULL)')
+        steps = sorted(preflight_migrations(spark, captured("before")).collect())
+        for step in steps:
+            database.execute(step.statement)
+        assert "dim_combustible" not in {step.table_name for step in steps}
+        assert_rows(load_preflight(spark, captured("after")).select("status"), [("ready",)] * 6)
+
+
 def test_part_files_in_name_order_spell_each_listing(spark, odd_dir, tmp_path, as_if_large):
     expected, written = defaultdict(str), defaultdict(str)
     for row in sorted(schema_listing_export(spark, odd_dir, str(tmp_path)).collect()):

@@ -15,9 +15,11 @@ from starloom.sources.folder_tables import FolderWarehouse, VersionedTable
 from starloom.sources.tables import read_table
 from starloom.sql_checks import expected_sql
 from starloom.warehouse import (
+    adopt_orphan_ids,
     incremental_star_load,
     upsert_vehicle_dimension,
     warehouse_append_report,
+    warehouse_broken_references,
     warehouse_compaction,
     warehouse_flatten,
 )
@@ -136,6 +138,13 @@ def test_compaction_keeps_every_natural_key_and_is_final(spark, odd_dir, tmp_pat
         assert_rows(read_table(spark, twice, name), rows_of(read_table(spark, once, name)))
 
 
+def test_no_orphan_is_left_once_they_are_adopted(spark, odd_dir, tmp_path):
+    assert not adopt_orphan_ids(spark, odd_dir, str(tmp_path)).isEmpty()
+    ambiguous = warehouse_broken_references(spark, odd_dir).where("problem = 'ambiguous'")
+    assert_rows(warehouse_broken_references(spark, str(tmp_path)), rows_of(ambiguous))
+    assert adopt_orphan_ids(spark, odd_dir, str(tmp_path)).isEmpty()
+
+
 def test_a_resent_file_replaces_its_rows_in_every_month(spark, tmp_path):
     resent = {"received_at": datetime(2023, 9, 1)}
     rows = registry_rows(
