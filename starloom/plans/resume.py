@@ -1,6 +1,7 @@
 """A star load that can be stopped at any moment and started again."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -13,27 +14,47 @@ from starloom.sources.folder_tables import FolderWarehouse
 log = logging.getLogger(__name__)
 
 
+class LoadStoppedError(RuntimeError):
+    """A load was stopped on request. Starting it again finishes it."""
+
+
 def resume_load(
-    rows: DataFrame, star: Star, order: str, warehouse: FolderWarehouse, load_id: str
+    rows: DataFrame,
+    star: Star,
+    order: str,
+    warehouse: FolderWarehouse,
+    load_id: str,
+    should_stop: Callable[[str], bool] | None = None,
 ) -> dict[str, int]:
     """Do what is left of the load `load_id`, and tell which attempt completed each table.
 
     A table's rows and the record that it is complete are committed by the same rename, so no stop
     can separate them. Completed tables are neither built nor touched again; the fact takes its
     ids from the stored dimensions. Every attempt must be given the same rows.
+
+    `should_stop` is asked, with a table's name, before each commit. It lets a scheduler end the
+    attempt cleanly, for example when its maintenance window has closed.
     """
     star = star.fitted_to(rows)
     tables = {name: warehouse.table(name) for name in star.table_names}
     pending = [name for name, table in tables.items() if not table.has_load(load_id)]
     log.info("load %s has %d tables left: %s", load_id, len(pending), ", ".join(pending))
+
+    def store(name: str, content: DataFrame, attempt: int) -> None:
+        def stop_if_asked() -> None:
+            if should_stop and should_stop(name):
+                raise LoadStoppedError(f"load {load_id} was stopped while writing {name}")
+
+        tables[name].append(content, load_id, {"attempt": attempt}, before_commit=stop_if_asked)
+
     if pending:
-        note = {"attempt": _begin_attempt(warehouse, load_id)}
+        attempt = _begin_attempt(warehouse, load_id)
         unbuilt = [dimension for dimension in star.dimensions if dimension.name in pending]
         built = in_parallel(rows.sparkSession, lambda d: build_dimension(rows, d, order), unbuilt)
         for dimension, members in zip(unbuilt, built):
-            tables[dimension.name].append(members, load_id, note)
+            store(dimension.name, members, attempt)
         stored = {d.name: tables[d.name].read([load_id]) for d in star.dimensions}
-        tables[star.fact_name].append(build_fact(rows, star, stored), load_id, note)
+        store(star.fact_name, build_fact(rows, star, stored), attempt)
     return {name: table.note(load_id)["attempt"] for name, table in tables.items()}
 
 

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import DataFrame
 
+SPREAD_BYTES_PER_CORE = 4 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, as `explain("cost")` prints it. No job is run."""
@@ -20,8 +22,9 @@ def is_small(rows: DataFrame) -> bool:
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 
-    A large input is read in many splits already and is not shuffled.
+    A large input is read in enough splits already and is not shuffled.
     """
-    if not is_small(rows):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) > cores * SPREAD_BYTES_PER_CORE:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(cores, *keys)

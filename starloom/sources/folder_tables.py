@@ -7,7 +7,7 @@ folders atomically, and one writer per table. Nothing that was once committed is
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,11 +87,13 @@ class FolderTable:
         load_id: str | None = None,
         note: Mapping[str, object] | None = None,
         partition_by: Sequence[str] = (),
+        before_commit: Callable[[], None] | None = None,
     ) -> int:
         """Append by column name, wholly or not at all, and return the number of rows added.
 
         A `load_id` makes the append repeatable: once committed, even with no rows, the same id
-        adds nothing. Without one, an empty input leaves no trace.
+        adds nothing. Without one, an empty input leaves no trace. `before_commit` runs when the
+        rows are written, and calls the append off by raising.
         """
         if not self.exists():
             raise AppendRefusedError(f"there is no table at {self.path}")
@@ -99,6 +101,8 @@ class FolderTable:
             return 0
         with self._storage.staging_folder(self.path) as staging:
             n_rows = self._write_checked(rows, staging, partition_by)
+            if before_commit:
+                before_commit()
             if n_rows or load_id:
                 recorded = json.dumps({**(note or {}), "n_rows": n_rows})
                 self._storage.write_text(f"{staging}/{NOTE_FILE}", recorded)

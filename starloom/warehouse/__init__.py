@@ -1,7 +1,7 @@
 """Loading, exporting, auditing and repairing the stored warehouse."""
 
 from starloom.warehouse.exports import copy_text_export, copy_text_reload
-from starloom.warehouse.loads import incremental_star_load, warehouse_append_report
+from starloom.warehouse.loads import incremental_star_load, load_restart, warehouse_append_report
 from starloom.warehouse.upkeep import (
     adopt_orphan_ids,
     warehouse_broken_references,
@@ -16,6 +16,7 @@ __all__ = [
     "copy_text_export",
     "copy_text_reload",
     "incremental_star_load",
+    "load_restart",
     "reconcile_vehicles",
     "upsert_vehicle_dimension",
     "warehouse_append_report",

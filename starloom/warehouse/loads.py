@@ -1,6 +1,7 @@
 """Three ways to load the registry into a warehouse: append, resumable and incremental."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,18 @@ from starloom.operators.columns import present_columns, union_all
 from starloom.operators.counts import row_counts
 from starloom.plans.load import Warehouse, load_tables
 from starloom.plans.merge import merge_into_star
-from starloom.plans.resume import resume_load
+from starloom.plans.resume import LoadStoppedError, resume_load
 from starloom.registry.cleaning import read_registry
-from starloom.registry.layout import DELIVERY, ROW_ID, SPECIFICATIONS, STAR, VEHICLE, column_type
+from starloom.registry.layout import (
+    DELIVERY,
+    FACT,
+    ROW_ID,
+    SPECIFICATIONS,
+    STAR,
+    VEHICLE,
+    column_type,
+    warehouse_schemas,
+)
 from starloom.registry.star import checked_rows, registry_star
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import output_folder
@@ -53,12 +63,17 @@ def warehouse_append_report(
     return append_registry(read_registry(spark, data_dir), target)
 
 
-def load_registry_once(raw: DataFrame, warehouse: FolderWarehouse, load_id: str) -> dict[str, int]:
+def load_registry_once(
+    raw: DataFrame,
+    warehouse: FolderWarehouse,
+    load_id: str,
+    should_stop: Callable[[str], bool] | None = None,
+) -> dict[str, int]:
     """Load the registry's star exactly once, however often the call is stopped and repeated.
 
     Returns the attempt that completed each table.
     """
-    return resume_load(checked_rows(raw), STAR, ROW_ID, warehouse, load_id)
+    return resume_load(checked_rows(raw), STAR, ROW_ID, warehouse, load_id, should_stop)
 
 
 def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> DataFrame:
@@ -81,6 +96,23 @@ def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> Dat
     return union_all(totals)
 
 
+def load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A recovery drill: stop a load in the fact, restart it, and return the control totals.
+
+    The second attempt knows only what the first one stored. A third must find nothing to do.
+    """
+    raw, path = read_registry(spark, data_dir), output_folder(spark, output_dir, "warehouse")
+    FolderWarehouse(spark, path).create(warehouse_schemas())
+
+    def attempt(should_stop: Callable[[str], bool] | None = None) -> dict[str, int]:
+        return load_registry_once(raw, FolderWarehouse(spark, path), "drill", should_stop)
+
+    with suppress(LoadStoppedError):
+        attempt(should_stop=lambda table: table == FACT)
+    attempt()
+    return control_totals(FolderWarehouse(spark, path), attempt())
+
+
 def merge_registry(raw: DataFrame, warehouse: FolderWarehouse) -> DataFrame:
     """Merge the deliveries that the warehouse has not seen into it; return the appended fact.
 

@@ -16,6 +16,7 @@ STATED = sorted({path.stem for path in Path(starloom.__file__).parent.rglob("*.s
 ROWS_WITHOUT_INPUT = {
     "approx_dimension_sizes": 5,
     "key_dependency_check": 10,
+    "load_restart": 6,
     "registry_profile": 23,
     "suggest_star_layout": 23,
     "table_row_counts": 7,
