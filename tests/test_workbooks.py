@@ -1,6 +1,10 @@
 """Reading, judging and loading workbooks. All files are made up, and some damaged on purpose."""
 
+import io
+import re
 from datetime import date, datetime
+from xml.sax.saxutils import escape
+from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import PySparkException
@@ -32,7 +36,15 @@ from starloom.sources.workbooks import read_sheets
 from starloom.sql_checks import expected_sql
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import registry_rows, save_tables
-from tests.workbook_files import HEADERS, Stored, registry_workbook, workbook, workbook_rows, zipped
+from tests.workbook_files import (
+    HEADERS,
+    MAIN,
+    Stored,
+    registry_workbook,
+    workbook,
+    workbook_rows,
+    zipped,
+)
 
 STRINGS = [
     "<si><t>shared</t></si>",
@@ -72,6 +84,26 @@ def test_every_kind_of_cell(spark, stored):
     assert_rows(rows, enumerate([text for _, text in cells], start=2))
 
 
+def test_a_long_sheet_comes_back_exactly(spark, stored):
+    names = [f"Ñandú <{number}>" * (1 + number % 7) for number in range(6000)] + ["x" * 100_000]
+    strings = [f"<si><t>{escape(name)}</t></si>" for name in names]
+    cells = [[Stored(f't="s"><v>{number}</v>'), name] for number, name in enumerate(names)]
+    content = workbook([["RAZON_SOCIAL", "MARCA"], *cells], strings)
+    rows = read_workbooks(spark, stored({"a.xlsx": content}))
+    expected = [(number, name, name) for number, name in enumerate(names, start=2)]
+    assert_rows(rows.select("sheet_row", "razon_social", "marca"), expected)
+
+
+def test_addresses_are_optional_and_the_namespace_may_be_the_strict_one(spark, stored):
+    with ZipFile(io.BytesIO(workbook([["RUC", "PLACA"], [1, "A1"]]))) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
+    bare = {n: re.sub(r' r="\w+"', "", xml).replace(MAIN, strict) for n, xml in parts.items()}
+    unfinished = {name: xml.removesuffix("</worksheet>") for name, xml in bare.items()}
+    rows = read_workbooks(spark, stored({"a": zipped(bare), "b": zipped(unfinished)}))
+    assert_rows(rows.select("file_path", "sheet_row", "ruc", "placa"), [("a", 2, "1", "A1")])
+
+
 def test_the_1904_epoch(spark, stored):
     content = workbook([["RUC"], [Stored('s="1"><v>43479</v>')]], year=1904)
     assert read_workbooks(spark, stored({"a.xlsx": content})).first().ruc == "2023-01-15"
