@@ -51,7 +51,8 @@ def candidate_pairs(raw: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs a < b of members with a like tax id, a like name or a common plate, and their fleets.
 
     The members that share a value are each paired with the busiest of them, not with each other.
-    That proposes the same groups with a linear number of pairs.
+    That proposes the same groups with a linear number of pairs. Accordingly, n_shared_vehicles
+    counts those of b's plates whose busiest holder is a.
     """
     holdings = materialize(
         look_up(

@@ -45,25 +45,33 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
-def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def attach(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | str | None = None
+) -> DataFrame:
     """Add each lookup's other columns to `rows`, or nulls where a row's key has no member.
 
     Nothing is forced into a broadcast; Spark chooses one for a side that is small. Few rows first
     thin out a large lookup, which is then scanned but not shuffled. Where both sides are large,
     one extra pass over `rows` finds the hot keys of all lookups, and only those are salted.
+
+    A hot key's rows are dealt out by `spread_by`, which must be the same when a lost task runs
+    again, as a random number is not. The default is the number of the row's input partition.
     """
     if is_small(rows):
         lookups = [_thinned_out(lookup, rows) for lookup in lookups]
         hot_keys = [{} for _ in lookups]
     else:
         hot_keys = find_hot_keys(rows, lookups)
+    if any(hot_keys):
+        lot = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
+        rows = rows.withColumn("_lot", lot)
     for lookup, hot in zip(lookups, hot_keys):
         members = lookup.members.drop(lookup.frequency) if lookup.frequency else lookup.members
         if hot:
             rows = _salted_join(rows, members, lookup.keys, hot)
         else:
             rows = null_safe_join(rows, members, lookup.keys, "left")
-    return rows
+    return rows.drop("_lot")
 
 
 def _thinned_out(lookup: Lookup, rows: DataFrame) -> Lookup:
@@ -99,11 +107,7 @@ def _counted_hot_keys(lookup: Lookup, min_share: float) -> dict[int, float]:
 def _salted_join(
     rows: DataFrame, members: DataFrame, keys: Sequence[str], hot: Mapping[int, float]
 ) -> DataFrame:
-    """Copy each hot member in proportion to its share, and deal its rows out over the copies.
-
-    The input partition's number is the salt because it also separates identical rows, and
-    because, unlike a random number, it is the same when a lost task runs again.
-    """
+    """Copy each hot member in proportion to its share; a row's `_lot` picks one of the copies."""
     all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = [math.ceil(share * all_salts) for share in hot.values()]
     salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(salts))
@@ -114,7 +118,7 @@ def _salted_join(
     # Equal values of different types hash differently, so members are hashed as the rows' types.
     member_hash = key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts(member_hash) - 1)))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts(key_hash(keys)))
+    salted = rows.withColumn("_salt", F.pmod(F.col("_lot"), n_salts(key_hash(keys))))
     return null_safe_join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
 
 

@@ -47,7 +47,9 @@ def build_dimension(rows: DataFrame, dimension: Dimension, order: str) -> DataFr
     return as_members(number_members(rows, dimension, order), dimension)
 
 
-def attach_ids(rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables) -> DataFrame:
+def attach_ids(
+    rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables, order: str
+) -> DataFrame:
     """Add each dimension's id to the rows. `tables` must hold each natural key at most once."""
     lookups = []
     # A join lets go of its key columns, so the widest keys go first and later shuffles shrink.
@@ -55,12 +57,12 @@ def attach_ids(rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables)
         members, keys = tables[dimension.name], dimension.keys
         uses = [USES] if USES in members.columns else []
         lookups.append(Lookup(members.select(dimension.id_column, *keys, *uses), keys, *uses))
-    return attach(rows, lookups)
+    return attach(rows, lookups, spread_by=order)
 
 
-def build_fact(rows: DataFrame, star: Star, tables: Tables) -> DataFrame:
+def build_fact(rows: DataFrame, star: Star, tables: Tables, order: str) -> DataFrame:
     """One fact row per input row, repeats included, with ids in place of natural keys."""
-    return attach_ids(rows, star.dimensions, tables).select(*star.fact_columns)
+    return attach_ids(rows, star.dimensions, tables, order).select(*star.fact_columns)
 
 
 def build_star(rows: DataFrame, star: Star, order: str) -> dict[str, DataFrame]:
@@ -73,12 +75,17 @@ def build_star(rows: DataFrame, star: Star, order: str) -> dict[str, DataFrame]:
     built = in_parallel(rows.sparkSession, lambda d: number_members(rows, d, order), dimensions)
     numbered = dict(zip(star.table_names, built))
     tables = {d.name: as_members(numbered[d.name], d) for d in dimensions}
-    return {**tables, star.fact_name: build_fact(rows, star, numbered)}
+    return {**tables, star.fact_name: build_fact(rows, star, numbered, order)}
 
 
-def attach_members(fact: DataFrame, dimensions: Sequence[Dimension], tables: Tables) -> DataFrame:
+def attach_members(
+    fact: DataFrame,
+    dimensions: Sequence[Dimension],
+    tables: Tables,
+    spread_by: Column | None = None,
+) -> DataFrame:
     """Add the columns of each fact row's members. `tables` must hold each id at most once."""
-    return attach(fact, [Lookup(tables[d.name], [d.id_column]) for d in dimensions])
+    return attach(fact, [Lookup(tables[d.name], [d.id_column]) for d in dimensions], spread_by)
 
 
 def flatten_star(star: Star, tables: Tables) -> DataFrame:

@@ -50,7 +50,7 @@ def merge_into_star(
     ids, last_ids = zip(*in_parallel(rows.sparkSession, extend, star.dimensions))
     is_new = [F.col(name) > last_id for name, last_id in zip(star.id_columns, last_ids)]
     fact = materialize(
-        attach_ids(rows, star.dimensions, dict(zip(star.table_names, ids))).select(
+        attach_ids(rows, star.dimensions, dict(zip(star.table_names, ids)), order).select(
             order, *star.fact_columns, count_true(is_new).alias("n_new_members")
         )
     )

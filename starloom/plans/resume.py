@@ -54,7 +54,7 @@ def resume_load(
         for dimension, members in zip(unbuilt, built):
             store(dimension.name, members, attempt)
         stored = {d.name: tables[d.name].read([load_id]) for d in star.dimensions}
-        store(star.fact_name, build_fact(rows, star, stored), attempt)
+        store(star.fact_name, build_fact(rows, star, stored, order), attempt)
     return {name: table.note(load_id)["attempt"] for name, table in tables.items()}
 
 

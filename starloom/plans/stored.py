@@ -6,7 +6,7 @@ An id is *sound* if its dimension has exactly one distinct row with it; only tho
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import nan_to_null, union_all
@@ -31,11 +31,14 @@ def known_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def attach_sound_members(
-    fact: DataFrame, dimensions: Sequence[Dimension], stored: Tables
+    fact: DataFrame,
+    dimensions: Sequence[Dimension],
+    stored: Tables,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Add the members' columns to the fact; they are null for any id that is not sound."""
     sound = {d.name: sound_members(stored[d.name], d) for d in dimensions}
-    return attach_members(fact, dimensions, sound)
+    return attach_members(fact, dimensions, sound, spread_by)
 
 
 def largest_id(id_column: str, *tables: DataFrame) -> int:

@@ -10,6 +10,7 @@ from starloom.functions.values import rollup_depth
 from starloom.plans.layout import Dimension
 from starloom.plans.stored import attach_sound_members
 from starloom.registry.layout import COMPANY, FACT, FUEL, SPECIFICATION, TIME, VEHICLE
+from starloom.sources.tables import position_in_file
 from starloom.warehouse.upkeep import read_warehouse
 
 CUBE_AXES = ("clase", "servicio", "combustible")
@@ -17,7 +18,7 @@ CUBE_AXES = ("clase", "servicio", "combustible")
 
 def _facts_with(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:
     stored = read_warehouse(spark, data_dir)
-    return attach_sound_members(stored[FACT], dimensions, stored)
+    return attach_sound_members(stored[FACT], dimensions, stored, position_in_file())
 
 
 def fleet_by_month_and_fuel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,11 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dic
     return dict(zip(names, in_parallel(spark, lambda n: read_table(spark, data_dir, n), names)))
 
 
+def position_in_file() -> Column:
+    """For rows read straight from Parquet, a stable number that tells even identical ones apart."""
+    return F.col("_metadata.row_index")
+
+
 def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a new table where `read_table` finds it, and return it as stored."""
     path = table_path(data_dir, name)

@@ -79,7 +79,8 @@ class StarLoad(StreamJob):
         rows = materialize(clean(batch, ROW_ID, *CLEAN_COLUMNS))
         load_id = batch_load_id(batch_no)
         used = in_parallel(self.spark, lambda d: self._admit(rows, d, load_id), STAR.dimensions)
-        self._fact().append(build_fact(rows, self.star, dict(zip(STAR.table_names, used))), load_id)
+        fact = build_fact(rows, self.star, dict(zip(STAR.table_names, used)), ROW_ID)
+        self._fact().append(fact, load_id)
 
     def tables(self) -> Tables:
         """The six tables. The fact is pinned first, so all of its members are there."""
@@ -133,7 +134,8 @@ class WarehouseLookup(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         unknown = [has_member(d) & F.isnull(d.id_column) for d in self.dimensions]
-        rows = attach_ids(batch, self.dimensions, self._ids).withColumn("pending", any_of(unknown))
+        rows = attach_ids(batch, self.dimensions, self._ids, ROW_ID)
+        rows = rows.withColumn("pending", any_of(unknown))
         self._table.create(rows.schema)
         self._table.append(rows, batch_load_id(batch_no), partition_by=["pending"])
 

@@ -44,8 +44,7 @@ class RegistryArchive:
         # The ledger's entries count only once the rows of the same load are committed.
         load_id = new_load_id()
         self._ledger.append(newer, load_id)
-        taken = matching_rows(rows, newer, DELIVERY).hint("rebalance", *MONTH)
-        return self._rows.append(taken, load_id, partition_by=MONTH)
+        return self._rows.append(matching_rows(rows, newer, DELIVERY), load_id, partition_by=MONTH)
 
     def read(self) -> DataFrame:
         """The rows of each file's latest delivery. Filters on anio and mes skip whole folders."""

@@ -3,7 +3,7 @@
 An id is sound if its dimension has exactly one distinct row with it. NaN counts as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.values import count_true
@@ -16,7 +16,7 @@ from starloom.plans.stored import attach_sound_members, ids_by_key, sound_member
 from starloom.registry.layout import FACT, STAR
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, output_folder
-from starloom.sources.tables import read_tables, write_table, write_tables
+from starloom.sources.tables import position_in_file, read_tables, write_table, write_tables
 from starloom.warehouse.loads import copy_warehouse
 
 AUDIT_COUNTS = (
@@ -136,7 +136,9 @@ def merged_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def compact_star(star: Star, stored: Tables, output_dir: str) -> DataFrame:
+def compact_star(
+    star: Star, stored: Tables, output_dir: str, spread_by: Column | None = None
+) -> DataFrame:
     """Write the star with one id per natural key, and the table id_map of the ids that went.
 
     Ids that are null, orphaned or ambiguous stay as they are. Returns the rewritten fact with
@@ -148,7 +150,7 @@ def compact_star(star: Star, stored: Tables, output_dir: str) -> DataFrame:
     moves = dict(zip(star.id_columns, in_parallel(spark, materialize, merged)))
     lookups = [Lookup(moved.toDF(name, f"new_{name}"), [name]) for name, moved in moves.items()]
     repointed = materialize(
-        attach(fact, lookups)
+        attach(fact, lookups, spread_by)
         .withColumn("n_repointed", count_true([F.isnotnull(f"new_{name}") for name in moves]))
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in moves})
         .select(*star.fact_columns, "n_repointed")
@@ -169,8 +171,8 @@ def warehouse_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge members that separate runs stored under different ids, and repoint the fact."""
-    stored = read_warehouse(spark, data_dir)
-    return compact_star(STAR, stored, output_folder(spark, output_dir, "compacted"))
+    output_dir = output_folder(spark, output_dir, "compacted")
+    return compact_star(STAR, read_warehouse(spark, data_dir), output_dir, position_in_file())
 
 
 def warehouse_flatten(
@@ -178,5 +180,5 @@ def warehouse_flatten(
 ) -> DataFrame:
     """Write one wide row per stored fact row. Ids that are not sound give null members."""
     stored = read_warehouse(spark, data_dir)
-    wide = attach_sound_members(stored[FACT], STAR.dimensions, stored)
+    wide = attach_sound_members(stored[FACT], STAR.dimensions, stored, position_in_file())
     return write_table(wide, output_folder(spark, output_dir, "flattened"), "permits_wide")

@@ -17,6 +17,7 @@ from starloom.operators.counts import null_counts
 from starloom.operators.dedup import first_per_key, last_per_key, unambiguous_rows
 from starloom.operators.joins import (
     Lookup,
+    attach,
     find_hot_keys,
     join_with_suffix,
     look_up,
@@ -26,7 +27,7 @@ from starloom.operators.joins import (
 )
 from starloom.operators.numbering import add_running_total, add_surrogate_key
 from starloom.operators.quantiles import grouped_median
-from starloom.sources.tables import small_frame
+from starloom.sources.tables import position_in_file, small_frame, write_table
 from tests.support import assert_rows
 from tests.tables import NAN
 
@@ -130,3 +131,12 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, h
     assert len(joined) == 30_000
     assert all(row.id == (-1 if row.key is None else row.key) for row in joined)
     assert max(Counter(row.task for row in joined).values()) < 30_000 / 5
+
+
+def test_copies_that_lie_in_one_file_are_spread_by_their_position(spark, as_if_large, tmp_path):
+    copies = spark.range(10_000, numPartitions=1).select(F.lit(5).alias("key"))
+    rows = write_table(copies, str(tmp_path), "copies")
+    members = small_frame(spark, [(5, "five")], "key int, name string")
+    joined = attach(rows, [Lookup(members, ["key"])], spread_by=position_in_file())
+    assert_rows(joined, [(5, "five")] * 10_000)
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 10_000 / 4
