@@ -25,12 +25,15 @@ from starloom.registry.layout import (
 from starloom.registry.star import checked_rows, registry_star
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import output_folder
+from starloom.runtime.storage import Storage
 from starloom.sources.folder_tables import FolderWarehouse
 from starloom.sources.tables import read_table
 
 
 def copy_warehouse(spark: SparkSession, data_dir: str, path: str) -> FolderWarehouse:
     """A warehouse at `path` that starts with the six stored tables. Copying twice adds nothing."""
+    if Storage(spark, path).qualified(path) == Storage(spark, data_dir).qualified(data_dir):
+        raise ValueError(f"the warehouse in {data_dir} cannot be copied onto itself")
     warehouse = FolderWarehouse(spark, path)
 
     def copy(name: str) -> None:
@@ -77,11 +80,15 @@ def load_registry_once(
 
 
 def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> DataFrame:
-    """Row counts and id sums per table, by which a restarted load is compared with a clean one."""
+    """Row counts and id sums per table, by which a restarted load is compared with a clean one.
+
+    A sum beyond 64 bits, as billions of rows give, is null.
+    """
     totals = []
     for name, attempt in completed_in.items():
         rows = warehouse.read(name)
         ids = sum(F.zeroifnull(column) for column in STAR.id_columns if column in rows.columns)
+        id_sum = F.sum(ids.cast("decimal(38,0)") * F.col("count"))
         totals.append(
             rows.groupBy(*rows.columns)
             .count()
@@ -90,7 +97,7 @@ def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> Dat
                 F.lit(attempt).alias("completed_in"),
                 F.zeroifnull(F.sum("count")).alias("n_rows"),
                 F.count("*").alias("n_distinct_rows"),
-                F.zeroifnull(F.sum(ids * F.col("count"))).alias("id_sum"),
+                F.zeroifnull(id_sum).try_cast("bigint").alias("id_sum"),
             )
         )
     return union_all(totals)

@@ -24,7 +24,12 @@ from starloom.warehouse import (
     warehouse_flatten,
 )
 from starloom.warehouse.archive import RegistryArchive
-from starloom.warehouse.loads import append_registry, load_registry_once, merge_registry
+from starloom.warehouse.loads import (
+    append_registry,
+    control_totals,
+    load_registry_once,
+    merge_registry,
+)
 from starloom.warehouse.upkeep import read_warehouse
 from tests.support import Stopped, assert_rows, rows_of, run_sql, stopped_before_commit
 from tests.tables import INF, registry_rows, save_tables
@@ -83,6 +88,18 @@ def test_a_restarted_load_equals_an_undisturbed_one(spark, odd_dir, tmp_path, st
     assert files_under(tmp_path) == after_restart
 
 
+def test_control_totals_survive_sums_beyond_64_bits(spark, tmp_path):
+    warehouse = FolderWarehouse(spark, str(tmp_path)).create(warehouse_schemas())
+    warehouse.append(TIME.name, spark.range(2**62, 2**62 + 3).toDF(TIME.id_column))
+    assert_rows(control_totals(warehouse, {TIME.name: 1}), [(TIME.name, 1, 3, 3, None)])
+
+
+def test_the_stored_warehouse_is_never_its_own_copy(spark, tmp_path):
+    data_dir = save_tables(tmp_path)
+    with pytest.raises(ValueError, match="onto itself"):
+        incremental_star_load(spark, data_dir, f"file://{data_dir}/")
+
+
 def test_an_incremental_load_keeps_stored_rows_and_is_not_repeated(spark, odd_dir, tmp_path):
     with stopped_before_commit(f"{FACT}.parquet/load=run"), pytest.raises(Stopped):
         incremental_star_load(spark, odd_dir, str(tmp_path))
