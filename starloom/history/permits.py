@@ -65,7 +65,7 @@ def overlapping_permits(
 
 def expiry_outlook(rows: DataFrame, due_days: int) -> DataFrame:
     """Per company at the latest cut-off, its plates by when their longest permit ends."""
-    as_of = F.lit(rows.agg(F.max("fecha_corte")).first()[0]).cast("date")
+    as_of = F.lit(rows.agg(F.max("fecha_corte").cast("string")).first()[0]).cast("date")
     longest = F.when(F.every(F.isnotnull("vigencia_hasta")), F.max("vigencia_hasta"))
     days_left = F.datediff("ends", as_of)
     return (

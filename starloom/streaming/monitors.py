@@ -1,18 +1,19 @@
 """Tables that follow a stream of raw registry rows, in whatever order and batches they come.
 
-All four are streaming aggregates. Each task reduces its rows before the shuffle, so a hot key
-does not pile up in one state partition, and each batch writes only the groups that it changed.
-A batch that comes again after it was stored is still computed, because that advances the state.
+Each task reduces its rows before the shuffle, so a hot key does not pile up in one partition, and
+each batch writes only the groups that it changed. A batch that comes again after it was stored is
+still computed, because that is what advances a streaming aggregate's state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import monday_of
+from starloom.functions.dates import format_date, monday_of
 from starloom.functions.values import is_identifier
+from starloom.operators.joins import matching_rows
 from starloom.registry.cleaning import clean
 from starloom.registry.layout import ROW_ID
-from starloom.runtime.scratch import output_folder
+from starloom.runtime.scratch import materialize_measured, output_folder
 from starloom.sources.folder_tables import FolderTable, VersionedTable
 from starloom.sources.tables import run_to_end
 from starloom.streaming.backfill import backfill_registry
@@ -117,25 +118,41 @@ class ArrivalAudit(UpsertJob):
 
 
 class DoubleListings(UpsertJob):
-    """An alert per plate and cut-off that two companies list, with when the second one did."""
+    """An alert per plate and cut-off that two companies list, with when the second one did.
+
+    The companies' claims are kept as rows of a table, not as one state entry per plate, which
+    would grow with every delivery. An alert gathers one claim per company that it has to name.
+    """
 
     keys = ("placa", "fecha_corte")
     columns = (*keys, "ruc", "received_at")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        # One claim per company and delivery: the alert itself has to name all the companies.
-        claims = F.col("claims")
-        rivals = F.filter(claims, lambda claim: claim["ruc"] != claims[0]["ruc"])
+        return clean(arriving, *self.columns).where(is_identifier("placa")).dropna()
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        new, cutoffs = materialize_measured(
+            self._earliest(batch),
+            first=format_date(F.min("fecha_corte")),
+            last=format_date(F.max("fecha_corte")),
+        )
+        claims = FolderTable(self.spark, f"{self.path}/claims").create(new.schema)
+        claims.append(new, batch_load_id(batch_no))
+        # A batch mostly concerns the latest cut-off; the filter lets the scan skip all others.
+        in_range = F.col("fecha_corte").between(cutoffs["first"], cutoffs["last"])
+        touched = new.select(*self.keys).distinct()
+        affected = matching_rows(claims.read().where(in_range), touched, self.keys)
+        super().write_batch(self._alerts(self._earliest(affected)), batch_no)
+
+    def _earliest(self, claims: DataFrame) -> DataFrame:
+        return claims.groupBy(*self.keys, "ruc").agg(F.min("received_at").alias("received_at"))
+
+    def _alerts(self, earliest: DataFrame) -> DataFrame:
         return (
-            clean(arriving, *self.columns)
-            .where(is_identifier("placa"))
-            .dropna(subset=["ruc", "fecha_corte"])
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_set(F.struct("received_at", "ruc"))).alias("claims"))
-            .select(
-                *self.keys,
-                F.sort_array(F.array_distinct(claims["ruc"])).alias("rucs"),
-                F.get(rivals, 0)["received_at"].alias("conflict_at"),
+            earliest.groupBy(*self.keys)
+            .agg(
+                F.sort_array(F.collect_list("ruc")).alias("rucs"),
+                F.get(F.sort_array(F.collect_list("received_at")), 1).alias("conflict_at"),
             )
             .where(F.size("rucs") > 1)
         )

@@ -74,7 +74,7 @@ def _registry(draw: Random, specifications: list[dict]) -> list[dict]:
             "combustible": pick(FUELS),
             "fecha_resolucion": day_text(),
             "vigencia_hasta": day_text(),
-            "fecha_de_corte": pick([*CUTOFFS * 3, pick(NO_DAYS)]),
+            "fecha_de_corte": pick([*CUTOFFS * 3, pick(NO_DAYS), pick(ODD_DAYS)]),
             "motivo_habilitac": pick(TEXTS),
             "n_ejes": pick([*COUNTS, NAN]),
             **pick(specifications),
