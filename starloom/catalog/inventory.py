@@ -7,6 +7,7 @@ from starloom.catalog.source import CAPTURE, DEFAULT_SCHEMA, Catalog, open_catal
 from starloom.operators.joins import matching_rows
 from starloom.operators.numbering import add_running_total, number_within
 from starloom.runtime.scratch import materialize, output_folder
+from starloom.runtime.session import shuffle_partitions
 from starloom.sources.database import Database
 
 COLUMN_FACTS = ("column_name", "data_type", "is_nullable")
@@ -100,7 +101,9 @@ def listing_lines(inventory: DataFrame) -> DataFrame:
 def write_listings(lines: DataFrame, path: str) -> None:
     """Write one folder of UTF-8 text per database. Its files, in name order, are the listing."""
     order = ["table_catalog", "line_no"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+    # The cost is per file rather than per byte, so small ranges must not be merged.
+    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
+    in_order = ranges.sortWithinPartitions(*order).drop("line_no")
     in_order.write.partitionBy("table_catalog").text(path, lineSep="\n")
 
 
