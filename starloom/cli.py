@@ -5,7 +5,6 @@ import importlib
 import inspect
 import logging
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +24,27 @@ log = logging.getLogger(__name__)
 EXIT_OK, EXIT_INCOMPLETE, EXIT_BAD_SETTINGS = 0, 1, 2
 POSTGRES = "postgres"
 LOCATION_HELP = f"a folder, a JDBC URL, or '{POSTGRES}' for the database named by the PG* variables"
+JOB_PACKAGES = (
+    "catalog",
+    "estimates",
+    "history",
+    "identity",
+    "models",
+    "orders",
+    "quality",
+    "registry",
+    "reports",
+    "streaming",
+    "warehouse",
+)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job, by name. A package lists its jobs in `__all__`."""
     jobs = {}
-    for found in pkgutil.iter_modules(starloom.__path__, "starloom."):
-        if found.ispkg:
-            package = importlib.import_module(found.name)
-            jobs |= {name: getattr(package, name) for name in getattr(package, "__all__", ())}
+    for package_name in JOB_PACKAGES:
+        package = importlib.import_module(f"starloom.{package_name}")
+        jobs |= {name: getattr(package, name) for name in package.__all__}
     return jobs
 
 

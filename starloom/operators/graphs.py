@@ -1,6 +1,8 @@
 """Connected components and PageRank over tables of edges."""
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,16 +15,27 @@ from starloom.runtime.session import shuffle_partitions
 EDGES_PER_SLICE = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+class Finisher(NamedTuple):
+    """A way to label a graph of at most `max_edges` edges in one step, as (node, label)."""
+
+    max_edges: int
+    label: Callable[[DataFrame], DataFrame]
+
+
+def connected_components(edges: DataFrame, finisher: Finisher | None = None) -> DataFrame:
     """Label every node of the edges (a, b) so that exactly the connected ones share a label.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
     neighbour, or itself, with the lowest hash. The graph shrinks by a constant factor per pass,
-    so even a long chain takes a logarithmic number of ever cheaper passes.
+    so even a long chain takes a logarithmic number of ever cheaper passes. A `finisher` takes
+    over once little enough is left.
     """
     merges = []
     edges, n_edges = materialize_counted(_simple_edges(edges, "a", "b"))
     while n_edges:
+        if finisher and n_edges <= finisher.max_edges:
+            merges.append(materialize(finisher.label(edges)))
+            break
         merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
         ends = [Lookup(merged.toDF(end, f"new_{end}"), [end]) for end in ("a", "b")]
         edges, n_edges = materialize_counted(_simple_edges(attach(edges, ends), "new_a", "new_b"))

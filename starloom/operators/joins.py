@@ -19,6 +19,8 @@ MIN_HOT_SHARE = 0.0005
 # All hot members of a join together are copied about this often per shuffle partition.
 SALTS_PER_PARTITION = 16
 
+Spread = Column | str | None
+
 
 class Lookup(NamedTuple):
     """A table to join by `keys`. A key that it holds several times repeats the joined row.
@@ -45,9 +47,7 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
-def attach(
-    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | str | None = None
-) -> DataFrame:
+def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Spread = None) -> DataFrame:
     """Add each lookup's other columns to `rows`, or nulls where a row's key has no member.
 
     Nothing is forced into a broadcast; Spark chooses one for a side that is small. Few rows first
@@ -122,9 +122,11 @@ def _salted_join(
     return null_safe_join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def look_up(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], spread_by: Spread = None
+) -> DataFrame:
     """`attach` for a single table."""
-    return attach(rows, [Lookup(members, keys)])
+    return attach(rows, [Lookup(members, keys)], spread_by)
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,21 +143,31 @@ def _marked(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFram
     return look_up(rows, listed.select(*keys, F.lit(True).alias("_found")), keys)
 
 
-def lookup_key(rows: DataFrame, members: DataFrame, key: str, id_column: str) -> DataFrame:
+def lookup_key(
+    rows: DataFrame, members: DataFrame, key: str, id_column: str, spread_by: Spread = None
+) -> DataFrame:
     """Add the id of the member that has the row's value of one column."""
-    return lookup_composite_key(rows, members, [key], id_column)
+    return lookup_composite_key(rows, members, [key], id_column, spread_by)
 
 
 def lookup_composite_key(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], id_column: str
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    id_column: str,
+    spread_by: Spread = None,
 ) -> DataFrame:
     """Add the id of the member that equals the row in all of `keys`."""
-    return look_up(rows, members.select(*keys, id_column), keys)
+    return look_up(rows, members.select(*keys, id_column), keys, spread_by)
 
 
 def join_with_suffix(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], suffix: str = "_y"
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    suffix: str = "_y",
+    spread_by: Spread = None,
 ) -> DataFrame:
     """Add all of the member's columns; those that `rows` has too get the suffix."""
     shared = {name: name + suffix for name in rows.columns if name not in keys}
-    return look_up(rows, rename_columns(members, shared), keys)
+    return look_up(rows, rename_columns(members, shared), keys, spread_by)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -48,18 +48,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that lasts until the end of the surrounding `scratch_scope` or application."""
+    parent = shared_folder(spark)
+    folder = _scope_folder.get() or Storage(spark, parent).transient_folder(parent)
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once and continue from the stored result.
 
     Parquet is used rather than `checkpoint()` because later steps can then prune columns and
     are planned with the result's real size. The table lasts until the end of the surrounding
-    `scratch_scope`, or else of the application.
+    `scratch_scope`, or else of the application. `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    folder = _scope_folder.get() or Storage(spark, parent).transient_folder(parent)
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    path = scratch_path(spark)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
