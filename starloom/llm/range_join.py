@@ -180,7 +180,7 @@ def _links_in_tile(
         np.add.at(n_links, one, right.n_copies[columns])
         np.add.at(n_links, other, left.n_copies[rows] * is_visitor[columns])
         roots = smallest_in_component(roots[one], roots[other], len(ids))[roots]
-    linked = np.flatnonzero(n_links)
+    linked = np.flatnonzero((n_links > 0) | (roots != np.arange(len(ids))))
     return pa.table({"id": ids[linked], "n_links": n_links[linked], "root": ids[roots[linked]]})
 
 
