@@ -8,7 +8,6 @@ The trees learn from all folds but one, and that one calibrates their scores.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,15 +17,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm.execution import column_function, readable, store
 from starloom.llm.rows import bounded_sample, texts_by_id, texts_of_sample
-from starloom.llm.toxicity_features import EVIDENCE_TIERS, Featuriser, distinct_terms
+from starloom.llm.toxicity_features import EVIDENCE_TIERS, MAX_MENTIONS, Featuriser, term_mentions
+from starloom.operators.columns import union_all
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import scratch_scope
 from starloom.sources.tables import small_frame
 
 N_FOLDS, CALIBRATION_FOLD = 4, 3
 FOLDS = range(N_FOLDS)
-# A term is toxic if at least this share of the documents that contain it are.
+# A term is toxic if at least this share of its mentions are in toxic texts.
 MIN_PRECISION = 0.6
+MIN_LEAF_SIZE = 8
 ROWS_PER_TRAINING_TASK = 10_000
 
 
@@ -67,29 +68,38 @@ def fit_toxicity_model(
     spark = docs.sparkSession
     with scratch_scope(spark):
         sample = store(_sample_in_folds(docs, labels, sample_size))
-        sizes = {(row.fold, row.toxic): row[2] for row in sample.groupBy("fold", "toxic").count().collect()}
-        n_toxic = sum(size for (_, toxic), size in sizes.items() if toxic)
-        base_rate = n_toxic / max(1, sum(sizes.values()))
-        if base_rate in (0, 1):
+        n_texts, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+        base_rate = n_toxic / max(1, n_texts)
+        if n_toxic in (0, n_texts):
             return ToxicityModel(base_rate, {})
-
         counts = store(_term_counts(sample))
         *by_fold, lexicon = in_parallel(
             spark, lambda fold: _lexicon(counts, fold, base_rate, lexicon_size), [*FOLDS, None]
         )
-        folds = [
-            sample.where(F.col("fold") == fold).select(
-                "doc_id", "fold", "toxic", _features(sample, by_fold[fold])
-            )
-            for fold in FOLDS
-        ]
-        n_tasks = 1 + sum(sizes.values()) // ROWS_PER_TRAINING_TASK
-        described = store(reduce(DataFrame.union, folds)).coalesce(n_tasks)
-        trees = GBTClassifier(
-            labelCol="toxic", maxIter=n_trees, maxDepth=3, maxBins=128, stepSize=0.2, seed=0
-        ).fit(described.where(F.col("fold") != CALIBRATION_FOLD).sortWithinPartitions("doc_id"))
-        unseen = _with_raw_score(trees, described.where(F.col("fold") == CALIBRATION_FOLD))
-        return ToxicityModel(base_rate, lexicon, trees, _calibration(unseen))
+        described = union_all(
+            sample.where(F.col("fold") == fold).withColumn("features", _features(sample, others))
+            for fold, others in enumerate(by_fold)
+        )
+        described = store(described.drop("text")).coalesce(1 + n_texts // ROWS_PER_TRAINING_TASK)
+        calibrates = F.col("fold") == CALIBRATION_FOLD
+        boosting = _boosting(n_trees, min(n_toxic, n_texts - n_toxic))
+        trees = boosting.fit(described.where(~calibrates).sortWithinPartitions("doc_id"))
+        calibration = _calibration(_with_raw_score(trees, described.where(calibrates)))
+        return ToxicityModel(base_rate, lexicon, trees, calibration)
+
+
+def _boosting(n_trees: int, n_in_rarer_class: int) -> GBTClassifier:
+    """Leaves of several texts keep wrong labels out, as far as the rarer class can fill them."""
+    leaf_size = min(MIN_LEAF_SIZE, 1 + n_in_rarer_class // 5)
+    return GBTClassifier(
+        labelCol="toxic",
+        maxIter=n_trees,
+        maxDepth=3,
+        maxBins=128,
+        minInstancesPerNode=leaf_size,
+        stepSize=0.2,
+        seed=0,
+    )
 
 
 def _sample_in_folds(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
@@ -113,34 +123,35 @@ def _sample_in_folds(docs: DataFrame, labels: DataFrame, sample_size: int) -> Da
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
-    """For each term of several toxic texts, the texts and the toxic texts that have it, by fold."""
-    terms = column_function(sample.sparkSession, distinct_terms, "array<string>")(readable("text"))
+    """For each term of several toxic texts, its mentions in all texts and in toxic ones, by fold."""
+    result_type = "array<struct<term: string, mentions: long>>"
+    terms = column_function(sample.sparkSession, term_mentions, result_type)(readable("text"))
     counts = []
     for fold in FOLDS:
-        in_fold = F.col("fold") == fold
-        counts.append(F.count_if(in_fold).alias(f"texts_{fold}"))
-        counts.append(F.count_if(in_fold & (F.col("toxic") == 1)).alias(f"toxic_{fold}"))
+        in_fold = F.when(F.col("fold") == fold, F.col("mentions")).otherwise(0)
+        counts.append(F.sum(in_fold).alias(f"all_{fold}"))
+        counts.append(F.sum(in_fold * F.col("toxic")).alias(f"toxic_{fold}"))
     return (
-        sample.select("fold", "toxic", F.explode(terms).alias("term"))
+        sample.select("fold", "toxic", F.inline(terms))
         .groupBy("term")
         .agg(*counts)
-        .where(sum(F.col(f"toxic_{fold}") for fold in FOLDS) > 1)
+        .where(sum(F.col(f"toxic_{fold}") for fold in FOLDS) > MAX_MENTIONS)
     )
 
 
 def _lexicon(counts: DataFrame, left_out: int | None, base_rate: float, size: int) -> dict:
     """Terms with their evidence: how much better their own toxic share fits than the base rate."""
-    n_texts, n_toxic = (
+    n_all, n_toxic = (
         sum(F.col(f"{name}_{fold}") for fold in FOLDS if fold != left_out)
-        for name in ("texts", "toxic")
+        for name in ("all", "toxic")
     )
 
     def surprise(count: Column, rate: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (n_texts * rate))).otherwise(0.0)
+        return F.when(count > 0, count * F.log(count / (n_all * rate))).otherwise(0.0)
 
-    evidence = surprise(n_toxic, base_rate) + surprise(n_texts - n_toxic, 1 - base_rate)
+    evidence = surprise(n_toxic, base_rate) + surprise(n_all - n_toxic, 1 - base_rate)
     strongest = (
-        counts.where(n_toxic > max(MIN_PRECISION, base_rate) * n_texts)
+        counts.where(n_toxic > max(MIN_PRECISION, base_rate) * n_all)
         .select("term", evidence.alias("evidence"))
         .where(F.col("evidence") >= EVIDENCE_TIERS[0])
         .orderBy(F.desc("evidence"), "term")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.arrays import list_column, numbers, reduce_rows, row_numbers, sorted_distinct
+from starloom.llm.arrays import list_column, numbers, reduce_rows, row_numbers
 from starloom.llm.words import Kind, WordCache, Words, as_matrix, as_rows, character_counts
 
 # Second-person pronouns of English, French, German and Spanish.
@@ -24,7 +24,9 @@ SIGN_INSIDE_WORD = r"\p{L}[0-9@$*#_.]+\p{L}"
 # A word also counts as its beginnings of these lengths, which lets a stem match its inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
 # Densities are measured for the terms with at least this much evidence, in nats.
-EVIDENCE_TIERS = (6, 15, 50, 200)
+EVIDENCE_TIERS = (12, 30, 100, 400)
+# Insults come several to a text and chance words once, but no one text may make a term toxic.
+MAX_MENTIONS = 3
 NEAR_WORDS = 4
 
 FEATURE_NAMES = (
@@ -57,13 +59,16 @@ def terms_of(plain: str) -> list[str]:
     return [plain, *[plain[:length] + "-" for length in STEM_LENGTHS if length <= len(plain)]]
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """The terms that each text contains, each once."""
+def term_mentions(texts: pa.Array) -> pa.Array:
+    """For each text, its distinct terms and how often it has each, up to `MAX_MENTIONS`."""
     words = Words.of(texts)
     by_word = [terms_of(plain_spelling(word)) for word in words.distinct.to_pylist()]
     terms = Words.of_lists(pa.array(by_word, pa.list_(pa.string())))
-    codes, offsets = sorted_distinct(*words.joined(list_column(terms.codes, terms.offsets)))
-    return list_column(terms.distinct.take(codes), offsets)
+    codes, offsets = words.joined(list_column(terms.codes, terms.offsets))
+    pairs, counts = np.unique(row_numbers(offsets) << 32 | codes, return_counts=True)
+    fields = [terms.distinct.take(pairs.astype(np.int32)), np.minimum(counts, MAX_MENTIONS)]
+    first_pairs = np.searchsorted(pairs >> 32, np.arange(len(offsets)))
+    return list_column(pa.StructArray.from_arrays(fields, ["term", "mentions"]), first_pairs)
 
 
 class Featuriser:
