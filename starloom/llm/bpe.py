@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from starloom.llm.arrays import flat_values, list_column, offsets_from, reduce_rows
 from starloom.llm.automaton import MergeAutomaton
 from starloom.llm.execution import column_function, readable
-from starloom.llm.tokens import encodes_word_by_word, word_splitter
+from starloom.llm.tokens import encodes_word_by_word, ids_word_by_word, word_splitter
 from starloom.llm.words import WordCache, Words
 
 # Byte-level vocabularies write a printable byte as itself, and the others as U+0100, U+0101, ...
@@ -93,8 +93,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._cache is None:
             return self._encode_each(texts)
-        words = Words.of(texts)
-        return list_column(*words.joined(self._cache.values_of(words.distinct)))
+        return list_column(*ids_word_by_word(texts, self._cache))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         words = Words.of_lists(self._split(texts))

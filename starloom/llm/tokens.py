@@ -2,17 +2,19 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import binary_column, flat_values, list_column, offsets_from
+from starloom.llm.arrays import binary_column, flat_values, list_column, numbers, offsets_from
 from starloom.llm.execution import column_function, readable
 from starloom.llm.words import WordCache, Words
 from starloom.runtime.settings import require_settings
@@ -20,8 +22,9 @@ from starloom.runtime.settings import require_settings
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 256
-SEPARATOR = "\x01"
+WORDS_PER_CALL = 1024
+# A Latin letter, and then a full stop or a comma that ends the word.
+CLOSING_MARK = "[A-Za-zÀ-ÖØ-öø-ɏ][.,]$"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -35,17 +38,27 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
 
 
 def encodes_word_by_word(definition: dict) -> bool:
-    """Whether the tokenizer marks word ends and drops white space, so that words are independent.
+    """Whether the tokenizer marks word ends, drops white space and parts letters from punctuation.
 
     Such a tokenizer needs to see each distinct word only once.
     """
+    added = [token["content"] for token in definition["added_tokens"]]
     if not definition["model"].get("end_of_word_suffix"):
         return False
-    if any(len(token["content"].split()) != 1 for token in definition["added_tokens"]):
+    if any(name.isalpha() or re.search(r"[\s.,]", name) for name in added):
         return False
     splitter = word_splitter(definition).pre_tokenizer
-    parts = splitter.pre_tokenize_str(" a  b\t.\n.\v1\f1\r") if splitter else []
-    return [part for part, _ in parts] == list("ab..11")
+    parts = splitter.pre_tokenize_str(" a  b.\t.\nc,\v1\f1\r") if splitter else []
+    return [part for part, _ in parts] == list("ab..c,11")
+
+
+def ids_word_by_word(texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each text and their offsets, from a cache of the ids of words."""
+    words = Words.of(texts)
+    has_mark = pc.match_substring_regex(words.distinct, CLOSING_MARK)
+    apart = pc.if_else(has_mark, pc.utf8_replace_slice(words.distinct, -1, -1, " "), words.distinct)
+    parts = Words.of(apart)
+    return words.joined(list_column(*parts.joined(cache.values_of(parts.distinct))))
 
 
 def word_splitter(definition: dict) -> Tokenizer:
@@ -61,14 +74,18 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._end_id = end_id
-        self._cache = WordCache(self._encode_words) if encodes_word_by_word(definition) else None
+        self._cache = None
+        if encodes_word_by_word(definition):
+            self._cache = WordCache(self._encode_words)
+            suffix, ids = definition["model"]["end_of_word_suffix"], self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+            self._ends_word[[ids[label] for label in ids if label.endswith(suffix)]] = True
 
     def token_ids(self, texts: pa.Array) -> pa.Array:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._cache:
-            words = Words.of(texts)
-            ids, offsets = words.joined(self._cache.values_of(words.distinct))
+            ids, offsets = ids_word_by_word(texts, self._cache)
         else:
             ids, offsets = flat_values(self._encode_each(texts.to_pylist()))
         ended = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], self._end_id)
@@ -84,19 +101,22 @@ class _Encoder:
         return list_column(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        starts = range(0, len(words), WORDS_PER_CALL)
-        parts = [self._encode_together(words[at : at + WORDS_PER_CALL]) for at in starts]
-        return pa.concat_arrays(parts) if parts else self._encode_each([])
-
-    def _encode_together(self, words: pa.Array) -> pa.Array:
-        """One call for many words is cheaper. A word that holds the separator spoils the count."""
-        words = words.to_pylist()
-        separator, ids = self._ids([SEPARATOR, f" {SEPARATOR} ".join([*words, ""])])
-        ids = np.array(ids, ID_TYPE)
-        ends = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) != 1 or len(ends) != len(words):
+        is_plain = numbers(pc.utf8_is_alpha(words))
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        parts = [
+            encode(numbers(words.take(some)).tolist())
+            for chosen, encode in ((plain, self._encode_together), (others, self._encode_each))
+            for some in np.array_split(chosen, 1 + len(chosen) // WORDS_PER_CALL)
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.append(plain, others), kind="stable"))
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """One text of many words is cheaper, and can be cut up if each has just one word end."""
+        ids = np.array(self._ids([" ".join(words)])[0], ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
             return self._encode_each(words)
-        return list_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return list_column(ids, np.append(0, ends))
 
 
 def token_encoder(tokenizer_path: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
