@@ -7,8 +7,9 @@
    This step compares the bytes themselves, so no hash collision can change the result.
 3. The covered spans go back to their documents and are cut out.
 
-Common text does not pile up in one task. A batch sends each trigger and each excerpt on only once,
-and the suffixes of a crowded trigger are sharded by their whole beginning instead.
+Common text does not pile up in one task. Equal texts are parsed as one, a batch sends each trigger
+and each excerpt on only once, and the suffixes of a crowded trigger are sharded by their whole
+beginning instead.
 """
 
 import math
@@ -36,7 +37,7 @@ from starloom.llm.arrays import (
 )
 from starloom.llm.execution import Batches, column_function, map_batches, store
 from starloom.llm.prefix_free import MIN_DEPTH, Parse, max_gap, parse, suffix_order
-from starloom.llm.rows import one_row_per_id
+from starloom.llm.rows import one_row_per_id, without_ids
 
 TRIGGERS_PER_BUCKET = 1 << 20
 # Only this many of the most crowded triggers are broadcast. The list affects balance, not results.
@@ -84,7 +85,9 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
     """doc_id and its covered spans, which may overlap."""
-    verdicts = store(_shared_triggers(texts, depth, crowd))
+    copies, n_bytes = _whole_copies(texts, depth)
+    originals = without_ids(texts, copies.select("doc_id"))
+    verdicts = store(_shared_triggers(originals, n_bytes, depth, crowd))
     busiest = verdicts.where(F.col("doc_id").isNull()).orderBy(F.desc("count"), "fingerprint")
     crowded = numbers(busiest.limit(MAX_CROWDED_TRIGGERS).toArrow()["fingerprint"])
     shared = (
@@ -98,13 +101,22 @@ def _repeated_spans(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
         .repartition("shard")
         .sortWithinPartitions("shard")
     )
-    spans = store(map_batches(shards, partial(_covered_spans, depth), SPAN_SCHEMA))
+    spans = store(map_batches(shards, partial(_covered_spans, depth), SPAN_SCHEMA)).union(copies)
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _shared_triggers(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
+def _whole_copies(texts: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """One span for each text that equals an earlier one, and the bytes of the distinct texts."""
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
+    extent = (F.lit(0).alias("start"), F.octet_length("content").alias("end"))
+    digests = store(texts.select("doc_id", *extent, digest).where(F.col("end") >= depth))
+    firsts = store(digests.groupBy("digest", "end").agg(F.min("doc_id").alias("doc_id")))
+    copies = digests.drop("digest").join(firsts, "doc_id", "left_anti")
+    return store(copies), firsts.agg(F.sum("end")).first()[0] or 0
+
+
+def _shared_triggers(texts: DataFrame, n_bytes: int, depth: int, crowd: int) -> DataFrame:
     """The fingerprints that each document shares with another, and crowded ones with a count."""
-    n_bytes = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     n_buckets = math.ceil(2 * (n_bytes + 1) / max_gap(depth) / TRIGGERS_PER_BUCKET)
     n_buckets = max(n_buckets, texts.sparkSession.sparkContext.defaultParallelism)
 
