@@ -47,7 +47,8 @@ class Forest:
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
         """Points on the unit sphere. A vector longer than any in the sample keeps its direction."""
         units = directions(vectors)
-        lengths = np.minimum((vectors * units).sum(axis=1, keepdims=True), self._scale) / self._scale
+        norms = (vectors * units).sum(axis=1, keepdims=True)
+        lengths = np.minimum(norms, self._scale) / self._scale
         return np.hstack([units * lengths, np.sqrt(1 - lengths**2)]).astype(np.float32)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:

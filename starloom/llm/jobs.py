@@ -30,8 +30,8 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 
 def _with_prediction(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
     training = docs.select("doc_id", "text").where(~held_out)
     model = fit_quality_model(with_ids(training, good.select("doc_id")), training)
-    return _with_prediction(docs.select("doc_id", model.score(spark, "text").alias("score")), held_out)
+    scored = docs.select("doc_id", model.score(spark, "text").alias("score"))
+    return _with_prediction(scored, held_out)
 
 
 def packed_pieces(
@@ -123,5 +124,8 @@ def document_languages(
     vocabulary = tokenizer_file(MULTILINGUAL_VOCABULARY, tokenizer_dir)
     found = fit_language_model(docs.where(~held_out), vocabulary).identify(spark, "text")
     return docs.select("doc_id", found.alias("found")).select(
-        "doc_id", held_out.alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score"
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("found.language").alias("lang_pred"),
+        "found.score",
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import flat_values, numbers, row_numbers
+from starloom.llm.arrays import flat_values, numbers, row_numbers, run_starts
 from starloom.llm.components import smallest_in_component, smallest_reachable
 from starloom.llm.execution import column_function, store
 from starloom.llm.rows import texts_by_id, with_ids
@@ -110,7 +110,7 @@ def _count(array: Column | str) -> Column:
 
 
 def _compared_with_hubs(spokes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """id, hub, n_shingles, is_linked, and the `difference`: the shingles in just one of the sets."""
+    """id, hub, n_shingles, is_linked, and the `difference`: the shingles in only one set."""
     both = look_up(store(spokes.join(sets, "id")), sets.toDF("hub", "hub_shingles"), ["hub"], "id")
     difference = F.concat(
         F.array_except("shingles", "hub_shingles"), F.array_except("hub_shingles", "shingles")
@@ -218,7 +218,7 @@ def _n_differing(left: pa.Table, right: pa.Table) -> np.ndarray:
     shingles, rows = shingles[order], rows[order]
     # Only a shingle in which two documents differ from the hub needs a column.
     holders = numbers(members["id"])[rows]
-    shared = np.unique(shingles[1:][(shingles[1:] == shingles[:-1]) & (holders[1:] != holders[:-1])])
+    shared = np.unique(shingles[~run_starts(shingles) & run_starts(holders)])
     differing = np.add.outer(lengths[: len(left)], lengths[len(left) :])
     for first in range(0, len(shared), COLUMNS_PER_PRODUCT):
         columns = shared[first : first + COLUMNS_PER_PRODUCT]

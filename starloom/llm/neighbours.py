@@ -75,7 +75,8 @@ class ForestIndex:
         )
         # A candidate is found at most once per tree.
         merged = F.sort_array(F.flatten(F.collect_list("best")))
-        best = F.slice(F.array_distinct(F.slice(merged, 1, self.k * self.forest.n_trees)), 1, self.k)
+        leading = F.slice(merged, 1, self.k * self.forest.n_trees)
+        best = F.slice(F.array_distinct(leading), 1, self.k)
         return (
             found.groupBy("query_id")
             .agg(best.alias("best"))
@@ -133,7 +134,8 @@ def build_index(
     forest = Forest(sample, n_trees, depth=round(math.log2(max(1, n_leaves))))
     leaves = column_function(embeddings.sparkSession, partial(_own_leaves, forest), "array<long>")
     entries = store(contenders.withColumn("leaves", leaves("vector")))
-    sizes = dict(entries.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect())
+    filed = entries.select(F.explode("leaves").alias("leaf"))
+    sizes = dict(filed.groupBy("leaf").count().collect())
     leaf_sizes = [sizes.get(leaf, 0) for leaf in range(len(forest.tree_of_leaf))]
     return ForestIndex(forest, entries, leaf_sizes, k)
 

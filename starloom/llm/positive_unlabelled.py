@@ -53,7 +53,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float
     folds = [np.arange(len(sample)) % PRIOR_FOLDS for sample in samples]
     scores = [np.empty(len(sample)) for sample in samples]
     for fold in range(PRIOR_FOLDS):
-        weights = _tell_apart(*(sample[own != fold] for sample, own in zip(samples, folds)), penalty)
+        others = [sample[own != fold] for sample, own in zip(samples, folds)]
+        weights = _tell_apart(*others, penalty)
         for sample, own, score in zip(samples, folds, scores):
             score[own == fold] = sample[own == fold] @ weights
     cuts = np.unique(scores[0])

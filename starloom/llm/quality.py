@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.llm.arrays import flat_values, list_column, numbers, reduce_rows, sorted_distinct
 from starloom.llm.execution import column_function, readable
@@ -81,7 +80,8 @@ class _Features:
         return cls(typical, np.maximum(MIN_DEVIATION, (high - low) / 2))
 
     def of(self, statistics: np.ndarray) -> np.ndarray:
-        strays = np.clip((statistics - self.typical) / self.deviation, -MAX_DEVIATIONS, MAX_DEVIATIONS)
+        deviations = (statistics - self.typical) / self.deviation
+        strays = np.clip(deviations, -MAX_DEVIATIONS, MAX_DEVIATIONS)
         excesses = [np.maximum(0, sign * strays - bend) for bend in BENDS for sign in (1, -1)]
         intercept = np.full((len(statistics), 1), MAX_DEVIATIONS)
         return np.hstack([intercept, *excesses], dtype=np.float32)
@@ -137,7 +137,8 @@ def fit_to_statistics(
     penalty = 0.001 + 2 / len(positives)
     if prior is None:
         prior = estimate_prior(positives, mixed, penalty)
-    return QualityModel(prior, features, minimise_non_negative_risk(positives, mixed, prior, penalty))
+    weights = minimise_non_negative_risk(positives, mixed, prior, penalty)
+    return QualityModel(prior, features, weights)
 
 
 def _statistics_lists(texts: pa.Array) -> pa.Array:
@@ -149,6 +150,8 @@ def _sampled_statistics(docs: DataFrame, sample_size: int, seed: int) -> np.ndar
     texts = texts_by_id(docs)
     sample = bounded_sample(texts.select("doc_id"), "doc_id", sample_size, seed=seed)
     statistics = column_function(docs.sparkSession, _statistics_lists, "array<double>")
-    rows = texts_of_sample(texts, sample).select("doc_id", statistics(readable("text")).alias("all"))
+    rows = texts_of_sample(texts, sample).select(
+        "doc_id", statistics(readable("text")).alias("all")
+    )
     values, offsets = flat_values(rows.toArrow().sort_by("doc_id")["all"])
     return values.reshape(-1, offsets[1]) if len(values) else values

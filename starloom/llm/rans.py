@@ -54,7 +54,7 @@ class FrequencyTable:
 
     @cached_property
     def symbol_at_slot(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.ids), dtype=np.int32), self.frequencies.astype(np.int64))
+        return np.arange(len(self.ids), dtype=np.int32).repeat(self.frequencies.astype(np.int64))
 
     @cached_property
     def _symbol_of_id(self) -> np.ndarray:
@@ -102,7 +102,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
 def decode_block(
     block: bytes, table: FrequencyTable, start: int = 0, end: int | None = None
 ) -> np.ndarray:
-    """The block's ids from `start` to before `end`. Only the segments that hold them are decoded."""
+    """The block's ids from `start` to before `end`. Only their segments are decoded."""
     body, trailer = memoryview(block)[: -TRAILER.size], block[-TRAILER.size :]
     if len(body) < HEADER.size or TRAILER.pack(zlib.crc32(body)) != trailer:
         raise CorruptBlockError("the block's checksum is wrong")

@@ -123,7 +123,7 @@ def _sample_in_folds(docs: DataFrame, labels: DataFrame, sample_size: int) -> Da
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
-    """For each term of several toxic texts, its mentions in all texts and in toxic ones, by fold."""
+    """For each term of several toxic texts, its mentions in all and in toxic texts, by fold."""
     result_type = "array<struct<term: string, mentions: long>>"
     terms = column_function(sample.sparkSession, term_mentions, result_type)(readable("text"))
     counts = []
@@ -172,5 +172,7 @@ def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> Data
 def _calibration(unseen: DataFrame) -> IsotonicRegressionModel:
     """The two ends are pinned, so that a fold with a single class cannot flatten the curve."""
     ends = small_frame(unseen.sparkSession, [(0.0, 0), (1.0, 1)], "raw_score double, toxic int")
-    regression = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", predictionCol="score")
+    regression = IsotonicRegression(
+        featuresCol="raw_score", labelCol="toxic", predictionCol="score"
+    )
     return regression.fit(unseen.select("raw_score", "toxic").union(ends))

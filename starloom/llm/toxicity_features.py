@@ -98,7 +98,8 @@ class Featuriser:
 
     def features(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        evidence, is_obfuscated, is_second_person = as_matrix(self._cache.values_of(words.distinct)).T
+        described = as_matrix(self._cache.values_of(words.distinct))
+        evidence, is_obfuscated, is_second_person = described.T
         kinds = words.totals(character_counts(words.distinct))
         rates = kinds / np.maximum(1, kinds.sum(axis=1, keepdims=True))
         n_words = np.maximum(1, words.counts)

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     "a",
     "12345 67 !!! ...",
     "It's THEY'RE  we'll\tI'd 'S '' 'tis",
-    "Café café İstanbul ΟΔΟΣ ß ǅ ﬁ ́alone",
-    "no break wide\u0085next​zero\x1cfile﻿",
+    "Cafe\u0301 café İstanbul ΟΔΟΣ ß ǅ ﬁ \u0301alone",
+    "no\u00a0break\u2003wide\u0085next\u200bzero\x1cfile\ufeff",
     "数据处理は楽しい 😀👍🏽 مرحبا",
     "<|endoftext|>inside<|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "nul\x00 one\x01 \x01 \x01\x01",
@@ -50,7 +50,9 @@ def _with_clashes(rows: DataFrame) -> DataFrame:
     return rows.repartition(3).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("in the way")))
 
 
-def made_up_words(rng: random.Random, n_words: int, syllables: str = "ka lo mi ne su ta ri vo") -> list:
+def made_up_words(
+    rng: random.Random, n_words: int, syllables: str = "ka lo mi ne su ta ri vo"
+) -> list:
     parts = syllables.split()
     return ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n_words)]
 

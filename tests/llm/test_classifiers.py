@@ -70,7 +70,9 @@ def test_prior_and_boundary_are_learned_without_negative_labels(prior):
 
 def test_junk_is_told_from_prose(spark, quality):
     rng = random.Random(1)
-    docs = documents(spark, [*(prose(rng, 150) for _ in range(30)), *(junk(rng) for _ in range(30))])
+    docs = documents(
+        spark, [*(prose(rng, 150) for _ in range(30)), *(junk(rng) for _ in range(30))]
+    )
     found = docs.select("doc_id", quality.score(spark, "text") >= 0.5)
     assert_rows(found, [(number, number < 30) for number in range(60)])
     assert quality.prior == pytest.approx(0.7, abs=0.07)
@@ -101,7 +103,9 @@ def test_a_corpus_without_junk_is_kept(spark):
     assert docs.where(model.score(spark, "text") >= 0.5).count() >= 398
 
 
-@pytest.mark.parametrize("spelt", ["Grobnik,", "GR0BN1K!", "g.r.o.b.n.i.k", "groooobnik", "(grobnik)"])
+@pytest.mark.parametrize(
+    "spelt", ["Grobnik,", "GR0BN1K!", "g.r.o.b.n.i.k", "groooobnik", "(grobnik)"]
+)
 def test_disguised_spellings_are_made_plain(spelt):
     assert plain_spelling(spelt) == "grobnik"
 
@@ -158,16 +162,24 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score
 
 
 @pytest.mark.parametrize(
-    "job, label, n_folds, fold", [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 5, 0)]
+    "job, label, n_folds, fold", [
+        (quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 5, 0)
+    ]
 )
-def test_held_out_labels_are_predicted_unseen(spark, medium_dir, tmp_path, job, label, n_folds, fold):
+def test_held_out_labels_are_predicted_unseen(
+    spark, medium_dir, tmp_path, job, label, n_folds, fold
+):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     # The job is given the opposite of every held-out label, so using those could only harm it.
     flipped = F.when(in_fold(n_folds, fold), 1 - F.col(label)).otherwise(F.col(label))
-    write_tables(spark, {"documents": docs, "labels": labels.withColumn(label, flipped)}, str(tmp_path))
+    write_tables(
+        spark, {"documents": docs, "labels": labels.withColumn(label, flipped)}, str(tmp_path)
+    )
     found = job(spark, str(tmp_path)).join(labels, "doc_id", "left").toPandas()
     assert len(found) == docs.count()
-    assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % n_folds == fold for n in found.doc_id]
+    assert found.held_out.tolist() == [
+        zlib.crc32(b"%d" % n) % n_folds == fold for n in found.doc_id
+    ]
     held_out = found[found.held_out].dropna()
     recalls = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
     assert recalls.mean() >= 0.85

@@ -16,8 +16,8 @@ from tests.support import assert_rows
 
 
 def test_words_are_split_at_ascii_white_space_only():
-    words = Words.of(pa.array([" b  a\tb\n", "", "\v\f\r", "x y"]))
-    assert words.distinct.take(words.codes).to_pylist() == ["b", "a", "b", "x y"]
+    words = Words.of(pa.array([" b  a\tb\n", "", "\v\f\r", "x\u00a0y"]))
+    assert words.distinct.take(words.codes).to_pylist() == ["b", "a", "b", "x\u00a0y"]
     assert words.counts.tolist() == [3, 0, 0, 1]
 
 
@@ -85,6 +85,8 @@ def test_a_crowded_cell_is_compared_whole_in_small_tiles(spark):
 
     layout = {"cell": F.lit(7), "left_blocks": F.lit(4), "right_blocks": F.lit(5)}
     members = spark.range(1000).withColumns(layout)
-    tiles = np.array(compare_in_tiles(members, members, sizes, "n_left long, n_right long").collect())
+    tiles = np.array(
+        compare_in_tiles(members, members, sizes, "n_left long, n_right long").collect()
+    )
     assert tiles.prod(axis=1).sum() == 1000 * 1000
     assert tiles.max() < 300

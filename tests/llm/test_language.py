@@ -41,9 +41,15 @@ def identify(model, docs):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    texts = [(prose(rng, 40, syllables=own), lang) for lang, own in SYLLABLES.items() for _ in range(20)]
+    texts = [
+        (prose(rng, 40, syllables=own), lang) for lang, own in SYLLABLES.items() for _ in range(20)
+    ]
     rows = [(number, *labelled) for number, labelled in enumerate(texts)]
-    return fit(spark, [*rows, rows[0], (100, None, "aa"), (101, "x", None), (None, "y", "zz")], docs_per_language=10)
+    return fit(
+        spark,
+        [*rows, rows[0], (100, None, "aa"), (101, "x", None), (None, "y", "zz")],
+        docs_per_language=10,
+    )
 
 
 def test_the_forward_algorithm_sums_all_segmentations():
@@ -68,7 +74,9 @@ def test_short_texts_are_identified_and_long_ones_are_read_to_the_end(spark, mod
     turning = prose(rng, 10_000) + " " + prose(rng, 60_000, syllables=SYLLABLES["bb"])
     unspaced = prose(rng, 30_000, syllables=SYLLABLES["cc"]).replace(" ", "")
     found = identify(model, documents(spark, [*short, turning, unspaced]))
-    assert_rows(found.where("score > 0.99").drop("score"), enumerate(["aa", "bb", "cc", "bb", "cc"]))
+    assert_rows(
+        found.where("score > 0.99").drop("score"), enumerate(["aa", "bb", "cc", "bb", "cc"])
+    )
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
@@ -93,7 +101,9 @@ def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
-    found = document_languages(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id")
+    found = document_languages(spark, medium_dir).join(
+        read_table(spark, medium_dir, "documents"), "doc_id"
+    )
     is_right = (F.col("lang") == F.col("lang_pred")).cast("int")
     n_held_out, accuracy = found.where("held_out").agg(F.count("*"), F.avg(is_right)).first()
     assert n_held_out > 150 and accuracy >= 0.98

@@ -23,7 +23,7 @@ def brute_force(texts: dict, threshold: str) -> list[tuple]:
     links = [
         (one, other)
         for one, other in combinations(sets, 2)
-        if (common := len(sets[one] & sets[other])) and common >= ratio * len(sets[one] | sets[other])
+        if len(sets[one] & sets[other]) >= ratio * max(1, len(sets[one] | sets[other]))
     ]
     components = smallest_connected(sets, links)
     return [(n, len(sets[n]), components[n], components[n] == n) for n in sets]
@@ -78,7 +78,9 @@ def test_groups_match_brute_force(spark, as_if_large, threshold, block_size):
         drifting.append(edited(rng, rng.choice(drifting), rng.randrange(6)))
     boilerplate = [notice + made_up_words(rng, rng.randrange(4, 40)) for _ in range(120)]
     boilerplate += [edited(rng, words, 1) for words in boilerplate[:20]]
-    texts = [*map(" ".join, drifting + boilerplate), *ODD_TEXTS, *ODD_TEXTS, "A  b", "a\nB", "É", "é"]
+    texts = [
+        *map(" ".join, drifting + boilerplate), *ODD_TEXTS, *ODD_TEXTS, "A  b", "a\nB", "É", "é"
+    ]
     rng.shuffle(texts)
     found = near_duplicate_groups(documents(spark, texts), float(threshold), block_size=block_size)
     assert_rows(found, brute_force(dict(enumerate(texts)), threshold))

@@ -20,7 +20,8 @@ def sequences_of(pieces, expected_ids: dict, capacity: int) -> dict[int, list[in
     """Check that the pieces cover every id once and leave no gap, and return what they spell."""
     pieces, done, sequences = pieces.collect(), Counter(), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(expected_ids[piece.doc_id]))
+        assert piece.start == done[piece.doc_id]
+        assert piece.doc_tokens == len(expected_ids[piece.doc_id])
         done[piece.doc_id] += piece.length
     assert done == {doc_id: len(ids) for doc_id, ids in expected_ids.items()}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -39,7 +40,9 @@ def test_each_window_is_as_full_as_any_around_the_longest_piece(lengths):
     for pattern in minimum_slack_patterns(left, 30):
         for _ in range(pattern.repeats):
             longest, *others = sorted(left.elements(), reverse=True)
-            sums = {longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n)}
+            sums = {
+                longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n)
+            }
             assert pattern.fill == max(total for total in sums if total <= 30)
             assert longest in pattern.counts and Counter(pattern.counts) <= left
             left -= Counter(pattern.counts)
@@ -66,7 +69,9 @@ def test_odd_and_very_long_texts_are_packed_and_padded(spark, as_if_large, libra
 
 
 @pytest.mark.parametrize("max_slack_share, n_sequences", [(0.01, 36), (1, 60)])
-def test_lengths_that_cannot_fill_a_window_are_cut(spark, library_ids, max_slack_share, n_sequences):
+def test_lengths_that_cannot_fill_a_window_are_cut(
+    spark, library_ids, max_slack_share, n_sequences
+):
     texts = [" ".join(random.Random(number).choices("abcdefg", k=11)) for number in range(60)]
     packing = pack_documents(documents(spark, texts), tokenizer_file(), 20, 2, max_slack_share)
     expected = {number: [*library_ids(text), 2] for number, text in enumerate(texts)}
@@ -91,7 +96,9 @@ def test_null_ids_repeated_rows_and_no_rows(spark, library_ids):
     assert_rows(nothing.sequences(), [])
 
 
-def test_the_stored_corpus_is_packed_with_little_padding(spark, small_dir, stored_texts, library_ids):
+def test_the_stored_corpus_is_packed_with_little_padding(
+    spark, small_dir, stored_texts, library_ids
+):
     expected = {doc_id: [*library_ids(text), 2] for doc_id, text in stored_texts.items()}
     sequences = sequences_of(packed_pieces(spark, small_dir), expected, 4096)
     assert len(sequences) <= 1 + math.ceil(sum(map(len, expected.values())) / 4096)

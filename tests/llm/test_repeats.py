@@ -30,7 +30,9 @@ def brute_force(texts: dict, depth: int = 50) -> dict:
             if string in seen:
                 covered[at : at + depth] = [True] * depth
         seen.update(strings)
-        runs = [list(run) for gone, run in groupby(range(len(content)), covered.__getitem__) if gone]
+        runs = [
+            list(run) for gone, run in groupby(range(len(content)), covered.__getitem__) if gone
+        ]
         kept = bytes(byte for byte, gone in zip(content, covered) if not gone)
         results[doc_id] = (kept, [(run[0], run[-1] + 1) for run in runs])
     return results
@@ -50,7 +52,8 @@ def patchwork(seed: int, n_texts: int) -> list[str]:
 
     def part() -> str:
         start = rng.choice([0, rng.randrange(80)])
-        return rng.choice(passages)[start : start + rng.randrange(30, 130)] + prose(rng, rng.randrange(6))
+        cut = rng.choice(passages)[start : start + rng.randrange(30, 130)]
+        return cut + prose(rng, rng.randrange(6))
 
     return ["".join(part() for _ in range(rng.randrange(5))) for _ in range(n_texts)]
 
@@ -62,7 +65,9 @@ def test_the_two_suffix_arrays_combine_into_corpus_order(texts, depth):
     parsed = parse(content, offsets, depth)
     excerpts = short_slices(content, parsed.start, parsed.n_suffixes + depth - 1)
     order = suffix_order(excerpts, parsed.length, depth)
-    found = [content[at : at + depth].tobytes() for at in parsed.start[order.occurrence] + order.skipped]
+    found = [
+        content[at : at + depth].tobytes() for at in parsed.start[order.occurrence] + order.skipped
+    ]
 
     expected = sorted(t[at : at + depth] for t in texts for at in range(len(t) - depth + 1))
     assert found == expected
@@ -84,7 +89,8 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
 def test_repeats_match_brute_force(spark, as_if_large, depth, crowd):
     texts = [*patchwork(depth + crowd, 150), *ODD_TEXTS, *ODD_TEXTS]
     by_id = dict(zip(random.Random(0).sample(range(-(2**40), 2**40), len(texts)), texts))
-    assert outcome(identified(spark, by_id.items()), depth, crowd=crowd) == brute_force(by_id, depth)
+    found = outcome(identified(spark, by_id.items()), depth, crowd=crowd)
+    assert found == brute_force(by_id, depth)
 
 
 def test_very_long_and_periodic_texts(spark):

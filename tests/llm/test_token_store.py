@@ -53,7 +53,9 @@ def test_a_checkpoint_decodes_its_segment_without_the_others():
     # The first segment's words are deliberately spoiled, and the outer checksum made to fit.
     body = block[:100_000] + bytes(8) + block[100_008 : -rans.TRAILER.size]
     spoiled = body + rans.TRAILER.pack(zlib.crc32(body))
-    assert np.array_equal(decode_block(spoiled, table, 600_000, 1_100_000), SKEWED_IDS[600_000:1_100_000])
+    assert np.array_equal(
+        decode_block(spoiled, table, 600_000, 1_100_000), SKEWED_IDS[600_000:1_100_000]
+    )
     with pytest.raises(CorruptBlockError, match="segment"):
         decode_block(spoiled, table, 0, 10)
 
@@ -74,7 +76,9 @@ def test_damage_and_a_wrong_table_are_noticed():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_ids_are_those_of_the_library(spark, name):
     library = Tokenizer.from_file(tokenizer_file(name))
-    found = documents(spark, ODD_TEXTS).select("text", token_ids(spark, "text", tokenizer_file(name), 5))
+    found = documents(spark, ODD_TEXTS).select(
+        "text", token_ids(spark, "text", tokenizer_file(name), 5)
+    )
     for text, ids in found.collect():
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == [*expected, 5]
@@ -99,7 +103,9 @@ def test_a_store_gives_back_all_documents_or_a_range(spark, as_if_large, tmp_pat
 def test_null_ids_repeated_rows_and_no_rows(spark, tmp_path, library_ids):
     docs = identified(spark, [(None, "x"), (4, "a"), (4, "b"), (9, None)])
     write_token_store(docs, f"{tmp_path}/some", tokenizer_file())
-    assert_rows(read_token_store(spark, f"{tmp_path}/some"), in_store_order({4: library_ids("b"), 9: []}))
+    assert_rows(
+        read_token_store(spark, f"{tmp_path}/some"), in_store_order({4: library_ids("b"), 9: []})
+    )
     write_token_store(documents(spark, []), f"{tmp_path}/none", tokenizer_file())
     assert_rows(read_token_store(spark, f"{tmp_path}/none"), [])
 

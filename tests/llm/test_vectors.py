@@ -13,7 +13,9 @@ from starloom.llm.vectors import directions
 from tests.llm.corpus import embeddings, smallest_connected
 from tests.support import assert_rows, rows_of, run_sql
 
-UNUSABLE = [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [1.0, math.inf, 0.0, 0.0], [1.0]]
+UNUSABLE = [
+    None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [1.0, math.inf, 0.0, 0.0], [1.0]
+]
 
 
 def clustered(seed: int, n_vectors: int, length: int, n_clusters: int, noise: float) -> np.ndarray:
@@ -44,7 +46,8 @@ def recall_of(found, vectors: np.ndarray, query_ids: range, k: int) -> float:
     for query_id, rows in by_query.items():
         scores = vectors @ vectors[query_id]
         ids = [row.vec_id for row in rows]
-        assert [row.rank for row in rows] == list(range(1, k + 1)) and len({*ids, query_id}) == k + 1
+        assert [row.rank for row in rows] == list(range(1, k + 1))
+        assert len({*ids, query_id}) == k + 1
         assert [row.score for row in rows] == pytest.approx(scores[ids], rel=1e-12)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
         scores[query_id] = -np.inf
