@@ -15,11 +15,11 @@ from starloom.operators.columns import union_all
 from starloom.operators.joins import Lookup, attach, look_up
 from starloom.operators.numbering import add_surrogate_key
 from starloom.operators.similarity import near_pairs
-from starloom.plans.stored import known_ids
+from starloom.plans.stored import known_ids, read_real_members
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import COMPANY
 from starloom.runtime.scratch import materialize
-from starloom.sources.tables import read_table, small_frame
+from starloom.sources.tables import small_frame
 
 EVIDENCE = ("tax_id_agreement", "name_agreement", "fleet_agreement")
 GRADES = ("different", "close", "same")
@@ -51,14 +51,15 @@ def candidate_pairs(raw: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs a < b of members with a like tax id, a like name or a common plate, and their fleets.
 
     The members that share a value are each paired with the busiest of them, not with each other.
-    That proposes the same groups with a linear number of pairs. Accordingly, n_shared_vehicles
-    counts those of b's plates whose busiest holder is a.
+    That proposes the same groups with a linear number of pairs. n_shared_vehicles then counts all
+    the plates that the two have both listed.
     """
     holdings = materialize(
         look_up(
             raw.where(is_identifier("placa")).select(*COMPANY.keys, "placa").distinct(),
             members.select(*COMPANY.keys, "member"),
             COMPANY.keys,
+            spread_by="placa",
         ).select("member", "placa")
     )
     by_key = members.dropna(subset="key").groupBy("key").agg(F.min("member"))
@@ -76,13 +77,30 @@ def candidate_pairs(raw: DataFrame, members: DataFrame) -> DataFrame:
                 _arbitrary_pairs(members),
             ]
         )
-        .groupBy("a", "b")
-        .agg(F.count("placa").alias("n_shared_vehicles"))
+        .select("a", "b")
+        .distinct()
     )
     described = members.join(holdings.groupBy("member").count(), "member", "left").select(
         "member", F.struct(*COMPANY.columns, "digits", "key", F.col("count").alias("n_vehicles"))
     )
-    return attach(pairs, [Lookup(described.toDF(end, f"firm_{end}"), [end]) for end in "ab"])
+    firms = [Lookup(described.toDF(end, f"firm_{end}"), [end]) for end in "ab"]
+    pairs = materialize(attach(pairs, firms, spread_by=F.hash("a", "b")))
+    counted = pairs.join(_shared_vehicles(pairs, holdings), ["a", "b"], "left")
+    return counted.fillna({"n_shared_vehicles": 0})
+
+
+def _shared_vehicles(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Look each plate of a pair's smaller fleet up in the larger, so a huge fleet is not copied."""
+    a_is_smaller = F.zeroifnull("firm_a.n_vehicles") < F.zeroifnull("firm_b.n_vehicles")
+    smaller = F.when(a_is_smaller, F.col("a")).otherwise(F.col("b"))
+    sides = pairs.select("a", "b", smaller.alias("member"))
+    return (
+        look_up(sides, holdings, ["member"], spread_by=F.hash("a", "b"))
+        .withColumn("member", F.col("a") + F.col("b") - F.col("member"))
+        .join(holdings, ["member", "placa"])
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_shared_vehicles"))
+    )
 
 
 def _tied_to_busiest(rows: DataFrame, shared: str) -> DataFrame:
@@ -158,4 +176,5 @@ def company_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     id_empresa and into_id_empresa are null for members that the warehouse does not hold yet.
     """
-    return propose_merges(read_registry(spark, data_dir), read_table(spark, data_dir, COMPANY.name))
+    stored = read_real_members(spark, data_dir, COMPANY)
+    return propose_merges(read_registry(spark, data_dir), stored)

@@ -20,12 +20,6 @@ def subset_by_arrival(label: str, training_end: date) -> Column:
     return F.when(F.isnull(label), "unknown").when(arrived_in_time, "train").otherwise("test")
 
 
-def commonest(rows: DataFrame, name: str, most: int) -> list:
-    """A model's vocabulary: the `most` commonest non-null values of a column, ties by value."""
-    counts = rows.dropna(subset=name).groupBy(name).count()
-    return [row[name] for row in counts.orderBy(F.desc("count"), name).take(most)]
-
-
 def flag(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 

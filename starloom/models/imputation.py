@@ -8,7 +8,6 @@ import math
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +15,25 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import positive
 from starloom.models.features import (
     TRAINING_END,
-    commonest,
     feature_vector,
-    flag,
     in_fixed_order,
     subset_by_arrival,
 )
+from starloom.operators.joins import look_up
+from starloom.operators.numbering import add_surrogate_key
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import SPECIFICATIONS
 from starloom.registry.units import TONNES, plausible
 from starloom.registry.views import vehicles
-from starloom.runtime.scratch import materialize_measured
+from starloom.runtime.scratch import materialize, materialize_measured
 
 CLASS_FEATURES = ("n_ejes", *SPECIFICATIONS)
 PAYLOAD_FEATURES = ("n_ejes", "n_llantas", "p_seco", "largo", "ancho", "alto")
-# How many classes the models tell apart. Rarer spellings are slips that are not worth predicting.
-MAX_PREDICTED_CLASSES = 100
-MAX_PAYLOAD_CLASSES = 30
+# The tree gets finer thresholds for more classes, while a node's tallies stay within this many.
+TALLIES_PER_FEATURE = 1 << 18
+MIN_BINS = 64
+# A make's own record counts as much as its class once it has this many vehicles.
+MAKE_PRIOR_VEHICLES = 10
 
 
 def _store_fleet(fleet: DataFrame, label: str, training_end: date) -> tuple[DataFrame, int]:
@@ -55,12 +56,27 @@ def classify_vehicles(raw: DataFrame, training_end: date = TRAINING_END) -> Data
     features = [F.coalesce(plausible(name), F.lit(-1.0)) for name in CLASS_FEATURES]
     fleet = fleet.withColumn("features", feature_vector(features))
     train = fleet.where(F.col("subset") == "train")
-    classes = F.lit(commonest(train, "clase", MAX_PREDICTED_CLASSES))
-    examples = train.withColumn("label", F.array_position(classes, F.col("clase")) - 1)
-    examples = in_fixed_order(examples.where(F.col("label") >= 0), ["placa"], n_train)
-    tree = DecisionTreeClassifier(maxDepth=10, maxBins=64, minInstancesPerNode=2, seed=0)
-    predicted = F.get(classes, F.col("prediction").cast("int"))
-    return tree.fit(examples).transform(fleet).select(*result, predicted.alias("predicted"))
+    classes = add_surrogate_key(train.select("clase").distinct(), "label", "clase", after=-1)
+    n_classes = classes.count()
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    examples = in_fixed_order(look_up(train, classes, ["clase"], "placa"), ["placa"], n_train)
+    model = _tree_for(n_classes).fit(examples.withMetadata("label", nominal))
+    labelled = model.transform(fleet).select(
+        *result, F.col("prediction").cast("long").alias("label")
+    )
+    names = classes.withColumnRenamed("clase", "predicted")
+    return look_up(labelled, names, ["label"], spread_by="placa").drop("label")
+
+
+def _tree_for(n_classes: int) -> DecisionTreeClassifier:
+    """Entropy prefers even splits, so the depth needs to grow only with the logarithm."""
+    return DecisionTreeClassifier(
+        impurity="entropy",
+        maxDepth=min(30, 5 + n_classes.bit_length()),
+        maxBins=max(MIN_BINS, min(4 * n_classes, TALLIES_PER_FEATURE // n_classes)),
+        minInstancesPerNode=2,
+        seed=0,
+    )
 
 
 def predict_vehicle_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +85,20 @@ def predict_vehicle_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_payloads(raw: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
-    """placa, subset, carga_util and predicted, from a power law fitted for each vehicle class.
+    """placa, subset, carga_util and predicted, from a power law with a level for class and make.
 
     The gross weight is not used: it is the payload plus the empty weight, and missing with it.
     """
-    described = vehicles(raw, ["received_at", "clase", "carga_util", *PAYLOAD_FEATURES])
+    described = vehicles(raw, ["received_at", "clase", "marca", "carga_util", *PAYLOAD_FEATURES])
+    payload, repaired = positive(F.col("carga_util")), plausible("carga_util")
     described = described.withColumns(
         {
-            "carga_util": positive(F.col("carga_util")),
-            "clase": F.upper(F.trim("clase")),
+            "carga_util": payload,
+            "label": _within_range(F.log(F.coalesce(repaired, payload))),
+            # A payload that is absurd in any unit counts for next to nothing, unless all are.
+            "weight": F.when(repaired.isNotNull(), 1.0).otherwise(1e-6),
+            "all_classes": F.lit(True),
+            **{name: F.upper(F.trim(name)) for name in ("clase", "marca")},
             **{name: F.log1p(plausible(name)) for name in PAYLOAD_FEATURES},
         }
     )
@@ -85,29 +106,43 @@ def estimate_payloads(raw: DataFrame, training_end: date = TRAINING_END) -> Data
     result = ["placa", "subset", "carga_util"]
     if n_train == 0:
         return fleet.select(*result, F.lit(None).cast("double").alias("predicted"))
-    is_train = F.col("subset") == "train"
-    classes = commonest(fleet.where(is_train), "clase", MAX_PAYLOAD_CLASSES)
-    fleet = fleet.withColumn("features", _payload_features(classes))
-    # A payload that is absurd in any unit counts for next to nothing, unless all of them are.
-    repaired = plausible("carga_util")
-    examples = fleet.where(is_train).select(
-        "features",
-        _within_range(F.log(F.coalesce(repaired, "carga_util"))).alias("label"),
-        F.when(repaired.isNotNull(), 1.0).otherwise(1e-6).alias("weight"),
+    fleet = _with_power_law(_with_power_law(fleet, "clase", "by_class"), "all_classes", "overall")
+    fleet = materialize(fleet.withColumn("estimate", F.coalesce("by_class", "overall")))
+    shortfall = F.sum(F.col("weight") * (F.col("label") - F.col("estimate")))
+    by_make = (
+        fleet.where(F.col("subset") == "train")
+        .groupBy("clase", "marca")
+        .agg((shortfall / (F.sum("weight") + MAKE_PRIOR_VEHICLES)).alias("offset"))
+    )
+    predicted = F.round(F.exp(_within_range(F.col("estimate") + F.zeroifnull("offset"))), 3)
+    adjusted = look_up(fleet, materialize(by_make), ["clase", "marca"], spread_by="placa")
+    return adjusted.select(*result, predicted.alias("predicted"))
+
+
+def _with_power_law(fleet: DataFrame, group: str, name: str) -> DataFrame:
+    """Add the group's mean log payload, moved by how the vehicle differs from the group's means.
+
+    The slopes are shared and the means are joined, so there may be any number of groups. The
+    estimate is null where the group is null or has no training vehicle.
+    """
+    is_known = (F.col("subset") == "train") & F.isnotnull(group)
+    means = (
+        fleet.where(is_known)
+        .groupBy(group)
+        .agg(
+            (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("level"),
+            F.struct(*[F.avg(term).alias(term) for term in PAYLOAD_FEATURES]).alias("usual"),
+        )
+    )
+    differences = [F.zeroifnull(F.col(term) - F.col("usual")[term]) for term in PAYLOAD_FEATURES]
+    centred = look_up(fleet, materialize(means), [group], spread_by="placa").withColumns(
+        {"features": feature_vector(differences), "excess": F.col("label") - F.col("level")}
+    )
+    regression = LinearRegression(
+        labelCol="excess", weightCol="weight", solver="normal", regParam=0.001
     )
-    model = LinearRegression(solver="normal", regParam=0.001, weightCol="weight").fit(examples)
-    predicted = F.round(F.exp(_within_range(F.col("prediction"))), 3)
-    return model.transform(fleet).select(*result, predicted.alias("predicted"))
-
-
-def _payload_features(classes: list[str]) -> Column:
-    """Logarithms and missing-value flags: once for all vehicles, and once more for each class."""
-    terms = [F.lit(1.0)]
-    for name in PAYLOAD_FEATURES:
-        terms += [F.zeroifnull(name), flag(F.isnull(name))]
-    own, zeros = F.array(*terms), F.array_repeat(F.lit(0.0), len(terms))
-    per_class = [F.when(F.col("clase") == name, own).otherwise(zeros) for name in classes]
-    return array_to_vector(F.concat(own, *per_class))
+    estimated = regression.fit(centred.where(is_known)).transform(centred)
+    return estimated.select(*fleet.columns, (F.col("level") + F.col("prediction")).alias(name))
 
 
 def _within_range(log_weight: Column) -> Column:

@@ -129,18 +129,22 @@ def look_up(
     return attach(rows, [Lookup(members, keys)], spread_by)
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching_rows(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Spread = None
+) -> DataFrame:
     """The rows whose key is in `wanted`, which must hold each key at most once."""
-    return _marked(rows, wanted, keys).where(F.col("_found").isNotNull()).drop("_found")
+    return _marked(rows, wanted, keys, spread_by).where(F.isnotnull("_found")).drop("_found")
 
 
-def unmatched_rows(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unmatched_rows(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], spread_by: Spread = None
+) -> DataFrame:
     """The rows whose key is not in `unwanted`."""
-    return _marked(rows, unwanted, keys).where(F.col("_found").isNull()).drop("_found")
+    return _marked(rows, unwanted, keys, spread_by).where(F.isnull("_found")).drop("_found")
 
 
-def _marked(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return look_up(rows, listed.select(*keys, F.lit(True).alias("_found")), keys)
+def _marked(rows: DataFrame, listed: DataFrame, keys: Sequence[str], spread: Spread) -> DataFrame:
+    return look_up(rows, listed.select(*keys, F.lit(True).alias("_found")), keys, spread)
 
 
 def lookup_key(

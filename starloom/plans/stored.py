@@ -2,17 +2,49 @@
 
 Reruns leave repeated rows, one natural key under several ids, and one id on different members.
 An id is *sound* if its dimension has exactly one distinct row with it; only those are trusted.
+
+A *placeholder* is a member that was made up for an orphaned id, null but for that id. Null is also
+a real key, so placeholders are listed in a table of their own, and are never matched or merged.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import nan_to_null, union_all
 from starloom.operators.dedup import unambiguous_rows
+from starloom.operators.joins import unmatched_rows
 from starloom.plans.build import Tables, attach_members, has_member
 from starloom.plans.layout import Dimension
+from starloom.runtime.storage import Storage
+from starloom.sources.tables import read_table, table_path
+
+PLACEHOLDERS, PLACEHOLDER_SCHEMA = "placeholder_ids", "id_column string, id_value bigint"
+
+
+def read_placeholders(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The list of placeholders of the warehouse in a folder, or None if it never had any."""
+    path = table_path(data_dir, PLACEHOLDERS)
+    if not Storage(spark, path).exists(path):
+        return None
+    return spark.read.schema(PLACEHOLDER_SCHEMA).parquet(path).select("id_column", "id_value")
+
+
+def real_members(
+    stored: DataFrame, dimension: Dimension, placeholders: DataFrame | None
+) -> DataFrame:
+    """A stored dimension without its placeholders."""
+    if placeholders is None:
+        return stored
+    own = placeholders.where(F.col("id_column") == dimension.id_column)
+    return unmatched_rows(stored, own.toDF("id_column", dimension.id_column), [dimension.id_column])
+
+
+def read_real_members(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """`real_members` of the warehouse in a folder."""
+    stored = read_table(spark, data_dir, dimension.name)
+    return real_members(stored, dimension, read_placeholders(spark, data_dir))
 
 
 def sound_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -26,7 +58,7 @@ def ids_by_key(sound: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def known_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The natural keys, and their ids, that arriving rows can be matched to."""
+    """The natural keys, and their ids, of the `real_members` that rows can be matched to."""
     return ids_by_key(sound_members(stored, dimension).where(has_member(dimension)), dimension)
 
 
@@ -41,7 +73,8 @@ def attach_sound_members(
     return attach_members(fact, dimensions, sound, spread_by)
 
 
-def largest_id(id_column: str, *tables: DataFrame) -> int:
-    """The largest id that any of the tables uses, or 0."""
+def largest_id(id_column: str, *tables: DataFrame, at_least: int | None = None) -> int:
+    """The largest of `at_least` and the ids that the tables use, or 0 if there is none."""
     ids = union_all(table.select(id_column) for table in tables)
-    return ids.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+    found = ids.agg(F.max(id_column)).first()[0]
+    return max((own for own in (found, at_least) if own is not None), default=0)

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from collections import defaultdict
 from datetime import datetime
 from string import ascii_uppercase
 
@@ -44,6 +45,34 @@ def test_payloads_are_predicted_far_better_than_by_guessing(spark, medium_dir):
     assert (test.carga_util - test.predicted).abs().median() <= guessed / 4
 
 
+def test_hundreds_of_classes_are_all_learned(spark, tmp_path):
+    # Made-up classes, each with a length and a payload of its own.
+    draw, rows = random.Random(1), []
+    payloads = [draw.uniform(1, 40) for _ in range(250)]
+    for number in range(2500):
+        kind, year = number % 250, 2023 + number // 2000
+        own = {"clase": f"K{kind}", "largo": 3 + kind / 10, "carga_util": payloads[kind]}
+        arrival = {"placa": f"P{number}", "received_at": datetime(year, 6, 1)}
+        rows.append({**own, **arrival, "alto": draw.uniform(2, 4)})
+    data_dir = save_tables(tmp_path, registry=registry_rows(*rows))
+
+    _, test = subsets(models.predict_vehicle_class(spark, data_dir))
+    assert len(test) == 500 and (test.predicted != test.clase).sum() <= 25
+    _, test = subsets(models.predict_payload(spark, data_dir))
+    assert (test.carga_util - test.predicted).abs().max() < 0.1
+
+
+def test_the_make_refines_a_payload(spark, tmp_path):
+    known = [{"marca": make, "carga_util": tonnes} for make, tonnes in (("x", 5.0), ("y", 20.0))]
+    described = enumerate(
+        [*known * 300, {"marca": "X"}, {"marca": "y", "clase": "new"}, {"marca": "y"}]
+    )
+    rows = [{"placa": f"P{number}", "clase": "N3", **own} for number, own in described]
+    found = models.predict_payload(spark, save_tables(tmp_path, registry=registry_rows(*rows)))
+    unknown = dict(found.where("subset = 'unknown'").select("placa", "predicted").collect())
+    assert unknown == pytest.approx({"P600": 5, "P601": 10, "P602": 20}, rel=0.05)
+
+
 def test_leaving_vehicles_rank_above_staying_ones(spark, medium_dir):
     _, test = subsets(models.predict_vehicle_exit(spark, medium_dir))
     left = test.exited.astype(bool)
@@ -168,6 +197,30 @@ def test_members_of_one_firm_are_merged_and_trading_partners_are_not(spark, tmp_
     assert [merge.into_ruc for merge in merges if merge.id_empresa == 7] == [ruc]
 
 
+def test_shared_vehicles_are_counted_although_a_busier_company_held_them(spark, tmp_path):
+    fleets = {("11", "ACME"): range(6), ("11", "acme"): range(2, 9), ("99", "DEALER"): range(40)}
+    rows = [
+        {"ruc": ruc, "razon_social": name, "placa": f"P1-{plate}"}
+        for (ruc, name), plates in fleets.items()
+        for plate in plates
+    ]
+    found = models.company_match_model(spark, save_tables(tmp_path, registry=registry_rows(*rows)))
+    assert_rows(found.where("into_ruc = '11'").select("n_shared_vehicles"), [(4,)])
+
+
+def test_shared_vehicles_equal_the_intersection_of_the_fleets(spark, medium_dir):
+    fleets = defaultdict(set)
+    listed = "SELECT ruc, razon_social, placa FROM registry WHERE regexp_matches(placa, '[1-9]')"
+    for ruc, name, plate in rows_of(run_sql(listed, medium_dir)):
+        fleets[ruc, name].add(plate)
+    merges = models.company_match_model(spark, medium_dir).collect()
+    assert len(merges) > 100
+    for merge in merges:
+        own = fleets[merge.ruc, merge.razon_social]
+        shared = own & fleets[merge.into_ruc, merge.into_razon_social]
+        assert merge.n_shared_vehicles == len(shared)
+
+
 def test_a_planted_layout_is_found_despite_noise_and_can_be_built(spark):
     draw, sales = random.Random(4), []
     for receipt in range(4000):
