@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # ASCII decimals with optional sign, point and exponent; no padding and no thousands separators.
 DECIMAL_TEXT = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+INTEGER_TEXT = r"\A[+-]?\d++\z"
+# Of such a decimal: the digits before and after the point, and the exponent.
+PARTS = r"\A[+-]?(\d*+)\.?(\d*+)[eE]?(.*)"
 BIGINT_LIMIT = 2.0**63
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOATING_TYPES = ("float", "double")
@@ -36,11 +39,17 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """The bigint that a text spells ("2.0" and "2e3" do), or null."""
+    before_point, after_point, exponent = (F.regexp_extract(text, PARTS, n) for n in (1, 2, 3))
+    n_significant = F.length(F.rtrim(F.concat(before_point, after_point), F.lit("0")))
+    is_whole = n_significant <= F.length(before_point) + F.zeroifnull(exponent.try_cast("double"))
     # The decimal keeps digits that a double would lose; the double guards it from wild exponents.
-    rough, exact = text.try_cast("double"), text.try_cast("decimal(38,19)")
-    in_range = F.abs(rough).between(1, BIGINT_LIMIT)
-    whole = F.when(rough == 0, 0).when(in_range & (exact % 1 == 0), exact.try_cast("bigint"))
-    return F.when(text.rlike(DECIMAL_TEXT), whole)
+    in_range = F.abs(text.try_cast("double")) <= BIGINT_LIMIT
+    return (
+        F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+        .when(~text.rlike(DECIMAL_TEXT), None)
+        .when(n_significant == 0, 0)
+        .when(is_whole & in_range, text.try_cast("decimal(20,0)").try_cast("bigint"))
+    )
 
 
 def is_not_whole(cell: Column, kind: str) -> Column:

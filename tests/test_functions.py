@@ -114,6 +114,16 @@ def test_whole_numbers_in_text_keep_all_64_bits(apply):
         "2.5": None,
         "1e-30": None,
         "1e999": None,
+        "1.99999999999999999999": None,
+        "2.00000000000000000001": None,
+        "1e-400": None,
+        "2." + "0" * 60: 2,
+        "1" + "0" * 60 + "e-59": 10,
+        "-.00250e4": -25,
+        "250e-2": None,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        "+007": 7,
     }
     assert apply(parse_whole_number, "string", expected) == list(expected.values())
 
