@@ -4,11 +4,11 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, attach, look_up
-from starloom.runtime.scratch import checkpoint, materialize, materialize_counted
+from starloom.runtime.scratch import materialize, materialize_counted, materialize_measured
 from starloom.runtime.session import shuffle_partitions
 
 # A node with more outgoing edges than this has them dealt out over several join keys.
@@ -38,11 +38,12 @@ def connected_components(edges: DataFrame, finisher: Finisher | None = None) ->
             break
         merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
         ends = [Lookup(merged.toDF(end, f"new_{end}"), [end]) for end in ("a", "b")]
-        edges, n_edges = materialize_counted(_simple_edges(attach(edges, ends), "new_a", "new_b"))
+        moved = attach(edges, ends, spread_by=F.hash("a", "b"))
+        edges, n_edges = materialize_counted(_simple_edges(moved, "new_a", "new_b"))
         merges.append(merged)
     labels = merges.pop() if merges else edges.toDF("node", "label")
     for earlier in reversed(merges):
-        followed = look_up(earlier, labels.toDF("label", "final"), ["label"])
+        followed = look_up(earlier, labels.toDF("label", "final"), ["label"], spread_by="node")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
@@ -76,7 +77,8 @@ def cluster_by_shared_values(
         .agg(F.min(node).alias("b"), F.max(node).alias("_greatest"))
         .where(F.col("b") != F.col("_greatest"))
     )
-    labels = connected_components(look_up(linking, hubs, [shared]).withColumnRenamed(node, "a"))
+    spokes = look_up(linking, hubs, [shared], spread_by=node)
+    labels = connected_components(spokes.withColumnRenamed(node, "a"))
     nodes = links.select(node).distinct()
     labelled = materialize(
         nodes.join(labels.toDF(node, "label"), node, "left").select(
@@ -84,7 +86,7 @@ def cluster_by_shared_values(
         )
     )
     clusters = labelled.groupBy("label").agg(F.min(node).alias(cluster), F.count("*").alias(size))
-    return look_up(labelled, clusters, ["label"]).drop("label")
+    return look_up(labelled, clusters, ["label"], spread_by=node).drop("label")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -99,7 +101,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return nodes.select("node", F.lit(0.0).alias("score"), "weight_in", "weight_out")
     partitions = min(shuffle_partitions(edges.sparkSession), math.ceil(n_edges / EDGES_PER_SLICE))
     links = (
-        look_up(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+        look_up(edges.withColumnRenamed("source", "node"), nodes, ["node"], spread_by="target")
         .select(
             "node",
             F.pmod(F.xxhash64("target"), F.col("n_slices")).alias("slice"),
@@ -147,6 +149,6 @@ def _pass_scores_on(scores: DataFrame, links: DataFrame, base: float, damping: f
 
 def _settle(scores: DataFrame) -> tuple[DataFrame, float]:
     """Cut the lineage, and in the same pass add up the scores of nodes without outgoing edges."""
-    seen = Observation()
     stranded = F.sum(F.when(F.col("n_slices") == 0, F.col("score")).otherwise(0.0))
-    return checkpoint(scores.observe(seen, stranded.alias("stranded"))), seen.get["stranded"]
+    stored, measured = materialize_measured(scores, stranded=stranded)
+    return stored, measured["stranded"]

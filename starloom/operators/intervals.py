@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import look_up
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import materialize, materialize_counted
+from starloom.runtime.session import shuffle_partitions
+
+PAIRS_PER_SLICE = 100_000
 
 
 def period_length() -> Column:
@@ -108,7 +111,7 @@ def shared_periods(periods: DataFrame, keys: Sequence[str], party: str) -> DataF
         .where("_contested")
     )
     covered = F.filter("_starts", lambda day: day.between(F.col("first_day"), F.col("last_day")))
-    running = look_up(merged, contested, keys).select(
+    running = look_up(merged, contested, keys, spread_by=party).select(
         *keys,
         F.col(party).alias("_other"),
         F.col("first_day").alias("_other_first"),
@@ -118,7 +121,7 @@ def shared_periods(periods: DataFrame, keys: Sequence[str], party: str) -> DataF
     # Periods that begin on the same day find each other twice, and every period finds itself.
     counted_once = (F.col("_other_first") < F.col("first_day")) | (F.col("_other") < F.col(party))
     return (
-        running.join(merged, [*keys, "first_day"])
+        _join_in_slices(materialize(running), merged, [*keys, "first_day"], party)
         .where(counted_once)
         .select(
             *keys,
@@ -128,3 +131,29 @@ def shared_periods(periods: DataFrame, keys: Sequence[str], party: str) -> DataF
             F.least("last_day", "_other_last").alias("last_day"),
         )
     )
+
+
+def _join_in_slices(
+    running: DataFrame, beginning: DataFrame, day: Sequence[str], party: str
+) -> DataFrame:
+    """Deal a crowded day's running periods into slices, each with a copy of those that begin.
+
+    The pairs can outnumber the rows by far, which Spark's own handling of skew does not see.
+    """
+    n_running = F.count("*")
+    n_pairs = n_running * F.count_if(F.col("_other_first") == F.col("first_day"))
+    crowded, n_crowded = materialize_counted(
+        running.groupBy(*day)
+        .agg(F.least(n_running, F.ceil(n_pairs / PAIRS_PER_SLICE)).alias("_n_slices"))
+        .where(F.col("_n_slices") > 1)
+    )
+    if not n_crowded:
+        return running.join(beginning, day)
+    n_slices = F.coalesce("_n_slices", F.lit(1))
+    own_slice = F.pmod(F.xxhash64("_other"), n_slices)
+    all_slices = F.sequence(F.lit(0), n_slices - 1)
+    dealt = look_up(running, crowded, day, "_other").withColumn("_slice", own_slice)
+    copies = look_up(beginning, crowded, day, party).withColumn("_slice", F.explode(all_slices))
+    # A stated number of partitions is not merged again for being small.
+    dealt = dealt.repartition(shuffle_partitions(running.sparkSession), *day, "_slice")
+    return dealt.join(copies.drop("_n_slices"), [*day, "_slice"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import all_of
 from starloom.operators.columns import union_all
-from starloom.operators.joins import look_up
+from starloom.operators.joins import Lookup, attach, look_up
 from starloom.runtime.scratch import materialize, materialize_measured
 from starloom.runtime.sizing import spread_if_small
 
@@ -34,7 +34,8 @@ def near_pairs(rows: DataFrame, text: str, block_size: int = 32) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. `block_size` affects only the speed.
     """
-    texts = materialize(rows.select(F.col(text).alias("text")).dropna().distinct())
+    texts = rows.select(F.col(text).alias("text")).dropna().distinct()
+    texts = materialize(texts.select(F.monotonically_increasing_id().alias("id"), "text"))
     # `surplus` is how much longer the text is than the partners it seeks. It is an `anchor` while
     # it stands for the shorter text of a pair: no surplus, and nothing moved.
     entries = (
@@ -49,11 +50,11 @@ def near_pairs(rows: DataFrame, text: str, block_size: int = 32) -> DataFrame:
             _promising_blocks(entries, block_size), any_crowded=F.bool_or("crowded")
         )
         any_crowded = measured["any_crowded"]
-        filed = look_up(entries.drop("blank_1", "blank_2"), blocks, ["block"])
+        filed = look_up(entries.drop("blank_1", "blank_2"), blocks, ["block"], spread_by="id")
         filed = materialize(filed.dropna(subset="crowded").distinct())
         settled.append(filed.where(~F.col("crowded")))
-        entries = spread_if_small(filed.where("crowded"), "text")
-    return _compare(union_all(settled))
+        entries = spread_if_small(filed.where("crowded"), "id")
+    return _compare(union_all(settled), texts)
 
 
 def _blank_two_segments(entries: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _blank_two_segments(entries: DataFrame) -> DataFrame:
         .select("*", F.inline(F.expr(f"array({ways})")).alias("first", "second", "shift"))
         .where((adjacent | one_edit_each) & (start_1 <= end_1) & (start_2 <= end_2))
         .select(
-            "text",
+            "id",
             "surplus",
             F.xxhash64("block", length, first, second, *kept).alias("block"),
             both.alias("rest"),
@@ -111,19 +112,23 @@ def _promising_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _compare(entries: DataFrame) -> DataFrame:
+def _compare(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair each entry with its block's anchors; measure what was blanked, then the whole texts."""
     anchors = entries.where("anchor").select(
-        "block", F.col("text").alias("shorter"), F.col("rest").alias("shorter_rest")
+        "block", F.col("id").alias("shorter"), F.col("rest").alias("shorter_rest")
     )
     # Texts of one length find each other from both sides; one side is enough.
-    once = (F.col("surplus") > 0) | (F.col("shorter") < F.col("text"))
-    return (
+    once = (F.col("surplus") > 0) | (F.col("shorter") < F.col("id"))
+    pairs = materialize(
         anchors.join(entries, "block")
         .where(once & (F.levenshtein("shorter_rest", "rest", MAX_EDITS) >= 0))
-        .select(F.least("shorter", "text"), F.greatest("shorter", "text"))
-        .toDF("text_a", "text_b")
+        .select(F.least("shorter", "id").alias("a"), F.greatest("shorter", "id").alias("b"))
         .distinct()
+    )
+    ends = [Lookup(texts.toDF(end, f"of_{end}"), [end]) for end in "ab"]
+    return (
+        attach(pairs, ends, spread_by=F.hash("a", "b"))
+        .select(F.least("of_a", "of_b").alias("text_a"), F.greatest("of_a", "of_b").alias("text_b"))
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where(F.col("distance") > 0)
     )

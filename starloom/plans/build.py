@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import all_of
 from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import Lookup, attach
+from starloom.operators.joins import Lookup, Spread, attach
 from starloom.operators.numbering import add_surrogate_key
 from starloom.plans.layout import Dimension, Star
 from starloom.runtime.parallel import in_parallel
@@ -82,12 +82,12 @@ def attach_members(
     fact: DataFrame,
     dimensions: Sequence[Dimension],
     tables: Tables,
-    spread_by: Column | None = None,
+    spread_by: Spread = None,
 ) -> DataFrame:
     """Add the columns of each fact row's members. `tables` must hold each id at most once."""
     return attach(fact, [Lookup(tables[d.name], [d.id_column]) for d in dimensions], spread_by)
 
 
-def flatten_star(star: Star, tables: Tables) -> DataFrame:
+def flatten_star(star: Star, tables: Tables, spread_by: Spread = None) -> DataFrame:
     """The fact's columns, followed by those of its members in load order."""
-    return attach_members(tables[star.fact_name], star.dimensions, tables)
+    return attach_members(tables[star.fact_name], star.dimensions, tables, spread_by)

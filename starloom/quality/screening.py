@@ -69,8 +69,9 @@ def overruled_rows(rows: DataFrame) -> DataFrame:
     """The rows that differ from their plate's member, beside its values (the columns in _y)."""
     kept = [f"{name}_y" for name in VEHICLE.attributes]
     differs = [~F.col(own).eqNullSafe(F.col(other)) for own, other in zip(VEHICLE.attributes, kept)]
+    members = build_dimension(rows, VEHICLE, ROW_ID)
     return (
-        join_with_suffix(rows, build_dimension(rows, VEHICLE, ROW_ID), VEHICLE.keys)
+        join_with_suffix(rows, members, VEHICLE.keys, spread_by=ROW_ID)
         .where(any_of(differs))
         .select(ROW_ID, *VEHICLE.columns, *kept)
     )
@@ -94,7 +95,7 @@ def find_outliers(fleet: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFra
     deviations = look_up(counts, medians, group).withColumn("deviation", F.abs(offset))
     spreads = grouped_median(deviations, [*group, "class_median"], "deviation", "count", "mad")
     return (
-        look_up(values, materialize(spreads), group)
+        look_up(values, materialize(spreads), group, spread_by="placa")
         .withColumn("score", F.try_divide(MAD_TO_SIGMA * offset, F.col("mad")))
         .where(F.abs("score") > threshold)
         .select("placa", "measure", "clase", "measured", "class_median", "score")

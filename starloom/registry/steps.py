@@ -16,7 +16,7 @@ from starloom.operators.counts import null_counts, row_counts
 from starloom.operators.dedup import distinct_rows, first_per_key
 from starloom.operators.joins import join_with_suffix, lookup_composite_key, lookup_key
 from starloom.operators.numbering import add_surrogate_key
-from starloom.plans.stored import known_ids, sound_members
+from starloom.plans.stored import known_ids, read_real_members, sound_members
 from starloom.registry.cleaning import read_clean, read_registry
 from starloom.registry.layout import (
     CLEAN_COLUMNS,
@@ -33,7 +33,7 @@ from starloom.registry.layout import (
     VEHICLE,
     WAREHOUSE_NAMES,
 )
-from starloom.sources.tables import read_table, read_tables
+from starloom.sources.tables import read_tables
 
 
 def renamed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,21 +114,21 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row with the id under which the warehouse already knows its plate, if any."""
-    known = known_ids(read_table(spark, data_dir, VEHICLE.name), VEHICLE)
+    known = known_ids(read_real_members(spark, data_dir, VEHICLE), VEHICLE)
     rows = read_clean(spark, data_dir, ROW_ID, "placa")
-    return lookup_key(rows, known, "placa", VEHICLE.id_column)
+    return lookup_key(rows, known, "placa", VEHICLE.id_column, spread_by=ROW_ID)
 
 
 def stored_specification_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row with the id under which the warehouse already knows its specifications, if any."""
-    known = known_ids(read_table(spark, data_dir, SPECIFICATION.name), SPECIFICATION)
+    known = known_ids(read_real_members(spark, data_dir, SPECIFICATION), SPECIFICATION)
     rows = read_clean(spark, data_dir, ROW_ID, *SPECIFICATIONS)
-    return lookup_composite_key(rows, known, SPECIFICATIONS, SPECIFICATION.id_column)
+    return lookup_composite_key(rows, known, SPECIFICATIONS, SPECIFICATION.id_column, ROW_ID)
 
 
 def rows_beside_stored_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's vehicle attributes beside those that the warehouse holds (the columns in _y)."""
-    sound = sound_members(read_table(spark, data_dir, VEHICLE.name), VEHICLE)
+    sound = sound_members(read_real_members(spark, data_dir, VEHICLE), VEHICLE)
     stored = first_per_key(sound, VEHICLE.keys, VEHICLE.attributes, VEHICLE.id_column)
     rows = read_clean(spark, data_dir, ROW_ID, *VEHICLE.value_columns)
-    return join_with_suffix(rows, stored, VEHICLE.keys)
+    return join_with_suffix(rows, stored, VEHICLE.keys, spread_by=ROW_ID)

@@ -24,19 +24,24 @@ def _facts_with(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> D
 def fleet_by_month_and_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits, distinct plates and distinct tax ids by year, month and fuel, with subtotals.
 
-    depth counts the grouping columns in use, which tells a subtotal from a real null.
+    depth counts the grouping columns in use, which tells a subtotal from a real null. The facts
+    are first reduced to the plates and tax ids of the finest cells, and only those are rolled up.
     """
-    levels = ["anio", "mes", "combustible"]
+    levels, member = ["anio", "mes", "combustible"], ["counted", "value"]
+    is_plate, is_known = F.col("counted") == "placa", F.isnotnull("value")
     return (
         _facts_with(spark, data_dir, TIME, VEHICLE, COMPANY, FUEL)
-        .rollup(*levels)
+        .unpivot(levels, ["placa", "ruc"], *member)
+        .groupBy(*member, *levels)
+        .count()
+        .groupingSets([[*member, *levels[:depth]] for depth in range(4)], *member, *levels)
+        .agg(rollup_depth(levels).alias("depth"), F.sum("count").alias("count"))
+        .groupBy("depth", *levels)
         .agg(
-            rollup_depth(levels).alias("depth"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("placa").alias("n_vehicles"),
-            F.count_distinct("ruc").alias("n_companies"),
+            F.sum(F.when(is_plate, F.col("count"))).alias("n_rows"),
+            F.count_if(is_plate & is_known).alias("n_vehicles"),
+            F.count_if(~is_plate & is_known).alias("n_companies"),
         )
-        .select("depth", *levels, "n_rows", "n_vehicles", "n_companies")
     )
 
 

@@ -27,3 +27,8 @@ def in_parallel(
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`in_parallel` for different actions."""
+    return in_parallel(spark, lambda action: action(), actions)

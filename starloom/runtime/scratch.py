@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise MissingSettingsError([SHARED_FOLDER_SETTING])
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="starloom-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -80,12 +83,3 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows during the same pass."""
     stored, measured = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measured["n_rows"]
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's state, which the next iteration reads whole."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()

@@ -28,6 +28,15 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def folders_below(self, folder: str, depth: int) -> list[str]:
+        """The relative paths of the partition folders that lie `depth` levels below `folder`."""
+        paths = [folder]
+        for _ in range(depth):
+            paths = [
+                f"{path}/{name}" for path in paths for name in self.names_in(path) if "=" in name
+            ]
+        return [path.removeprefix(f"{folder}/") for path in paths]
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

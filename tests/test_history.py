@@ -3,8 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import history
+from starloom.operators.intervals import shared_periods
+from starloom.sources.tables import write_table
 from tests.support import assert_rows
 from tests.tables import registry_rows, save_tables
 
@@ -113,3 +116,11 @@ def test_a_listing_on_the_permit_date_is_not_before_it(spark, stored):
         history.holder_at_permit_date(spark, data_dir).drop("ruc", "fecha_resolucion"),
         [("A1", january(1), "seller", True), ("B2", None, None, None)],
     )
+
+
+def test_the_pairs_of_one_much_listed_plate_are_made_by_several_tasks(spark, tmp_path):
+    days = {"placa": F.lit("A1"), "first_day": F.lit(january(1)), "last_day": F.lit(january(9))}
+    periods = write_table(spark.range(2000, numPartitions=1).withColumns(days), str(tmp_path), "p")
+    pairs = shared_periods(periods, ["placa"], "id").groupBy(F.spark_partition_id()).count()
+    per_task = [row["count"] for row in pairs.collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.3 * sum(per_task)

@@ -22,6 +22,7 @@ from starloom.operators.joins import (
     join_with_suffix,
     look_up,
     lookup_composite_key,
+    lookup_key,
     matching_rows,
     unmatched_rows,
 )
@@ -140,3 +141,24 @@ def test_copies_that_lie_in_one_file_are_spread_by_their_position(spark, as_if_l
     joined = attach(rows, [Lookup(members, ["key"])], spread_by=position_in_file())
     assert_rows(joined, [(5, "five")] * 10_000)
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 10_000 / 4
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, members: look_up(rows, members, ["key"], spread_by="id"),
+        lambda rows, members: lookup_key(rows, members, "key", "member", spread_by="id"),
+        lambda rows, members: lookup_composite_key(
+            rows, members, ["key"], "member", spread_by="id"
+        ),
+        lambda rows, members: join_with_suffix(rows, members, ["key"], spread_by="id"),
+    ],
+)
+def test_a_hot_key_in_a_single_file_is_spread_by_every_join(spark, as_if_large, tmp_path, join):
+    keyed = spark.range(30_000, numPartitions=1).withColumn("key", F.greatest("id", F.lit(10_000)))
+    members = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").alias("member"))
+    joined = join(write_table(keyed, str(tmp_path), "rows"), members)
+    per_task = [
+        row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("member")).collect()
+    ]
+    assert sum(per_task) == 30_000 and max(per_task) < 6_000
