@@ -6,6 +6,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from starloom.registry.workbook_load import load_workbooks
 from starloom.runtime.session import build_session
 from starloom.runtime.settings import MissingSettingsError, require_settings
 from starloom.sources.database import POSTGRES_SETTINGS, Database
+from starloom.sources.errors import NoConnectionError
 from starloom.sources.folder_tables import FolderWarehouse
 from starloom.sources.tables import write_table
 
@@ -24,6 +26,7 @@ log = logging.getLogger(__name__)
 EXIT_OK, EXIT_INCOMPLETE, EXIT_BAD_SETTINGS = 0, 1, 2
 POSTGRES = "postgres"
 LOCATION_HELP = f"a folder, a JDBC URL, or '{POSTGRES}' for the database named by the PG* variables"
+SCHEMA_HELP = "the database schema of the six tables, if not the account's default"
 JOB_PACKAGES = (
     "catalog",
     "estimates",
@@ -61,19 +64,22 @@ def _database(spark: SparkSession, location: str) -> Database | None:
     return Database(spark, location) if location.startswith("jdbc:") else None
 
 
+def _target(spark: SparkSession, options: argparse.Namespace) -> Database | FolderWarehouse:
+    if database := _database(spark, options.target):
+        return replace(database, schema=options.schema, staging_schema=options.staging_schema)
+    return FolderWarehouse(spark, options.target)
+
+
 def _create_warehouse(options: argparse.Namespace) -> int:
     _require(target=options.target)
-    spark = build_session()
-    target = _database(spark, options.target) or FolderWarehouse(spark, options.target)
-    target.create(warehouse_schemas())
+    _target(build_session(), options).create(warehouse_schemas())
     return EXIT_OK
 
 
 def _load_workbooks(options: argparse.Namespace) -> int:
     _require(input=options.input, target=options.target)
     spark = build_session()
-    target = _database(spark, options.target) or FolderWarehouse(spark, options.target)
-    load = load_workbooks(spark, options.input, target, options.report)
+    load = load_workbooks(spark, options.input, _target(spark, options), options.report)
     return EXIT_INCOMPLETE if load.tables.failures else EXIT_OK
 
 
@@ -110,10 +116,14 @@ def _parser() -> argparse.ArgumentParser:
 
     create = command("create-warehouse", _create_warehouse, "create the six tables, if absent")
     create.add_argument("--target", help=LOCATION_HELP)
+    create.add_argument("--schema", help=SCHEMA_HELP)
+    create.set_defaults(staging_schema=None)
 
     load = command("load-workbooks", _load_workbooks, "append XLSX files to a warehouse")
     load.add_argument("--input", help="a folder of workbooks, or a single one")
     load.add_argument("--target", help=LOCATION_HELP)
+    load.add_argument("--schema", help=SCHEMA_HELP)
+    load.add_argument("--staging-schema", help="another schema, where tables may be created")
     load.add_argument("--report", help="a folder for the report on refused files")
 
     listing = command("list-schema", _list_schema, "write each database's tables and columns")
@@ -139,3 +149,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except MissingSettingsError as error:
         log.error("%s", error)
         return EXIT_BAD_SETTINGS
+    except NoConnectionError as error:
+        log.error("%s", error)
+        return EXIT_INCOMPLETE

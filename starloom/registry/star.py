@@ -4,8 +4,10 @@ Members are numbered 1 to N by their smallest row_id. Text compares exactly; nul
 """
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.counts import null_counts
 from starloom.plans.build import build_dimension, build_star, flatten_star
@@ -13,7 +15,7 @@ from starloom.plans.layout import Dimension
 from starloom.registry.cleaning import clean, read_registry, require_whole_numbers
 from starloom.registry.layout import COMPANY, FACT, FUEL, ROW_ID, SPECIFICATION, STAR, TIME, VEHICLE
 from starloom.runtime.scratch import output_folder
-from starloom.sources.tables import write_tables
+from starloom.sources.tables import position_in_file, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +33,15 @@ def registry_star(raw: DataFrame) -> dict[str, DataFrame]:
     return build_star(checked_rows(raw), STAR, ROW_ID)
 
 
-def warn_of_nulls(fact: DataFrame) -> dict[str, int]:
-    """Log and return the null count of each fact column that has nulls. Nothing is blocked."""
-    counts = {row.column_name: row.null_count for row in null_counts(fact).collect()}
+def observe_nulls(fact: DataFrame) -> tuple[DataFrame, Observation]:
+    """The fact, and each column's null count once the fact has been written. No pass is added."""
+    nulls, counts = Observation(), [F.count_if(F.isnull(name)).alias(name) for name in fact.columns]
+    return fact.observe(nulls, *counts), nulls
+
+
+def warn_of_nulls(counts: Mapping[str, int]) -> dict[str, int]:
+    """Log and return the counts of the fact columns that have nulls. Nothing is blocked."""
+    counts = {name: n_nulls for name, n_nulls in counts.items() if n_nulls}
     for name, n_nulls in counts.items():
         log.warning("%s.%s is null in %d rows", FACT, name, n_nulls)
     return counts
@@ -87,6 +95,7 @@ def registry_to_star(
 ) -> DataFrame:
     """Write the registry as six star tables; return the written fact with its members' values."""
     tables = registry_star(read_registry(spark, data_dir))
+    tables[FACT], nulls = observe_nulls(tables[FACT])
     stored = write_tables(spark, tables, output_folder(spark, output_dir, "star"))
-    warn_of_nulls(stored[FACT])
-    return flatten_star(STAR, stored)
+    warn_of_nulls(nulls.get)
+    return flatten_star(STAR, stored, position_in_file())

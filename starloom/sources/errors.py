@@ -1,5 +1,17 @@
 """Errors that sinks share."""
 
+from py4j.protocol import Py4JJavaError
+
 
 class AppendRefusedError(RuntimeError):
     """A table does not exist, or does not accept the rows. It is left as it was."""
+
+
+class NoConnectionError(ConnectionError):
+    """A warehouse cannot be reached, or turns the account away. The message gives the cause."""
+
+
+def first_line(error: Exception) -> str:
+    """What an error says, without any stack trace."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0]

@@ -2,14 +2,16 @@
 
 A write goes to a hidden folder and is then renamed into place as `load=<id>`, so a table is an
 ordinary partitioned Parquet folder that any reader can open. This needs a file system that renames
-folders atomically, and one writer per table. Nothing that was once committed is deleted.
+folders atomically, and one writer per table. Nothing that was once committed is deleted: loads
+that others supersede move to the hidden folder `_retired`, which the owner may empty.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,12 +19,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.operators.columns import column
 from starloom.operators.dedup import last_per_key
 from starloom.runtime.storage import Storage
-from starloom.sources.errors import AppendRefusedError
-from starloom.sources.tables import small_frame, table_path
+from starloom.sources.errors import AppendRefusedError, NoConnectionError, first_line
+from starloom.sources.folder_swaps import RETIRED_FOLDER
+from starloom.sources.tables import table_path
 
 LOAD_PREFIX = "load="
 SCHEMA_FILE = "_schema.json"
 NOTE_FILE = "_note.json"
+LOAD = StructField("load", StringType())
 NOT_NULL_FOLDER = "_not_null"
 
 
@@ -70,16 +74,18 @@ class FolderTable:
         """What was recorded with a load: `n_rows`, and the writer's own entries."""
         return json.loads(self._storage.read_text(f"{self._folder(load_id)}/{NOTE_FILE}"))
 
-    def read(self, loads: Sequence[str] | None = None, with_load: bool = False) -> DataFrame:
-        """The rows of the given loads, or of all committed by now, optionally with `load`."""
+    def read(
+        self, loads: Sequence[str] | None = None, trace: Sequence[StructField] = ()
+    ) -> DataFrame:
+        """The rows of the given loads, or of all committed by now.
+
+        `trace` adds columns that the loads were appended with, or `LOAD`, each row's load id.
+        """
         loads = self.loads() if loads is None else loads
-        schema = StructType([*self.schema, StructField("load", StringType())])
-        if loads:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*map(self._folder, loads))
-        else:
-            rows = small_frame(self.spark, [], schema)
-        return rows.select(*map(column, schema.names if with_load else self.schema.names))
+        fields = [*self.schema, *trace]
+        reader = self.spark.read.schema(StructType(fields if LOAD in trace else [*fields, LOAD]))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, loads))
+        return rows.select(*[column(field.name) for field in fields])
 
     def append(
         self,
@@ -88,19 +94,23 @@ class FolderTable:
         note: Mapping[str, object] | None = None,
         partition_by: Sequence[str] = (),
         before_commit: Callable[[], None] | None = None,
+        trace: Sequence[StructField] = (),
     ) -> int:
         """Append by column name, wholly or not at all, and return the number of rows added.
 
         A `load_id` makes the append repeatable: once committed, even with no rows, the same id
         adds nothing. Without one, an empty input leaves no trace. `before_commit` runs when the
-        rows are written, and calls the append off by raising.
+        rows are written, and calls the append off by raising. `trace` names further columns, such
+        as where a row came from, which the files keep although they are not the table's.
         """
         if not self.exists():
             raise AppendRefusedError(f"there is no table at {self.path}")
         if load_id and self.has_load(load_id):
             return 0
         with self._storage.staging_folder(self.path) as staging:
-            n_rows = self._write_checked(rows, staging, partition_by)
+            n_rows = self._write_checked(
+                rows, StructType([*self.schema, *trace]), staging, partition_by
+            )
             if before_commit:
                 before_commit()
             if n_rows or load_id:
@@ -109,13 +119,21 @@ class FolderTable:
                 self._storage.rename(staging, self._folder(load_id or new_load_id()))
         return n_rows
 
-    def _write_checked(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
-        if unknown := [name for name in rows.columns if name not in self.schema.names]:
+    def retire(self, loads: Iterable[str]) -> None:
+        """Take superseded loads out of the table."""
+        for load_id in loads:
+            self._storage.make_folder(f"{self.path}/{RETIRED_FOLDER}")
+            self._storage.rename(self._folder(load_id), f"{self.path}/{RETIRED_FOLDER}/{load_id}")
+
+    def _write_checked(
+        self, rows: DataFrame, schema: StructType, folder: str, partition_by: Sequence[str]
+    ) -> int:
+        if unknown := [name for name in rows.columns if name not in schema.names]:
             raise AppendRefusedError(f"the table has no column {', '.join(unknown)}")
         not_null = self._storage.names_in(f"{self.path}/{NOT_NULL_FOLDER}")
         counts = F.array(F.count("*"), *[F.count(column(name)) for name in not_null])
         written = Observation()
-        arranged = rows.to(self.schema).observe(written, counts.alias("counts"))
+        arranged = rows.to(schema).observe(written, counts.alias("counts"))
         arranged.write.partitionBy(*partition_by).parquet(folder)
         n_rows, *n_filled = written.get["counts"]
         if refused := [name for name, n in zip(not_null, n_filled) if n < n_rows]:
@@ -130,7 +148,8 @@ class VersionedTable:
     """A table that changes by numbered versions, each either whole or only the changed rows.
 
     An upsert writes just its own rows, and readers take each key's latest. Every
-    `max_upserts` versions the table is written whole again, which keeps reading cheap.
+    `max_upserts` versions the table is written whole again, which keeps reading cheap. Versions
+    from before the previous such rewrite are retired then.
     """
 
     def __init__(
@@ -157,7 +176,7 @@ class VersionedTable:
             return self._table.read(loads)
         names = self._table.schema.names
         values = [name for name in names if name not in self.keys]
-        history = self._table.read(loads, with_load=True)
+        history = self._table.read(loads, trace=[LOAD])
         return last_per_key(history, self.keys, values, ["load"]).select(*names)
 
     def replace(self, rows: DataFrame) -> None:
@@ -171,8 +190,9 @@ class VersionedTable:
         if version <= self.create(changes.schema).version():
             return
         self._table.append(changes, f"{version:012d}-changes")
-        if len(self._current_loads()) > self.max_upserts:
+        if len(current := self._current_loads()) > self.max_upserts:
             self._table.append(self.read(), f"{version:012d}-whole")
+            self._table.retire([own for own in self._table.loads() if own < current[0]])
 
     def _current_loads(self) -> list[str]:
         loads = self._table.loads()
@@ -196,6 +216,12 @@ class FolderWarehouse:
             self.table(name).create(schema)
         return self
 
+    def check_connection(self) -> None:
+        try:
+            Storage(self.spark, self.path).exists(self.path)
+        except Py4JJavaError as error:
+            raise NoConnectionError(f"cannot reach {self.path}: {first_line(error)}") from error
+
     def has_table(self, name: str) -> bool:
         return self.table(name).exists()
 

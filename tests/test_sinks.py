@@ -1,5 +1,7 @@
 """What both kinds of warehouse promise, and what is particular to each."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from starloom.plans.load import LOAD_ERRORS, load_tables
 from starloom.runtime.settings import MissingSettingsError
 from starloom.sources.database import Database, embedded_database
-from starloom.sources.errors import AppendRefusedError
+from starloom.sources.errors import AppendRefusedError, NoConnectionError
 from starloom.sources.folder_tables import FolderTable, FolderWarehouse, VersionedTable
 from starloom.sources.tables import small_frame
 from tests.support import assert_rows
@@ -112,6 +114,25 @@ def test_a_task_that_commits_twice_repeats_no_row(database, rows, monkeypatch):
     assert_rows(tables, [("MEMBERS",)])
 
 
+def test_a_failed_connection_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(NoConnectionError, match="No suitable"):
+        Database(spark, "jdbc:nothing:here").has_table("members")
+
+
+def test_an_account_that_may_only_insert_loads_through_a_schema_of_its_own(spark, rows):
+    with embedded_database(spark, owner="fleet") as owner:
+        owner.create_table("members", SCHEMA, not_null=["id"])
+        owner.execute("GRANT INSERT ON members TO loader")
+        loader = Database(spark, owner.url, {"user": "loader"}, schema="fleet")
+        assert load_tables({"members": rows}, loader).failures == 1
+
+        loader = replace(loader, staging_schema="loader")
+        assert loader.append("members", rows) == 5
+        with pytest.raises(LOAD_ERRORS):
+            loader.append("members", rows.withColumn("id", F.nullif("id", F.lit(4))))
+        assert_rows(owner.read("members"), ROWS)
+
+
 def test_missing_connection_settings_are_all_named(spark):
     with pytest.raises(MissingSettingsError, match="PGPORT, PGUSER, PGPASSWORD"):
         Database.postgres(spark, {"PGHOST": "host", "PGPORT": "", "PGDATABASE": "fleet"})
@@ -156,6 +177,14 @@ def test_upserts_overwrite_by_key_and_are_folded_together(spark, tmp_path):
     assert not any("000000000000" in path for path in table.read().inputFiles())
 
 
+def test_old_versions_leave_the_tables_folder(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_upserts=2)
+    for version in range(12):
+        table.upsert(small_frame(spark, [(version % 2, str(version))], SCHEMA), version)
+    assert_rows(table.read(), [(0, "10"), (1, "11")])
+    assert len(list(tmp_path.glob("load=*"))) <= 6
+
+
 def test_a_reader_keeps_the_version_it_started_with(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(rows)

@@ -29,6 +29,7 @@ from starloom.registry.layout import (
 from starloom.registry.workbook_load import load_workbooks
 from starloom.registry.workbooks import FILE_REPORT
 from starloom.runtime.settings import MissingSettingsError
+from starloom.sources.database import Database, embedded_database
 from starloom.sources.files import LandingFolder
 from starloom.sources.folder_tables import FolderWarehouse
 from starloom.sources.tables import read_table, small_frame
@@ -67,6 +68,7 @@ def test_every_kind_of_cell(spark, stored):
         (Stored("><v>2.50E+3</v>"), "2.50E+3"),
         (Stored("><f>1+1</f><v>2</v>"), "2"),
         (Stored('t="str"><f>A1</f><v>result</v>'), "result"),
+        (Stored('t="str"><f>A1</f><v>a_x000D_b</v>'), "a\rb"),
         (Stored('t="b"><v>1</v>'), "TRUE"),
         (Stored('t="b"><v>0</v>'), "FALSE"),
         (Stored('s="1"><v>44941.99</v>'), "2023-01-15"),
@@ -263,6 +265,47 @@ def test_the_load_reports_files_rows_and_tables(spark, tmp_path):
     assert_rows(warehouse.read("dim_vehiculo").select("id_vehiculo", "placa"), [(1, "A"), (2, "B")])
 
 
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
+    folder, content = tmp_path / "landing", registry_workbook({"PLACA": "A"})
+    hidden, empty = ["_lima.xlsx", "north/.old/x.xlsx"], ["void.xlsx", "north/2025/void.xlsx"]
+    for name in ["a.xlsx", *hidden, *empty]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(b"" if name in empty else content)
+    warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse")).create(warehouse_schemas())
+    load = load_workbooks(spark, str(folder), warehouse)
+    assert load.rows_read == 1
+    found = load.files.select("file_path", F.col("remark").contains("underscore"))
+    assert_rows(found, [(name, name in hidden) for name in hidden + empty])
+
+
+def test_damage_in_a_part_that_is_not_read_is_noticed(spark, stored):
+    spoiled = registry_workbook({"PLACA": "A"}).replace(b"decoy", b"decay")
+    assert validate_workbooks(spark, stored({"a": spoiled})).first().status == "unreadable"
+
+
+def test_a_target_need_not_have_a_specification_that_no_workbook_has(spark, tmp_path):
+    row = {"PLACA": "A", "COMBUSTIBLE": "GNV", "LARGO": 9}
+    (tmp_path / "a.xlsx").write_bytes(registry_workbook(row, without=["ALTO"]))
+    (tmp_path / "refused.xlsx").write_bytes(registry_workbook({"N_EJES": "two"}))
+    with embedded_database(spark) as database:
+        database.create(warehouse_schemas())
+        database.execute("ALTER TABLE dim_caracteristicas_tecnicas DROP COLUMN alto")
+        assert load_workbooks(spark, str(tmp_path), database).tables.successes == 6
+
+        (tmp_path / "b.xlsx").write_bytes(registry_workbook(row))
+        outcomes = load_workbooks(spark, str(tmp_path), database).tables.outcomes
+    errors = [outcome.error for outcome in outcomes if outcome.error]
+    assert errors == ["dim_caracteristicas_tecnicas has no column alto"]
+
+
+def test_a_failed_connection_is_reported_before_anything_is_read(spark, tmp_path):
+    load = load_workbooks(
+        spark, str(tmp_path / "unread"), Database(spark, "jdbc:derby:memory:gone")
+    )
+    assert [outcome.status for outcome in load.tables.outcomes] == ["no_connection"] * 6
+    assert "'memory:gone' not found" in load.tables.outcomes[0].error
+
+
 def test_each_workbook_gets_a_star_of_its_own(spark, stored, tmp_path):
     first = {"PLACA": "Z", "MARCA": "first", "FECHA DE CORTE": 20250331}
     files = {
