@@ -11,9 +11,10 @@ from starloom.operators.joins import look_up, unmatched_rows
 from starloom.operators.numbering import add_surrogate_key
 from starloom.plans.build import as_members, attach_ids, first_rows
 from starloom.plans.layout import Dimension, Star
-from starloom.plans.stored import known_ids, largest_id
-from starloom.runtime.parallel import in_parallel
-from starloom.runtime.scratch import materialize
+from starloom.plans.stored import known_ids, largest_id, read_placeholders, real_members
+from starloom.runtime.parallel import in_parallel, side_by_side
+from starloom.runtime.scratch import materialize, materialize_measured
+from starloom.runtime.sizing import is_small
 from starloom.sources.folder_tables import FolderTable, FolderWarehouse, new_load_id
 
 log = logging.getLogger(__name__)
@@ -32,48 +33,59 @@ def merge_into_star(
     The fact is committed last, and a delivery counts as loaded only once its fact is. So after
     a stop the same call finishes the work, reusing the members that were already inserted.
     """
-    load_id = new_load_id()
+    spark, load_id = rows.sparkSession, new_load_id()
     fact_table = warehouse.table(star.fact_name)
     ledger = warehouse.table(DELIVERIES_TABLE).create(rows.select(*delivery).schema)
     rows = _not_yet_loaded(rows, ledger, fact_table)
+    placeholders = read_placeholders(spark, warehouse.path)
+    in_fact = fact_table.read().agg(*[F.max(name).alias(name) for name in star.id_columns]).first()
 
     def extend(dimension: Dimension) -> tuple[DataFrame, int]:
-        table = warehouse.table(dimension.name)
+        table, id_column = warehouse.table(dimension.name), dimension.id_column
         stored = table.read()
-        last_id = largest_id(dimension.id_column, stored, fact_table.read())
-        used = assign_ids(rows, dimension, order, known_ids(stored, dimension), last_id)
-        new = as_members(used.where(F.col(dimension.id_column) > last_id), dimension)
-        n_members = table.append(new, load_id)
-        log.info("%s: %d new members", dimension.name, n_members)
+        last_id = largest_id(id_column, stored, at_least=in_fact[id_column])
+        known = known_ids(real_members(stored, dimension, placeholders), dimension)
+        used, n_new = assign_ids(rows, dimension, order, known, last_id)
+        if n_new:
+            table.append(as_members(used.where(F.col(id_column) > last_id), dimension), load_id)
+        log.info("%s: %d new members", dimension.name, n_new)
         return used, last_id
 
-    ids, last_ids = zip(*in_parallel(rows.sparkSession, extend, star.dimensions))
-    is_new = [F.col(name) > last_id for name, last_id in zip(star.id_columns, last_ids)]
-    fact = materialize(
-        attach_ids(rows, star.dimensions, dict(zip(star.table_names, ids)), order).select(
-            order, *star.fact_columns, count_true(is_new).alias("n_new_members")
-        )
+    n_deliveries, extended = side_by_side(
+        spark,
+        lambda: ledger.append(rows.select(*delivery).distinct(), load_id),
+        lambda: in_parallel(spark, extend, star.dimensions),
     )
-    n_deliveries = ledger.append(rows.select(*delivery).distinct(), load_id)
-    n_rows = fact_table.append(fact.select(*star.fact_columns), load_id)
+    ids, last_ids = zip(*extended)
+    fact = attach_ids(rows, star.dimensions, dict(zip(star.table_names, ids)), order)
+    trace = [rows.schema[order]]
+    n_rows = fact_table.append(fact.select(order, *star.fact_columns), load_id, trace=trace)
     log.info("merged %d rows of %d new deliveries", n_rows, n_deliveries)
-    return fact
+    is_new = [F.col(name) > last_id for name, last_id in zip(star.id_columns, last_ids)]
+    appended = fact_table.read([load_id], trace=trace)
+    return appended.select(order, *star.fact_columns, count_true(is_new).alias("n_new_members"))
 
 
 def assign_ids(
     rows: DataFrame, dimension: Dimension, order: str, known: DataFrame, last_id: int
-) -> DataFrame:
-    """The first row of each natural key in `rows`, with an id.
+) -> tuple[DataFrame, int]:
+    """The first row of each natural key in `rows` with an id, and how many of the ids are new.
 
     A key in `known` gets its id and other columns from there. The rest are numbered after
     `last_id` by first appearance.
     """
-    id_column = dimension.id_column
-    offered = materialize(first_rows(rows, dimension, order))
-    used = materialize(look_up(offered, known, dimension.keys))
-    unknown = used.where(F.isnull(id_column)).drop(id_column)
-    numbered = add_surrogate_key(unknown, id_column, order, after=last_id)
-    return used.where(F.isnotnull(id_column)).unionByName(numbered)
+    id_column, offered = dimension.id_column, first_rows(rows, dimension, order)
+    if not is_small(known):
+        # Once stored, few keys are seen to be few, and then spare the known ones a shuffle.
+        offered = materialize(offered)
+    used, measured = materialize_measured(
+        look_up(offered, known, dimension.keys), n_new=F.count_if(F.isnull(id_column))
+    )
+    if measured["n_new"]:
+        unknown = used.where(F.isnull(id_column)).drop(id_column)
+        numbered = add_surrogate_key(unknown, id_column, order, after=last_id)
+        used = used.where(F.isnotnull(id_column)).unionByName(numbered)
+    return used, measured["n_new"]
 
 
 def _not_yet_loaded(rows: DataFrame, ledger: FolderTable, fact_table: FolderTable) -> DataFrame:

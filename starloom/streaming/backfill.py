@@ -43,18 +43,21 @@ def land_in_instalments(
             yield landed
 
 
-def backfill_registry(job: StreamJob, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def backfill_registry(
+    job: StreamJob, data_dir: str, columns: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
     """Run `job` over the whole stored registry in several batches, and return its result.
 
-    A registry of several files is streamed where it lies. A stream cannot split a file, so any
-    other is first cut into instalments of the `columns` that the job reads, by cleaned name.
+    With `files_per_batch` the registry is streamed where it lies, which suits one of many files.
+    A stream cannot split a file, so without it the `columns` that the job reads, by cleaned name,
+    are first copied in instalments.
     """
     spark = job.spark
-    raw = read_registry(spark, data_dir)
-    if files_per_batch := len(raw.inputFiles()) // INSTALMENTS:
+    if files_per_batch:
         arriving = registry_stream(spark, table_path(data_dir, "registry"), files_per_batch)
         job.start(arriving).awaitTermination()
     else:
+        raw = read_registry(spark, data_dir)
         needed = [n for n in raw.columns if WAREHOUSE_NAMES.get(n, n) in (ROW_ID, *columns)]
         landing = f"{job.path}/landing"
         for _ in land_in_instalments(raw.select(*needed), ROW_ID, landing):

@@ -56,8 +56,3 @@ class StreamJob(ABC):
     def _write_in_scope(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):
             self.write_batch(batch, batch_no)
-
-
-def batch_load_id(batch_no: int) -> str:
-    """The id under which a batch is appended to a folder table, which takes each id once."""
-    return f"batch-{batch_no:012d}"

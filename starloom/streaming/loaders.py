@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.functions.values import any_of
@@ -16,7 +17,7 @@ from starloom.plans.build import (
 )
 from starloom.plans.layout import Dimension
 from starloom.plans.merge import assign_ids
-from starloom.plans.stored import known_ids, largest_id
+from starloom.plans.stored import known_ids, read_real_members
 from starloom.registry.cleaning import clean
 from starloom.registry.layout import (
     CLEAN_COLUMNS,
@@ -31,12 +32,12 @@ from starloom.registry.layout import (
 )
 from starloom.registry.workbooks import VERDICT, Intake, read_files
 from starloom.runtime.parallel import in_parallel
-from starloom.runtime.scratch import materialize, output_folder
+from starloom.runtime.scratch import materialize, output_folder, scratch_scope
 from starloom.sources.files import LandingFolder, in_task_sized_packs
 from starloom.sources.folder_tables import FolderTable
-from starloom.sources.tables import read_tables
 from starloom.streaming.backfill import backfill_registry, land_in_instalments
-from starloom.streaming.job import StreamJob, batch_load_id
+from starloom.streaming.batch_table import BatchTable
+from starloom.streaming.job import StreamJob
 
 
 class WorkbookIngest(StreamJob):
@@ -46,23 +47,37 @@ class WorkbookIngest(StreamJob):
         super().__init__(spark, path)
         self.landing = landing
         row_schema = schema_of(["file_path", "sheet_row", *CLEAN_COLUMNS])
-        self._rows = FolderTable(spark, f"{path}/rows").create(row_schema)
-        self._refused = FolderTable(spark, f"{path}/refused").create(StructType.fromDDL(VERDICT))
+        self._rows = BatchTable(spark, f"{path}/rows").create(row_schema)
+        self._refused = BatchTable(spark, f"{path}/refused").create(StructType.fromDDL(VERDICT))
+        self._empty = FolderTable(spark, f"{path}/empty").create(self._refused.schema)
+
+    def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.record_empty_files()
+        return super().start(arriving, every)
+
+    def record_empty_files(self) -> int:
+        """Refuse the files of zero bytes, which a file stream never shows; return how many are new.
+
+        This lists the whole landing folder, so it is done at each start and not in any batch. It
+        may also be called now and then while the stream runs.
+        """
+        with scratch_scope(self.spark):
+            new = self.landing.unscanned().join(self._empty.read(), "file_path", "left_anti")
+            verdict = {"status": F.lit("unreadable"), "error": F.lit("the file is empty")}
+            return self._empty.append(new.select("file_path").withColumns(verdict))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # A file stream never shows files of zero bytes, so those are picked up from the listing.
-        empty = self.landing.empty_files().join(self.refused(), "file_path", "left_anti")
-        intake = Intake.of(in_task_sized_packs(batch).unionByName(empty))
-        load_id = batch_load_id(batch_no)
-        self._refused.append(intake.verdicts.where(F.col("status") != "ok"), load_id)
-        self._rows.append(intake.rows_of(intake.accepted_files().select("file_path")), load_id)
+        intake = Intake.of(in_task_sized_packs(batch))
+        accepted = intake.rows_of(intake.accepted_files().select("file_path"))
+        self._refused.append_batch(intake.verdicts.where(F.col("status") != "ok"), batch_no)
+        self._rows.append_batch(accepted, batch_no)
 
     def read(self) -> DataFrame:
         return self._rows.read()
 
     def refused(self) -> DataFrame:
         """The files that added no rows, each with its status."""
-        return self._refused.read()
+        return self._refused.read().union(self._empty.read())
 
 
 class StarLoad(StreamJob):
@@ -70,17 +85,16 @@ class StarLoad(StreamJob):
 
     A member is appended once, with the row_id that introduced it. If a smaller row_id arrives
     late, its attributes are appended as a correction, and readers take the smallest. So a batch
-    writes only its own members, and it scans the stored ones without rewriting them.
+    writes only its own members, scans the stored ones once, and notes the last id given out.
     """
 
     star = STAR.keeping(ROW_ID)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         rows = materialize(clean(batch, ROW_ID, *CLEAN_COLUMNS))
-        load_id = batch_load_id(batch_no)
-        used = in_parallel(self.spark, lambda d: self._admit(rows, d, load_id), STAR.dimensions)
+        used = in_parallel(self.spark, lambda d: self._admit(rows, d, batch_no), STAR.dimensions)
         fact = build_fact(rows, self.star, dict(zip(STAR.table_names, used)), ROW_ID)
-        self._fact().append(fact, load_id)
+        self._fact().append_batch(fact, batch_no)
 
     def tables(self) -> Tables:
         """The six tables. The fact is pinned first, so all of its members are there."""
@@ -88,18 +102,20 @@ class StarLoad(StreamJob):
         return {**{d.name: self._corrected(d) for d in STAR.dimensions}, FACT: fact}
 
     def read(self) -> DataFrame:
-        return flatten_star(self.star, self.tables())
+        return flatten_star(self.star, self.tables(), spread_by=ROW_ID)
 
-    def _admit(self, rows: DataFrame, dimension: Dimension, load_id: str) -> DataFrame:
+    def _admit(self, rows: DataFrame, dimension: Dimension, batch_no: int) -> DataFrame:
         """Store the batch's new members and corrections; return all the members that it uses."""
         table, id_column = self._members(dimension), dimension.id_column
         stored = table.read().where(~F.col("is_correction"))
         known = stored.select(id_column, *dimension.keys, F.col(ROW_ID).alias("introduced_by"))
-        used = assign_ids(rows, dimension, ROW_ID, known, largest_id(id_column, stored))
+        last_id = table.last_note().get("last_id", 0)
+        used, n_new = assign_ids(rows, dimension, ROW_ID, known, last_id)
         is_known = F.isnotnull("introduced_by")
         corrects = F.lit(bool(dimension.attributes)) & (F.col(ROW_ID) < F.col("introduced_by"))
         changes = used.where(~is_known | corrects).withColumn("is_correction", is_known)
-        table.append(as_members(changes, dimension, ROW_ID, "is_correction"), load_id)
+        members = as_members(changes, dimension, ROW_ID, "is_correction")
+        table.append_batch(members, batch_no, {"last_id": last_id + n_new})
         return used
 
     def _corrected(self, dimension: Dimension) -> DataFrame:
@@ -108,12 +124,12 @@ class StarLoad(StreamJob):
             members = first_per_key(members, [dimension.id_column], dimension.value_columns, ROW_ID)
         return members.select(*dimension.columns)
 
-    def _members(self, dimension: Dimension) -> FolderTable:
+    def _members(self, dimension: Dimension) -> BatchTable:
         schema = schema_of([ROW_ID, *dimension.columns]).add("is_correction", "boolean")
-        return FolderTable(self.spark, f"{self.path}/{dimension.name}").create(schema)
+        return BatchTable(self.spark, f"{self.path}/{dimension.name}").create(schema)
 
-    def _fact(self) -> FolderTable:
-        table = FolderTable(self.spark, f"{self.path}/{FACT}")
+    def _fact(self) -> BatchTable:
+        table = BatchTable(self.spark, f"{self.path}/{FACT}")
         return table.create(schema_of(self.star.fact_columns))
 
 
@@ -130,14 +146,13 @@ class WarehouseLookup(StreamJob):
         super().__init__(spark, path)
         ids = {d.name: known_ids(stored[d.name], d) for d in self.dimensions}
         self._ids = dict(zip(ids, in_parallel(spark, materialize, ids.values())))
-        self._table = FolderTable(spark, f"{path}/table")
+        self._table = BatchTable(spark, f"{path}/table")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         unknown = [has_member(d) & F.isnull(d.id_column) for d in self.dimensions]
         rows = attach_ids(batch, self.dimensions, self._ids, ROW_ID)
         rows = rows.withColumn("pending", any_of(unknown))
-        self._table.create(rows.schema)
-        self._table.append(rows, batch_load_id(batch_no), partition_by=["pending"])
+        self._table.append_batch(rows, batch_no, partition_by=["pending"])
 
     def read(self) -> DataFrame:
         """The arrived rows with their ids, and pending."""
@@ -159,19 +174,25 @@ def stream_workbook_ingest(
 
 
 def stream_star_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the registry into a new warehouse; return the fact with its members' values."""
     job = StarLoad(spark, output_folder(spark, output_dir, "star-load"))
-    return backfill_registry(job, data_dir, CLEAN_COLUMNS)
+    return backfill_registry(job, data_dir, CLEAN_COLUMNS, files_per_batch)
 
 
 def stream_warehouse_lookup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the registry past the stored dimensions; return each row's ids and if it must wait."""
     dimensions = WarehouseLookup.dimensions
-    stored = read_tables(spark, data_dir, [dimension.name for dimension in dimensions])
+    stored = {d.name: read_real_members(spark, data_dir, d) for d in dimensions}
     job = WarehouseLookup(spark, output_folder(spark, output_dir, "warehouse-lookup"), stored)
-    rows = backfill_registry(job, data_dir, (*DELIVERY, *CLEAN_COLUMNS))
+    rows = backfill_registry(job, data_dir, (*DELIVERY, *CLEAN_COLUMNS), files_per_batch)
     return rows.select(ROW_ID, *[dimension.id_column for dimension in dimensions], "pending")

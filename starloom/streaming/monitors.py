@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import format_date, monday_of
 from starloom.functions.values import is_identifier
+from starloom.operators.dedup import top_per_group
 from starloom.operators.joins import matching_rows
 from starloom.registry.cleaning import clean
 from starloom.registry.layout import ROW_ID
-from starloom.runtime.scratch import materialize_measured, output_folder
-from starloom.sources.folder_tables import FolderTable, VersionedTable
+from starloom.runtime.scratch import materialize, materialize_measured, output_folder
+from starloom.sources.folder_tables import VersionedTable
 from starloom.sources.tables import run_to_end
 from starloom.streaming.backfill import backfill_registry
-from starloom.streaming.job import StreamJob, batch_load_id
+from starloom.streaming.batch_table import BatchTable
+from starloom.streaming.job import StreamJob
 
 
 class DistinctPermits(StreamJob):
@@ -38,17 +40,17 @@ class DistinctPermits(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        table = self._table().create(batch.schema)
-        if table.has_load(batch_load_id(batch_no)):
+        table = self._table()
+        if table.has_batch(batch_no):
             run_to_end(batch)
         else:
-            table.append(batch, batch_load_id(batch_no))
+            table.append_batch(batch, batch_no)
 
     def read(self) -> DataFrame:
         return self._table().read()
 
-    def _table(self) -> FolderTable:
-        return FolderTable(self.spark, f"{self.path}/table")
+    def _table(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/table")
 
 
 class UpsertJob(StreamJob):
@@ -136,55 +138,65 @@ class DoubleListings(UpsertJob):
             first=format_date(F.min("fecha_corte")),
             last=format_date(F.max("fecha_corte")),
         )
-        claims = FolderTable(self.spark, f"{self.path}/claims").create(new.schema)
-        claims.append(new, batch_load_id(batch_no))
+        claims = BatchTable(self.spark, f"{self.path}/claims")
+        claims.append_batch(new, batch_no)
         # A batch mostly concerns the latest cut-off; the filter lets the scan skip all others.
         in_range = F.col("fecha_corte").between(cutoffs["first"], cutoffs["last"])
         touched = new.select(*self.keys).distinct()
         affected = matching_rows(claims.read().where(in_range), touched, self.keys)
-        super().write_batch(self._alerts(self._earliest(affected)), batch_no)
+        super().write_batch(self._alerts(materialize(self._earliest(affected))), batch_no)
 
     def _earliest(self, claims: DataFrame) -> DataFrame:
         return claims.groupBy(*self.keys, "ruc").agg(F.min("received_at").alias("received_at"))
 
     def _alerts(self, earliest: DataFrame) -> DataFrame:
-        return (
-            earliest.groupBy(*self.keys)
-            .agg(
-                F.sort_array(F.collect_list("ruc")).alias("rucs"),
-                F.get(F.sort_array(F.collect_list("received_at")), 1).alias("conflict_at"),
-            )
-            .where(F.size("rucs") > 1)
+        first_two = top_per_group(earliest, self.keys, ["received_at", "ruc"], 2, "turn")
+        conflicts = first_two.where(F.col("turn") == 2).select(
+            *self.keys, F.col("received_at").alias("conflict_at")
         )
+        rucs = F.sort_array(F.collect_list("ruc")).alias("rucs")
+        return earliest.groupBy(*self.keys).agg(rucs).join(conflicts, list(self.keys))
 
 
 def stream_distinct_permits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the registry and emit each permit once, though every snapshot repeats it."""
     job = DistinctPermits(spark, output_folder(spark, output_dir, "distinct-permits"))
-    return backfill_registry(job, data_dir, job.columns)
+    return backfill_registry(job, data_dir, job.columns, files_per_batch)
 
 
 def stream_current_vehicles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the registry into a table of each vehicle's current holder and permit."""
     job = CurrentVehicles(spark, output_folder(spark, output_dir, "current-vehicles"))
-    return backfill_registry(job, data_dir, job.columns)
+    return backfill_registry(job, data_dir, job.columns, files_per_batch)
 
 
 def stream_arrival_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the registry into weekly counts of arriving rows, missing keys and lateness."""
     job = ArrivalAudit(spark, output_folder(spark, output_dir, "arrival-audit"))
-    return backfill_registry(job, data_dir, job.columns)
+    return backfill_registry(job, data_dir, job.columns, files_per_batch)
 
 
 def stream_double_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the registry and raise an alert when two companies list one vehicle for a cut-off."""
     job = DoubleListings(spark, output_folder(spark, output_dir, "double-listings"))
-    return backfill_registry(job, data_dir, job.columns)
+    return backfill_registry(job, data_dir, job.columns, files_per_batch)

@@ -20,6 +20,7 @@ from starloom.streaming import (
     stream_workbook_ingest,
 )
 from starloom.streaming.backfill import registry_stream
+from starloom.streaming.batch_table import BatchTable
 from starloom.streaming.loaders import StarLoad, WorkbookIngest
 from starloom.streaming.monitors import (
     ArrivalAudit,
@@ -27,7 +28,7 @@ from starloom.streaming.monitors import (
     DistinctPermits,
     DoubleListings,
 )
-from tests.support import assert_matches_sql, assert_rows, rows_of, stopped_before_commit
+from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stopped_before_commit
 from tests.tables import registry_rows, save_tables
 from tests.workbook_files import registry_workbook
 
@@ -141,10 +142,40 @@ def test_the_streamed_star_has_the_batch_values_and_gapless_ids(spark, odd_dir,
         assert len({row[1:] for row in members}) == len(members)
 
 
+def test_many_batches_leave_few_folders_and_replays_add_nothing(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for batch_no in range(50):
+        rows = spark.range(batch_no, batch_no + 1, numPartitions=1)
+        if batch_no == 15:
+            with stopped_before_commit("15.1"), pytest.raises(Stopped):
+                table.append_batch(rows, batch_no)
+        table.append_batch(rows, batch_no, {"last_id": batch_no})
+    for replayed in (3, 47, 49):
+        table.append_batch(spark.range(5), replayed)
+    expected = [(number,) for number in range(50)]
+    assert len(table.loads()) == 8 and table.last_note()["last_id"] == 49
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("load"), expected)
+
+
+def test_ids_go_on_without_gaps_after_batches_are_folded(spark, tmp_path):
+    rows = registry_rows(*({"placa": f"P{min(number, 17 - number)}"} for number in range(10)))
+    raw = read_registry(spark, save_tables(tmp_path / "input", registry=rows))
+    job = StarLoad(spark, str(tmp_path / "job"))
+    for batch_no in [*range(8), 7, 8, 9]:
+        job.write_batch(raw.where(F.col("row_id") == 10 * (batch_no + 1)), batch_no)
+    expected = [(10 * number, min(number, 9)) for number in range(1, 11)]
+    assert_rows(job.read().select("row_id", "id_vehiculo"), expected)
+    assert len(list(tmp_path.glob("job/dim_vehiculo/load=*"))) == 3
+
+
 def test_a_registry_of_several_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
     raw = read_registry(spark, odd_dir)
     raw.write.partitionBy("src_file").parquet(f"{tmp_path}/registry.parquet")
-    found = stream_current_vehicles(spark, str(tmp_path), str(tmp_path / "job"))
+    a_third = len(list(tmp_path.glob("registry.parquet/*/*.parquet"))) // 3
+    found = stream_current_vehicles(
+        spark, str(tmp_path), f"{tmp_path}/job", files_per_batch=a_third
+    )
     assert_matches_sql(found, expected_sql("stream_current_vehicles"), odd_dir)
     assert len(list(tmp_path.glob("job/table/load=*"))) >= 3
     assert not (tmp_path / "job" / "landing").exists()
