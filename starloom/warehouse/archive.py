@@ -1,68 +1,103 @@
 """A cleaned copy of the registry, stored by cut-off month, where a resent file replaces itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.operators.columns import add_date_parts
-from starloom.operators.joins import look_up, matching_rows
-from starloom.registry.layout import DELIVERY
-from starloom.runtime.scratch import materialize_counted
-from starloom.sources.folder_tables import FolderTable, new_load_id
+from starloom.operators.joins import matching_rows, unmatched_rows
+from starloom.registry.layout import DELIVERY, ROW_ID
+from starloom.runtime.scratch import materialize_counted, materialize_measured
+from starloom.runtime.storage import Storage
+from starloom.sources.folder_swaps import FolderSwaps
+from starloom.sources.folder_tables import new_load_id
 
 MONTH = ("anio", "mes")
+FOLDER_LEVELS = (*MONTH, "bucket", "load")
+TABLE, LAYOUT_FILE = "rows", "_layout.json"
 
 
 class RegistryArchive:
-    """Holds the latest delivery of every file.
+    """Holds the latest delivery of every file, in the plain Parquet table `path`/rows.
 
-    A month holds a large share of all rows, so it is not rewritten for the sake of one file.
-    A load adds its rows in month folders and notes its deliveries in a ledger; `read` then leaves
-    out the deliveries that were superseded, in whichever months their rows lie.
+    A month holds a large share of all rows, so its folder is divided by a hash of the file name,
+    and then by load. A load rewrites only the folders that hold rows of a file which it replaces.
+    `n_buckets` is fixed by the first load.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._rows = FolderTable(spark, f"{path}/rows")
-        self._ledger = FolderTable(spark, f"{path}/deliveries")
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
+        self._spark, self._path, self._n_buckets = spark, path, n_buckets
+        self._storage, self._swaps = Storage(spark, path), FolderSwaps(spark, path)
 
     def load(self, rows: DataFrame) -> int:
-        """Take each file's newest delivery, unless one as new is stored. Returns the rows added.
+        """Take each file's newest delivery, unless one as new is stored. Returns how many were.
 
-        `rows` are cleaned rows with their delivery, fecha_corte and any other columns to keep.
+        `rows` are cleaned rows with row_id, their delivery, fecha_corte and any other columns to
+        keep. A load that was stopped is finished first, if it had got as far as its commit.
         """
         rows = add_date_parts(rows, "fecha_corte", *MONTH)
-        self._rows.create(rows.schema)
-        self._ledger.create(rows.select(*DELIVERY).schema)
+        self._create(rows.schema)
+        self._swaps.finish()
+        bucket = F.pmod(F.xxhash64("src_file"), F.lit(self._layout()["n_buckets"]))
+        offered, found = materialize_measured(
+            rows.groupBy("src_file").agg(F.max("received_at").alias("received_at")),
+            buckets=F.collect_set(bucket),
+        )
+        stored_files = self._files_in(F.col("bucket").isin(list(found["buckets"])))
+        is_newer = F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at"))
         newer, n_newer = materialize_counted(
-            rows.groupBy("src_file")
-            .agg(F.max("received_at").alias("received_at"))
-            .join(self._files(self._rows.loads()), "src_file", "left")
-            .where(F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at")))
-            .select(*DELIVERY)
+            offered.join(stored_files, "src_file", "left").where(is_newer)
         )
-        if n_newer == 0:
-            return 0
-        # The ledger's entries count only once the rows of the same load are committed.
-        load_id = new_load_id()
-        self._ledger.append(newer, load_id)
-        return self._rows.append(matching_rows(rows, newer, DELIVERY), load_id, partition_by=MONTH)
+        if n_newer:
+            arriving = matching_rows(rows, newer, DELIVERY, spread_by=ROW_ID)
+            self._replace(newer, arriving.withColumn("bucket", bucket))
+        return n_newer
 
     def read(self) -> DataFrame:
-        """The rows of each file's latest delivery. Filters on anio and mes skip whole folders."""
-        loads = self._rows.loads()
-        resent = self._files(loads).where(F.col("n_deliveries") > 1).select("src_file", "stored_at")
-        is_latest = F.col("stored_at").isNull() | (F.col("received_at") == F.col("stored_at"))
-        rows = look_up(self._rows.read(loads), resent, ["src_file"])
-        return rows.where(is_latest).drop("stored_at")
-
-    def compact_into(self, path: str) -> "RegistryArchive":
-        """A new archive with the same contents that no longer stores the superseded rows."""
-        compacted = RegistryArchive(self._rows.spark, path)
-        compacted.load(self.read())
-        return compacted
-
-    def _files(self, loads: list[str]) -> DataFrame:
+        """All stored rows. Filters on anio and mes skip whole folders."""
+        self._swaps.finish()
+        return self._scan([TABLE]).drop("bucket", "load")
+
+    def _files_in(self, buckets: Column) -> DataFrame:
+        """Each stored file of some buckets, with its delivery and the folders that hold it."""
+        levels = "/".join(f"{name}=[^/]+" for name in FOLDER_LEVELS)
+        folder = F.regexp_extract("part", rf"({TABLE}/{levels})/[^/]+\z", 1)
         return (
-            self._ledger.read(loads)
+            self._scan([TABLE])
+            .where(buckets)
+            .select(*DELIVERY, F.col("_metadata.file_path").alias("part"))
+            .distinct()
             .groupBy("src_file")
-            .agg(F.max("received_at").alias("stored_at"), F.count("*").alias("n_deliveries"))
+            .agg(F.max("received_at").alias("stored_at"), F.collect_set(folder).alias("folders"))
         )
+
+    def _replace(self, newer: DataFrame, arriving: DataFrame) -> None:
+        """Swap the folders with superseded rows for ones with the other and the arriving rows."""
+        outdated = [row[0] for row in newer.select(F.explode("folders")).distinct().collect()]
+        staying = unmatched_rows(self._scan(outdated), newer, ["src_file"], spread_by=ROW_ID)
+        rewritten = staying.drop("load").unionByName(arriving).hint("rebalance", *MONTH, "bucket")
+        with self._swaps.change() as change:
+            loaded = rewritten.withColumn("load", F.lit(new_load_id()))
+            loaded.write.partitionBy(*FOLDER_LEVELS).parquet(change.staged(TABLE))
+            for folder in outdated:
+                change.retire(folder)
+            for folder in self._storage.folders_below(change.staged(TABLE), len(FOLDER_LEVELS)):
+                change.publish(f"{TABLE}/{folder}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._layout()["schema"])
+        reader = self._spark.read.schema(schema.add("bucket", "long").add("load", "string"))
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return reader.option("basePath", f"{self._path}/{TABLE}").parquet(*paths)
+
+    def _create(self, schema: StructType) -> None:
+        if not self._storage.exists(f"{self._path}/{TABLE}"):
+            layout = {"schema": schema.toNullable().jsonValue(), "n_buckets": self._n_buckets}
+            with self._storage.staging_folder(self._path) as staging:
+                self._storage.write_text(f"{staging}/{LAYOUT_FILE}", json.dumps(layout))
+                self._storage.rename(staging, f"{self._path}/{TABLE}")
+
+    def _layout(self) -> dict:
+        return json.loads(self._storage.read_text(f"{self._path}/{TABLE}/{LAYOUT_FILE}"))

@@ -6,11 +6,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import to_nullable_int
 from starloom.operators.columns import present_columns, union_all
 from starloom.operators.counts import row_counts
 from starloom.plans.load import Warehouse, load_tables
 from starloom.plans.merge import merge_into_star
 from starloom.plans.resume import LoadStoppedError, resume_load
+from starloom.plans.stored import PLACEHOLDERS, read_placeholders
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import (
     DELIVERY,
@@ -29,18 +31,24 @@ from starloom.runtime.storage import Storage
 from starloom.sources.folder_tables import FolderWarehouse
 from starloom.sources.tables import read_table
 
+CONTROL_TOTALS = "control_totals"
+
 
 def copy_warehouse(spark: SparkSession, data_dir: str, path: str) -> FolderWarehouse:
-    """A warehouse at `path` that starts with the six stored tables. Copying twice adds nothing."""
+    """A warehouse at `path` that starts with the stored tables. Copying twice adds nothing."""
     if Storage(spark, path).qualified(path) == Storage(spark, data_dir).qualified(data_dir):
         raise ValueError(f"the warehouse in {data_dir} cannot be copied onto itself")
     warehouse = FolderWarehouse(spark, path)
 
     def copy(name: str) -> None:
-        rows = read_table(spark, data_dir, name).select(*STAR.columns_of(name))
-        warehouse.table(name).create(rows.schema).append(rows, load_id="copy")
-
-    in_parallel(spark, copy, STAR.table_names)
+        if name == PLACEHOLDERS:
+            rows = read_placeholders(spark, data_dir)
+        else:
+            rows = read_table(spark, data_dir, name).select(*STAR.columns_of(name))
+        if rows is not None:
+            warehouse.table(name).create(rows.schema).append(rows, load_id="copy")
+
+    in_parallel(spark, copy, [*STAR.table_names, PLACEHOLDERS])
     return warehouse
 
 
@@ -48,7 +56,9 @@ def append_registry(raw: DataFrame, target: Warehouse) -> DataFrame:
     """Append the registry's star, with ids from 1, and report on each table.
 
     A table that fails keeps none of its new rows, and the later ones are loaded all the same.
+    A target that cannot be reached is an error before anything is built.
     """
+    target.check_connection()
     report = load_tables(registry_star(raw), target).to_frame(raw.sparkSession)
     existing = {name: target.read(name) for name in STAR.table_names if target.has_table(name)}
     counted = row_counts(existing).collect() if existing else []
@@ -82,7 +92,7 @@ def load_registry_once(
 def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> DataFrame:
     """Row counts and id sums per table, by which a restarted load is compared with a clean one.
 
-    A sum beyond 64 bits, as billions of rows give, is null.
+    The sums are exact decimals, because those of a few billion rows exceed 64 bits.
     """
     totals = []
     for name, attempt in completed_in.items():
@@ -97,7 +107,7 @@ def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> Dat
                 F.lit(attempt).alias("completed_in"),
                 F.zeroifnull(F.sum("count")).alias("n_rows"),
                 F.count("*").alias("n_distinct_rows"),
-                F.zeroifnull(id_sum).try_cast("bigint").alias("id_sum"),
+                F.zeroifnull(id_sum).alias("id_sum"),
             )
         )
     return union_all(totals)
@@ -106,10 +116,12 @@ def control_totals(warehouse: Warehouse, completed_in: Mapping[str, int]) -> Dat
 def load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a load in the fact, restart it, and return the control totals.
 
-    The second attempt knows only what the first one stored. A third must find nothing to do.
+    The second attempt knows only what the first one stored. A third must find nothing to do. The
+    exact totals are written as the table control_totals. In the result a sum is a bigint, and one
+    that does not fit is an error.
     """
     raw, path = read_registry(spark, data_dir), output_folder(spark, output_dir, "warehouse")
-    FolderWarehouse(spark, path).create(warehouse_schemas())
+    warehouse = FolderWarehouse(spark, path).create(warehouse_schemas())
 
     def attempt(should_stop: Callable[[str], bool] | None = None) -> dict[str, int]:
         return load_registry_once(raw, FolderWarehouse(spark, path), "drill", should_stop)
@@ -117,7 +129,11 @@ def load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = No
     with suppress(LoadStoppedError):
         attempt(should_stop=lambda table: table == FACT)
     attempt()
-    return control_totals(FolderWarehouse(spark, path), attempt())
+    totals = control_totals(warehouse, attempt())
+    written = warehouse.table(CONTROL_TOTALS).create(totals.schema)
+    written.append(totals, "drill")
+    checked_sum = to_nullable_int(F.col("id_sum"), "decimal", "id_sum")
+    return written.read().withColumn("id_sum", checked_sum)
 
 
 def merge_registry(raw: DataFrame, warehouse: FolderWarehouse) -> DataFrame:

@@ -5,17 +5,27 @@ An id is sound if its dimension has exactly one distinct row with it. NaN counts
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.values import count_true
 from starloom.operators.columns import nan_to_null, union_all
 from starloom.operators.joins import Lookup, attach, look_up, unmatched_rows
 from starloom.plans.build import Tables
 from starloom.plans.layout import Dimension, Star
-from starloom.plans.load import Warehouse
-from starloom.plans.stored import attach_sound_members, ids_by_key, sound_members
+from starloom.plans.stored import (
+    PLACEHOLDER_SCHEMA,
+    PLACEHOLDERS,
+    attach_sound_members,
+    ids_by_key,
+    read_placeholders,
+    real_members,
+    sound_members,
+)
 from starloom.registry.layout import FACT, STAR
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, output_folder
+from starloom.sources.database import Database
+from starloom.sources.folder_tables import FolderWarehouse
 from starloom.sources.tables import position_in_file, read_tables, write_table, write_tables
 from starloom.warehouse.loads import copy_warehouse
 
@@ -107,10 +117,15 @@ def warehouse_broken_references(spark: SparkSession, data_dir: str) -> DataFrame
     return unsound_ids(STAR, read_warehouse(spark, data_dir))
 
 
-def add_placeholder_members(star: Star, warehouse: Warehouse) -> DataFrame:
-    """Give each orphaned id of the fact a member that is null but for the id; return those ids."""
+def add_placeholder_members(star: Star, warehouse: FolderWarehouse | Database) -> DataFrame:
+    """Give each orphaned id of the fact a member that is null but for the id; return those ids.
+
+    The ids are listed as placeholders first, so that none can be taken for a member with null keys.
+    """
     stored = {name: warehouse.read(name) for name in star.table_names}
     orphans = materialize(unsound_ids(star, stored).where(F.col("problem") == "orphan"))
+    warehouse.create({PLACEHOLDERS: StructType.fromDDL(PLACEHOLDER_SCHEMA)})
+    warehouse.append(PLACEHOLDERS, orphans.select("id_column", "id_value"))
     for dimension in star.dimensions:
         own = orphans.where(F.col("id_column") == dimension.id_column)
         warehouse.append(dimension.name, own.select(F.col("id_value").alias(dimension.id_column)))
@@ -137,16 +152,20 @@ def merged_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def compact_star(
-    star: Star, stored: Tables, output_dir: str, spread_by: Column | None = None
+    star: Star,
+    stored: Tables,
+    placeholders: DataFrame | None,
+    output_dir: str,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Write the star with one id per natural key, and the table id_map of the ids that went.
 
-    Ids that are null, orphaned or ambiguous stay as they are. Returns the rewritten fact with
-    n_repointed, the number of a row's ids that changed.
+    Ids that are null, orphaned, ambiguous or placeholders stay as they are. Returns the rewritten
+    fact with n_repointed, the number of a row's ids that changed.
     """
     fact = stored[star.fact_name]
     spark = fact.sparkSession
-    merged = [merged_ids(stored[d.name], d) for d in star.dimensions]
+    merged = [merged_ids(real_members(stored[d.name], d, placeholders), d) for d in star.dimensions]
     moves = dict(zip(star.id_columns, in_parallel(spark, materialize, merged)))
     lookups = [Lookup(moved.toDF(name, f"new_{name}"), [name]) for name, moved in moves.items()]
     repointed = materialize(
@@ -163,6 +182,8 @@ def compact_star(
     tables["id_map"] = union_all(
         moved.select(F.lit(name).alias("id_column"), "*") for name, moved in moves.items()
     )
+    if placeholders is not None:
+        tables[PLACEHOLDERS] = placeholders.distinct()
     write_tables(spark, tables, output_dir)
     return repointed
 
@@ -172,7 +193,8 @@ def warehouse_compaction(
 ) -> DataFrame:
     """Merge members that separate runs stored under different ids, and repoint the fact."""
     output_dir = output_folder(spark, output_dir, "compacted")
-    return compact_star(STAR, read_warehouse(spark, data_dir), output_dir, position_in_file())
+    stored, placeholders = read_warehouse(spark, data_dir), read_placeholders(spark, data_dir)
+    return compact_star(STAR, stored, placeholders, output_dir, position_in_file())
 
 
 def warehouse_flatten(

@@ -1,6 +1,6 @@
 """What the warehouse jobs leave behind, and what running them again does."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,7 @@ from starloom.sources.tables import read_table
 from starloom.sql_checks import expected_sql
 from starloom.warehouse import (
     adopt_orphan_ids,
+    archive_old_periods,
     incremental_star_load,
     upsert_vehicle_dimension,
     warehouse_append_report,
@@ -27,11 +28,19 @@ from starloom.warehouse.archive import RegistryArchive
 from starloom.warehouse.loads import (
     append_registry,
     control_totals,
+    copy_warehouse,
     load_registry_once,
     merge_registry,
 )
 from starloom.warehouse.upkeep import read_warehouse
-from tests.support import Stopped, assert_rows, rows_of, run_sql, stopped_before_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    run_sql,
+    stopped_before_commit,
+)
 from tests.tables import INF, registry_rows, save_tables
 
 TABLE_STATEMENTS = {
@@ -88,10 +97,10 @@ def test_a_restarted_load_equals_an_undisturbed_one(spark, odd_dir, tmp_path, st
     assert files_under(tmp_path) == after_restart
 
 
-def test_control_totals_survive_sums_beyond_64_bits(spark, tmp_path):
+def test_control_totals_stay_exact_beyond_64_bits(spark, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path)).create(warehouse_schemas())
     warehouse.append(TIME.name, spark.range(2**62, 2**62 + 3).toDF(TIME.id_column))
-    assert_rows(control_totals(warehouse, {TIME.name: 1}), [(TIME.name, 1, 3, 3, None)])
+    assert_rows(control_totals(warehouse, {TIME.name: 1}), [(TIME.name, 1, 3, 3, 3 * 2**62 + 3)])
 
 
 def test_the_stored_warehouse_is_never_its_own_copy(spark, tmp_path):
@@ -162,30 +171,79 @@ def test_no_orphan_is_left_once_they_are_adopted(spark, odd_dir, tmp_path):
     assert adopt_orphan_ids(spark, odd_dir, str(tmp_path)).isEmpty()
 
 
-def test_a_resent_file_replaces_its_rows_in_every_month(spark, tmp_path):
+def test_placeholders_survive_compaction_and_are_given_to_no_new_row(spark, tmp_path):
+    ids = dict.fromkeys(STAR.id_columns, 1)
+    data_dir = save_tables(
+        tmp_path / "input",
+        dim_vehiculo=[{"id_vehiculo": 9, "marca": "VOLVO"}],
+        hecho_vehiculo_carga=[ids | {"id_vehiculo": number} for number in (1, 2, 9)],
+        registry=registry_rows({"marca": "no plate, company, size or date"}),
+    )
+    adopted, compacted, merged = (
+        str(tmp_path / name) for name in ("adopted", "compacted", "merged")
+    )
+    adopt_orphan_ids(spark, data_dir, adopted)
+    fact = warehouse_compaction(spark, adopted, compacted)
+    assert_rows(fact.select("id_vehiculo", "n_repointed"), [(1, 0), (2, 0), (9, 0)])
+
+    warehouse = copy_warehouse(spark, compacted, merged)
+    appended = merge_registry(read_registry(spark, data_dir), warehouse)
+    assert_rows(appended, [(10, 2, 2, 9, 2, None, None, 3)])
+    members = warehouse.read("dim_vehiculo").select("id_vehiculo", "marca")
+    assert_rows(members, [(1, None), (2, None), (9, "VOLVO")])
+
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_resent_file_replaces_its_stored_rows_in_every_month(spark, tmp_path, is_stopped):
     resent = {"received_at": datetime(2023, 9, 1)}
     rows = registry_rows(
         {"fecha_de_corte": "20230331"},
         {"fecha_de_corte": "20230630"},
         {"fecha_de_corte": "20230331", "src_file": "A.xlsx"},
+        {"fecha_de_corte": "20221231", "src_file": "A.xlsx"},
         {"fecha_de_corte": "20230331", **resent},
         {"fecha_de_corte": "junk", **resent},
     )
     sent = read_clean(spark, save_tables(tmp_path / "input", registry=rows))
-    early, late = sent.where("row_id <= 30"), sent.where("row_id > 30")
-    archive = RegistryArchive(spark, str(tmp_path / "archive"))
-    assert archive.load(early) == 3
-    with stopped_before_commit("archive/rows"), pytest.raises(Stopped):
-        archive.load(late)
-    assert archive.read().count() == 3
-    assert [archive.load(late), archive.load(early), archive.load(late)] == [2, 0, 0]
-
-    expected = [(30, 2023, 3), (40, 2023, 3), (50, None, None)]
+    early, late = sent.where("row_id <= 40"), sent.where("row_id > 40")
+    archive = RegistryArchive(spark, f"{tmp_path}/a b", n_buckets=1)
+    table = tmp_path / "a b" / "rows"
+    assert archive.load(early) == 2
+    unaffected = files_under(table / "anio=2022")
+    if is_stopped:
+        with stopped_before_commit("a b/rows/anio=2023"), pytest.raises(Stopped):
+            archive.load(late)
+    assert [archive.load(late), archive.load(early)] == [0 if is_stopped else 1, 0]
+
+    expected = [(30, 2023, 3), (40, 2022, 12), (50, 2023, 3), (60, None, None)]
+    assert_rows(spark.read.parquet(str(table)).select("row_id", "anio", "mes"), expected)
     assert_rows(archive.read().select("row_id", "anio", "mes"), expected)
-    archive.compact_into(str(tmp_path / "compact"))
-    plain = spark.read.parquet(str(tmp_path / "compact" / "rows"))
-    assert_rows(plain.select("row_id", "anio", "mes"), expected)
-    assert any("/anio=2023/mes=3/" in path for path in plain.inputFiles())
+    assert unaffected and files_under(table / "anio=2022") == unaffected
+
+
+def test_old_periods_reach_the_archive_before_they_leave_and_move_once(spark, small_dir, tmp_path):
+    root, statement = str(tmp_path), expected_sql("archive_old_periods")
+    with stopped_before_commit("old/live"), pytest.raises(Stopped):
+        archive_old_periods(spark, small_dir, root)
+    assert not read_table(spark, f"{root}/archive", FACT).isEmpty()
+    n_facts = read_table(spark, small_dir, FACT).count()
+    assert read_table(spark, f"{root}/live", FACT).count() == n_facts
+
+    assert_matches_sql(archive_old_periods(spark, small_dir, root), statement, small_dir)
+    finished = files_under(tmp_path)
+    assert_matches_sql(archive_old_periods(spark, small_dir, root), statement, small_dir)
+    assert files_under(tmp_path) == finished
+
+
+def test_archiving_in_two_steps_equals_archiving_at_once(spark, small_dir, tmp_path):
+    for folder, month in (("steps", 4), ("steps", 10), ("once", 10)):
+        archive_old_periods(spark, small_dir, f"{tmp_path}/{folder}", date(2022, month, 1))
+    for star in ("live", "archive"):
+        steps, once = (
+            read_warehouse(spark, f"{tmp_path}/{own}/{star}") for own in ("steps", "once")
+        )
+        for name in STAR.table_names:
+            assert_rows(steps[name], rows_of(once[name]))
 
 
 def test_screening_puts_each_row_in_one_table_and_never_fails(spark, tmp_path):
