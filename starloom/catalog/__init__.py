@@ -5,6 +5,7 @@ from starloom.catalog.comparison import (
     catalog_schema_drift,
     load_preflight,
 )
+from starloom.catalog.dry_run import load_dry_run
 from starloom.catalog.inventory import (
     catalog_base_tables,
     catalog_inventory,
@@ -19,6 +20,7 @@ __all__ = [
     "catalog_layout_variants",
     "catalog_schema_drift",
     "catalog_table_columns",
+    "load_dry_run",
     "load_preflight",
     "preflight_migrations",
     "schema_listing_export",
