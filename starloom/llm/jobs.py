@@ -129,3 +129,17 @@ def document_languages(
         F.col("found.language").alias("lang_pred"),
         "found.score",
     )
+
+
+JOBS = (
+    document_languages,
+    quality_scores,
+    toxicity_scores,
+    near_duplicate_documents,
+    repeated_passages,
+    near_duplicate_embeddings,
+    embedding_neighbours,
+    bpe_round_trip,
+    packed_pieces,
+    stored_token_ids,
+)

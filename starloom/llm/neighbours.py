@@ -6,6 +6,7 @@ candidates are scored exactly; a crowded leaf is cut into tiles. How many leaves
 depends on the data, so that is measured against brute force rather than fixed.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ from starloom.llm.vectors import (
     vectors_by_id,
 )
 
+log = logging.getLogger(__name__)
+
 # The sample, and with it the broadcast forest, is bounded whatever the vectors' length.
 MAX_SAMPLE_COMPONENTS = 8 << 20
 MIN_SAMPLE_PER_LEAF = 8
@@ -110,7 +113,10 @@ class ForestIndex:
         for query_id, leaves in homes.agg(F.collect_list("leaves")).collect():
             turn_of_leaf = np.argsort(list(self.forest.nearest_leaves(vector_of[query_id]))) + 1
             needed += turn_of_leaf[leaves].min(axis=1).tolist()
-        return int(np.quantile(needed, recall, method="higher"))
+        n_leaves = int(np.quantile(needed, recall, method="higher"))
+        measured = np.mean(np.array(needed) <= n_leaves)
+        log.info("%d of %d leaves give a recall of %.3f", n_leaves, len(self.leaf_sizes), measured)
+        return n_leaves
 
     def _usable(self, queries: DataFrame) -> DataFrame:
         return usable(vectors_by_id(queries), self.forest.length)

@@ -95,7 +95,7 @@ def _repeated_spans(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("fingerprint").alias("shared"))
     )
-    candidates = texts.join(shared.hint("shuffle_hash"), "doc_id")
+    candidates = _in_fixed_batches(texts.join(shared, "doc_id"))
     shards = (
         map_batches(candidates, partial(_excerpts, depth, crowded), EXCERPT_SCHEMA)
         .repartition("shard")
@@ -105,6 +105,11 @@ def _repeated_spans(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _in_fixed_batches(texts: DataFrame) -> DataFrame:
+    """Where a row is sent depends on its batch, so a repeated task must see the same batches."""
+    return texts.sortWithinPartitions("doc_id")
+
+
 def _whole_copies(texts: DataFrame, depth: int) -> tuple[DataFrame, int]:
     """One span for each text that equals an earlier one, and the bytes of the distinct texts."""
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
@@ -123,8 +128,9 @@ def _shared_triggers(texts: DataFrame, n_bytes: int, depth: int, crowd: int) ->
     def judge(bucket: pa.Table) -> pa.Table:
         return _judge_bucket(bucket, crowd)
 
+    deal_out = partial(_trigger_buckets, depth, n_buckets)
     return (
-        map_batches(texts, partial(_trigger_buckets, depth, n_buckets), TRIGGER_SCHEMA)
+        map_batches(_in_fixed_batches(texts), deal_out, TRIGGER_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(judge, "doc_id long, fingerprint int, count long")
     )

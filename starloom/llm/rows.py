@@ -56,12 +56,15 @@ def bounded_sample(
     No task sorts a whole table or group.
     """
     order = [F.xxhash64(F.lit(seed), id_column), F.col(id_column)]
+
+    def is_contender(n_rows: Column | int) -> Column:
+        """A threshold on the hash, which about twice the limit of so many rows pass."""
+        return (order[0] / 2.0**64 + 0.5) * n_rows <= 2 * limit + 50
+
     if per is None:
-        return rows.orderBy(*order).limit(limit)
-    # A threshold on the hash first thins each group to about twice the limit.
+        return rows.where(is_contender(rows.count())).orderBy(*order).limit(limit)
     sizes = rows.groupBy(per).agg(F.count("*").alias("_size"))
-    position = order[0] / 2.0**64 + 0.5
-    thinned = rows.join(sizes, per).where(position * F.col("_size") <= 2 * limit + 50)
+    thinned = rows.join(sizes, per).where(is_contender(F.col("_size")))
     place = F.row_number().over(Window.partitionBy(per).orderBy(*order))
     return thinned.withColumn("_place", place).where(F.col("_place") <= limit).select(rows.columns)
 

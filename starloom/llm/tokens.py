@@ -14,7 +14,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import binary_column, flat_values, list_column, numbers, offsets_from
+from starloom.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    flat_values,
+    list_column,
+    numbers,
+    offsets_from,
+)
 from starloom.llm.execution import column_function, readable
 from starloom.llm.words import WordCache, Words
 from starloom.runtime.settings import require_settings
@@ -23,8 +30,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 1024
-# A Latin letter, and then a full stop or a comma that ends the word.
-CLOSING_MARK = "[A-Za-zÀ-ÖØ-öø-ɏ][.,]$"
+# A plain word is Latin letters, perhaps followed by some of these marks. The letter İ is left
+# out, because its lower case ends in a combining dot, which counts as punctuation.
+MARKS = '.,;:!?")*#$%&'
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{MARKS}]*$"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -37,36 +46,45 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder, name)
 
 
+def word_splitter(definition: dict) -> Tokenizer:
+    """The tokenizer's normaliser and pre-tokenizer, without its vocabulary."""
+    empty = {"type": "BPE", "vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps(definition | {"model": empty, "added_tokens": []}))
+
+
 def encodes_word_by_word(definition: dict) -> bool:
-    """Whether the tokenizer marks word ends, drops white space and parts letters from punctuation.
+    """Whether the tokenizer needs to see each distinct word only once.
 
-    Such a tokenizer needs to see each distinct word only once.
+    It must mark word ends, fold case, drop white space, and part letters from punctuation.
     """
+    splitter = word_splitter(definition)
     added = [token["content"] for token in definition["added_tokens"]]
     if not definition["model"].get("end_of_word_suffix"):
         return False
-    if any(name.isalpha() or re.search(r"[\s.,]", name) for name in added):
+    if not (splitter.normalizer and splitter.pre_tokenizer):
         return False
-    splitter = word_splitter(definition).pre_tokenizer
-    parts = splitter.pre_tokenize_str(" a  b.\t.\nc,\v1\f1\r") if splitter else []
-    return [part for part, _ in parts] == list("ab..c,11")
+    if any(name.isalpha() or re.search(rf"[\s{MARKS}]", name) for name in added):
+        return False
+    probe = splitter.normalizer.normalize_str(f" A  b{MARKS}\t.\nc,\v1\f1\r")
+    parts = [part for part, _ in splitter.pre_tokenizer.pre_tokenize_str(probe)]
+    return parts == ["a", "b", MARKS, ".", "c", ",", "1", "1"]
 
 
 def ids_word_by_word(texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each text and their offsets, from a cache of the ids of words."""
+    """The ids of each text and their offsets, from a cache of the ids of words.
+
+    Plain words are looked up in lower case and without their marks, so their variants share work.
+    """
     words = Words.of(texts)
-    has_mark = pc.match_substring_regex(words.distinct, CLOSING_MARK)
-    apart = pc.if_else(has_mark, pc.utf8_replace_slice(words.distinct, -1, -1, " "), words.distinct)
-    parts = Words.of(apart)
+    is_plain = pc.match_substring_regex(words.distinct, PLAIN_WORD)
+    folded = pc.if_else(is_plain, pc.ascii_lower(words.distinct), words.distinct)
+    content, offsets = flat_bytes(folded)
+    letters_end = offsets[:-1] + numbers(pc.binary_length(pc.ascii_rtrim(words.distinct, MARKS)))
+    spaced = np.insert(content, np.where(numbers(is_plain), letters_end, offsets[1:]), ord(" "))
+    parts = Words.of(binary_column(spaced, offsets + np.arange(len(offsets))).view(pa.string()))
     return words.joined(list_column(*parts.joined(cache.values_of(parts.distinct))))
 
 
-def word_splitter(definition: dict) -> Tokenizer:
-    """The tokenizer's normaliser and pre-tokenizer, without its vocabulary."""
-    empty = {"type": "BPE", "vocab": {}, "merges": []}
-    return Tokenizer.from_str(json.dumps(definition | {"model": empty, "added_tokens": []}))
-
-
 class _Encoder:
     def __init__(self, path: str, end_id: int):
         definition = json.loads(Path(path).read_text(encoding="utf-8"))

@@ -114,7 +114,7 @@ def _sample_in_folds(docs: DataFrame, labels: DataFrame, sample_size: int) -> Da
     )
     turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
     sample = (
-        texts_of_sample(texts, bounded_sample(known, "doc_id", sample_size))
+        texts_of_sample(texts, bounded_sample(store(known), "doc_id", sample_size))
         .groupBy(F.xxhash64(readable("text")))
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .select("doc_id", "toxic", ((turn - 1) % N_FOLDS).alias("fold"))

@@ -1,10 +1,10 @@
 import hashlib
 import json
 import random
+import string
 from itertools import product
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -30,7 +30,8 @@ def definition_of(name: str) -> dict:
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def codecs(request):
     definition = definition_of(request.param)
-    return Tokenizer.from_file(tokenizer_file(request.param)), Encoder(definition), Decoder(definition)
+    library = Tokenizer.from_file(tokenizer_file(request.param))
+    return library, Encoder(definition), Decoder(definition)
 
 
 def assert_like_the_library(codecs, texts: list[str]) -> None:
@@ -38,7 +39,9 @@ def assert_like_the_library(codecs, texts: list[str]) -> None:
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
     ids = encoder.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == expected
-    assert decoder.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    assert decoder.decode(ids).to_pylist() == library.decode_batch(
+        expected, skip_special_tokens=False
+    )
 
 
 def replay(word: list[int], merges: list[tuple]) -> list[int]:
@@ -69,18 +72,25 @@ def test_a_merge_of_a_later_token_is_refused():
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text() | st.text("ab's é\n1!"), max_size=8))
+@given(st.lists(st.text() | st.text("ab's e\u0301\n1!.»Bİ"), max_size=8))
 def test_any_text_is_coded_like_the_library(codecs, texts):
     assert_like_the_library(codecs, texts)
 
 
 def test_odd_texts_long_texts_and_the_whole_vocabulary(codecs):
     library = codecs[0]
-    spelt = [library.decode([token]).replace("</w>", "") for token in range(library.get_vocab_size())]
+    spelt = [
+        library.decode([token]).replace("</w>", "") for token in range(library.get_vocab_size())
+    ]
     long = [prose(random.Random(0), 50_000), "".join(spelt[300:3000])]
     assert_like_the_library(codecs, [*(text or "" for text in ODD_TEXTS), *long, " ".join(spelt)])
 
 
+def test_every_latin_letter_before_every_mark(codecs):
+    words = [f"{stem}{chr(code)}" for stem in ("", "Ab") for code in range(0x21, 0x370)]
+    assert_like_the_library(codecs, [f"{mark} ".join(words) for mark in string.punctuation])
+
+
 def test_columns_with_nulls_repeats_unknown_ids_and_no_rows(spark, library_ids):
     tokenizer = AutomatonTokenizer(spark, tokenizer_file())
     rows = [(None, "Two cats"), (1, None), (2, "a"), (2, "a")]
@@ -104,5 +114,7 @@ def test_the_stored_corpus_is_coded_like_the_library(spark, small_dir, stored_te
     for doc_id, text in stored_texts.items():
         ids = library_ids(text)
         spelt = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
-        expected.append((doc_id, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelt)))
+        expected.append(
+            (doc_id, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelt))
+        )
     assert_rows(bpe_round_trip(spark, small_dir), expected)

@@ -10,11 +10,13 @@ from hypothesis import strategies as st
 
 from starloom.llm import repeats
 from starloom.llm.arrays import flat_bytes, short_slices
+from starloom.llm.execution import store
 from starloom.llm.jobs import repeated_passages
 from starloom.llm.prefix_free import parse, suffix_order
 from starloom.llm.repeats import remove_repeats
+from starloom.runtime.session import temporary_defaults
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"\0", b"banana", b"\xff"]), max_size=40)
 
@@ -116,6 +118,23 @@ def test_a_crowded_trigger_is_dealt_over_many_shards():
     assert largest_shard(common) < 50
 
 
+def test_what_a_task_sends_does_not_depend_on_the_order_of_its_input(spark, monkeypatch):
+    docs, sent = documents(spark, patchwork(7, 40)).coalesce(1), []
+    map_batches = repeats.map_batches
+
+    def recording(rows, compute, schema):
+        result = map_batches(rows, compute, schema)
+        if schema != repeats.SPAN_SCHEMA:
+            sent.append(rows_of(result))
+        return result
+
+    monkeypatch.setattr(repeats, "map_batches", recording)
+    with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        for ascending in (True, False):
+            remove_repeats(store(docs.sortWithinPartitions("doc_id", ascending=ascending)))
+    assert sent[:2] == sent[2:]
+
+
 def test_a_shard_may_span_batches():
     texts = dict(enumerate(patchwork(4, 60)))
     content = pa.array([text.encode() for text in texts.values()])

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starloom.llm import rans
+from starloom.llm.__main__ import main
 from starloom.llm.jobs import stored_token_ids
 from starloom.llm.rans import CorruptBlockError, FrequencyTable, decode_block, encode_block
 from starloom.llm.token_store import read_token_store, write_token_store
@@ -114,3 +115,9 @@ def test_the_stored_corpus_makes_the_round_trip(spark, small_dir, stored_texts,
     rows = in_store_order({doc_id: library_ids(text) for doc_id, text in stored_texts.items()})
     expected = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for doc_id, start, ids in rows]
     assert_rows(stored_token_ids(spark, small_dir), expected)
+
+
+def test_the_command_line_writes_a_store_beside_its_listing(spark, small_dir, tmp_path):
+    main(["stored_token_ids", "--tables", small_dir, "--output", str(tmp_path)])
+    written = {path.stem for path in tmp_path.iterdir()}
+    assert written == {"blocks", "frequencies", "stored_token_ids"}
