@@ -4,6 +4,9 @@ Every language has its own probabilities for the pieces of one public byte-level
 likelihood of a word is the sum, over all ways to cut it into pieces, of the product of their
 probabilities; the forward algorithm computes it. A text's likelihood is the product over its words.
 The probabilities are learned by expectation maximisation. The vocabulary itself is never trained.
+
+One more model, in which all pieces are equally likely, stands for every language that was not
+learned. It is never predicted, but it takes the posterior away from a text that it explains better.
 """
 
 import base64
@@ -104,15 +107,18 @@ class LanguageModel:
         log_probabilities: np.ndarray,
     ):
         self.languages = list(languages)
-        self._index, self._log_priors = index, log_priors
-        self._log_probabilities = log_probabilities.astype(np.float32)
+        # The last column is for the unknown languages, which have the prior of one document.
+        self._index, self._log_priors = index, np.append(log_priors, 0)
+        uniform = np.full(len(log_probabilities), -np.log(len(log_probabilities)))
+        self._log_probabilities = np.column_stack([log_probabilities, uniform]).astype(np.float32)
         self._cache = WordCache(self._score_words)
 
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the likeliest `language` of the whole text and its posterior, `score`.
 
         A text that is null or has no letter is `und` with score 0, and so is every text if no
-        language was learned. A tie goes to the language that sorts first.
+        language was learned. A text in none of the languages gets one of them with a score near 0.
+        A tie goes to the language that sorts first.
         """
         result_type = "struct<language: string, score: double>"
         return column_function(spark, self.identify_batch, result_type)(readable(text))
@@ -125,14 +131,15 @@ class LanguageModel:
             by_word = as_matrix(self._cache.values_of(words.distinct))
             totals = [words.totals(column.astype(np.float64)) for column in by_word.T]
             joint = np.column_stack(totals) + self._log_priors
-            best[has_letter] = joint.argmax(axis=1)
-            scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            best[has_letter] = joint[:, :-1].argmax(axis=1)
+            scores[has_letter] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = np.empty((len(words), len(self.languages)), np.float32)
-        cells = (numbers(pc.binary_length(words)).astype(np.int64) + 1) * len(self.languages)
+        scores = np.empty((len(words), len(self._log_priors)), np.float32)
+        cells = (numbers(pc.binary_length(words)).astype(np.int64) + 1) * len(self._log_priors)
         for some in batches_within(cells, LATTICE_CELLS):
             lattice = Lattice(self._index, words[some])
             scores[some] = lattice.log_likelihoods(self._log_probabilities)

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.jobs import document_languages
-from starloom.llm.language import MULTILINGUAL_VOCABULARY, Lattice, fit_language_model
+from starloom.llm.language import (
+    MULTILINGUAL_VOCABULARY,
+    LanguageModel,
+    Lattice,
+    fit_language_model,
+)
 from starloom.llm.pieces import PieceIndex
 from starloom.llm.tokens import tokenizer_file
 from starloom.sources.tables import read_table, small_frame
@@ -79,10 +84,33 @@ def test_short_texts_are_identified_and_long_ones_are_read_to_the_end(spark, mod
     )
 
 
+def test_a_language_that_was_not_learned_scores_near_zero(spark, model):
+    rng = random.Random(2)
+    # A fourth made-up language, and the first one quoting a word of it.
+    foreign = prose(rng, 30, syllables="θα πο λυ ξε")
+    found = identify(model, documents(spark, [foreign, prose(rng, 30) + " θαπο"]))
+    unknown, quoting = found.orderBy("doc_id").collect()
+    assert unknown.language in SYLLABLES and unknown.score < 0.001
+    assert quoting.language == "aa" and quoting.score > 0.999
+
+
+def test_the_score_is_the_posterior_among_known_and_unknown_languages():
+    learned, priors = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)), 2), [3, 5]
+    model = LanguageModel(PieceIndex(PIECES), ["x", "y"], np.log(priors), np.log(learned.T))
+    texts = ["a", "abab bb", "babbaba ab a"]
+    for text, found in zip(texts, model.identify_batch(pa.array(texts)).to_pylist()):
+        joint = np.array([*priors, 1.0])
+        for number, own in enumerate([*learned, np.full(len(PIECES), 1 / len(PIECES))]):
+            for word in text.encode().split():
+                joint[number] *= sum(math.prod(own[path]) for path in segmentations(b" " + word))
+        assert found["language"] == "xy"[joint[:2].argmax()]
+        assert found["score"] == pytest.approx(joint[:2].max() / joint.sum(), rel=1e-4)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     for doc_id, language, score in identify(model, documents(spark, ODD_TEXTS)).collect():
         if any(map(str.isalpha, ODD_TEXTS[doc_id] or "")):
-            assert language in SYLLABLES and 1 / 3 <= score <= 1
+            assert language in SYLLABLES and 0 <= score <= 1
         else:
             assert (language, score) == ("und", 0)
 
@@ -96,7 +124,7 @@ def test_null_ids_repeated_rows_and_no_rows(spark, model):
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
     docs = documents(spark, ["same words"])
     tied = fit(spark, [(1, "same words", "y"), (2, "same words", "x")])
-    assert_rows(identify(tied, docs), [(0, "x", 0.5)])
+    assert tuple(identify(tied, docs).first()) == (0, "x", pytest.approx(0.5))
     assert_rows(identify(fit(spark, []), docs), [(0, "und", 0.0)])
 
 
