@@ -1,13 +1,17 @@
 """Running vectorised Python on the executors, and keeping its results in the shared folder."""
 
+import ctypes
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from starloom.runtime.storage import Storage
 Batches = Iterator[pa.RecordBatch]
 
 # A task's working arrays are a few dozen times as large as the batch that they are made from.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# Arrow's buffers grow by doubling, so the limit leaves room below 4 MB for the row that passes it.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_500_000
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_contexts = WeakSet()
@@ -45,6 +50,22 @@ def _package_archive() -> bytes:
     return content.getvalue()
 
 
+def release_earlier_stages() -> None:
+    """Inside a task, give back to the system the memory that this worker's earlier stages used.
+
+    Python workers are reused, and Arrow and NumPy would each hold on to their own peak for good.
+    """
+    _release_once(TaskContext.get().stageId())
+
+
+@lru_cache(maxsize=1)
+def _release_once(stage_id: int) -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
 def column_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
@@ -57,6 +78,7 @@ def column_function(
     shared = spark.sparkContext.broadcast(compute)
 
     def apply(*columns: pa.Array) -> pa.Array:
+        release_earlier_stages()
         return shared.value(*columns)
 
     apply.__name__ = getattr(compute, "func", compute).__name__
@@ -66,7 +88,13 @@ def column_function(
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def apply(batches: Batches) -> Batches:
+        release_earlier_stages()
+        return compute(batches)
+
+    apply.__name__ = getattr(compute, "func", compute).__name__
+    return rows.mapInArrow(apply, schema)
 
 
 def readable(text: Column | str) -> Column:

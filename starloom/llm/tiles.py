@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.execution import prepare
+from starloom.llm.execution import prepare, release_earlier_stages
 
 TILE = ("cell", "left_block", "right_block")
 
@@ -26,6 +26,7 @@ def compare_in_tiles(
     prepare(left.sparkSession)
 
     def compare_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        release_earlier_stages()
         return compare(left_rows, right_rows)
 
     left_tiles = _dealt(left, own="left", other="right").groupBy(*TILE)
