@@ -73,8 +73,9 @@ def remove_repeats(
     doc_id = F.col("document.doc_id").cast("long").alias("doc_id")
     content = F.coalesce(F.col("document.text").cast("binary"), F.lit(b"")).alias("content")
     spans = _repeated_spans(docs.select(doc_id, content), min_bytes, crowd)
-    cut_out = partial(_cut_out, whole_characters)
-    cut = column_function(docs.sparkSession, cut_out, CUT_TYPE)(content, "spans.start", "spans.end")
+    cut_out = column_function(docs.sparkSession, partial(_cut_out, whole_characters), CUT_TYPE)
+    # Otherwise a filter on the result would cut every text again, in a second Python worker.
+    cut = cut_out.asNondeterministic()(content, "spans.start", "spans.end")
     return (
         docs.select(doc_id, "document")
         .join(spans.hint("shuffle_hash"), "doc_id", "left")

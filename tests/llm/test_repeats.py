@@ -171,3 +171,8 @@ def test_the_stored_corpus_matches_brute_force(spark, small_dir, stored_texts):
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, n_bytes, n_bytes - len(kept), len(runs), digest))
     assert_rows(repeated_passages(spark, small_dir), expected)
+
+
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    cut = remove_repeats(documents(spark, ["some words"])).where("size(spans) = 0")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
