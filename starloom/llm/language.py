@@ -31,7 +31,7 @@ from starloom.llm.arrays import (
 )
 from starloom.llm.execution import Batches, column_function, map_batches, readable, store
 from starloom.llm.pieces import NO_PIECE, PieceIndex, in_lockstep
-from starloom.llm.rows import bounded_sample, texts_of_sample
+from starloom.llm.rows import stratified_sample, texts_of_sample
 from starloom.llm.words import WordCache, Words, as_matrix, as_rows
 
 UNDETERMINED = "und"
@@ -170,7 +170,7 @@ def fit_language_model(
     languages, n_pieces = list(sizes), len(index.lengths)
     log_probabilities = np.full((n_pieces, len(languages)), -np.log(n_pieces))
     if languages:
-        sample = bounded_sample(labels, "doc_id", docs_per_language, per="lang")
+        sample = stratified_sample(labels, "doc_id", docs_per_language, "lang", sizes)
         words = store(_word_counts(texts_of_sample(labelled, sample), languages))
         shared_index = spark.sparkContext.broadcast(index)
         for _ in range(iterations):

@@ -1,5 +1,8 @@
 """Choosing rows by their ids."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,25 +51,29 @@ def _filtered(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.join(listed, ids.columns, how).select(*map(_column, rows.columns))
 
 
-def bounded_sample(
-    rows: DataFrame, id_column: str, limit: int, per: str | None = None, seed: int = 0
+def bounded_sample(rows: DataFrame, id_column: str, limit: int, seed: int = 0) -> DataFrame:
+    """A repeatable random choice of at most `limit` rows. No task sorts the whole table."""
+    lot = F.xxhash64(F.lit(seed), id_column)
+    return rows.where(_is_contender(lot, rows.count(), limit)).orderBy(lot, id_column).limit(limit)
+
+
+def stratified_sample(
+    rows: DataFrame, id_column: str, limit: int, per: str, sizes: Mapping[Any, int]
 ) -> DataFrame:
-    """A repeatable random choice of at most `limit` rows, in all or `per` value of a column.
+    """A `bounded_sample` for each value of the column `per`, whose row counts are `sizes`.
 
-    No task sorts a whole table or group.
+    The rows are thinned out where they lie, so a large group is never shuffled.
     """
-    order = [F.xxhash64(F.lit(seed), id_column), F.col(id_column)]
-
-    def is_contender(n_rows: Column | int) -> Column:
-        """A threshold on the hash, which about twice the limit of so many rows pass."""
-        return (order[0] / 2.0**64 + 0.5) * n_rows <= 2 * limit + 50
-
-    if per is None:
-        return rows.where(is_contender(rows.count())).orderBy(*order).limit(limit)
-    sizes = rows.groupBy(per).agg(F.count("*").alias("_size"))
-    thinned = rows.join(sizes, per).where(is_contender(F.col("_size")))
-    place = F.row_number().over(Window.partitionBy(per).orderBy(*order))
-    return thinned.withColumn("_place", place).where(F.col("_place") <= limit).select(rows.columns)
+    lot = F.xxhash64(F.lit(0), id_column)
+    n_rows = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col(per)]
+    place = F.row_number().over(Window.partitionBy(per).orderBy(lot, id_column))
+    contenders = rows.where(_is_contender(lot, n_rows, limit)).withColumn("_place", place)
+    return contenders.where(F.col("_place") <= limit).drop("_place")
+
+
+def _is_contender(lot: Column, n_rows: Column | int, limit: int) -> Column:
+    """A threshold on a 64-bit hash, which about twice the limit of so many rows pass."""
+    return (lot / 2.0**64 + 0.5) * n_rows <= 2 * limit + 50
 
 
 def texts_of_sample(docs: DataFrame, sample: DataFrame) -> DataFrame:

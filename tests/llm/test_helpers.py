@@ -65,9 +65,12 @@ def test_ids_are_broadcast_only_up_to_a_count(spark, as_if_large, monkeypatch, l
 
 def test_a_sample_is_bounded_per_group_and_ignores_partitioning(spark):
     groups = spark.range(3000).withColumn("kind", F.least(F.col("id") / 4, F.lit(1)).cast("int"))
-    sample = rows.bounded_sample(groups, "id", 20, per="kind")
+    sample, again = (
+        rows.stratified_sample(dealt, "id", 20, "kind", {0: 4, 1: 2996})
+        for dealt in (groups, groups.repartition(5))
+    )
     assert_rows(sample.groupBy("kind").count(), [(0, 4), (1, 20)])
-    assert_rows(rows.bounded_sample(groups.repartition(5), "id", 20, per="kind"), sample.collect())
+    assert_rows(again, sample.collect())
 
 
 @pytest.mark.parametrize("max_edges_in_task", [40, 10_000])
