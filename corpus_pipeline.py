@@ -2,17 +2,20 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of tables. All but the last return the documents' own columns, whatever those are. `run` stores
-each stage's result in the shared folder, so that a lost executor never repeats an earlier stage.
+each stage's result in the shared folder, so that a lost executor never repeats an earlier stage,
+and then removes the stage's intermediate tables.
 
 An empty table passes through every stage as an empty one. The two classifiers judge each row on
 its own. From the third stage on, rows with a null id are left out, and rows that share an id count
 as one, with the greatest text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.execution import store
+from starloom.llm.execution import store_result
 from starloom.llm.language import MULTILINGUAL_VOCABULARY, fit_language_model
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_documents
@@ -29,7 +32,8 @@ MIN_QUALITY_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are probably in one of the languages which `lang` names.
 
-    Texts that are null or have no letter go. If no document has a language, all others stay.
+    Texts that are null, have no letter or fit none of those languages go. If no document has a
+    language, all texts with a letter stay.
     """
     model = fit_language_model(docs, tokenizer_file(MULTILINGUAL_VOCABULARY))
     if not model.languages:
@@ -91,5 +95,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return the last one's pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.runtime.scratch import materialize, shared_folder
+from starloom.runtime.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from starloom.runtime.session import temporary_defaults
 from starloom.runtime.storage import Storage
 
@@ -106,3 +106,12 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFram
     """`materialize`, and free the disk that the shuffles on the way took as soon as it is done."""
     with temporary_defaults(rows.sparkSession, RELEASE_SHUFFLES):
         return materialize(rows, {"compression": "zstd", **(options or {})})
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and remove the tables that it stored on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark), temporary_defaults(spark, RELEASE_SHUFFLES):
+        rows = compute()
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import rows
 from starloom.llm.components import smallest_reachable
+from starloom.llm.execution import store, store_result
 from starloom.llm.tiles import compare_in_tiles
 from starloom.llm.words import Kind, WordCache, Words, character_counts
 from starloom.sources.tables import small_frame
@@ -93,3 +96,15 @@ def test_a_crowded_cell_is_compared_whole_in_small_tiles(spark):
     )
     assert tiles.prod(axis=1).sum() == 1000 * 1000
     assert tiles.max() < 300
+
+
+def test_a_stored_result_outlives_the_tables_behind_it(spark):
+    behind = []
+
+    def doubled():
+        numbers = store(spark.range(3))
+        behind.extend(Path(urlparse(file).path) for file in numbers.inputFiles())
+        return numbers.select((2 * F.col("id")).alias("double"))
+
+    assert_rows(store_result(spark, doubled), [(0,), (2,), (4,)])
+    assert behind and not any(file.exists() for file in behind)

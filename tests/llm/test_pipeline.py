@@ -52,6 +52,14 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert all(cut[number] == distinct[number] for number in range(200))
 
 
+def test_unlabelled_documents_stay_only_if_their_language_is_known(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [*(prose(rng, 60) for _ in range(21)), prose(rng, 60, syllables="θα πο λυ ξε")]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 20, "aa"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == set(range(21))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, stage):
     long = prose(random.Random(1), 40_000)
