@@ -58,7 +58,7 @@ class FrequencyTable:
 
     @cached_property
     def _symbol_of_id(self) -> np.ndarray:
-        symbols = np.full(int(self.ids.max(initial=0)) + 2, -1, np.int32)
+        symbols = np.full(int(self.ids.max(initial=0)) + 2, -1, np.intp)
         symbols[self.ids] = np.arange(len(self.ids))
         return symbols
 
@@ -81,14 +81,15 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     steps = np.append(symbols, np.repeat(symbols[:1], -len(ids) % lanes)).reshape(-1, lanes)
     checkpoints = np.zeros(math.ceil(len(steps) / SEGMENT_STEPS), _checkpoint_type(lanes))
     states, headroom = np.full(lanes, LOWEST_STATE), np.uint64(64) - table.bits
-    words = [b""] * len(steps)
+    n_slots, words = np.uint64(1) << table.bits, [b""] * len(steps)
     for step in reversed(range(len(steps))):
         frequencies = table.frequencies.take(steps[step])
         (full,) = (states >> headroom >= frequencies).nonzero()
         words[step] = states[full].astype(WORD_TYPE).tobytes()
         states[full] >>= WORD_BITS
-        quotients, remainders = np.divmod(states, frequencies)
-        states = (quotients << table.bits) + remainders + table.first_slots.take(steps[step])
+        # This is quotient * n_slots + remainder, without the cost of finding the remainder.
+        states += states // frequencies * (n_slots - frequencies)
+        states += table.first_slots.take(steps[step])
         if step % SEGMENT_STEPS == 0:
             covered = ids[step * lanes : (step + SEGMENT_STEPS) * lanes].astype(ID_TYPE)
             checkpoints[step // SEGMENT_STEPS] = (0, zlib.crc32(covered), states)
