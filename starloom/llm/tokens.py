@@ -34,6 +34,8 @@ WORDS_PER_CALL = 1024
 # out, because its lower case ends in a combining dot, which counts as punctuation.
 MARKS = '.,;:!?")*#$%&'
 PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{MARKS}]*$"
+# The small letters of Latin-1.
+SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -52,10 +54,21 @@ def word_splitter(definition: dict) -> Tokenizer:
     return Tokenizer.from_str(json.dumps(definition | {"model": empty, "added_tokens": []}))
 
 
+def _split(splitter: Tokenizer, text: str) -> list[str]:
+    normal = splitter.normalizer.normalize_str(text)
+    return [part for part, _ in splitter.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _spelling(splitter: Tokenizer) -> dict[int, str]:
+    """What each of the `SMALL_LETTERS` has become when it reaches the model."""
+    return {ord(letter): "".join(_split(splitter, letter)) for letter in SMALL_LETTERS}
+
+
 def encodes_word_by_word(definition: dict) -> bool:
     """Whether the tokenizer needs to see each distinct word only once.
 
-    It must mark word ends, fold case, drop white space, and part letters from punctuation.
+    It must mark word ends, fold case, drop white space, part letters from punctuation, and spell
+    a small letter alike wherever it stands.
     """
     splitter = word_splitter(definition)
     added = [token["content"] for token in definition["added_tokens"]]
@@ -65,8 +78,9 @@ def encodes_word_by_word(definition: dict) -> bool:
         return False
     if any(name.isalpha() or re.search(rf"[\s{MARKS}]", name) for name in added):
         return False
-    probe = splitter.normalizer.normalize_str(f" A  b{MARKS}\t.\nc,\v1\f1\r")
-    parts = [part for part, _ in splitter.pre_tokenizer.pre_tokenize_str(probe)]
+    if _split(splitter, SMALL_LETTERS) != [SMALL_LETTERS.translate(_spelling(splitter))]:
+        return False
+    parts = _split(splitter, f" A  b{MARKS}\t.\nc,\v1\f1\r")
     return parts == ["a", "b", MARKS, ".", "c", ",", "1", "1"]
 
 
@@ -98,6 +112,9 @@ class _Encoder:
             suffix, ids = definition["model"]["end_of_word_suffix"], self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(ids.values()) + 1, bool)
             self._ends_word[[ids[label] for label in ids if label.endswith(suffix)]] = True
+            bare = {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+            self._model = Tokenizer.from_str(json.dumps(bare | {"model": definition["model"]}))
+            self._spelling = _spelling(word_splitter(definition))
 
     def token_ids(self, texts: pa.Array) -> pa.Array:
         # Spark already runs one task per core.
@@ -119,18 +136,28 @@ class _Encoder:
         return list_column(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        is_plain = numbers(pc.utf8_is_alpha(words))
-        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        is_small = numbers(pc.match_substring_regex(words, f"^[{SMALL_LETTERS}]+$"))
+        is_letters = numbers(pc.utf8_is_alpha(words))
+        kinds = [np.flatnonzero(kind) for kind in (is_small, is_letters & ~is_small, ~is_letters)]
+        encoders = (self._encode_small, self._encode_together, self._encode_each)
         parts = [
             encode(numbers(words.take(some)).tolist())
-            for chosen, encode in ((plain, self._encode_together), (others, self._encode_each))
+            for chosen, encode in zip(kinds, encoders)
             for some in np.array_split(chosen, 1 + len(chosen) // WORDS_PER_CALL)
         ]
-        return pa.concat_arrays(parts).take(np.argsort(np.append(plain, others), kind="stable"))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(kinds), kind="stable"))
+
+    def _encode_small(self, words: list[str]) -> pa.Array:
+        """Words of small letters need no normalising or splitting, which take half the time."""
+        text = " ".join(words).translate(self._spelling)
+        return self._by_word(self._model.encode_batch_fast([text])[0].ids, words)
 
     def _encode_together(self, words: list[str]) -> pa.Array:
+        return self._by_word(self._ids([" ".join(words)])[0], words)
+
+    def _by_word(self, all_ids: list[int], words: list[str]) -> pa.Array:
         """One text of many words is cheaper, and can be cut up if each has just one word end."""
-        ids = np.array(self._ids([" ".join(words)])[0], ID_TYPE)
+        ids = np.array(all_ids, ID_TYPE)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return self._encode_each(words)
