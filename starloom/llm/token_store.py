@@ -36,7 +36,7 @@ from starloom.sources.tables import read_table, small_frame, table_path, write_t
 
 BLOCKS, FREQUENCIES = "blocks", "frequencies"
 INDEX = "first_doc_id long, last_doc_id long, doc_ids array<long>, lengths array<long>"
-PLAIN_SCHEMA = f"range_no long, start long, n_tokens long, {INDEX}, ids binary"
+PLAIN_SCHEMA = f"range_no long, start long, n_tokens long, {INDEX}, ids binary, counts array<long>"
 BLOCK_SCHEMA = f"start long, {INDEX}, block binary, first_token string"
 # Rows of megabytes need small row groups, and their size checked after every row.
 LARGE_ROWS = {
@@ -72,8 +72,9 @@ def write_token_store(
         rows = zip(table.ids.tolist(), table.frequencies.tolist())
         frequencies = small_frame(spark, rows, "token_id long, frequency long")
         write_table(frequencies.coalesce(1), folder, FREQUENCIES)
+        blocks = _with_corpus_starts(plain.where(F.col("range_no").isNotNull()).drop("counts"))
         (
-            map_batches(_with_corpus_starts(plain), partial(_encoded, table), BLOCK_SCHEMA)
+            map_batches(blocks, partial(_encoded, table), BLOCK_SCHEMA)
             .sortWithinPartitions("first_token", "start")
             .write.options(compression="none", **LARGE_ROWS)
             .partitionBy("first_token")
@@ -82,15 +83,21 @@ def write_token_store(
 
 
 def _plain_blocks(encoder: Broadcast, block_ids: int, batches: Batches) -> Batches:
-    """Blocks of ids not yet coded, whose `start` counts from the beginning of their range."""
-    range_no, done = TaskContext.get().partitionId(), 0
+    """Blocks of ids not yet coded, whose `start` counts from the beginning of their range.
+
+    The ids take as few bytes as they can. A range ends with a row that holds only its `counts`.
+    """
+    range_no, done, totals = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
     for batch in batches:
         doc_ids = numbers(batch["doc_id"])
         content, bounds = flat_bytes(encoder.value(batch["text"]))
         ids, offsets = content.view(ID_TYPE), bounds // ID_TYPE.itemsize
+        counts = np.bincount(ids, minlength=len(totals))
+        counts[: len(totals)] += totals
+        narrow_type = np.min_scalar_type(len(counts) - 1).newbyteorder("<")
         lengths = np.diff(offsets)
         cuts = np.array([0, *(block.stop for block in batches_within(lengths, block_ids))])
-        yield pa.record_batch(
+        blocks = pa.record_batch(
             {
                 "range_no": np.full(len(cuts) - 1, range_no),
                 "start": done + offsets[cuts[:-1]],
@@ -99,16 +106,21 @@ def _plain_blocks(encoder: Broadcast, block_ids: int, batches: Batches) -> Batch
                 "last_doc_id": doc_ids[cuts[1:] - 1],
                 "doc_ids": list_column(doc_ids, cuts),
                 "lengths": list_column(lengths, cuts),
-                "ids": binary_column(ids, offsets[cuts]),
+                "ids": binary_column(ids.astype(narrow_type), offsets[cuts]),
+                "counts": pa.nulls(len(cuts) - 1, pa.list_(pa.int64())),
             }
         )
-        done += len(ids)
+        yield blocks
+        done, totals = done + len(ids), counts
+    if done:
+        yield pa.RecordBatch.from_pylist([{"counts": totals}], blocks.schema)
 
 
 def _frequency_table(plain: DataFrame) -> FrequencyTable:
-    """Each task counts its ids, and one row per id of the vocabulary is collected."""
+    """Add up the counts of all ranges. One row per id of the vocabulary is collected."""
     counts = (
-        map_batches(plain.select("ids"), _id_counts, "token_id long, n long")
+        plain.select(F.posexplode("counts").alias("token_id", "n"))
+        .where(F.col("n") > 0)
         .groupBy("token_id")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -117,16 +129,6 @@ def _frequency_table(plain: DataFrame) -> FrequencyTable:
     return FrequencyTable.from_counts(numbers(counts["token_id"]), numbers(counts["n"]))
 
 
-def _id_counts(batches: Batches) -> Batches:
-    totals = np.zeros(0, np.int64)
-    for batch in batches:
-        counts = np.bincount(flat_bytes(batch["ids"])[0].view(ID_TYPE), minlength=len(totals))
-        counts[: len(totals)] += totals
-        totals = counts
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"token_id": used, "n": totals[used]})
-
-
 def _with_corpus_starts(plain: DataFrame) -> DataFrame:
     """Shift each range by the ids of those before it. One pair per range is collected."""
     sizes = dict(sorted(plain.groupBy("range_no").agg(F.sum("n_tokens")).collect()))
@@ -140,10 +142,11 @@ def _encoded(table: FrequencyTable, batches: Batches) -> Batches:
     """Code each block, and name each run of consecutive blocks after its first position."""
     run_start = expected = None
     for row in _single_rows(batches):
-        start = row["start"][0].as_py()
+        start, n_tokens = row["start"][0].as_py(), row["n_tokens"][0].as_py()
         run_start = run_start if start == expected else start
-        expected = start + row["n_tokens"][0].as_py()
-        block = encode_block(flat_bytes(row["ids"])[0].view(ID_TYPE), table)
+        expected = start + n_tokens
+        content, _ = flat_bytes(row["ids"])
+        block = encode_block(content.view(f"<u{len(content) // n_tokens}"), table)
         yield (
             row.select(["start", "first_doc_id", "last_doc_id", "doc_ids", "lengths"])
             .append_column("block", pa.array([block], pa.binary()))

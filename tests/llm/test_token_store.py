@@ -3,6 +3,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from starloom.llm.__main__ import main
 from starloom.llm.jobs import stored_token_ids
 from starloom.llm.rans import CorruptBlockError, FrequencyTable, decode_block, encode_block
 from starloom.llm.token_store import read_token_store, write_token_store
-from starloom.llm.tokens import token_ids, tokenizer_file
+from starloom.llm.tokens import SMALL_LETTERS, token_encoder, token_ids, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose
 from tests.support import assert_rows
 
@@ -85,6 +86,18 @@ def test_token_ids_are_those_of_the_library(spark, name):
         assert np.frombuffer(ids, "<u4").tolist() == [*expected, 5]
 
 
+@pytest.fixture(scope="module")
+def encode_batch():
+    return token_encoder(tokenizer_file(), 5)
+
+
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.text(SMALL_LETTERS + "     \n'.AÉœ\u0301", max_size=40), min_size=1))
+def test_words_of_small_letters_get_the_ids_of_the_library(encode_batch, library_ids, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encode_batch(pa.array(texts)).tolist()]
+    assert found == [[*library_ids(text), 5] for text in texts]
+
+
 def test_a_store_gives_back_all_documents_or_a_range(spark, as_if_large, tmp_path, library_ids):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, prose(rng, 40_000), *(prose(rng, rng.randrange(80)) for _ in range(150))]
@@ -111,6 +124,13 @@ def test_null_ids_repeated_rows_and_no_rows(spark, tmp_path, library_ids):
     assert_rows(read_token_store(spark, f"{tmp_path}/none"), [])
 
 
+@pytest.mark.parametrize("end_id", [255, 256, 65_535, 65_536])
+def test_ids_at_the_limit_of_each_width_come_back(spark, tmp_path, end_id):
+    write_token_store(documents(spark, ["", None]), str(tmp_path), tokenizer_file(), end_id)
+    ids = end_id.to_bytes(4, "little")
+    assert_rows(read_token_store(spark, str(tmp_path)), [(0, 0, ids), (1, 1, ids)])
+
+
 def test_the_stored_corpus_makes_the_round_trip(spark, small_dir, stored_texts, library_ids):
     rows = in_store_order({doc_id: library_ids(text) for doc_id, text in stored_texts.items()})
     expected = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for doc_id, start, ids in rows]
