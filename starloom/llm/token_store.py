@@ -92,9 +92,8 @@ def _plain_blocks(encoder: Broadcast, block_ids: int, batches: Batches) -> Batch
         doc_ids = numbers(batch["doc_id"])
         content, bounds = flat_bytes(encoder.value(batch["text"]))
         ids, offsets = content.view(ID_TYPE), bounds // ID_TYPE.itemsize
-        counts = np.bincount(ids, minlength=len(totals))
-        counts[: len(totals)] += totals
-        narrow_type = np.min_scalar_type(len(counts) - 1).newbyteorder("<")
+        totals = _added(totals, np.bincount(ids))
+        narrow_type = np.min_scalar_type(len(totals) - 1).newbyteorder("<")
         lengths = np.diff(offsets)
         cuts = np.array([0, *(block.stop for block in batches_within(lengths, block_ids))])
         blocks = pa.record_batch(
@@ -111,7 +110,7 @@ def _plain_blocks(encoder: Broadcast, block_ids: int, batches: Batches) -> Batch
             }
         )
         yield blocks
-        done, totals = done + len(ids), counts
+        done += len(ids)
     if done:
         yield pa.RecordBatch.from_pylist([{"counts": totals}], blocks.schema)
 
@@ -119,8 +118,7 @@ def _plain_blocks(encoder: Broadcast, block_ids: int, batches: Batches) -> Batch
 def _frequency_table(plain: DataFrame) -> FrequencyTable:
     """Add up the counts of all ranges. One row per id of the vocabulary is collected."""
     counts = (
-        plain.select(F.posexplode("counts").alias("token_id", "n"))
-        .where(F.col("n") > 0)
+        map_batches(plain.select("counts").dropna(), _summed_counts, "token_id long, n long")
         .groupBy("token_id")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -129,6 +127,20 @@ def _frequency_table(plain: DataFrame) -> FrequencyTable:
     return FrequencyTable.from_counts(numbers(counts["token_id"]), numbers(counts["n"]))
 
 
+def _summed_counts(batches: Batches) -> Batches:
+    totals = np.zeros(0, np.int64)
+    for row in _single_rows(batches):
+        totals = _added(totals, numbers(row["counts"].flatten()))
+    used = np.flatnonzero(totals)
+    yield pa.record_batch({"token_id": used, "n": totals[used]})
+
+
+def _added(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The sum of two arrays of counts by id, which may end at different ids."""
+    size = max(len(one), len(other))
+    return np.pad(one, (0, size - len(one))) + np.pad(other, (0, size - len(other)))
+
+
 def _with_corpus_starts(plain: DataFrame) -> DataFrame:
     """Shift each range by the ids of those before it. One pair per range is collected."""
     sizes = dict(sorted(plain.groupBy("range_no").agg(F.sum("n_tokens")).collect()))
