@@ -24,6 +24,9 @@ SQL_DEFAULTS = {
 
 # Adaptive execution merges shuffle partitions that turn out small, but does not split them.
 MIN_CLUSTER_PARTITIONS = 2000
+# A stream's state partitions are never merged, and each of their tasks reports a metric for every
+# one of them: 2,000 partitions send 700 MB back per batch, however few rows it has.
+MIN_STATE_PARTITIONS, MAX_STATE_PARTITIONS = 32, 400
 
 
 def build_session(
@@ -48,6 +51,12 @@ def partition_defaults(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """Two partitions of streaming state per core, within bounds, and no more than a shuffle has."""
+    for_cores = max(MIN_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    return min(for_cores, MAX_STATE_PARTITIONS, shuffle_partitions(spark))
+
+
 def _set_unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unchosen:
@@ -66,6 +75,22 @@ def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Overrule SQL settings, chosen or not, for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions a shuffle starts with, before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

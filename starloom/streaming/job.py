@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.runtime.scratch import scratch_scope
-from starloom.runtime.session import partition_defaults, temporary_defaults
+from starloom.runtime.session import (
+    default_state_partitions,
+    partition_defaults,
+    temporary_defaults,
+    temporary_settings,
+)
 
 # No job here may drop a late row, so none has a watermark and state grows with the distinct keys.
 # RocksDB keeps that state on disk instead of in the executors' heaps.
@@ -56,3 +61,22 @@ class StreamJob(ABC):
     def _write_in_scope(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):
             self.write_batch(batch, batch_no)
+
+
+class StatefulJob(StreamJob):
+    """A job whose streaming plan aggregates, and so keeps state from batch to batch.
+
+    The state has a partition count of its own, because a session's is meant for shuffles that are
+    merged afterwards. The first start fixes it for good; give `state_partitions` if the job will
+    outgrow the cluster that it starts on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
+        super().__init__(spark, path)
+        self.state_partitions = state_partitions
+
+    def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+        with temporary_defaults(self.spark, partition_defaults(self.spark)):
+            partitions = self.state_partitions or default_state_partitions(self.spark)
+            with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+                return super().start(arriving, every)

@@ -19,10 +19,10 @@ from starloom.sources.folder_tables import VersionedTable
 from starloom.sources.tables import run_to_end
 from starloom.streaming.backfill import backfill_registry
 from starloom.streaming.batch_table import BatchTable
-from starloom.streaming.job import StreamJob
+from starloom.streaming.job import StatefulJob, StreamJob
 
 
-class DistinctPermits(StreamJob):
+class DistinctPermits(StatefulJob):
     """Appends each permit once, when it is first seen, however much later it is repeated."""
 
     columns = ("ruc", "placa", "fecha_resolucion", "vigencia_hasta", "permiso_oper")

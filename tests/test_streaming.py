@@ -1,6 +1,7 @@
 """Streams fed batch by batch, out of order, and stopped in the middle of a batch."""
 
 from datetime import date, datetime
+from functools import partial
 from os import utime
 
 import pytest
@@ -11,6 +12,7 @@ from starloom.registry import validate_workbooks
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import FACT, STAR
 from starloom.registry.workbooks import Intake, read_files
+from starloom.runtime.session import default_state_partitions, temporary_settings
 from starloom.sources.files import LandingFolder
 from starloom.sql_checks import expected_sql, with_includes
 from starloom.streaming import (
@@ -131,6 +133,27 @@ def test_stops_before_and_after_a_batch_is_stored_change_nothing(feed, job_type,
     assert_rows(disturbed, rows_of(calm.job().read()))
 
 
+def state_partitions_of(fed: Feed) -> int:
+    return len(list(fed.folder.glob("job/checkpoint/state/0/[0-9]*")))
+
+
+@pytest.mark.parametrize("job_type", [DistinctPermits])
+def test_state_is_not_split_as_finely_as_the_shuffles_of_a_cluster(spark, feed, job_type):
+    fed = feed(job_type)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        found = fed.send(listing(1, "a", JUNE))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        assert state_partitions_of(fed) == default_state_partitions(spark) <= 400
+    assert found.count() == 1
+
+
+def test_state_keeps_the_partitions_chosen_at_its_first_start(feed):
+    feed(partial(DistinctPermits, state_partitions=3)).send(*FIRST)
+    resumed = feed(DistinctPermits)
+    assert resumed.send(*FIRST, *SECOND).count() == 3
+    assert state_partitions_of(resumed) == 3
+
+
 def test_the_streamed_star_has_the_batch_values_and_gapless_ids(spark, odd_dir, as_if_large):
     found = stream_star_load(spark, odd_dir)
     values = f"SELECT * EXCLUDE ({', '.join(STAR.id_columns)}) FROM ${{registry_to_star}}"
