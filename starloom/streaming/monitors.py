@@ -72,7 +72,7 @@ class UpsertJob(StreamJob):
         return VersionedTable(self.spark, f"{self.path}/table", self.keys)
 
 
-class CurrentVehicles(UpsertJob):
+class CurrentVehicles(StatefulJob, UpsertJob):
     """Each plate's row with the latest cut-off. An older one that comes late overwrites nothing."""
 
     keys = ("placa",)
