@@ -94,7 +94,7 @@ class CurrentVehicles(StatefulJob, UpsertJob):
         )
 
 
-class ArrivalAudit(UpsertJob):
+class ArrivalAudit(StatefulJob, UpsertJob):
     """Per week of arrival: the rows, their missing keys, and their delay since the cut-off."""
 
     keys = ("week_start",)

@@ -137,7 +137,7 @@ def state_partitions_of(fed: Feed) -> int:
     return len(list(fed.folder.glob("job/checkpoint/state/0/[0-9]*")))
 
 
-@pytest.mark.parametrize("job_type", [DistinctPermits, CurrentVehicles])
+@pytest.mark.parametrize("job_type", [DistinctPermits, CurrentVehicles, ArrivalAudit])
 def test_state_is_not_split_as_finely_as_the_shuffles_of_a_cluster(spark, feed, job_type):
     fed = feed(job_type)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
