@@ -1,16 +1,18 @@
 """From a flat table to a star, and back."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.values import all_of
+from starloom.functions.values import all_of, key_hash
 from starloom.operators.dedup import first_per_key
 from starloom.operators.joins import Lookup, Spread, attach
 from starloom.operators.numbering import add_surrogate_key
 from starloom.plans.layout import Dimension, Star
 from starloom.runtime.parallel import in_parallel
+from starloom.runtime.sizing import is_small
 
 Tables = Mapping[str, DataFrame]
 # A working column: how many rows have a member's key. It tells the fact's joins what to salt.
@@ -47,17 +49,22 @@ def build_dimension(rows: DataFrame, dimension: Dimension, order: str) -> DataFr
     return as_members(number_members(rows, dimension, order), dimension)
 
 
-def attach_ids(
-    rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables, order: str
-) -> DataFrame:
-    """Add each dimension's id to the rows. `tables` must hold each natural key at most once."""
+def id_lookups(dimensions: Sequence[Dimension], tables: Tables) -> list[Lookup]:
+    """The lookups of the dimensions' ids by natural key."""
     lookups = []
     # A join lets go of its key columns, so the widest keys go first and later shuffles shrink.
     for dimension in sorted(dimensions, key=lambda d: -len(d.keys)):
         members, keys = tables[dimension.name], dimension.keys
         uses = [USES] if USES in members.columns else []
         lookups.append(Lookup(members.select(dimension.id_column, *keys, *uses), keys, *uses))
-    return attach(rows, lookups, spread_by=order)
+    return lookups
+
+
+def attach_ids(
+    rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables, order: str
+) -> DataFrame:
+    """Add each dimension's id to the rows. `tables` must hold each natural key at most once."""
+    return attach(rows, id_lookups(dimensions, tables), spread_by=order)
 
 
 def build_fact(rows: DataFrame, star: Star, tables: Tables, order: str) -> DataFrame:
@@ -65,6 +72,36 @@ def build_fact(rows: DataFrame, star: Star, tables: Tables, order: str) -> DataF
     return attach_ids(rows, star.dimensions, tables, order).select(*star.fact_columns)
 
 
+def short_lookups(
+    rows: DataFrame, dimensions: Sequence[Dimension], tables: Tables
+) -> tuple[DataFrame, list[Lookup]]:
+    """The rows and their `id_lookups`, arranged so that the joins shuffle as little as possible.
+
+    Small dimensions go first, which sheds their keys before any shuffle. In large ones, a hash
+    stands in for a key of several columns. Every row's key must be among the members: a hash that
+    no two members share then finds exactly the same one. Where two do, the whole key is used.
+    """
+    if is_small(rows):
+        return rows, id_lookups(dimensions, tables)
+    lookups = []
+    for dimension in sorted(dimensions, key=lambda d: len(d.keys)):
+        (lookup,) = id_lookups([dimension], tables)
+        if not is_small(lookup.members) and _hash_can_stand_in(rows, lookup):
+            name, hashed = f"_{dimension.id_column}_hash", key_hash(lookup.keys)
+            rows = rows.withColumn(name, F.when(has_member(dimension), hashed))
+            members = lookup.members.withColumn(name, hashed).drop(*lookup.keys)
+            lookup = lookup._replace(members=members, keys=[name])
+        lookups.append(lookup)
+    return rows, sorted(lookups, key=lambda lookup: not is_small(lookup.members))
+
+
+def _hash_can_stand_in(rows: DataFrame, lookup: Lookup) -> bool:
+    members, keys, _ = lookup
+    if len(keys) == 1 or rows.select(*keys).dtypes != members.select(*keys).dtypes:
+        return False
+    return members.groupBy(key_hash(keys)).count().where(F.col("count") > 1).isEmpty()
+
+
 def build_star(rows: DataFrame, star: Star, order: str) -> dict[str, DataFrame]:
     """All tables of the star by name, in load order: the dimensions, then the fact.
 

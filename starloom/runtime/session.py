@@ -22,8 +22,17 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# For copies of whole rows: a third smaller than with snappy, and dealt into their folders or
+# buckets without the sort, and the spill, that would otherwise come first.
+WRITE_DEFAULTS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
 # Adaptive execution merges shuffle partitions that turn out small, but does not split them.
 MIN_CLUSTER_PARTITIONS = 2000
+# A stream's batch is a fraction of a table. Cut as finely, its shuffles would compress worse.
+MIN_BATCH_PARTITIONS = 200
 # A stream's state partitions are never merged, and each of their tasks reports a metric for every
 # one of them: 2,000 partitions send 700 MB back per batch, however few rows it has.
 MIN_STATE_PARTITIONS, MAX_STATE_PARTITIONS = 32, 400
@@ -41,10 +50,10 @@ def build_session(
     return spark
 
 
-def partition_defaults(spark: SparkSession) -> dict[str, str]:
+def partition_defaults(spark: SparkSession, floor: int = MIN_CLUSTER_PARTITIONS) -> dict[str, str]:
     """Task counts that fit the session. Spark would shuffle in 200 and list files in 10,000."""
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(MIN_CLUSTER_PARTITIONS, 4 * cores)
+    partitions = cores if is_local(spark) else max(floor, 4 * cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partitions),

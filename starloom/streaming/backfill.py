@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import ROW_ID, WAREHOUSE_NAMES, raw_schema
+from starloom.runtime.session import WRITE_DEFAULTS, temporary_defaults
 from starloom.runtime.storage import Storage
 from starloom.sources.files import arrival_options
 from starloom.sources.tables import table_path
@@ -33,7 +34,8 @@ def land_in_instalments(
     storage = Storage(rows.sparkSession, folder)
     with storage.staging_folder(folder) as staging:
         share = F.pmod(F.xxhash64(identity), F.lit(instalments))
-        rows.withColumn("share", share).write.partitionBy("share").parquet(staging)
+        with temporary_defaults(rows.sparkSession, WRITE_DEFAULTS):
+            rows.withColumn("share", share).write.partitionBy("share").parquet(staging)
         for share_no in range(instalments):
             waiting, landed = f"{staging}/share={share_no}", f"{folder}/instalment-{share_no}"
             if not storage.exists(waiting):

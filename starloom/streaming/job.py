@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.runtime.scratch import scratch_scope
 from starloom.runtime.session import (
+    MIN_BATCH_PARTITIONS,
     default_state_partitions,
     partition_defaults,
     temporary_defaults,
@@ -55,7 +56,8 @@ class StreamJob(ABC):
             .foreachBatch(self._write_in_scope)
             .trigger(**trigger)
         )
-        with temporary_defaults(self.spark, {**STATE_DEFAULTS, **partition_defaults(self.spark)}):
+        partitions = partition_defaults(self.spark, MIN_BATCH_PARTITIONS)
+        with temporary_defaults(self.spark, {**STATE_DEFAULTS, **partitions}):
             return writer.start()
 
     def _write_in_scope(self, batch: DataFrame, batch_no: int) -> None:

@@ -1,19 +1,22 @@
 """Streams that load: workbooks into a table, and registry rows into or against a warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.functions.values import any_of
+from starloom.operators.blocks import POSITION, Blocks, in_blocks
 from starloom.operators.dedup import first_per_key
 from starloom.plans.build import (
     Tables,
     as_members,
     attach_ids,
-    build_fact,
     flatten_star,
     has_member,
+    short_lookups,
 )
 from starloom.plans.layout import Dimension
 from starloom.plans.merge import assign_ids
@@ -86,15 +89,21 @@ class StarLoad(StreamJob):
     A member is appended once, with the row_id that introduced it. If a smaller row_id arrives
     late, its attributes are appended as a correction, and readers take the smallest. So a batch
     writes only its own members, scans the stored ones once, and notes the last id given out.
+
+    A batch's rows are never shuffled. Members are chosen by their keys alone, and attributes are
+    read only for those that have to be stored.
     """
 
     star = STAR.keeping(ROW_ID)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        rows = materialize(clean(batch, ROW_ID, *CLEAN_COLUMNS))
-        used = in_parallel(self.spark, lambda d: self._admit(rows, d, batch_no), STAR.dimensions)
-        fact = build_fact(rows, self.star, dict(zip(STAR.table_names, used)), ROW_ID)
-        self._fact().append_batch(fact, batch_no)
+        dimensions = self.star.dimensions
+        with in_blocks(clean(batch, ROW_ID, *CLEAN_COLUMNS)) as blocks:
+            used = in_parallel(self.spark, lambda d: self._admit(blocks, d, batch_no), dimensions)
+            members = dict(zip(STAR.table_names, used))
+            rows, lookups = short_lookups(blocks.rows, dimensions, members)
+            fact = replace(blocks, rows=rows).attach(lookups).select(*self.star.fact_columns)
+            self._fact().append_batch(fact, batch_no)
 
     def tables(self) -> Tables:
         """The six tables. The fact is pinned first, so all of its members are there."""
@@ -104,16 +113,19 @@ class StarLoad(StreamJob):
     def read(self) -> DataFrame:
         return flatten_star(self.star, self.tables(), spread_by=ROW_ID)
 
-    def _admit(self, rows: DataFrame, dimension: Dimension, batch_no: int) -> DataFrame:
+    def _admit(self, blocks: Blocks, dimension: Dimension, batch_no: int) -> DataFrame:
         """Store the batch's new members and corrections; return all the members that it uses."""
         table, id_column = self._members(dimension), dimension.id_column
         stored = table.read().where(~F.col("is_correction"))
         known = stored.select(id_column, *dimension.keys, F.col(ROW_ID).alias("introduced_by"))
         last_id = table.last_note().get("last_id", 0)
-        used, n_new = assign_ids(rows, dimension, ROW_ID, known, last_id)
+        narrow = replace(dimension, attributes=(POSITION,)) if dimension.attributes else dimension
+        used, n_new = assign_ids(blocks.rows, narrow, ROW_ID, known, last_id)
         is_known = F.isnotnull("introduced_by")
         corrects = F.lit(bool(dimension.attributes)) & (F.col(ROW_ID) < F.col("introduced_by"))
         changes = used.where(~is_known | corrects).withColumn("is_correction", is_known)
+        if dimension.attributes:
+            changes = blocks.fetch(changes, dimension.attributes)
         members = as_members(changes, dimension, ROW_ID, "is_correction")
         table.append_batch(members, batch_no, {"last_id": last_id + n_new})
         return used

@@ -1,6 +1,10 @@
 """Comparing DataFrames with expected rows and with SQL, and stopping jobs midway."""
 
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.runtime.storage import Storage
+from starloom.sources.folder_tables import FolderTable
 
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
@@ -57,6 +62,23 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows_of(expected))
 
 
+@contextmanager
+def shuffled_on_the_way_to(part_of_path: str) -> Iterator[set[str]]:
+    """Within a `with` block, gather the columns that the appends to one such table shuffle."""
+    shuffled, append = set(), FolderTable.append
+
+    def explain_and_append(table: FolderTable, rows: DataFrame, *args, **options) -> int:
+        if part_of_path in table.path:
+            with redirect_stdout(StringIO()) as plan:
+                rows.explain("formatted")
+            for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue()):
+                shuffled.update(re.findall(r"(\w+)#", columns))
+        return append(table, rows, *args, **options)
+
+    with patch.object(FolderTable, "append", explain_and_append):
+        yield shuffled
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -30,7 +30,14 @@ from starloom.streaming.monitors import (
     DistinctPermits,
     DoubleListings,
 )
-from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stopped_before_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    shuffled_on_the_way_to,
+    stopped_before_commit,
+)
 from tests.tables import registry_rows, save_tables
 from tests.workbook_files import registry_workbook
 
@@ -165,6 +172,24 @@ def test_the_streamed_star_has_the_batch_values_and_gapless_ids(spark, odd_dir,
         assert len({row[1:] for row in members}) == len(members)
 
 
+def test_a_batch_becomes_facts_without_being_shuffled(spark, feed, as_if_large):
+    with shuffled_on_the_way_to(FACT) as shuffled:
+        found = feed(StarLoad).send(*FIRST, *SECOND)
+    assert "placa" in shuffled and shuffled.isdisjoint(["row_id", "permiso_oper", "razon_social"])
+    assert_rows(
+        found.select("row_id", "id_empresa", "id_vehiculo", "marca"),
+        [(1, 1, 1, "early"), (2, 2, 2, None), (3, 2, 1, "early"), (4, 2, 1, "early")],
+    )
+    assert not spark.catalog.listTables(pattern="blocks_*")
+
+
+def test_a_row_sent_twice_in_a_batch_stores_its_member_once(spark, feed):
+    star = feed(StarLoad)
+    assert star.send(*SECOND, *SECOND).count() == 4
+    stored = spark.read.parquet(f"{star.folder}/job/dim_vehiculo")
+    assert_rows(stored.select("placa", "marca"), [("A1", "early"), ("B2", None)])
+
+
 def test_many_batches_leave_few_folders_and_replays_add_nothing(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     for batch_no in range(50):
