@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.registry import validate_workbooks
 from starloom.registry.cleaning import read_registry
-from starloom.registry.layout import FACT, STAR
+from starloom.registry.layout import FACT, STAR, raw_schema
 from starloom.registry.workbooks import Intake, read_files
 from starloom.runtime.session import default_state_partitions, temporary_settings
 from starloom.sources.files import LandingFolder
@@ -236,6 +236,15 @@ def test_resolved_and_pending_rows_lie_apart_and_a_rerun_adds_none(spark, small_
     assert_rows(stream_warehouse_lookup(spark, small_dir, str(tmp_path)), first)
 
 
+def test_a_lookup_in_large_dimensions_shuffles_only_keys(spark, odd_dir, as_if_large, tmp_path):
+    with shuffled_on_the_way_to("/table") as shuffled:
+        found = stream_warehouse_lookup(spark, odd_dir, str(tmp_path))
+    assert "placa" in shuffled and shuffled.isdisjoint(["row_id", "src_file", "n_chasis"])
+    assert_matches_sql(found, expected_sql("stream_warehouse_lookup"), odd_dir)
+    arrived = read_registry(spark, odd_dir).select(*raw_schema().names)
+    assert_rows(spark.read.parquet(f"{tmp_path}/table").select(*arrived.columns), rows_of(arrived))
+
+
 def test_each_workbook_is_ingested_or_refused_exactly_once(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
