@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.values import all_of, key_hash
+from starloom.functions.values import all_of, any_of, key_hash
 from starloom.operators.columns import rename_columns
 from starloom.operators.sketches import frequent_values
 from starloom.runtime.session import shuffle_partitions
@@ -64,7 +64,9 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Spread = None)
         hot_keys = find_hot_keys(rows, lookups)
     if any(hot_keys):
         lot = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
-        rows = rows.withColumn("_lot", lot)
+        # The lot rides through every shuffle. Where no join needs it, a zero compresses away.
+        is_hot = [key_hash(own.keys).isin(*hot) for own, hot in zip(lookups, hot_keys) if hot]
+        rows = rows.withColumn("_lot", F.when(any_of(is_hot), lot).otherwise(0))
     for lookup, hot in zip(lookups, hot_keys):
         members = lookup.members.drop(lookup.frequency) if lookup.frequency else lookup.members
         if hot:

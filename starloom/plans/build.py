@@ -68,8 +68,12 @@ def attach_ids(
 
 
 def build_fact(rows: DataFrame, star: Star, tables: Tables, order: str) -> DataFrame:
-    """One fact row per input row, repeats included, with ids in place of natural keys."""
-    return attach_ids(rows, star.dimensions, tables, order).select(*star.fact_columns)
+    """One fact row per input row, repeats included, with ids in place of natural keys.
+
+    `tables` must hold the member of every row that has one, and each natural key at most once.
+    """
+    rows, lookups = short_lookups(rows, star.dimensions, tables)
+    return attach(rows, lookups, spread_by=order).select(*star.fact_columns)
 
 
 def short_lookups(

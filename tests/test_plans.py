@@ -3,13 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.catalog import catalog_inventory
 from starloom.estimates import audit_sample
 from starloom.history import permit_coverage_gaps, vehicle_history
 from starloom.operators import joins
+from starloom.plans import build
 from starloom.registry import clean_registry, permit_fact
+from starloom.registry.layout import COMPANY, FACT, SPECIFICATION, TIME
 from starloom.runtime.session import temporary_defaults
+from starloom.sql_checks import expected_sql
+from starloom.warehouse import load_restart
+from tests.support import assert_matches_sql, shuffled_on_the_way_to
 
 
 @pytest.fixture
@@ -57,3 +63,16 @@ def test_large_dimensions_are_salted_from_their_own_counts(
     monkeypatch.delattr(joins, "frequent_values")
     plan = plan_of(permit_fact(spark, odd_dir), "simple")
     assert "_salt" in plan and "Broadcast" not in plan
+
+
+def test_a_restarted_load_shuffles_no_key_of_several_columns(spark, odd_dir, as_if_large):
+    with shuffled_on_the_way_to(FACT) as shuffled:
+        totals = load_restart(spark, odd_dir)
+    assert "placa" in shuffled
+    assert shuffled.isdisjoint([*COMPANY.keys, *SPECIFICATION.keys, *TIME.keys])
+    assert_matches_sql(totals, expected_sql("load_restart"), odd_dir)
+
+
+def test_members_with_one_hash_are_told_apart(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(build, "key_hash", lambda keys: F.xxhash64(*keys) % 2)
+    assert_matches_sql(permit_fact(spark, odd_dir), expected_sql("permit_fact"), odd_dir)
