@@ -7,7 +7,8 @@ from threading import Event
 
 from pyspark.sql import SparkSession
 
-POLL_SECONDS = 0.05
+# The tasks of a small stage end within a few milliseconds of each other.
+POLL_SECONDS = 0.002
 
 
 @contextmanager
@@ -19,16 +20,17 @@ def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """
     context, ended = spark.sparkContext._jsc.sc(), Event()
     tracker, host = context.statusTracker(), context.env().blockManager().blockManagerId().host()
+    stages = context.taskScheduler().rootPool().schedulableQueue()
 
-    def is_half_done(stage_id: int) -> bool:
-        stage = tracker.getStageInfo(stage_id)
-        return stage.isDefined() and stage.get().numCompletedTasks() > 0
+    def is_any_half_done() -> bool:
+        # The tracker refreshes its task counts only every 100 ms, which a short stage outruns.
+        return any(stage.tasksSuccessful() > 0 for stage in stages.toArray())
 
     def keep_losing() -> set[int]:
         hit = set()
         while not ended.wait(POLL_SECONDS):
-            running, stages = set(tracker.getActiveJobIds()), tracker.getActiveStageIds()
-            if running and running.isdisjoint(hit) and any(map(is_half_done, stages)):
+            running = set(tracker.getActiveJobIds())
+            if running and running.isdisjoint(hit) and is_any_half_done():
                 context.dagScheduler().workerRemoved("worker", host, "removed by a test")
                 hit |= running
         return hit
