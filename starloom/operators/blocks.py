@@ -10,10 +10,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import all_of
+from starloom.operators.dedup import distinct_rows
 from starloom.operators.joins import Lookup, null_safe_join
 from starloom.runtime.scratch import scratch_path
 from starloom.runtime.session import WRITE_DEFAULTS, shuffle_partitions, temporary_defaults
@@ -22,6 +23,8 @@ from starloom.runtime.storage import Storage
 
 # Working columns: a number that tells even identical rows apart, and its leading bits.
 POSITION, BLOCK = "_stored_at", "_block"
+# A working column of members: the blocks that hold their key, each once however many rows it has.
+USED_IN = "_used_in"
 # A block holds up to 131,072 consecutive rows of one task.
 BLOCK_BITS = 17
 # Well below the size of a block, so that few blocks have to share a bucket and its task.
@@ -37,16 +40,26 @@ class Blocks:
     rows: DataFrame
     n_buckets: int
 
+    def distinct_keys(self, keys: Sequence[str], order: str) -> DataFrame:
+        """Each block's distinct keys, with the `order` and `POSITION` of their first row there.
+
+        They are partitioned by key, ready to be grouped across blocks.
+        """
+        position = F.min_by(POSITION, order).alias(POSITION)
+        return distinct_rows(self.rows, [BLOCK, *keys], order, position).repartition(*keys)
+
     def attach(self, lookups: Sequence[Lookup]) -> DataFrame:
-        """The rows with each lookup's other columns, or nulls where a row's key has no member."""
+        """The rows with each lookup's other columns, or nulls where a row's key has no member.
+
+        Members that have `USED_IN` go straight to those blocks, without a pass to ask for keys.
+        """
         rows = self.rows
         for members, keys, frequency in lookups:
             members = members.drop(frequency) if frequency else members
             if is_small(members):
-                rows = null_safe_join(rows, members, keys, "left")
+                rows = null_safe_join(rows, members.drop(USED_IN), keys, "left")
             else:
-                wanted = self.rows.select(BLOCK, *keys).distinct()
-                rows = self._join(rows, null_safe_join(wanted, members, keys), keys, "left")
+                rows = self._join(rows, self._members_by_block(members, keys), keys, "left")
         return rows.drop(POSITION, BLOCK)
 
     def fetch(self, wanted: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -54,6 +67,12 @@ class Blocks:
         rows = self.rows.select(BLOCK, POSITION, *names)
         return self._join(rows, _with_block(wanted), [POSITION], "right").drop(POSITION, BLOCK)
 
+    def _members_by_block(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if USED_IN in members.columns:
+            return members.withColumn(BLOCK, F.explode(USED_IN)).drop(USED_IN)
+        wanted = self.rows.select(BLOCK, *keys).distinct()
+        return null_safe_join(wanted, members, keys)
+
     def _join(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         aliases = {name: f"_other_{name}" for name in (BLOCK, *keys)}
         beside = other.repartition(self.n_buckets, BLOCK).withColumnsRenamed(aliases)
@@ -83,5 +102,10 @@ def in_blocks(rows: DataFrame) -> Iterator[Blocks]:
         spark.sql(f"DROP TABLE {name}")
 
 
+def used_in() -> Column:
+    """In an aggregate of `Blocks.distinct_keys` by key, the column `USED_IN`."""
+    return F.collect_list(BLOCK).alias(USED_IN)
+
+
 def _with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BLOCK, F.shiftright(POSITION, BLOCK_BITS))

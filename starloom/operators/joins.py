@@ -125,9 +125,15 @@ def _salted_join(
 
 
 def look_up(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], spread_by: Spread = None
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    spread_by: Spread = None,
+    keys_repeat: bool = True,
 ) -> DataFrame:
-    """`attach` for a single table."""
+    """`attach` for a single table. If no key repeats in `rows`, no pass looks for hot ones."""
+    if not keys_repeat and not is_small(rows):
+        return null_safe_join(rows, members, keys, "left")
     return attach(rows, [Lookup(members, keys)], spread_by)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import all_of, key_hash
+from starloom.operators.blocks import USED_IN
 from starloom.operators.dedup import first_per_key
 from starloom.operators.joins import Lookup, Spread, attach
 from starloom.operators.numbering import add_surrogate_key
@@ -25,10 +26,13 @@ def has_member(dimension: Dimension) -> Column:
     return all_of([F.isnotnull(key) for key in must_be_filled])
 
 
-def first_rows(rows: DataFrame, dimension: Dimension, order: str) -> DataFrame:
-    """The keys, attributes and `order` of the first row of each member-to-be, and its `USES`."""
+def first_rows(rows: DataFrame, dimension: Dimension, order: str, *totals: Column) -> DataFrame:
+    """The keys, attributes and `order` of the first row of each member-to-be, and its `USES`.
+
+    `totals` are further aggregates over all of a member's rows.
+    """
     rows, uses = rows.where(has_member(dimension)), F.count("*").alias(USES)
-    return first_per_key(rows, dimension.keys, dimension.attributes, order, uses)
+    return first_per_key(rows, dimension.keys, dimension.attributes, order, uses, *totals)
 
 
 def as_members(numbered: DataFrame, dimension: Dimension, *keep: str) -> DataFrame:
@@ -56,7 +60,9 @@ def id_lookups(dimensions: Sequence[Dimension], tables: Tables) -> list[Lookup]:
     for dimension in sorted(dimensions, key=lambda d: -len(d.keys)):
         members, keys = tables[dimension.name], dimension.keys
         uses = [USES] if USES in members.columns else []
-        lookups.append(Lookup(members.select(dimension.id_column, *keys, *uses), keys, *uses))
+        blocks = [USED_IN] if USED_IN in members.columns else []
+        members = members.select(dimension.id_column, *keys, *uses, *blocks)
+        lookups.append(Lookup(members, keys, *uses))
     return lookups
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import count_true
@@ -14,7 +14,7 @@ from starloom.plans.layout import Dimension, Star
 from starloom.plans.stored import known_ids, largest_id, read_placeholders, real_members
 from starloom.runtime.parallel import in_parallel, side_by_side
 from starloom.runtime.scratch import materialize, materialize_measured
-from starloom.runtime.sizing import is_small
+from starloom.runtime.sizing import estimated_bytes, is_small
 from starloom.sources.folder_tables import FolderTable, FolderWarehouse, new_load_id
 
 log = logging.getLogger(__name__)
@@ -67,24 +67,32 @@ def merge_into_star(
 
 
 def assign_ids(
-    rows: DataFrame, dimension: Dimension, order: str, known: DataFrame, last_id: int
+    rows: DataFrame,
+    dimension: Dimension,
+    order: str,
+    known: DataFrame,
+    last_id: int,
+    *totals: Column,
 ) -> tuple[DataFrame, int]:
     """The first row of each natural key in `rows` with an id, and how many of the ids are new.
 
     A key in `known` gets its id and other columns from there. The rest are numbered after
-    `last_id` by first appearance.
+    `last_id` by first appearance. `totals` are further aggregates over all of a key's rows.
     """
-    id_column, offered = dimension.id_column, first_rows(rows, dimension, order)
-    if not is_small(known):
-        # Once stored, few keys are seen to be few, and then spare the known ones a shuffle.
+    id_column, offered = dimension.id_column, first_rows(rows, dimension, order, *totals)
+    if not is_small(known) and estimated_bytes(known) > estimated_bytes(offered):
+        # Once stored, few keys are seen to be few, and then spare the many known ones a shuffle.
         offered = materialize(offered)
     used, measured = materialize_measured(
-        look_up(offered, known, dimension.keys), n_new=F.count_if(F.isnull(id_column))
+        look_up(offered, known, dimension.keys, keys_repeat=False),
+        n_new=F.count_if(F.isnull(id_column)),
+        n_known=F.count(id_column),
     )
     if measured["n_new"]:
         unknown = used.where(F.isnull(id_column)).drop(id_column)
         numbered = add_surrogate_key(unknown, id_column, order, after=last_id)
-        used = used.where(F.isnotnull(id_column)).unionByName(numbered)
+        found = used.where(F.isnotnull(id_column))
+        used = found.unionByName(numbered) if measured["n_known"] else numbered
     return used, measured["n_new"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.functions.values import any_of
-from starloom.operators.blocks import POSITION, Blocks, in_blocks
+from starloom.operators.blocks import POSITION, Blocks, in_blocks, used_in
 from starloom.operators.dedup import first_per_key
 from starloom.plans.build import (
     Tables,
@@ -94,7 +94,8 @@ class StarLoad(StreamJob):
     writes only its own members, scans the stored ones once, and notes the last id given out.
 
     A batch's rows are never shuffled. Members are chosen by their keys alone, and attributes are
-    read only for those that have to be stored.
+    read only for those that have to be stored. The pass that finds a member also notes the blocks
+    that use it, so the fact takes just one more pass, however many dimensions are large.
     """
 
     star = STAR.keeping(ROW_ID)
@@ -123,8 +124,10 @@ class StarLoad(StreamJob):
         known = stored.select(id_column, *dimension.keys, F.col(ROW_ID).alias("introduced_by"))
         last_id = table.last_note().get("last_id", 0)
         narrow = replace(dimension, attributes=(POSITION,)) if dimension.attributes else dimension
-        used, n_new = assign_ids(blocks.rows, narrow, ROW_ID, known, last_id)
-        is_known = F.isnotnull("introduced_by")
+        offered = blocks.distinct_keys(dimension.keys, ROW_ID)
+        used, n_new = assign_ids(offered, narrow, ROW_ID, known, last_id, used_in())
+        # Tested on the id, so that Parquet's statistics can rule out the files of known members.
+        is_known = F.col(id_column) <= last_id
         corrects = F.lit(bool(dimension.attributes)) & (F.col(ROW_ID) < F.col("introduced_by"))
         changes = used.where(~is_known | corrects).withColumn("is_correction", is_known)
         if dimension.attributes:

@@ -62,21 +62,35 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows_of(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of each numbered step."""
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain("formatted")
+    return plan.getvalue()
+
+
 @contextmanager
-def shuffled_on_the_way_to(part_of_path: str) -> Iterator[set[str]]:
-    """Within a `with` block, gather the columns that the appends to one such table shuffle."""
-    shuffled, append = set(), FolderTable.append
+def plans_on_the_way_to(part_of_path: str) -> Iterator[list[str]]:
+    """Within a `with` block, gather the plans of the appends to one such table."""
+    plans, append = [], FolderTable.append
 
     def explain_and_append(table: FolderTable, rows: DataFrame, *args, **options) -> int:
         if part_of_path in table.path:
-            with redirect_stdout(StringIO()) as plan:
-                rows.explain("formatted")
-            for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue()):
-                shuffled.update(re.findall(r"(\w+)#", columns))
+            plans.append(plan_of(rows))
         return append(table, rows, *args, **options)
 
     with patch.object(FolderTable, "append", explain_and_append):
+        yield plans
+
+
+@contextmanager
+def shuffled_on_the_way_to(part_of_path: str) -> Iterator[set[str]]:
+    """Within a `with` block, gather the columns that the appends to one such table shuffle."""
+    shuffled = set()
+    with plans_on_the_way_to(part_of_path) as plans:
         yield shuffled
+    for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans)):
+        shuffled.update(re.findall(r"(\w+)#", columns))
 
 
 class Stopped(Exception):

@@ -1,8 +1,10 @@
 """Streams fed batch by batch, out of order, and stopped in the middle of a batch."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 from os import utime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,11 +36,12 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    plans_on_the_way_to,
     rows_of,
     shuffled_on_the_way_to,
     stopped_before_commit,
 )
-from tests.tables import registry_rows, save_tables
+from tests.tables import NAN, registry_rows, save_tables
 from tests.workbook_files import registry_workbook
 
 MARCH, JUNE = date(2023, 3, 31), date(2023, 6, 30)
@@ -183,6 +186,36 @@ def test_a_batch_becomes_facts_without_being_shuffled(spark, feed, as_if_large):
     assert not spark.catalog.listTables(pattern="blocks_*")
 
 
+def test_the_fact_reads_a_batch_once_and_no_pass_looks_for_hot_keys(spark, as_if_large, tmp_path):
+    raw = read_registry(spark, save_tables(tmp_path / "input", registry=registry_rows(*FIRST)))
+    with (
+        plans_on_the_way_to(FACT) as plans,
+        patch("starloom.operators.joins.frequent_values") as frequent_values,
+    ):
+        StarLoad(spark, str(tmp_path / "job")).write_batch(raw, 0)
+    assert [len(re.findall(r"\) Scan parquet \S*blocks_", plan)) for plan in plans] == [1]
+    frequent_values.assert_not_called()
+
+
+def test_ids_reach_every_block_with_null_empty_and_repeated_keys(spark, as_if_large, tmp_path):
+    rows = registry_rows(
+        {"marca": "early", "alto": -0.0},
+        {"placa": "", "ruc": "a", "alto": NAN},
+        {"placa": "A", "razon_social": "a", "alto": 0.0, "combustible": "GNV"},
+        {"marca": "late", "ruc": "a"},
+        {"placa": "", "marca": "late", "combustible": ""},
+    )
+    data_dir = save_tables(tmp_path / "input", registry=[*rows, rows[1], rows[2]])
+    raw, job = read_registry(spark, data_dir), StarLoad(spark, str(tmp_path / "job"))
+    with patch("starloom.operators.blocks.BLOCK_BITS", 1):
+        for batch_no, share in enumerate(["row_id > 10", "row_id < 10", "row_id = 10"]):
+            job.write_batch(raw.where(share), batch_no)
+    ids = ["id_empresa", "id_vehiculo", "id_caracteristicas_tecnicas", "id_combustible"]
+    once = [(10, 3, 3, 2, None, "early"), (40, 1, 3, 1, None, "early"), (50, 3, 1, 1, 2, None)]
+    twice = [(20, 1, 1, 1, None, None), (30, 2, 2, 2, 1, None)]
+    assert_rows(job.read().select("row_id", *ids, "marca"), once + 2 * twice)
+
+
 def test_a_row_sent_twice_in_a_batch_stores_its_member_once(spark, feed):
     star = feed(StarLoad)
     assert star.send(*SECOND, *SECOND).count() == 4
