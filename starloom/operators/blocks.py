@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.values import all_of
+from starloom.functions.values import all_of, key_hash
 from starloom.operators.dedup import distinct_rows
 from starloom.operators.joins import Lookup, null_safe_join
 from starloom.runtime.scratch import scratch_path
@@ -25,6 +25,8 @@ from starloom.runtime.storage import Storage
 POSITION, BLOCK = "_stored_at", "_block"
 # A working column of members: the blocks that hold their key, each once however many rows it has.
 USED_IN = "_used_in"
+# A working column of members: the hash of their key, by which blocks ask for them.
+KEY_HASH = "_key_hash"
 # A block holds up to 131,072 consecutive rows of one task.
 BLOCK_BITS = 17
 # Well below the size of a block, so that few blocks have to share a bucket and its task.
@@ -57,7 +59,7 @@ class Blocks:
         for members, keys, frequency in lookups:
             members = members.drop(frequency) if frequency else members
             if is_small(members):
-                rows = null_safe_join(rows, members.drop(USED_IN), keys, "left")
+                rows = null_safe_join(rows, members.drop(USED_IN, KEY_HASH), keys, "left")
             else:
                 rows = self._join(rows, self._members_by_block(members, keys), keys, "left")
         return rows.drop(POSITION, BLOCK)
@@ -70,8 +72,14 @@ class Blocks:
     def _members_by_block(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
         if USED_IN in members.columns:
             return members.withColumn(BLOCK, F.explode(USED_IN)).drop(USED_IN)
+        # Equal values of different types hash differently.
+        same_types = self.rows.select(*keys).dtypes == members.select(*keys).dtypes
+        if KEY_HASH in members.columns and same_types:
+            # A member that merely shares a hash does no harm, because `_join` compares the keys.
+            wanted = self.rows.select(BLOCK, key_hash(keys).alias(KEY_HASH)).distinct()
+            return wanted.join(members.hint("shuffle_hash"), KEY_HASH).drop(KEY_HASH)
         wanted = self.rows.select(BLOCK, *keys).distinct()
-        return null_safe_join(wanted, members, keys)
+        return null_safe_join(wanted, members.drop(KEY_HASH), keys)
 
     def _join(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         aliases = {name: f"_other_{name}" for name in (BLOCK, *keys)}
@@ -84,22 +92,28 @@ class Blocks:
 
 @contextmanager
 def in_blocks(rows: DataFrame) -> Iterator[Blocks]:
-    """Like `materialize`. Results that are computed before the `with` ends shuffle no stored row.
-
-    Spark knows the buckets of named tables only, so the catalog has an entry for that long.
-    """
+    """Like `materialize`. Results computed before the `with` ends shuffle no stored row."""
     spark = rows.sparkSession
-    name, path = f"blocks_{uuid.uuid4().hex}", scratch_path(spark)
-    n_buckets = min(2 + estimated_bytes(rows) // BYTES_PER_BUCKET, shuffle_partitions(spark))
+    n_buckets = min(_bucket_count(rows), shuffle_partitions(spark))
     numbered = _with_block(rows.withColumn(POSITION, F.monotonically_increasing_id()))
     with temporary_defaults(spark, WRITE_DEFAULTS):
-        writer = numbered.write.bucketBy(n_buckets, BLOCK)
-        writer.saveAsTable(name, "parquet", path=Storage(spark, path).qualified(path))
-    try:
-        with temporary_defaults(spark, JOIN_DEFAULTS):
-            yield Blocks(spark.table(name), n_buckets)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+        stored = _in_buckets(numbered, n_buckets, BLOCK, "blocks")
+    with temporary_defaults(spark, JOIN_DEFAULTS):
+        yield Blocks(stored, n_buckets)
+
+
+def in_hash_buckets(lookup: Lookup) -> Lookup:
+    """Store a large lookup by `KEY_HASH`, so that `Blocks.attach` need not shuffle it each time.
+
+    A task of that join holds one bucket. More members make more buckets, not larger ones.
+    """
+    members, hashed = lookup.members, key_hash(lookup.keys)
+    if is_small(members):
+        return lookup
+    n_buckets = max(_bucket_count(members), members.sparkSession.sparkContext.defaultParallelism)
+    # Dealt out by bucket number, so that each bucket becomes one file.
+    members = members.repartition(F.pmod(F.hash(hashed), n_buckets)).withColumn(KEY_HASH, hashed)
+    return lookup._replace(members=_in_buckets(members, n_buckets, KEY_HASH, "members"))
 
 
 def used_in() -> Column:
@@ -107,5 +121,24 @@ def used_in() -> Column:
     return F.collect_list(BLOCK).alias(USED_IN)
 
 
+def _bucket_count(rows: DataFrame) -> int:
+    return 2 + estimated_bytes(rows) // BYTES_PER_BUCKET
+
+
+def _in_buckets(rows: DataFrame, n_buckets: int, by: str, label: str) -> DataFrame:
+    """Like `materialize`, in buckets that joins on the column `by` can rely on.
+
+    Spark knows the buckets of named tables only, so the catalog has an entry until it is opened.
+    """
+    spark = rows.sparkSession
+    name, path = f"{label}_{uuid.uuid4().hex}", scratch_path(spark)
+    writer = rows.write.bucketBy(n_buckets, by)
+    writer.saveAsTable(name, "parquet", path=Storage(spark, path).qualified(path))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BLOCK, F.shiftright(POSITION, BLOCK_BITS))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.functions.values import any_of
-from starloom.operators.blocks import POSITION, Blocks, in_blocks, used_in
+from starloom.operators.blocks import POSITION, Blocks, in_blocks, in_hash_buckets, used_in
 from starloom.operators.dedup import first_per_key
 from starloom.plans.build import (
     Tables,
@@ -155,8 +155,8 @@ class WarehouseLookup(StreamJob):
     """Gives rows their stored company, vehicle and fuel ids, and sets aside those without.
 
     The rows are stored whole, so that pending ones can be offered again. Both kinds are committed
-    together, in the folders pending=false and pending=true. Where a large batch meets a large
-    dimension, only its keys are shuffled.
+    together, in the folders pending=false and pending=true. A large dimension is put into buckets
+    once. A large batch sends them the hashes of its keys, and gets back the members that it uses.
     """
 
     dimensions = (COMPANY, VEHICLE, FUEL)
@@ -165,15 +165,15 @@ class WarehouseLookup(StreamJob):
         super().__init__(spark, path)
         ids = {d.name: known_ids(stored[d.name], d) for d in self.dimensions}
         self._ids = dict(zip(ids, in_parallel(spark, materialize, ids.values())))
+        self._lookups = in_parallel(spark, in_hash_buckets, id_lookups(self.dimensions, self._ids))
         self._table = BatchTable(spark, f"{path}/table")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        lookups = id_lookups(self.dimensions, self._ids)
-        if is_small(batch) or all(is_small(lookup.members) for lookup in lookups):
+        if is_small(batch) or all(is_small(lookup.members) for lookup in self._lookups):
             self._store(attach_ids(batch, self.dimensions, self._ids, ROW_ID), batch_no)
         else:
             with in_blocks(batch) as blocks:
-                self._store(blocks.attach(lookups), batch_no)
+                self._store(blocks.attach(self._lookups), batch_no)
 
     def read(self) -> DataFrame:
         """The arrived rows with their ids, and pending."""

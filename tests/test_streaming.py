@@ -10,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starloom.operators.blocks import in_blocks, in_hash_buckets
+from starloom.operators.joins import Lookup
 from starloom.registry import validate_workbooks
 from starloom.registry.cleaning import read_registry
 from starloom.registry.layout import FACT, STAR, raw_schema
 from starloom.registry.workbooks import Intake, read_files
 from starloom.runtime.session import default_state_partitions, temporary_settings
 from starloom.sources.files import LandingFolder
+from starloom.sources.tables import read_tables
 from starloom.sql_checks import expected_sql, with_includes
 from starloom.streaming import (
     stream_current_vehicles,
@@ -25,7 +28,7 @@ from starloom.streaming import (
 )
 from starloom.streaming.backfill import registry_stream
 from starloom.streaming.batch_table import BatchTable
-from starloom.streaming.loaders import StarLoad, WorkbookIngest
+from starloom.streaming.loaders import StarLoad, WarehouseLookup, WorkbookIngest
 from starloom.streaming.monitors import (
     ArrivalAudit,
     CurrentVehicles,
@@ -278,6 +281,57 @@ def test_a_lookup_in_large_dimensions_shuffles_only_keys(spark, odd_dir, as_if_l
     assert_rows(spark.read.parquet(f"{tmp_path}/table").select(*arrived.columns), rows_of(arrived))
 
 
+def look_up_odd_keys(spark, folder) -> list[str]:
+    """Check one batch of null, empty, unknown and repeated keys; return what it shuffles."""
+    rows = registry_rows(
+        {},
+        {"ruc": "a", "placa": "", "combustible": "GNV"},
+        {"razon_social": "a", "placa": "A1"},
+        {"ruc": "", "placa": "B2", "combustible": ""},
+    )
+    plates = [None, "", "A1"] * 2
+    stored = {
+        "dim_empresa": [{"id_empresa": 1}, {"id_empresa": 2, "ruc": "a"}],
+        "dim_vehiculo": [{"id_vehiculo": n, "placa": plate} for n, plate in enumerate(plates)],
+        "dim_combustible": [{"id_combustible": 1}, {"id_combustible": 2, "combustible": "GNV"}],
+    }
+    data_dir = save_tables(folder / "input", registry=rows * 2, **stored)
+    job = WarehouseLookup(spark, str(folder / "job"), read_tables(spark, data_dir, list(stored)))
+    with plans_on_the_way_to("/table") as plans, patch("starloom.operators.blocks.BLOCK_BITS", 1):
+        job.write_batch(read_registry(spark, data_dir), 0)
+    resolved = [(10, 1, 0, None, False), (20, 2, 1, 2, False)]
+    pending = [(30, None, 2, None, True), (40, None, None, None, True)]
+    found = job.read().select("row_id", "id_empresa", "id_vehiculo", "id_combustible", "pending")
+    assert_rows(found, 2 * (resolved + pending))
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[0])
+
+
+def test_a_batch_shuffles_only_the_members_that_its_blocks_use(spark, as_if_large, tmp_path):
+    shuffles = look_up_odd_keys(spark, tmp_path)
+    assert all("_block#" in columns for columns in shuffles)
+    assert sum("razon_social#" in columns for columns in shuffles) == 1
+    assert not spark.catalog.listTables(pattern="members_*|blocks_*")
+
+
+def test_buckets_of_members_grow_in_number_beyond_the_shuffle_partitions(spark, as_if_large):
+    with patch("starloom.operators.blocks.BYTES_PER_BUCKET", 800):
+        lookup = in_hash_buckets(Lookup(spark.range(3000), ["id"]))
+    sizes = [n for _, n in lookup.members.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 150
+
+
+def test_keys_that_share_a_hash_keep_their_own_ids(spark, as_if_large, tmp_path):
+    with patch("starloom.operators.blocks.key_hash", lambda keys: F.xxhash64(*keys) % 2):
+        look_up_odd_keys(spark, tmp_path)
+
+
+def test_blocks_find_members_whose_keys_have_another_type(spark, as_if_large):
+    members = spark.range(2).select(F.col("id").cast("int"), F.lit("found").alias("verdict"))
+    lookup = in_hash_buckets(Lookup(members, ["id"]))
+    with in_blocks(spark.range(1, 3)) as blocks:
+        assert_rows(blocks.attach([lookup]), [(1, "found"), (2, None)])
+
+
 def test_each_workbook_is_ingested_or_refused_exactly_once(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
