key_dependency_check: count rows before splitting them into pairs

Symptom: A task held 201 MB for an 8 MB file, so larger splits spilled to disk.
Evidence: Each row became ten hash-table entries before anything was reduced. The scan stage sent on 9,668,422 entries for 1,269,620 rows.
Fix: Count equal rows first, once for the plate's columns and once for the company's, and split only those counts into pairs. Unless the session has chosen task sizes, counting uses a quarter of Spark's, so more data makes more tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 823 -> 521 s, shuffle 2.90 -> 2.62 GB, spill 1.53 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 73 -> 7 s, peak JVM execution memory of a task 885 -> 117 MB; at 6 GB of input CPU 3378 -> 1612 s, shuffle 19.00 -> 16.29 GB, spill 15.47 -> 0.00 GB, read 2.48 -> 2.85 GB, longest task 66 -> 10 s, peak JVM execution memory of a task 1805 -> 185 MB; with hot keys, at 1 GB of input CPU 899 -> 449 s, shuffle 3.08 -> 3.21 GB, spill 1.65 -> 0.00 GB, read 0.42 -> 0.48 GB, longest task 78 -> 5 s, peak JVM execution memory of a task 885 -> 120 MB.

@@ -1,6 +1,7 @@
 """What the raw registry holds, and what cleaning and deduplication would silently lose."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starloom.operators.joins import matching_rows
 from starloom.registry.cleaning import read_clean, read_registry
 from starloom.registry.layout import CLEAN_COLUMNS, DELIVERY, OPEN_END, ROW_ID, SHEET_COLUMNS
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import temporary_defaults
 from starloom.runtime.sizing import spread_if_small
 from starloom.sources.tables import small_frame
 
@@ -31,6 +33,11 @@ EXPECTED_DEPENDENCIES = (
     ("razon_social", "ruc"),
     ("n_chasis", "placa"),
 )
+# A quarter of Spark's task sizes: counted in memory, rows take many times their compressed size.
+COUNTING_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -147,22 +154,11 @@ def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]], order:
     Rows with a null key are left out; a null attribute is a value of its own.
     """
     rows = nan_to_null(rows)
-    doubles = {name for name, kind in rows.dtypes if kind == "double"}
-
-    def as_text(name: str) -> Column:
-        # Adding zero turns negative zero, which prints differently, into zero.
-        return (column(name) + 0.0 if name in doubles else column(name)).cast("string")
-
-    observations = [
-        F.struct(as_text(key).alias("key"), as_text(attribute).alias("value"))
-        for key, attribute in pairs
-    ]
     measured = (
-        rows.select(order, F.posexplode(F.array(*observations)).alias("pair_no", "seen"))
-        .select(order, "pair_no", "seen.*")
+        union_all(_observations(rows, group, order) for group in _by_shared_columns(pairs))
         .dropna(subset="key")
         .groupBy("pair_no", "key", "value")
-        .agg(F.count("*").alias("n"), F.min(order).alias(order))
+        .agg(F.sum("n").alias("n"), F.min(order).alias(order))
         .groupBy("pair_no", "key")
         .agg(F.count("*").alias("n_values"), (F.sum("n") - F.min_by("n", order)).alias("n_lost"))
         .groupBy("pair_no")
@@ -173,6 +169,8 @@ def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]], order:
             F.sum("n_lost").alias("n_rows_lost"),
         )
     )
+    with temporary_defaults(rows.sparkSession, COUNTING_DEFAULTS):
+        measured = materialize(measured)
     named = small_frame(
         rows.sparkSession,
         [(pair_no, *pair) for pair_no, pair in enumerate(pairs)],
@@ -181,6 +179,42 @@ def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]], order:
     return named.join(measured, "pair_no", "left").drop("pair_no").fillna(0)
 
 
+def _by_shared_columns(pairs: Sequence[tuple[str, str]]) -> list[dict[int, tuple[str, str]]]:
+    """The numbered pairs in groups, each of which needs only one key and that key's attributes."""
+    columns_of, groups = defaultdict(set), defaultdict(dict)
+    for key, attribute in pairs:
+        columns_of[key] |= {key, attribute}
+    for pair_no, pair in enumerate(pairs):
+        covering_key = next(key for key, names in columns_of.items() if names.issuperset(pair))
+        groups[covering_key][pair_no] = pair
+    return list(groups.values())
+
+
+def _observations(rows: DataFrame, pairs: Mapping[int, tuple[str, str]], order: str) -> DataFrame:
+    """pair_no, key and value as text, for `n` equal rows at a time, with the first one's `order`.
+
+    Rows are counted before they are split into pairs, so a task that reads them holds one entry
+    per distinct row and not one for each of its pairs.
+    """
+    doubles = {name for name, kind in rows.dtypes if kind == "double"}
+
+    def as_text(name: str) -> Column:
+        # Adding zero turns negative zero, which prints differently, into zero.
+        return (column(name) + 0.0 if name in doubles else column(name)).cast("string")
+
+    names = dict.fromkeys(name for pair in pairs.values() for name in pair)
+    slots = {name: f"_text{number}" for number, name in enumerate(names)}
+    observations = [
+        F.struct(F.lit(pair_no), F.col(slots[key]).alias("key"), F.col(slots[other]).alias("value"))
+        for pair_no, (key, other) in pairs.items()
+    ]
+    return (
+        rows.groupBy(*[as_text(name).alias(slot) for name, slot in slots.items()])
+        .agg(F.count("*").alias("n"), F.min(order).alias(order))
+        .select("n", order, F.inline(F.array(*observations)).alias("pair_no", "key", "value"))
+    )
+
+
 def key_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether plates, tax ids, names and chassis numbers determine what they are expected to."""
     raw = spread_if_small(read_registry(spark, data_dir), ROW_ID)
